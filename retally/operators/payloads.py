@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retally.functions import json_fields
@@ -19,15 +20,21 @@ def with_payload(log: DataFrame, names: Sequence[str]) -> DataFrame:
 
     ``unreadable`` is null for a JSON object, else ``null_value`` or ``malformed``.
     """
-    value = F.col("value")
-    matched = log.withColumn("_plain", json_fields.plain_tokens(value, names))
-    parsed = matched.withColumn("_parsed", json_fields.tokens(value, F.col("_plain"), names))
+    plain, parsed, payload, unreadable = _steps(tuple(names))
     # Filters are not pushed through a generator. Without one, every later condition on a field
     # would get its own copy of the parse.
-    fenced = parsed.select(*log.columns, F.explode(F.array("_parsed")).alias("_tokens"))
-    tokens = F.col("_tokens")
-    return fenced.select(
-        *log.columns,
+    fence = F.explode(F.array("_parsed")).alias("_tokens")
+    tokens = log.select("*", plain).select("*", parsed).select("*", fence)
+    return tokens.select(*log.columns, payload, unreadable)
+
+
+@cache
+def _steps(names: tuple[str, ...]) -> tuple[Column, Column, Column, Column]:
+    """Cached, as building an expression of this size takes a thousand calls into the JVM."""
+    value, tokens = F.col("value"), F.col("_tokens")
+    return (
+        json_fields.plain_tokens(value, names).alias("_plain"),
+        json_fields.tokens(value, F.col("_plain"), names).alias("_parsed"),
         F.struct(*[tokens[at].alias(name) for at, name in enumerate(names)]).alias("payload"),
         F.when(value.isNull(), NULL_VALUE).when(tokens.isNull(), MALFORMED).alias("unreadable"),
     )

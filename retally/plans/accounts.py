@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ OK = "ok"
 NULL_KEY = "null_key"
 BALANCE_SCHEMA = "customer string, count bigint, balance bigint, time_ms bigint"
 
+_FIELDS = ["name", "amount", "time"]
+
 
 def decode_transactions(log: DataFrame) -> DataFrame:
     """Add each record's ``status``, a reject's ``reason``, and a valid record's typed fields.
@@ -26,10 +30,15 @@ def decode_transactions(log: DataFrame) -> DataFrame:
     The customer is the record's key, whatever the payload's ``name``. Records with a null key or
     value are passed over rather than rejected. ``amount`` and ``time`` are read leniently.
     """
-    name, amount, time = (F.col("payload")[field] for field in ("name", "amount", "time"))
+    status, *typed = _decoded_columns()
+    return with_payload(log, _FIELDS).select("*", status).select(*log.columns, "status", *typed)
+
+
+@cache
+def _decoded_columns() -> tuple[Column, ...]:
+    name, amount, time = (F.col("payload")[field] for field in _FIELDS)
     incomplete = json_fields.is_absent(amount) | json_fields.is_absent(time)
     readable = F.when(F.col("key").isNull(), NULL_KEY).when(incomplete, MISSING_FIELD).otherwise(OK)
-    parsed = with_payload(log, ["name", "amount", "time"])
     status = F.col("status")
     fields = {
         "customer": F.col("key"),
@@ -37,9 +46,8 @@ def decode_transactions(log: DataFrame) -> DataFrame:
         "amount": json_fields.lenient_integer(amount),
         "time_ms": json_fields.lenient_integer(time),
     }
-    return parsed.withColumn("status", F.coalesce("unreadable", readable)).select(
-        *log.columns,
-        status,
+    return (
+        F.coalesce("unreadable", readable).alias("status"),
         F.when(status.isin(MALFORMED, MISSING_FIELD), status).alias("reason"),
         *[F.when(status == OK, value).alias(column) for column, value in fields.items()],
     )

@@ -5,6 +5,8 @@ Each user and book has at most one *live* rating, set by the pair's last action
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from retally.operators.payloads import MISSING_FIELD, with_payload
 from retally.operators.ranking import top
 
 PAIR = ["user_id", "book_id"]
+_FIELDS = [*PAIR, "rating"]
 
 RATE = "rate"
 DELETE = "delete"
@@ -26,8 +29,12 @@ def decode_actions(log: DataFrame) -> DataFrame:
     Ids are exact text. ``rating`` is the number's text, so that 4 and 4.0 stay apart, and
     ``points`` is the number truncated toward zero; no range is checked. Both are null for a delete.
     """
-    names = [*PAIR, "rating"]
-    user, book, rating = (F.col("payload")[name] for name in names)
+    return with_payload(log, _FIELDS).select(*log.columns, *_decoded_columns())
+
+
+@cache
+def _decoded_columns() -> tuple[Column, ...]:
+    user, book, rating = (F.col("payload")[name] for name in _FIELDS)
     missing = json_fields.is_absent_or_null
     rated = json_fields.is_number(rating)
     reason = F.coalesce(
@@ -35,8 +42,7 @@ def decode_actions(log: DataFrame) -> DataFrame:
         F.when(missing(user) | missing(book), MISSING_FIELD),
         F.when(~rated & ~missing(rating), BAD_RATING),
     )
-    return with_payload(log, names).select(
-        *log.columns,
+    return (
         F.coalesce(reason, F.when(rated, RATE).otherwise(DELETE)).alias("status"),
         reason.alias("reason"),
         F.when(~missing(user), json_fields.as_text(user)).alias("user_id"),

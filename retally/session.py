@@ -7,14 +7,31 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Split a skewed join even where that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# Without Hadoop's native library, every local file costs a chmod process. Checksum files would
+# multiply their number by four.
+_ONE_MACHINE_SETTINGS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session without the web UI. Leave ``master`` out under ``spark-submit``."""
-    builder = SparkSession.builder.appName("retally").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("retally").config(map=_SETTINGS)
     if master:
         builder = builder.master(master)
+    if master and master.startswith("local"):
+        builder = builder.config(map=_ONE_MACHINE_SETTINGS)
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 

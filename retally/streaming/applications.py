@@ -1,27 +1,40 @@
-"""The five main jobs, wired to their usual topics on a message broker."""
+"""The jobs by application id, and the five main ones wired to their usual topics on a broker."""
 
 from __future__ import annotations
 
 from retally.sources.broker import Broker
-from retally.streaming import topics
-from retally.streaming.accounts import account_balance_job
-from retally.streaming.activity import most_read_books_job
-from retally.streaming.colours import favourite_colour_job
+from retally.streaming import accounts, activity, colours, ratings, sessions, topics, words
 from retally.streaming.job import Job
-from retally.streaming.ratings import rating_stats_job
-from retally.streaming.words import word_count_job
+
+JOBS = {
+    "rating-stats": ratings.rating_stats_job,
+    "most-read-books": activity.most_read_books_job,
+    "account-balance": accounts.account_balance_job,
+    "favourite-colour": colours.favourite_colour_job,
+    "word-count": words.word_count_job,
+    "current-ratings": ratings.current_ratings_job,
+    "rating-spread": ratings.rating_aggregates_job,
+    "book-leaderboard": ratings.leaderboard_job,
+    "rating-windows": activity.windowed_counts_job,
+    "resend-filter": activity.resend_filter_job,
+    "rating-ingest": activity.ingest_job,
+    "rating-sessions": sessions.sessions_job,
+    "account-status-feed": accounts.status_feed_job,
+    "frequent-words": words.frequent_words_job,
+}
+"""Every job that needs no more than one input, an output and a state folder."""
 
 APPLICATIONS = {
-    "rating-stats": (rating_stats_job, topics.RATING_ACTIONS),
-    "most-read-books": (most_read_books_job, topics.RATING_ACTIONS),
-    "account-balance": (account_balance_job, topics.TRANSACTIONS),
-    "favourite-colour": (favourite_colour_job, topics.COLOUR_LINES),
-    "word-count": (word_count_job, topics.TEXT_LINES),
+    "rating-stats": topics.RATING_ACTIONS,
+    "most-read-books": topics.RATING_ACTIONS,
+    "account-balance": topics.TRANSACTIONS,
+    "favourite-colour": topics.COLOUR_LINES,
+    "word-count": topics.TEXT_LINES,
 }
-"""Each application id, with the job that it runs and the topic that it subscribes to."""
+"""The five main jobs, with the topic that each subscribes to."""
 
 
 def broker_job(broker: Broker, application_id: str, state_root: str) -> Job:
-    """An application that reads from and publishes to ``broker``, and resumes under its id."""
-    build, topic = APPLICATIONS[application_id]
-    return build(broker.spark, broker.subscribe(topic), broker, f"{state_root}/{application_id}")
+    """A main job that reads from and publishes to ``broker``, and resumes under its id."""
+    source = broker.subscribe(APPLICATIONS[application_id])
+    return JOBS[application_id](broker.spark, source, broker, f"{state_root}/{application_id}")

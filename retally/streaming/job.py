@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import cycle
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -169,11 +170,12 @@ class Job:
         finally:
             self.stop()
 
-    def wait(self) -> None:
-        """Block until a step ends or fails, then stop the others and raise any failure."""
+    def wait(self, until: Callable[[], bool] = lambda: False) -> None:
+        """Block until a step fails or ``until`` holds, then stop all steps and raise any failure."""
         try:
-            while not any(query.awaitTermination(1) for query in self.queries):
-                continue
+            for query in cycle(self.queries):
+                if query.awaitTermination(0.25) or until():
+                    break
         finally:
             self.stop()
 

@@ -1,0 +1,103 @@
+"""Slices, running totals and folds against plain Python loops, with one key holding half the rows."""
+
+import random
+from collections import Counter, defaultdict
+
+import pytest
+from pyspark.sql import functions as F
+
+from retally.operators.fold import Shortcut, fold
+from retally.operators.running import running, with_next, with_previous
+from retally.operators.slicing import SLICE, slice_hot_keys
+from tests.support import frame, in_order, rows_of
+
+pytestmark = pytest.mark.usefixtures("small_groups")
+
+SCHEMA = "seq bigint, key string, amount bigint"
+
+
+def skewed_rows(size):
+    rng = random.Random(size)
+    positions = [-(2**63), *sorted(rng.sample(range(-(10**12), 10**12), size)), 2**63 - 1]
+    keys = ["hot", "hot", "hot", None, None]
+    return [
+        (seq, rng.choice([*keys, f"k{rng.randrange(30)}"]), rng.choice([None, *range(-3, 6)]))
+        for seq in positions
+    ]
+
+
+def by_key(rows):
+    grouped = defaultdict(list)
+    for seq, key, amount in rows:
+        grouped[key].append((seq, amount))
+    return grouped
+
+
+def test_only_hot_keys_are_cut_and_into_small_consecutive_slices(spark):
+    sliced, has_hot_keys = slice_hot_keys(frame(spark, skewed_rows(1500), SCHEMA), ["key"], "seq")
+    found = rows_of(sliced, "seq", "key", SLICE)
+    assert has_hot_keys
+    assert len(found) == 1502
+    assert {key for _, key, number in found if number is not None} == {"hot", None}
+    assert max(Counter(row[1:] for row in found).values()) <= 60
+    numbers = [number for _, key, number in found if key == "hot"]
+    assert numbers == sorted(numbers)
+    assert set(numbers) == set(range(numbers[-1] + 1))
+
+
+@pytest.mark.parametrize("keys", [["key"], []])
+def test_running_totals(spark, keys):
+    rows = skewed_rows(800)
+    expected = []
+    for history in by_key([(seq, key if keys else 0, amount) for seq, key, amount in rows]).values():
+        seen = []
+        for seq, amount in history:
+            seen += [] if amount is None else [amount]
+            expected.append((seq, sum(seen) if seen else None, min(seen, default=None)))
+    totals = {"total": (F.sum, F.col("amount")), "lowest": (F.min, F.col("amount"))}
+    result = running(frame(spark, rows, SCHEMA), keys, totals)
+    assert result.columns == ["seq", "key", "amount", "total", "lowest"]
+    assert rows_of(result, "seq", "total", "lowest") == in_order(expected)
+
+
+@pytest.mark.parametrize("shift", [with_previous, with_next])
+def test_neighbouring_values_cross_slices_even_when_null(spark, shift):
+    rows = skewed_rows(800)
+    expected = []
+    for history in by_key(rows if shift is with_previous else rows[::-1]).values():
+        expected += [(own[0], *other) for own, other in zip(history, [(None, None), *history])]
+    result = shift(frame(spark, rows, SCHEMA), ["key"], {"other_seq": "seq", "other": "amount"})
+    assert rows_of(result, "seq", "other_seq", "other") == in_order(expected)
+
+
+def test_fold_takes_rows_in_order_without_a_shortcut(spark):
+    rows = skewed_rows(250)
+    expected = [
+        (key, "".join("?" if amount is None else str(amount) for _, amount in history))
+        for key, history in by_key(rows).items()
+    ]
+
+    def append(text, row):
+        return F.concat(text, F.coalesce(row["amount"].cast("string"), F.lit("?")))
+
+    assert rows_of(fold(frame(spark, rows, SCHEMA), ["key"], F.lit(""), append)) == in_order(expected)
+
+
+def test_fold_leaps_over_slices_that_a_shortcut_covers(spark):
+    rows = [(seq, "hot", -1 if seq in (150, 600) else 1) for seq in range(1000)]
+
+    def since_last_debit(count, row):
+        return F.when(row["amount"] < 0, 0).otherwise(count + 1)
+
+    shortcut = Shortcut(
+        summarize=lambda run: F.when(F.array_min(run["amount"]) > 0, F.size(run)),
+        apply=lambda count, credits: count + credits,
+    )
+    folded = fold(frame(spark, rows, SCHEMA), ["key"], F.lit(0), since_last_debit, shortcut)
+    assert rows_of(folded) == [("hot", 399)]
+
+
+def test_no_rows(spark):
+    nothing = frame(spark, [], SCHEMA)
+    assert running(nothing, [], {"total": (F.sum, F.col("amount"))}).isEmpty()
+    assert fold(nothing, ["key"], F.lit(0), lambda count, row: count + 1).isEmpty()

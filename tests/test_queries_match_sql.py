@@ -90,7 +90,15 @@ STATEMENTS = {
     discovery.book_adjusted_averages: discovery_sql.ADJUSTED_AVERAGES,
 }
 
+every_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, small_data, small_groups, query):
+
+@every_query
+def test_on_sample_data(spark, small_data, query):
     assert_matches_sql(query(spark, small_data), STATEMENTS[query], small_data)
+
+
+@every_query
+@pytest.mark.usefixtures("small_groups", "two_partitions")
+def test_on_awkward_data_with_hot_keys_split(spark, awkward_data, query):
+    assert_matches_sql(query(spark, awkward_data), STATEMENTS[query], awkward_data)
