@@ -59,7 +59,7 @@ def most_read_books_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the stream as a typed table and a quarantine; account for both by day and status."""
     output = datasets.run_job(activity.ingest_job, spark, data_dir, RATING_ACTIONS)
-    return activity.ingest_report(spark, output.root.path)
+    return activity.ingest_report(output)
 
 
 def current_ratings_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,7 +34,8 @@ class Broker:
         key, so applying one twice does no harm, and the ``batch_id`` header tells the copy apart.
         """
         options = {"kafka.acks": "all", "kafka.enable.idempotence": "true", **self.options}
-        self.save(as_messages(records.withColumn("batch_id", F.lit(batch_id))), options)
+        numbered = _in_key_order(records).withColumn("batch_id", F.lit(batch_id))
+        self.save(as_messages(numbered), options)
 
     def load(self, options: Mapping[str, str]) -> DataFrame:
         """Open the connector's stream of messages."""
@@ -73,3 +74,14 @@ def as_messages(records: DataFrame) -> DataFrame:
         F.col("value").cast("binary"),
         F.array(*headers).cast("array<struct<key:string,value:binary>>").alias("headers"),
     )
+
+
+def _in_key_order(records: DataFrame) -> DataFrame:
+    """Let one task send each key's records, by ``seq``, since consumers see only the sent order.
+
+    Records without ``seq`` are aggregates, one per key. Those without a key have no order to keep.
+    """
+    if "seq" not in records.columns:
+        return records
+    sender = F.coalesce("key", F.col("seq").cast("string"))
+    return records.repartition(sender).sortWithinPartitions("seq")

@@ -87,12 +87,14 @@ def resend_filter_job(spark: SparkSession, source: Source, output: Output, state
     return job
 
 
-def ingest_job(spark: SparkSession, source: Source, output: str, state: str) -> Job:
+def ingest_job(spark: SparkSession, source: Source, output: Output, state: str) -> Job:
     """Land valid actions in ``output/actions``, a folder per day, and the rest in ``quarantine``.
 
     Each table is a file sink with its own commit log, so either can fail and resume alone.
     """
     job = Job(spark, output, state)
+    if not isinstance(job.output, FolderTopics):
+        raise ValueError("tables can only be landed in a folder")
     decoded = ratings.decode_actions(open_source(spark, source))
     day = utc_day(F.col("ts")).alias("day")
     typed = ratings.actions(decoded).select("seq", "ts", *PAIR, "rating", day)
@@ -101,14 +103,15 @@ def ingest_job(spark: SparkSession, source: Source, output: str, state: str) ->
         "quarantine": quality.rejects(decoded).writeStream,
     }
     for name, writer in writers.items():
-        job.add(name, writer.format("parquet").option("path", f"{output}/{name}"))
+        job.add(name, writer.format("parquet").option("path", (job.output.root / name).path))
     return job
 
 
-def ingest_report(spark: SparkSession, output: str) -> DataFrame:
+def ingest_report(output: FolderTopics) -> DataFrame:
     """Account, per UTC day and status, for every record that :func:`ingest_job` has written."""
-    landed = spark.read.schema(_LANDED_SCHEMA).parquet(f"{output}/actions")
-    rejected = spark.read.schema(quality.REJECT_SCHEMA).parquet(f"{output}/quarantine")
+    spark, root = output.spark, output.root
+    landed = spark.read.schema(_LANDED_SCHEMA).parquet((root / "actions").path)
+    rejected = spark.read.schema(quality.REJECT_SCHEMA).parquet((root / "quarantine").path)
     kind = F.when(F.col("rating").isNull(), ratings.DELETE).otherwise(ratings.RATE)
     records = landed.select("day", kind.alias("status"), "seq").union(
         rejected.select(utc_day(F.col("ts")), "reason", "seq")

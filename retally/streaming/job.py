@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from itertools import cycle
 from typing import NamedTuple
 
@@ -159,16 +160,7 @@ class Job:
 
     def drain(self) -> None:
         """Process all records that the input holds now, then stop."""
-        polling, once = {"processingTime": "50 milliseconds"}, {"availableNow": True}
-        self._start(lambda step: polling if step.follows else once)
-        try:
-            for step, query in zip(self._steps, self.queries):
-                if step.follows:
-                    query.processAllAvailable()
-                else:
-                    query.awaitTermination()
-        finally:
-            self.stop()
+        drain_together([self])
 
     def wait(self, until: Callable[[], bool] = lambda: False) -> None:
         """Block until a step fails or ``until`` holds, then stop all steps and raise any failure."""
@@ -199,3 +191,21 @@ class Job:
             except BaseException:
                 self.stop()
                 raise
+
+    def _catch_up(self) -> None:
+        for step, query in zip(self._steps, self.queries):
+            if step.follows:
+                query.processAllAvailable()
+            else:
+                query.awaitTermination()
+
+
+def drain_together(jobs: Sequence[Job]) -> None:
+    """Run ``jobs`` side by side over the records that their inputs hold now, then stop them."""
+    polling, once = {"processingTime": "50 milliseconds"}, {"availableNow": True}
+    with ExitStack() as running:
+        for job in jobs:
+            running.callback(job.stop)
+            job._start(lambda step: polling if step.follows else once)
+        for job in jobs:
+            job._catch_up()

@@ -25,7 +25,7 @@ GAP_MS = 30 * MINUTE_MS
 
 _SPAN = "user_id string, start_us bigint, end_us bigint, actions bigint, deletes bigint"
 _VISIT_SCHEMA = f"{_SPAN}, slot bigint, book_id string"
-_SESSION_SCHEMA = f"{_SPAN}, books bigint"
+_SESSION_SCHEMA = f"{_SPAN}, books bigint, start_ms bigint"
 _PUBLISHED = "user_id string, start_ms bigint, end_ms bigint, actions bigint, deletes bigint, books bigint"
 
 
@@ -40,7 +40,7 @@ def sessions_job(
     gap_us = gap_ms * 1000
     visits = CommitFolder(spark, (job.state / "visits").path, _VISIT_SCHEMA)
     sessions = KeyedTable(
-        spark, (job.state / "sessions").path, _SESSION_SCHEMA, ["user_id", "start_us"]
+        spark, (job.state / "sessions").path, _SESSION_SCHEMA, ["user_id", "start_ms"]
     )
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -50,7 +50,7 @@ def sessions_job(
             fresh = visits.read([name])
             known = sessions.read(matching=fresh.select("user_id").distinct()).dropna()
             changed = materialize(_changed_sessions(fresh, known, gap_us))
-            merged_away = changed.select("user_id", F.explode("absorbed").alias("start_us"))
+            merged_away = changed.select("user_id", F.explode("absorbed").alias("start_ms"))
             sessions.upsert(combine(_figures(changed, visits.read(), gap_us), merged_away), name)
         job.output.publish(_records(sessions.written_by(name)), batch_id)
 
@@ -80,7 +80,7 @@ def _changed_sessions(fresh: DataFrame, known: DataFrame, gap_us: int) -> DataFr
     """The spans of the sessions that hold a fresh visit, and the starts they have ``absorbed``."""
     span = F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us")
     slots = fresh.groupBy("user_id", "slot").agg(*span)
-    stored = known.select("user_id", "start_us", "end_us", F.col("start_us").alias("known_start"))
+    stored = known.select("user_id", "start_us", "end_us", F.col("start_ms").alias("known_start"))
 
     in_time = Window.partitionBy("user_id").orderBy("start_us")
     reach = F.max("end_us").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -92,7 +92,7 @@ def _changed_sessions(fresh: DataFrame, known: DataFrame, gap_us: int) -> DataFr
     merged = numbered.groupBy("user_id", "number").agg(
         *span, F.collect_list("known_start").alias("known_starts"), F.count("slot").alias("fresh")
     )
-    absorbed = F.array_remove("known_starts", F.col("start_us")).alias("absorbed")
+    absorbed = F.array_remove("known_starts", _in_ms("start_us")).alias("absorbed")
     return merged.where(F.col("fresh") > 0).select("user_id", "start_us", "end_us", absorbed)
 
 
@@ -111,13 +111,16 @@ def _figures(spans: DataFrame, visits: DataFrame, gap_us: int) -> DataFrame:
             F.sum("deletes").alias("deletes"),
             F.count_distinct("book_id").alias("books"),
         )
+        .withColumn("start_ms", _in_ms("start_us"))
     )
 
 
 def _records(sessions: DataFrame) -> DataFrame:
-    start, end = (F.unix_millis(F.timestamp_micros(edge)) for edge in ("start_us", "end_us"))
-    session = F.struct(
-        "user_id", start.alias("start_ms"), end.alias("end_ms"), "actions", "deletes", "books"
-    )
+    end = _in_ms("end_us").alias("end_ms")
+    session = F.struct("user_id", "start_ms", end, "actions", "deletes", "books")
     value = F.when(F.col("actions").isNotNull(), F.to_json(session))
-    return to_topic(sessions, topics.SESSIONS, F.concat_ws(":", start, "user_id"), value)
+    return to_topic(sessions, topics.SESSIONS, F.concat_ws(":", "start_ms", "user_id"), value)
+
+
+def _in_ms(microseconds: str) -> Column:
+    return F.unix_millis(F.timestamp_micros(microseconds))
