@@ -25,6 +25,7 @@ from retally.queries import quality as checks
 from retally.session import build_session
 from retally.sources.logs import SchemaError
 from retally.streaming.applications import APPLICATIONS, JOBS
+from retally.streaming.locations import open_output, open_source
 
 _QUERY_MODULES = (
     words,
@@ -80,6 +81,14 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--drain", action="store_true", help="stop at the present end of the input")
     job.add_argument("--interval", default="1 second", help="how often to look for new records")
     job.add_argument("--strict", action="store_true", help="fail on a bad record")
+    job.add_argument(
+        "--option",
+        action="append",
+        default=[],
+        type=_option,
+        metavar="NAME=VALUE",
+        help="for the file source or the broker's connector, such as maxFilesPerTrigger=1000",
+    )
 
     report = command("report", _report)
     report.add_argument("name", choices=reports(), metavar="name", help="see the list command")
@@ -93,9 +102,17 @@ def _parser() -> argparse.ArgumentParser:
     check = command("check", _check)
     check.add_argument("kind", choices=quality.DECODERS)
     check.add_argument("path")
+    check.add_argument("--release-to", help="a new folder for a copy, such as one in a job's input")
     return parser
 
 
+def _option(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
 def _list(arguments: argparse.Namespace) -> None:
     """List the jobs and reports."""
     for heading, functions in (("Jobs", JOBS), ("Reports", reports())):
@@ -108,9 +125,11 @@ def _job(arguments: argparse.Namespace) -> None:
     """Run a streaming job until it is interrupted."""
     if arguments.strict and arguments.name not in APPLICATIONS:
         raise SystemExit(f"--strict applies only to {', '.join(APPLICATIONS)}")
-    options = {"strict": True} if arguments.strict else {}
+    mode = {"strict": True} if arguments.strict else {}
     spark = build_session(arguments.master)
-    job = JOBS[arguments.name](spark, arguments.input, arguments.output, arguments.state, **options)
+    source = open_source(spark, arguments.input, dict(arguments.option))
+    output = open_output(spark, arguments.output, dict(arguments.option))
+    job = JOBS[arguments.name](spark, source, output, arguments.state, **mode)
     if arguments.drain:
         job.drain()
         return
@@ -137,4 +156,5 @@ def _publish(arguments: argparse.Namespace) -> None:
 
 def _check(arguments: argparse.Namespace) -> None:
     """Fail unless a log has the right schema and no bad record."""
-    quality.release(build_session(arguments.master), arguments.kind, arguments.path)
+    spark = build_session(arguments.master)
+    quality.release(spark, arguments.kind, arguments.path, arguments.release_to)

@@ -62,28 +62,32 @@ def plain_tokens(payload: Column, names: Sequence[str]) -> Column:
     """The first step of :func:`tokens`: one pattern match, several times cheaper than a parse.
 
     It succeeds for an object that holds only the wanted fields, with no escapes or nesting, and
-    gives ``{`` and the tokens, separated by tabs.
+    then gives ``{`` and each token after a tab.
     """
-    field = "|".join(f'{re.escape(name)}": ?({_PLAIN_SCALAR})' for name in names)
-    flat = rf'(\{{)(?:"(?:{field})(?:, ?(?=")|(?=\}}))){{1,{len(names)}}}\}}\z'
-    groups = "\t".join(f"${group}" for group in range(2, len(names) + 2))
-    return F.regexp_replace(payload, rf"(?s)\A(?:{flat}|.*)", f"$1{groups}")
+    field = "|".join(f'{re.escape(name)}": ?+({_PLAIN_SCALAR})' for name in names)
+    flat = rf'(\{{)(?:"(?:{field})(?:, ?+(?=")|(?=\}}))){{1,{len(names)}}}+\}}\z'
+    groups = "\t".join(f"${group}" for group in range(1, len(names) + 2))
+    return F.regexp_replace(payload, rf"(?s)\A(?:{flat}|.*)", groups)
 
 
 def tokens(payload: Column, plain: Column, names: Sequence[str]) -> Column:
-    """An array with the token of each of ``names``, or null if ``payload`` is no JSON object.
+    """A struct with the token of each of ``names``, or null if ``payload`` is no JSON object.
 
     ``plain`` is the payload's :func:`plain_tokens`. A repeated name gives its last value.
     """
 
+    def matched_token(at: int) -> Column:
+        return F.substring_index(F.substring_index(plain, "\t", at + 2), "\t", -1)
+
     def last_token(fields: Column, name: str) -> Column:
         named = F.filter(fields, lambda field: field["name"] == name)
         return F.coalesce(F.try_element_at(named, F.lit(-1))["token"], F.lit(""))
 
     def wanted(fields: Column) -> Column:
-        return F.when(fields.isNotNull(), F.array(*[last_token(fields, name) for name in names]))
+        found = F.struct(*[last_token(fields, name).alias(name) for name in names])
+        return F.when(fields.isNotNull(), found)
 
-    matched = F.split(F.substr(plain, F.lit(2)), "\t")
+    matched = F.struct(*[matched_token(at).alias(name) for at, name in enumerate(names)])
     return F.when(plain.startswith("{"), matched).otherwise(_once(members(payload), wanted))
 
 

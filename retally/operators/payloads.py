@@ -20,21 +20,19 @@ def with_payload(log: DataFrame, names: Sequence[str]) -> DataFrame:
 
     ``unreadable`` is null for a JSON object, else ``null_value`` or ``malformed``.
     """
-    plain, parsed, payload, unreadable = _steps(tuple(names))
+    plain, parsed = _parsing_steps(tuple(names))
     # Filters are not pushed through a generator. Without one, every later condition on a field
     # would get its own copy of the parse.
-    fence = F.explode(F.array("_parsed")).alias("_tokens")
-    tokens = log.select("*", plain).select("*", parsed).select("*", fence)
-    return tokens.select(*log.columns, payload, unreadable)
+    fence = F.explode(F.array("_parsed")).alias("payload")
+    unreadable = F.when(F.isnull("value"), NULL_VALUE).when(F.isnull("payload"), MALFORMED)
+    payloads = log.select("*", plain).select("*", parsed).select(*log.columns, fence)
+    return payloads.withColumn("unreadable", unreadable)
 
 
 @cache
-def _steps(names: tuple[str, ...]) -> tuple[Column, Column, Column, Column]:
+def _parsing_steps(names: tuple[str, ...]) -> tuple[Column, Column]:
     """Cached, as building an expression of this size takes a thousand calls into the JVM."""
-    value, tokens = F.col("value"), F.col("_tokens")
     return (
-        json_fields.plain_tokens(value, names).alias("_plain"),
-        json_fields.tokens(value, F.col("_plain"), names).alias("_parsed"),
-        F.struct(*[tokens[at].alias(name) for at, name in enumerate(names)]).alias("payload"),
-        F.when(value.isNull(), NULL_VALUE).when(tokens.isNull(), MALFORMED).alias("unreadable"),
+        json_fields.plain_tokens(F.col("value"), names).alias("_plain"),
+        json_fields.tokens(F.col("value"), F.col("_plain"), names).alias("_parsed"),
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Callable, Mapping
 from functools import reduce
@@ -73,8 +74,11 @@ def audit(logs: Mapping[str, DataFrame]) -> DataFrame:
     return by_source(verdicts).withColumn("passed", F.col("rejected") == 0)
 
 
-def release(spark: SparkSession, source: str, path: str) -> DataFrame:
-    """The log at ``path``, provided that its schema is right and none of its records is bad."""
+def release(spark: SparkSession, source: str, path: str, copy_to: str | None = None) -> DataFrame:
+    """The log at ``path``, provided that its schema is right and none of its records is bad.
+
+    Only then does the folder ``copy_to`` appear, all at once, so it may lie in a job's input.
+    """
     check_log_schema(spark, path)
     log = read_log(spark, path)
     verdict = audit({source: log}).first()
@@ -83,6 +87,9 @@ def release(spark: SparkSession, source: str, path: str) -> DataFrame:
             f"{source} has {verdict.rejected} bad records; "
             f"the first is at seq {verdict.first_seq}: {verdict.first_reason}"
         )
+    if copy_to is not None:
+        parent, name = posixpath.split(copy_to.rstrip("/"))
+        CommitFolder(spark, parent or ".", LOG_SCHEMA).commit(log, name)
     return log
 
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retally.plans import accounts, anomalies, estimates, maintenance, outbox
 from retally.queries import datasets
@@ -75,8 +74,8 @@ def account_balance_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def account_status_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log in order through the status feed; return everything it published."""
     log = datasets.log(spark, data_dir, ACCOUNT_TRANSACTIONS)
-    piece = replay.piece_by_range(log, F.col("seq"), datasets.REPLAY_PIECES)
-    output = datasets.replay_job(jobs.status_feed_job, log, piece)
+    pieces = replay.ranges_of(log, "seq", datasets.REPLAY_PIECES)
+    output = datasets.replay_job(jobs.status_feed_job, log, pieces)
     feed = output.topic(topics.ACCOUNT_FEED, "seq bigint, key string, value string")
     return feed.read().toDF("seq", "customer", "status_json")
 

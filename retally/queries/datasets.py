@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -71,10 +71,10 @@ def run_job(build: JobBuilder, spark: SparkSession, data_dir: str, dataset: str)
     return job.output
 
 
-def replay_job(build: JobBuilder, records: DataFrame, piece: Column) -> FolderTopics:
+def replay_job(build: JobBuilder, records: DataFrame, pieces: Sequence[Column]) -> FolderTopics:
     """Like :func:`run_job`, but the job gets one piece at a time and is restarted for each."""
     spark = records.sparkSession
     home = scratch_path(spark, "job")
-    for _ in deliver(records, piece, f"{home}/input"):
+    for _ in deliver(records, pieces, f"{home}/input"):
         build(spark, f"{home}/input", f"{home}/output", f"{home}/state").drain()
     return FolderTopics(spark, f"{home}/output")

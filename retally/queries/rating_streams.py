@@ -65,16 +65,16 @@ def rating_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_ratings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log in pieces that ignore arrival order; return the live ratings published."""
     log = datasets.log_to_decode(spark, data_dir, RATING_ACTIONS)
-    piece = F.pmod(F.xxhash64("seq"), F.lit(REPLAY_PIECES))
-    return ratings.read_current_ratings(datasets.replay_job(ratings.current_ratings_job, log, piece))
+    output = datasets.replay_job(ratings.current_ratings_job, log, replay.scattered(REPLAY_PIECES))
+    return ratings.read_current_ratings(output)
 
 
 def rating_windows_late_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log in order with one day of retention; return each window's last count."""
     stored_log = datasets.log(spark, data_dir, RATING_ACTIONS)
-    piece = replay.piece_by_range(stored_log, F.col("seq"), REPLAY_PIECES)
+    pieces = replay.ranges_of(stored_log, "seq", REPLAY_PIECES)
     log = datasets.log_to_decode(spark, data_dir, RATING_ACTIONS)
-    output = datasets.replay_job(activity.windowed_counts_job, log, piece)
+    output = datasets.replay_job(activity.windowed_counts_job, log, pieces)
     return activity.read_windowed_counts(output).drop("label")
 
 

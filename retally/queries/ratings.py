@@ -53,11 +53,9 @@ def top_rated_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def current_ratings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the log into a stored table one range of ``ts`` at a time; return it, deletes too."""
     table = maintenance.ratings_table(spark, scratch_path(spark, "ratings"))
-    stored_log = datasets.log(spark, data_dir, RATING_ACTIONS)
-    piece = replay.piece_by_range(stored_log, F.unix_millis("ts"), datasets.REPLAY_PIECES)
-    for number in range(datasets.REPLAY_PIECES):
-        increment = valid_actions(spark, data_dir).where(piece == number)
-        maintenance.merge_ratings(table, increment, f"piece-{number}")
+    log, valid = datasets.log(spark, data_dir, RATING_ACTIONS), valid_actions(spark, data_dir)
+    for number, piece in enumerate(replay.ranges_of(log, "ts", datasets.REPLAY_PIECES)):
+        maintenance.merge_ratings(table, valid.where(piece), f"piece-{number}")
     return table.read().select(*PAIR, "rating", F.col("rating").isNull().alias("deleted"), "seq")
 
 

@@ -53,14 +53,12 @@ class CommitFolder:
         return self.folder.names()
 
     def commit(self, rows: DataFrame, name: str) -> None:
-        """Add ``rows`` under ``name``, unless that name is taken.
-
-        The rows are computed either way: a repeated micro-batch saves its state only if it runs.
-        """
+        """Add ``rows`` under ``name``, unless that name is taken."""
+        if (self.folder / name).exists():
+            return
         with staging_folder(self.folder) as staging:
             rows.write.parquet(staging.path)
-            if not (self.folder / name).exists():
-                staging.move_to(self.folder / name)
+            staging.move_to(self.folder / name)
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given commits, by default of all."""
@@ -71,8 +69,8 @@ class CommitFolder:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*paths)
 
-    def stream(self) -> DataFrame:
+    def stream(self, **options: str) -> DataFrame:
         """All commits, past and future. A micro-batch takes every commit made before it began."""
         self.folder.create()
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(self.folder.path)
+        return reader.options(**options).parquet(self.folder.path)

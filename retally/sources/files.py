@@ -61,7 +61,7 @@ class Folder:
             raise OSError(f"could not move {self.path} to {target.path}")
 
     def remove(self) -> None:
-        """Delete recursively. Only for randomly named folders that this process created."""
+        """Delete recursively. Only for folders that this process created."""
         self._system.delete(self._handle, True)
 
     def remove_on_exit(self) -> None:

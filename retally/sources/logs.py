@@ -6,6 +6,8 @@ time, which need not follow ``seq``, and ``key`` and ``value`` are nullable text
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -21,7 +23,7 @@ LOG_SCHEMA = StructType(
 )
 
 # A smaller file is decoded before a shuffle would pay off, and a larger one is split by Spark.
-_WORTH_SPREADING_BYTES = range(1 << 20, 128 << 20)
+_WORTH_SPREADING_BYTES = range(1 << 20, 24 << 20)
 
 # A file source skips files that are much older than the newest one it has seen, unless told not to.
 _ANY_FILE_AGE = "36500d"
@@ -36,12 +38,14 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).option("recursiveFileLookup", True).parquet(path)
 
 
-def stream_log(spark: SparkSession, path: str, **options: str) -> DataFrame:
+def stream_log(
+    spark: SparkSession, path: str, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """A log as a stream, from its earliest record; ``options`` go to Spark's file source."""
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    options = {"recursiveFileLookup": "true", "maxFileAge": _ANY_FILE_AGE, **options}
+    options = {"recursiveFileLookup": "true", "maxFileAge": _ANY_FILE_AGE, **(options or {})}
     return spark.readStream.schema(LOG_SCHEMA).options(**options).parquet(path)
 
 

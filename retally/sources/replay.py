@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,16 +13,29 @@ from retally.sources.commits import staging_folder
 from retally.sources.files import Folder
 
 
-def piece_by_range(log: DataFrame, position: Column, pieces: int) -> Column:
-    """Number each record from 0 to ``pieces - 1`` by about equally full ranges of ``position``."""
+def ranges_of(log: DataFrame, column: str, pieces: int) -> list[Column]:
+    """Conditions that cut ``log`` into about equally full ranges of ``seq`` or of ``ts``.
+
+    They are plain comparisons, so a scan for one piece can skip the files of the others.
+    """
+    is_time = column == "ts"
+    position = F.unix_micros(column) if is_time else F.col(column)
     shares = [piece / pieces for piece in range(1, pieces)]
-    cuts = log.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else None
-    return sum(((position > cut).cast("int") for cut in cuts or []), F.lit(0))
+    found = log.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else None
+    cuts = [F.timestamp_micros(F.lit(cut)) if is_time else F.lit(cut) for cut in found or []]
+    beyond = [F.lit(True), *[F.col(column) > cut for cut in cuts], F.lit(False)]
+    return [past_start & ~past_end for past_start, past_end in pairwise(beyond)]
+
+
+def scattered(pieces: int) -> list[Column]:
+    """Conditions that deal a log's records into pieces without regard to their order."""
+    return [F.pmod(F.xxhash64("seq"), F.lit(pieces)) == piece for piece in range(pieces)]
 
 
-def deliver(log: DataFrame, piece: Column, inbox: str) -> Iterator[str]:
+def deliver(log: DataFrame, pieces: Sequence[Column], inbox: str) -> Iterator[str]:
     """Copy ``log`` into the folder ``inbox``, one more piece each time the iterator advances."""
     folder = Folder(log.sparkSession, inbox)
+    piece = F.array_position(F.array(*pieces), True)
     with staging_folder(folder) as staging:
         log.withColumn("piece", piece).write.partitionBy("piece").parquet(staging.path)
         for number in sorted(int(name.removeprefix("piece=")) for name in staging.names()):

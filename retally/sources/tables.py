@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ class KeyedTable:
 
     Writes are named, and a name is applied at most once, so an interrupted or repeated merge can
     simply be run again. After ``max_upserts`` upserts the table is written out in full, and reads
-    start from there. Earlier commits are left in place.
+    start from there.
     """
 
     def __init__(
@@ -36,6 +37,7 @@ class KeyedTable:
         self.max_upserts = max_upserts
         versioned = StructType([*self.schema, StructField(_VERSION, LongType())])
         self._commits = CommitFolder(spark, path, versioned)
+        self._made: set[str] = set()
 
     def has(self, name: str) -> bool:
         """Whether a write of this name has been applied."""
@@ -43,9 +45,9 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, name: str) -> None:
         """Insert or replace ``rows``, of which there must be at most one per key."""
+        if not self.has(name) and len(self._current_commits()) > self.max_upserts:
+            self.replace(self.read(), f"before-{name}")
         self._write(rows, _UPSERT, name)
-        if len(self._current_commits()) > self.max_upserts:
-            self.replace(self.read(), f"after-{name}")
 
     def replace(self, rows: DataFrame, name: str) -> None:
         """Make ``rows`` the table's whole content."""
@@ -74,14 +76,27 @@ class KeyedTable:
         reader = self._commits.spark.readStream.schema(self.schema)
         return reader.parquet((self._commits.folder / commit).path)
 
+    def discard_superseded(self) -> None:
+        """Remove the commits that this object made and that reads no longer use.
+
+        Their names are forgotten with them, which suits a stream: it repeats only its last batch.
+        """
+        for commit in self._made.difference(self._current_commits()):
+            (self._commits.folder / commit).remove()
+            self._made.remove(commit)
+
     def _write(self, rows: DataFrame, kind: str, name: str) -> None:
+        if not re.fullmatch(r"[\w.-]+", name):
+            raise ValueError(f"{name!r} may hold only letters, digits, '_', '.' and '-'")
         if self.has(name):
             return
         commits = self._commits.names()
         version = int(commits[-1].split("-")[0]) + 1 if commits else 0
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         stored = rows.select(*columns, F.lit(version).cast("bigint").alias(_VERSION))
-        self._commits.commit(stored, f"{version:012d}-{kind}-{name}")
+        commit = f"{version:012d}-{kind}-{name}"
+        self._commits.commit(stored, commit)
+        self._made.add(commit)
 
     def _commits_named(self, name: str) -> list[str]:
         return [commit for commit in self._commits.names() if commit.split("-", 2)[2] == name]

@@ -24,19 +24,22 @@ class FolderTopics:
         self.spark = spark
         self.root = Folder(spark, path)
 
-    def publish(self, records: DataFrame, batch_id: int) -> None:
+    def publish(self, records: DataFrame, batch_id: int) -> list[Folder]:
         """Append ``records`` to the topics that their ``topic`` column names, exactly once.
 
         All topics are written in one pass. If the batch is repeated after a failure, only the
-        topics that it had not yet reached take its records.
+        topics that it had not yet reached take its records. Returns the commits that this call made.
         """
         numbered = records.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        made = []
         with staging_folder(self.root) as staging:
             numbered.write.partitionBy("topic").parquet(staging.path)
             for part in staging.names():
                 commit = self.root / unquote(part.removeprefix("topic=")) / batch_name(batch_id)
                 if not commit.exists():
                     (staging / part).move_to(commit)
+                    made.append(commit)
+        return made
 
     def topic(self, name: str, schema: StructType | str = TEXT_RECORDS) -> CommitFolder:
         """A topic's whole history, to read or to stream."""

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from retally.plans import accounts, maintenance
 from retally.scratch import materialize
 from retally.sources.commits import batch_name
 from retally.streaming import topics
-from retally.streaming.job import Job, Output, Source, open_source
+from retally.streaming.job import Job
+from retally.streaming.locations import Output, Source, open_source
 from retally.streaming.records import checked, to_topic, with_rejects
 
 
@@ -29,7 +29,7 @@ def account_balance_job(
     job = Job(spark, output, state)
     decoded = checked(accounts.decode_transactions(open_source(spark, source)), strict)
     balances = accounts.balances(accounts.transactions(decoded), initial_count)
-    statuses = to_topic(balances, topics.ACCOUNT_STATUS, F.col("customer"), accounts.status_json())
+    statuses = to_topic(balances, topics.ACCOUNT_STATUS, "customer", accounts.status_json())
     job.publish("balances", with_rejects(statuses, decoded, topics.ACCOUNT_REJECTS))
     return job
 
@@ -53,11 +53,10 @@ def status_feed_job(
         opening = materialize(balances.read(matching=batch.select("customer").distinct()))
         history = accounts.balance_history(batch, initial_count=0)
         statuses = accounts.continue_from(history, opening, initial_count)
-        feed = to_topic(
-            statuses, topics.ACCOUNT_FEED, F.col("customer"), accounts.status_json(), keep=["seq"]
-        )
+        feed = to_topic(statuses, topics.ACCOUNT_FEED, "customer", accounts.status_json(), "seq")
         job.output.publish(feed, batch_id)
         maintenance.merge_balances(balances, batch, batch_name(batch_id), initial_count)
+        balances.discard_superseded()
 
     valid = accounts.transactions(accounts.decode_transactions(open_source(spark, source)))
     job.each_batch("feed", valid.drop("ts"), extend_feed)

@@ -10,7 +10,8 @@ from retally.plans import activity, quality, ratings
 from retally.plans.ratings import PAIR
 from retally.sources.topics import FolderTopics
 from retally.streaming import topics
-from retally.streaming.job import Job, Output, Source, open_source
+from retally.streaming.job import Job
+from retally.streaming.locations import Output, Source, open_source
 from retally.streaming.records import checked, combine, to_json_topic, to_topic, with_rejects
 
 _LANDED_SCHEMA = "seq bigint, ts timestamp, user_id string, book_id string, rating string, day date"
@@ -25,7 +26,7 @@ def most_read_books_job(
     decoded = checked(activity.needing_only_book(decoded), strict)
     counts = activity.book_action_counts(decoded)
     text = F.col("count").cast("string")
-    records = to_topic(counts, topics.BOOK_ACTION_COUNTS, F.col("book_id"), text)
+    records = to_topic(counts, topics.BOOK_ACTION_COUNTS, "book_id", text)
     job.publish("counts", with_rejects(records, decoded, topics.BOOK_ACTION_REJECTS))
     return job
 
@@ -49,13 +50,8 @@ def windowed_count_records(valid: DataFrame, retention_ms: int | None) -> DataFr
     valid = valid.select("ts", "rating")
     if retention_ms is not None:
         valid = valid.withWatermark("ts", f"{retention_ms} milliseconds")
-    return to_topic(
-        activity.windowed_counts(valid),
-        topics.WINDOWED_COUNTS,
-        F.col("label"),
-        F.col("count").cast("string"),
-        keep=["rating", "window_start_ms"],
-    )
+    counts, text = activity.windowed_counts(valid), F.col("count").cast("string")
+    return to_topic(counts, topics.WINDOWED_COUNTS, "label", text, "rating", "window_start_ms")
 
 
 def read_windowed_counts(output: FolderTopics) -> DataFrame:
@@ -83,7 +79,7 @@ def resend_filter_job(spark: SparkSession, source: Source, output: Output, state
     books = combine(copies.select("book_id", "count"), firsts).groupBy("book_id")
     actions = F.count("is_first")
     figures = books.agg(actions.alias("actions"), (F.sum("count") - actions).alias("resends"))
-    job.publish("figures", to_json_topic(figures, topics.DISTINCT_ACTIONS, "book_id"), follows=True)
+    job.publish("figures", to_json_topic(figures, topics.DISTINCT_ACTIONS, "book_id"))
     return job
 
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from retally.functions.numbers import to_big_endian
 from retally.plans.colours import COLOURS, choices, decode_lines
 from retally.streaming import topics
-from retally.streaming.job import Job, Output, Source, open_source
+from retally.streaming.job import Job
+from retally.streaming.locations import Output, Source, open_source
 from retally.streaming.records import checked, to_topic, with_rejects
 from retally.streaming.retractions import live_count, signed_changes
 
@@ -24,18 +24,18 @@ def favourite_colour_job(
     allowed: Sequence[str] = COLOURS,
 ) -> Job:
     """Publish the valid choices by user, and each colour's users as 8 big-endian bytes."""
+
+    def changelog(lines: DataFrame) -> DataFrame:
+        return choices(lines, allowed).drop("ts")
+
+    def updates_and_rejects(lines: DataFrame) -> DataFrame:
+        updates = to_topic(choices(lines, allowed), topics.COLOUR_UPDATES, "user_name", "colour", "seq", "ts")
+        return with_rejects(updates, lines, topics.COLOUR_REJECTS)
+
     job = Job(spark, output, state)
-    lines = checked(decode_lines(open_source(spark, source)), strict)
-    chosen = choices(lines, allowed)
-    updates = to_topic(
-        chosen, topics.COLOUR_UPDATES, F.col("user_name"), F.col("colour"), keep=["seq", "ts"]
-    )
-    staged = job.publish_and_read_back(
-        topics.COLOUR_UPDATES, with_rejects(updates, lines, topics.COLOUR_REJECTS)
-    )
-    changelog = staged.select("seq", F.col("key").alias("user_name"), F.col("value").alias("colour"))
-    changes = signed_changes(job, "current-colours", changelog, ["user_name"], "colour")
+    decoded = checked(decode_lines(open_source(spark, source)), strict)
+    staged = job.stage("choices", decoded, keep=changelog, publish=updates_and_rejects)
+    changes = signed_changes(job, "current-colours", staged, ["user_name"], "colour")
     counts = changes.groupBy("colour").agg(to_big_endian(live_count()).alias("users"))
-    records = to_topic(counts, topics.COLOUR_COUNTS, F.col("colour"), F.col("users"))
-    job.publish("counts", records, follows=True)
+    job.publish("counts", to_topic(counts, topics.COLOUR_COUNTS, "colour", "users"))
     return job

@@ -2,36 +2,32 @@
 
 from __future__ import annotations
 
+import time
+from collections import deque
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
+from datetime import datetime
 from itertools import cycle
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from retally.scratch import materialize, short_lived_tables
 from retally.session import default_settings, is_single_machine
-from retally.sources.broker import Broker
-from retally.sources.commits import batch_name
 from retally.sources.files import Folder
-from retally.sources.logs import stream_log
 from retally.sources.topics import FolderTopics
+from retally.streaming.locations import Output, open_output
 
-Source = str | DataFrame
-"""A log's Parquet path, a topic as ``kafka://servers/topic``, or a stream with a log's columns."""
+Transform = Callable[[DataFrame], DataFrame]
 
-Output = str | FolderTopics | Broker
-"""A folder to keep topics in, a broker as ``kafka://servers``, or either of them already opened."""
-
-_BROKER_SCHEME = "kafka://"
+_STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Keys never expire, so state belongs on disk, and a batch should upload only what it changed.
 _STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -39,32 +35,11 @@ _STATE_SETTINGS = {
 # A rename on a local disk is atomic as it is; the default manager starts several processes for one.
 _LOCAL_DISK_SETTINGS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
 
 
-def open_source(spark: SparkSession, source: Source) -> DataFrame:
-    """The stream of log records that ``source`` names."""
-    if isinstance(source, DataFrame):
-        return source
-    if source.startswith(_BROKER_SCHEME):
-        servers, _, topic = source.removeprefix(_BROKER_SCHEME).partition("/")
-        if not topic:
-            raise ValueError(f"{source} names no topic")
-        return Broker(spark, servers).subscribe(topic)
-    return stream_log(spark, source)
-
-
-def open_output(spark: SparkSession, output: Output) -> FolderTopics | Broker:
-    """The topics that ``output`` names."""
-    if not isinstance(output, str):
-        return output
-    if output.startswith(_BROKER_SCHEME):
-        return Broker(spark, output.removeprefix(_BROKER_SCHEME).rstrip("/"))
-    return FolderTopics(spark, output)
-
-
 class _Step(NamedTuple):
     writer: DataStreamWriter
     follows: bool
@@ -73,29 +48,31 @@ class _Step(NamedTuple):
 class Job:
     """Steps are declared in the order in which data flows through them; then the job is run.
 
-    A step *follows* if it reads what a step of the same job writes, and otherwise reads the job's
-    input. A job that is built again with the same ``state`` carries on where it stopped.
+    Steps pass rows to one another through folders under ``state``. A job that is built again with
+    the same ``output`` and ``state`` carries on where it stopped. The two belong together: output
+    is committed by batch number, so a new state needs a new output folder.
     """
 
     def __init__(self, spark: SparkSession, output: Output, state: str):
         self.spark = spark
         self.output = open_output(spark, output)
         self.state = Folder(spark, state)
-        self.private_topics = FolderTopics(spark, (self.state / "topics").path)
         self.queries: list[StreamingQuery] = []
         self._steps: list[_Step] = []
+        self._between_steps = FolderTopics(spark, (self.state / "between-steps").path)
+        self._passed_on: deque[tuple[float, Folder]] = deque()
+        self._following = False
 
-    def add(self, name: str, writer: DataStreamWriter, follows: bool = False) -> None:
+    def add(self, name: str, writer: DataStreamWriter) -> None:
         """Declare a step with any sink."""
-        checkpoint = self.state / "checkpoints" / name
-        self._steps.append(_Step(writer.option("checkpointLocation", checkpoint.path), follows))
+        checkpoint = (self.state / "checkpoints" / name).path
+        self._steps.append(_Step(writer.option("checkpointLocation", checkpoint), self._following))
 
     def each_batch(
         self,
         name: str,
         stream: DataFrame,
         handle: Callable[[DataFrame, int], None],
-        follows: bool = False,
         mode: str = "update",
     ) -> None:
         """Declare a step that gives each micro-batch and its id to an idempotent ``handle``."""
@@ -104,48 +81,53 @@ class Job:
             with short_lived_tables():
                 handle(batch, batch_id)
 
-        self.add(name, stream.writeStream.outputMode(mode).foreachBatch(run), follows)
+        self.add(name, stream.writeStream.outputMode(mode).foreachBatch(run))
 
-    def publish(
-        self, name: str, records: DataFrame, follows: bool = False, mode: str = "update"
-    ) -> None:
+    def publish(self, name: str, records: DataFrame) -> None:
         """Declare a step that publishes a stream of records to the job's output."""
-        self.each_batch(name, records, self.output.publish, follows, mode)
+        self.each_batch(name, records, self.output.publish)
 
     def stage(
         self,
         name: str,
-        rows: DataFrame,
-        reduce: Callable[[DataFrame], DataFrame] = lambda batch: batch,
+        stream: DataFrame,
+        keep: Transform = lambda batch: batch,
+        publish: Transform | None = None,
     ) -> DataFrame:
-        """Store each batch of ``rows``, reduced on its own, and return them for steps to follow."""
-
-        def append(batch: DataFrame, batch_id: int) -> None:
-            self.private_topics.publish(reduce(batch).withColumn("topic", F.lit(name)), batch_id)
+        """Declare a step that reads an input, and return the rows it keeps for later steps.
 
-        self.each_batch(name, rows, append)
-        return self.private_topics.topic(name, reduce(rows).schema).stream()
+        ``keep`` makes those rows from each batch, and ``publish`` makes records for the job's
+        output from it. The batch is read and decoded once for both.
+        """
 
-    def publish_and_read_back(self, topic: str, records: DataFrame) -> DataFrame:
-        """Publish ``records``, and return those for ``topic`` as a stream for steps to follow.
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            if publish is None:
+                self.pass_on(name, keep(batch), batch_id)
+                return
+            batch.persist()
+            try:
+                self.pass_on(name, keep(batch), batch_id)
+                self.output.publish(publish(batch), batch_id)
+            finally:
+                batch.unpersist()
 
-        A broker may repeat and renumber records, so beside one the job follows a copy of its own.
-        """
-        schema = records.drop("topic").schema
-        if isinstance(self.output, FolderTopics):
-            self.publish(topic, records)
-            return self.output.topic(topic, schema).stream()
+        self._following = False
+        self.each_batch(name, stream, handle)
+        return self.follow(name, keep(stream).schema)
 
-        addressed = records.withColumnRenamed("topic", "destination")
-        copy = self.private_topics.topic(topic, addressed.schema)
+    def pass_on(self, name: str, rows: DataFrame, batch_id: int) -> None:
+        """Hand a batch's ``rows``, all at once and once only, to the steps that follow ``name``."""
+        for commit in self._between_steps.publish(rows.withColumn("topic", F.lit(name)), batch_id):
+            self._passed_on.append((time.time(), commit))
 
-        def copy_and_send(batch: DataFrame, batch_id: int) -> None:
-            copy.commit(batch, batch_name(batch_id))
-            stored = copy.read([batch_name(batch_id)])
-            self.output.publish(stored.withColumnRenamed("destination", "topic"), batch_id)
+    def follow(self, name: str, schema: StructType) -> DataFrame:
+        """The rows passed on under ``name``, as a stream for the steps declared from here on.
 
-        self.each_batch(topic, addressed, copy_and_send)
-        return copy.stream().where(F.col("destination") == topic).select(schema.names)
+        Each batch of such a step takes all that was passed on before the batch began.
+        """
+        self._following = True
+        # Rows that every step has read may be discarded while a step is listing the folder.
+        return self._between_steps.topic(name, schema).stream(ignoreMissingFiles="true")
 
     def store(self, batch: DataFrame) -> DataFrame:
         """Run a micro-batch once and keep its rows until the batch ends.
@@ -155,28 +137,30 @@ class Job:
         return materialize(batch, self.spark)
 
     def start(self, interval: str = "1 second") -> None:
-        """Run until stopped, looking for new records at the given interval."""
-        self._start(lambda step: {"processingTime": interval})
-
-    def drain(self) -> None:
-        """Process all records that the input holds now, then stop."""
-        drain_together([self])
+        """Start looking for new records at the given interval. Call :meth:`wait` next."""
+        self._start({"processingTime": interval}, {"processingTime": interval})
 
     def wait(self, until: Callable[[], bool] = lambda: False) -> None:
-        """Block until a step fails or ``until`` holds, then stop all steps and raise any failure."""
+        """Tend the job until a step fails or ``until`` holds; then stop it and raise any failure."""
         try:
             for query in cycle(self.queries):
-                if query.awaitTermination(0.25) or until():
+                if query.awaitTermination(0.5) or until():
                     break
+                if self._passed_on:
+                    self._discard_passed_on(min(map(_has_read_until, self.queries)))
         finally:
             self.stop()
 
+    def drain(self) -> None:
+        """Process all records that the input holds now, then stop."""
+        drain_together([self])
+
     def stop(self) -> None:
         """Stop all steps. A batch that is cut short is repeated on the next run."""
         for query in self.queries:
             query.stop()
 
-    def _start(self, trigger: Callable[[_Step], dict]) -> None:
+    def _start(self, input_trigger: dict, following_trigger: dict) -> None:
         settings = dict(_STATE_SETTINGS)
         if is_single_machine(self.spark):
             cores = self.spark.sparkContext.defaultParallelism
@@ -186,26 +170,41 @@ class Job:
         self.queries = []
         with default_settings(self.spark, settings):
             try:
-                for step in self._steps:
-                    self.queries.append(step.writer.trigger(**trigger(step)).start())
+                for writer, follows in self._steps:
+                    trigger = following_trigger if follows else input_trigger
+                    self.queries.append(writer.trigger(**trigger).start())
             except BaseException:
                 self.stop()
                 raise
 
-    def _catch_up(self) -> None:
+    def _catch_up(self) -> bool:
+        """Wait for each step in turn, and say whether all got there without being stopped."""
         for step, query in zip(self._steps, self.queries):
             if step.follows:
                 query.processAllAvailable()
             else:
                 query.awaitTermination()
+        return all(query.isActive for step, query in zip(self._steps, self.queries) if step.follows)
+
+    def _discard_passed_on(self, before: float) -> None:
+        """Remove rows that this run passed between steps, once every step has read them."""
+        while self._passed_on and self._passed_on[0][0] < before:
+            _, commit = self._passed_on.popleft()
+            commit.remove()
 
 
 def drain_together(jobs: Sequence[Job]) -> None:
     """Run ``jobs`` side by side over the records that their inputs hold now, then stop them."""
-    polling, once = {"processingTime": "50 milliseconds"}, {"availableNow": True}
     with ExitStack() as running:
         for job in jobs:
             running.callback(job.stop)
-            job._start(lambda step: polling if step.follows else once)
-        for job in jobs:
-            job._catch_up()
+            job._start({"availableNow": True}, {"processingTime": "50 milliseconds"})
+        caught_up = [job for job in jobs if job._catch_up()]
+    for job in caught_up:
+        job._discard_passed_on(before=float("inf"))
+
+
+def _has_read_until(query: StreamingQuery) -> float:
+    """When the query's last finished trigger began. Its first may only repeat an earlier batch."""
+    progress = query.recentProgress
+    return datetime.fromisoformat(progress[-1].timestamp).timestamp() if len(progress) > 1 else 0.0

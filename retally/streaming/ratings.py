@@ -16,7 +16,8 @@ from retally.sources.tables import KeyedTable
 from retally.sources.topics import FolderTopics
 from retally.streaming import topics
 from retally.streaming.activity import windowed_count_records
-from retally.streaming.job import Job, Output, Source, open_source
+from retally.streaming.job import Job
+from retally.streaming.locations import Output, Source, open_source
 from retally.streaming.records import (
     checked,
     combine,
@@ -55,23 +56,24 @@ def rating_stats_job(
     """
     job = Job(spark, output, state)
     decoded = checked(ratings.decode_actions(open_source(spark, source)), strict)
-    typed = ["seq", *PAIR, "rating", "points"]
-    changelog = to_topic(
-        ratings.actions(decoded),
-        topics.RATING_CHANGELOG,
-        ratings.record_key(),
-        ratings.record_value(),
-        keep=["ts", *typed],
-    )
-    staged = job.publish_and_read_back(
-        topics.RATING_CHANGELOG, with_rejects(changelog, decoded, topics.RATING_REJECTS)
-    )
-    job.publish("windows", windowed_count_records(staged, retention_ms), follows=True)
-    changes = signed_changes(job, "live-ratings", staged.select(typed), PAIR, "points")
-    job.publish("statistics", _statistics_records(changes), follows=True)
+    staged = job.stage("actions", decoded, keep=_typed_changelog, publish=_changelog_and_rejects)
+    job.publish("windows", windowed_count_records(staged, retention_ms))
+    changes = signed_changes(job, "live-ratings", staged.drop("ts"), PAIR, "points")
+    job.publish("statistics", _statistics_records(changes))
     return job
 
 
+def _typed_changelog(decoded: DataFrame) -> DataFrame:
+    return ratings.actions(decoded).drop("value")
+
+
+def _changelog_and_rejects(decoded: DataFrame) -> DataFrame:
+    key, value = ratings.record_key(), ratings.record_value()
+    valid = ratings.actions(decoded)
+    changelog = to_topic(valid, topics.RATING_CHANGELOG, key, value, "seq", "ts", *PAIR)
+    return with_rejects(changelog, decoded, topics.RATING_REJECTS)
+
+
 def _statistics_records(changes: DataFrame) -> DataFrame:
     groupings = dict.fromkeys(grouping for grouping, _, _ in STATISTICS)
     groups = [F.struct(F.lit(name).alias("grouping"), F.col(name).alias("key")) for name in groupings]
@@ -100,7 +102,7 @@ def current_ratings_job(spark: SparkSession, source: Source, output: Output, sta
     pairs = arrivals.groupBy(*PAIR).agg(F.max(F.struct("seq", "earliness", "rating")).alias("last"))
     changed = pairs.where(F.col("last.earliness") == earliness).select(*PAIR, "last.*")
     key = F.to_json(F.array(*PAIR))
-    records = to_topic(changed, topics.CURRENT_RATINGS, key, F.col("rating"), keep=[*PAIR, "seq"])
+    records = to_topic(changed, topics.CURRENT_RATINGS, key, "rating", *PAIR, "seq")
     job.publish("current-ratings", records)
     return job
 
@@ -136,7 +138,7 @@ def user_statistics_job(spark: SparkSession, source: Source, output: Output, sta
     opening = stored_totals.stream_of(_BACKFILL).select(contributions.columns)
     users = combine(contributions, opening).groupBy("user_id")
     totals = with_average(users.agg(F.sum("count").alias("count"), F.sum("sum").alias("sum")))
-    job.publish("statistics", to_json_topic(totals, topics.USER_STATISTICS, "user_id"), follows=True)
+    job.publish("statistics", to_json_topic(totals, topics.USER_STATISTICS, "user_id"))
     return job
 
 
@@ -169,13 +171,15 @@ def rating_aggregates_job(
     figures = [aggregate.alias(name) for name, aggregate in (aggregates or spread()).items()]
 
     def update(changed_cells: DataFrame, batch_id: int) -> None:
-        histogram.upsert(job.store(changed_cells), batch_name(batch_id))
-        changed = histogram.read(matching=histogram.written_by(batch_name(batch_id)).select("group"))
+        changed_cells = job.store(changed_cells)
+        histogram.upsert(changed_cells, batch_name(batch_id))
+        histogram.discard_superseded()
+        changed = histogram.read(matching=changed_cells.select("group"))
         held = changed.withColumn("points", F.when(F.col("ratings") > 0, F.col("points")))
         records = to_json_topic(held.groupBy("group").agg(*figures), topics.RATING_AGGREGATES, "group")
         job.output.publish(records, batch_id)
 
-    job.each_batch("aggregates", cells, update, follows=True)
+    job.each_batch("aggregates", cells, update)
     return job
 
 
@@ -209,7 +213,7 @@ def leaderboard_job(
         listing = best.agg(F.lit("top").alias("list"), entries.alias("books"))
         job.output.publish(to_json_topic(listing, topics.LEADERBOARD, "list"), batch_id)
 
-    job.each_batch("leaderboard", counts, replace_list, follows=True, mode="complete")
+    job.each_batch("leaderboard", counts, replace_list, mode="complete")
     return job
 
 
@@ -234,7 +238,7 @@ def user_profiles_job(
     changes = combine(_live_points(job, rating_source), choices)
     users = _totals(changes, "user_id", colour=F.max("choice")["colour"])
     joined = users.dropna(subset=["colour", "count"]).select("user_id", "colour", "count", "average")
-    job.publish("profiles", to_json_topic(joined, topics.USER_PROFILES, "user_id"), follows=True)
+    job.publish("profiles", to_json_topic(joined, topics.USER_PROFILES, "user_id"))
     return job
 
 

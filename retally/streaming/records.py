@@ -13,16 +13,16 @@ from retally.sources.topics import FolderTopics
 
 
 def to_topic(
-    rows: DataFrame, topic: str, key: Column, value: Column, keep: Sequence[str] = ()
+    rows: DataFrame, topic: str, key: Column | str, value: Column | str, *beside: str
 ) -> DataFrame:
-    """One record per row. The columns to ``keep`` travel beside the key and the value."""
-    return rows.select(F.lit(topic).alias("topic"), key.alias("key"), value.alias("value"), *keep)
+    """One record per row. The columns named last travel ``beside`` the key and the value."""
+    return rows.select(F.lit(topic), key, value, *beside).toDF("topic", "key", "value", *beside)
 
 
 def to_json_topic(rows: DataFrame, topic: str, key: str) -> DataFrame:
     """One record per row, keyed by one column, with the others as a JSON object."""
     others = F.struct(*[name for name in rows.columns if name != key])
-    return to_topic(rows, topic, F.col(key), F.to_json(others, {"ignoreNullFields": "false"}))
+    return to_topic(rows, topic, key, F.to_json(others, {"ignoreNullFields": "false"}))
 
 
 def from_json_topic(topics: FolderTopics, topic: str, key: str, fields: str) -> DataFrame:

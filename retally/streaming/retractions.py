@@ -8,13 +8,14 @@ record and the newest record already announced; where they differ, the batch has
 All of this is one built-in aggregate. It runs in the JVM, reduces a hot key before the shuffle,
 and costs time in proportion to the batch and not to the table.
 
-It relies on each micro-batch seeing everything that the previous one wrote. That holds for a
-following step, whose trigger lists files after the last batch has ended and takes them all.
+It relies on each micro-batch seeing everything that the previous one wrote, which
+:meth:`retally.streaming.job.Job.follow` guarantees.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,9 +43,9 @@ def signed_changes(
     """
     record = F.struct("seq", *[name for name in changelog.columns if name not in (*keys, "seq")])
     arrived = changelog.select(*keys, record.alias("record"), F.lit(0).alias("weight"))
-    changes = job.private_topics.topic(name, arrived.schema)
+    changes = job.follow(name, arrived.schema)
 
-    announced = changes.stream().where(F.col("weight") == 1)
+    announced = changes.where(F.col("weight") == 1)
     if initial is not None:
         announced = combine(announced, initial.select(*keys, record.alias("record")))
     table = (
@@ -60,9 +61,8 @@ def signed_changes(
     swaps = changed.select(*keys, F.inline(F.array(signed("before", -1), signed("after", 1))))
     has_value = F.col("record")[value].isNotNull()
     output = combine(swaps, arrived).where(has_value | (F.col("weight") == 1))
-    addressed = output.withColumn("topic", F.lit(name))
-    job.each_batch(name, addressed, job.private_topics.publish, follows=True)
-    return changes.stream().where(has_value).select(*keys, "record.*", "weight")
+    job.each_batch(name, output, partial(job.pass_on, name))
+    return changes.where(has_value).select(*keys, "record.*", "weight")
 
 
 def live_count() -> Column:

@@ -8,25 +8,30 @@ slots by ordinary aggregation, and only slots and stored sessions are ever order
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from retally.functions.clock import MINUTE_MS, floor_to
 from retally.plans import ratings
 from retally.scratch import materialize
-from retally.sources.commits import CommitFolder, batch_name
+from retally.sources.commits import batch_name
 from retally.sources.tables import KeyedTable
 from retally.sources.topics import FolderTopics
 from retally.streaming import topics
-from retally.streaming.job import Job, Output, Source, open_source
+from retally.streaming.job import Job
+from retally.streaming.locations import Output, Source, open_source
 from retally.streaming.records import combine, to_topic
 
 GAP_MS = 30 * MINUTE_MS
 
 _SPAN = "user_id string, start_us bigint, end_us bigint, actions bigint, deletes bigint"
-_VISIT_SCHEMA = f"{_SPAN}, slot bigint, book_id string"
+_VISIT_SCHEMA = f"{_SPAN}, slot bigint, book_id string, batch_id bigint"
+_VISIT_KEYS = ["user_id", "slot", "book_id", "batch_id"]
 _SESSION_SCHEMA = f"{_SPAN}, books bigint, start_ms bigint"
-_PUBLISHED = "user_id string, start_ms bigint, end_ms bigint, actions bigint, deletes bigint, books bigint"
+_SESSION_KEYS = ["user_id", "start_ms"]
+_PUBLISHED = (
+    "user_id string, start_ms bigint, end_ms bigint, actions bigint, deletes bigint, books bigint"
+)
 
 
 def sessions_job(
@@ -38,21 +43,21 @@ def sessions_job(
     """
     job = Job(spark, output, state)
     gap_us = gap_ms * 1000
-    visits = CommitFolder(spark, (job.state / "visits").path, _VISIT_SCHEMA)
-    sessions = KeyedTable(
-        spark, (job.state / "sessions").path, _SESSION_SCHEMA, ["user_id", "start_ms"]
-    )
+    visits = KeyedTable(spark, (job.state / "visits").path, _VISIT_SCHEMA, _VISIT_KEYS)
+    sessions = KeyedTable(spark, (job.state / "sessions").path, _SESSION_SCHEMA, _SESSION_KEYS)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         name = batch_name(batch_id)
         if not sessions.has(name):
-            visits.commit(_visits(batch, gap_us), name)
-            fresh = visits.read([name])
+            visits.upsert(_visits(batch, gap_us).withColumn("batch_id", F.lit(batch_id)), name)
+            fresh = visits.written_by(name)
             known = sessions.read(matching=fresh.select("user_id").distinct()).dropna()
             changed = materialize(_changed_sessions(fresh, known, gap_us))
             merged_away = changed.select("user_id", F.explode("absorbed").alias("start_ms"))
             sessions.upsert(combine(_figures(changed, visits.read(), gap_us), merged_away), name)
         job.output.publish(_records(sessions.written_by(name)), batch_id)
+        visits.discard_superseded()
+        sessions.discard_superseded()
 
     valid = ratings.actions(ratings.decode_actions(open_source(spark, source)))
     job.each_batch("sessions", valid.select("user_id", "book_id", "ts", "points"), update)

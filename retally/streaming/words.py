@@ -15,7 +15,8 @@ from retally.sources.commits import batch_name
 from retally.sources.tables import KeyedTable
 from retally.sources.topics import FolderTopics
 from retally.streaming import topics
-from retally.streaming.job import Job, Output, Source, open_source
+from retally.streaming.job import Job
+from retally.streaming.locations import Output, Source, open_source
 from retally.streaming.records import checked, from_json_topic, to_json_topic, to_topic, with_rejects
 
 
@@ -26,7 +27,7 @@ def word_count_job(
     job = Job(spark, output, state)
     lines = checked(decode_lines(open_source(spark, source)), strict)
     counts = word_counts(lines.where(F.col("reason").isNull()))
-    records = to_topic(counts, topics.WORD_COUNTS, F.col("word"), to_big_endian(F.col("count")))
+    records = to_topic(counts, topics.WORD_COUNTS, "word", to_big_endian(F.col("count")))
     raw = lines.withColumn("value", F.col("value").cast("binary"))
     job.publish("counts", with_rejects(records, raw, topics.WORD_REJECTS))
     return job
@@ -45,6 +46,7 @@ def frequent_words_job(
     def update(batch: DataFrame, batch_id: int) -> None:
         merged = merge_into_summary(summary.read(), batch, size=ceil(4 / share))
         summary.replace(merged, batch_name(batch_id))
+        summary.discard_superseded()
         entry = F.struct("estimate", F.col("item").alias("word"))
         frequent = F.when(F.col("estimate") >= F.col("total") * share / 2, entry)
         listing = summary.read().agg(

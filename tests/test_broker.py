@@ -8,7 +8,7 @@ import pytest
 from retally.sources.broker import Broker
 from retally.streaming import topics
 from retally.streaming.applications import broker_job
-from retally.streaming.job import open_output, open_source
+from retally.streaming.locations import open_output, open_source
 from tests.support import EPOCH, action, append_file, payment
 
 pytestmark = pytest.mark.usefixtures("two_partitions")

@@ -51,8 +51,8 @@ def test_a_repeated_batch_fills_in_only_the_topics_it_had_not_reached(spark, tmp
 
 def test_a_replay_delivers_every_record_once_and_in_order(spark, tmp_path):
     log = frame(spark, lines(*"abcdefghijkl"))
-    piece = replay.piece_by_range(log, F.col("seq"), 3)
-    seen = [rows_of(read_log(spark, str(tmp_path)), "seq") for _ in replay.deliver(log, piece, str(tmp_path))]
+    deliveries = replay.deliver(log, replay.ranges_of(log, "seq", 3), str(tmp_path))
+    seen = [rows_of(read_log(spark, str(tmp_path)), "seq") for _ in deliveries]
     assert seen == [[(seq,) for seq in range(1, end + 1)] for end in (4, 8, 12)]
 
 
