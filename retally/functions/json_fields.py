@@ -50,14 +50,6 @@ def members(payload: Column) -> Column:
     return _once(parsed, first_object)
 
 
-def last_members(fields: Column) -> Column:
-    """Of the :func:`members` that share a name, keep the last."""
-    names = F.reverse(fields["name"])
-    return F.filter(
-        F.reverse(fields), lambda field, at: F.array_position(names, field["name"]) == at + 1
-    )
-
-
 def plain_tokens(payload: Column, names: Sequence[str]) -> Column:
     """The first step of :func:`tokens`: one pattern match, several times cheaper than a parse.
 
@@ -76,9 +68,6 @@ def tokens(payload: Column, plain: Column, names: Sequence[str]) -> Column:
     ``plain`` is the payload's :func:`plain_tokens`. A repeated name gives its last value.
     """
 
-    def matched_token(at: int) -> Column:
-        return F.substring_index(F.substring_index(plain, "\t", at + 2), "\t", -1)
-
     def last_token(fields: Column, name: str) -> Column:
         named = F.filter(fields, lambda field: field["name"] == name)
         return F.coalesce(F.try_element_at(named, F.lit(-1))["token"], F.lit(""))
@@ -87,10 +76,28 @@ def tokens(payload: Column, plain: Column, names: Sequence[str]) -> Column:
         found = F.struct(*[last_token(fields, name).alias(name) for name in names])
         return F.when(fields.isNotNull(), found)
 
-    matched = F.struct(*[matched_token(at).alias(name) for at, name in enumerate(names)])
+    matched = F.struct(*[_matched_token(plain, at).alias(name) for at, name in enumerate(names)])
     return F.when(plain.startswith("{"), matched).otherwise(_once(members(payload), wanted))
 
 
+def all_fields(payload: Column, plain: Column, names: Sequence[str]) -> Column:
+    """Like :func:`members`, with each name once, for a payload that usually holds just ``names``.
+
+    ``plain`` is the payload's :func:`plain_tokens`. Any of ``names`` may be listed as absent.
+    """
+
+    def last_of_each_name(fields: Column) -> Column:
+        seen = F.reverse(fields["name"])
+        return F.filter(F.reverse(fields), lambda field, at: F.array_position(seen, field["name"]) > at)
+
+    matched = [
+        F.struct(F.lit(name).alias("name"), _matched_token(plain, at).alias("token"))
+        for at, name in enumerate(names)
+    ]
+    parsed = _once(members(payload), last_of_each_name)
+    return F.when(plain.startswith("{"), F.array(*matched)).otherwise(parsed)
+
+
 def is_absent(token: Column) -> Column:
     return token == ""
 
@@ -151,6 +158,10 @@ def lenient_integer(token: Column) -> Column:
     )
 
 
+def _matched_token(plain: Column, at: int) -> Column:
+    return F.substring_index(F.substring_index(plain, "\t", at + 2), "\t", -1)
+
+
 def _has_exponent(number: Column) -> Column:
     return number.contains("E") | number.contains("e")
 

@@ -1,4 +1,11 @@
-"""Folding each key's rows in order, by a rule that no built-in aggregate can express."""
+"""Folding each key's rows in order, by a rule that no built-in aggregate can express.
+
+A fold is sequential, yet a hot key must not pass through one task. So its slices are folded in
+parallel, each from a guess at its opening state. The outcomes are then chained in order, and the
+slices whose outcome does not hold for their true opening state are folded again from a better
+guess. The first of those always starts from the truth, so every pass makes progress, and the
+result is exact.
+"""
 
 from __future__ import annotations
 
@@ -15,18 +22,25 @@ Step = Callable[[Column, Column], Column]
 
 
 @dataclass(frozen=True)
-class Shortcut:
-    """A way to apply a whole run of rows at once, where the rule allows it.
+class Speculation:
+    """What lets a slice that was folded from a guess stand in for folding it from the truth.
 
-    ``summarize`` reduces an ordered array of rows to a small value. ``apply`` takes a state and
-    such a summary and gives the state after the run, or null if the rows must be taken one by one.
+    ``restart(state)`` gives the state from which to try a slice, say with its counters at zero.
+    ``splice(state, opening, closing)`` gives the state after a slice that led from ``opening`` to
+    ``closing``, had it begun at ``state``, or null if that cannot be told. It must succeed where
+    ``opening`` is ``restart(state)``. A pass tries at most ``slices_per_pass`` slices of a key.
     """
 
-    summarize: Callable[[Column], Column]
-    apply: Step
+    restart: Callable[[Column], Column]
+    splice: Callable[[Column, Column, Column], Column]
+    slices_per_pass: int = 2000
 
 
-_NO_SHORTCUT = Shortcut(lambda rows: F.lit(0), lambda state, summary: F.when(F.lit(False), state))
+_ONE_SLICE_AT_A_TIME = Speculation(
+    restart=lambda state: state,
+    splice=lambda state, opening, closing: F.when(state.eqNullSafe(opening), closing),
+    slices_per_pass=1,
+)
 
 
 def fold(
@@ -34,14 +48,13 @@ def fold(
     keys: Sequence[str],
     initial: Column,
     step: Step,
-    shortcut: Shortcut | None = None,
+    speculation: Speculation = _ONE_SLICE_AT_A_TIME,
     order: str = "seq",
 ) -> DataFrame:
     """One row per key with ``state``: ``initial``, passed through ``step(state, row)`` in order.
 
-    ``row`` is a struct of the columns other than ``keys``, and the rule runs in the JVM. A task
-    holds at most one slice of a key's rows. A hot key's slices take a pass each, as they depend
-    on one another, except for those that a ``shortcut`` can leap over.
+    ``row`` is a struct of the columns other than ``keys``. The rule runs in the JVM and must not
+    return null. No task holds more than one slice of a key's rows at a time.
     """
     sliced, has_hot_keys = slice_hot_keys(rows, keys, order)
     row = F.struct(order, *[name for name in rows.columns if name not in (*keys, order)])
@@ -55,46 +68,47 @@ def fold(
     if not has_hot_keys:
         return folded
     hot = runs(F.col(SLICE).isNotNull()).select(F.struct(*keys).alias("key"), SLICE, "rows")
-    states = _fold_slices(hot, initial, step, shortcut or _NO_SHORTCUT)
+    states = _fold_slices(materialize(hot), initial, step, speculation)
     return folded.unionByName(states.select("key.*", "state"))
 
 
-def _fold_slices(slices: DataFrame, initial: Column, step: Step, shortcut: Shortcut) -> DataFrame:
-    """Alternate between leaping as far as the summaries allow and folding the slice in the way."""
-    slices = materialize(slices.withColumn("summary", shortcut.summarize(F.col("rows"))))
-    ahead = F.sort_array(F.collect_list(F.struct(SLICE, "summary"))).alias("ahead")
-    progress = slices.groupBy("key").agg(ahead).withColumn("state", initial)
-    next_slice = F.get("ahead", 0)[SLICE]
+def _fold_slices(slices: DataFrame, initial: Column, step: Step, speculation: Speculation) -> DataFrame:
+    untried = F.when(F.lit(False), initial)
+    trials = slices.select("key", SLICE, untried.alias("opening"), untried.alias("closing"))
+    settled = -1
     while True:
-        progress = materialize(_leap(progress, shortcut))
-        in_the_way = progress.agg(F.collect_set(next_slice)).first()[0]
-        if not in_the_way:
-            return progress
-        due = slices.where(F.col(SLICE).isin(in_the_way))
-        after = F.aggregate("rows", F.col("state"), step)
-        progress = (
-            progress.withColumn(SLICE, next_slice)
-            .join(due, ["key", SLICE], "left")
-            .select(
-                "key",
-                F.when(F.col("rows").isNull(), F.col("state")).otherwise(after).alias("state"),
-                F.slice("ahead", 2, F.size("ahead")).alias("ahead"),
-            )
-        )
-
-
-def _leap(progress: DataFrame, shortcut: Shortcut) -> DataFrame:
-    def reached(state: Column, passed: Column, stuck: Column) -> Column:
-        return F.struct(state.alias("state"), passed.alias("passed"), stuck.alias("stuck"))
-
-    def try_next(so_far: Column, upcoming: Column) -> Column:
-        after = F.when(~so_far["stuck"], shortcut.apply(so_far["state"], upcoming["summary"]))
-        passed = so_far["passed"] + after.isNotNull().cast("int")
-        return reached(F.coalesce(after, so_far["state"]), passed, after.isNull())
-
-    start = reached(F.col("state"), F.lit(0), F.lit(False))
-    return progress.withColumn("end", F.aggregate("ahead", start, try_next)).select(
-        "key",
-        "end.state",
-        F.slice("ahead", F.col("end.passed") + 1, F.size("ahead")).alias("ahead"),
-    )
+        chains = materialize(_chain(trials, initial, speculation))
+        doubtful = chains.select("key", F.inline("doubtful"))
+        first, last = doubtful.agg(F.min(SLICE), F.max(SLICE)).first()
+        if first is None:
+            return chains
+        if first <= settled:
+            raise ValueError("the step returned null, or splice refused a slice's true opening state")
+        settled = first
+        due = slices.where(F.col(SLICE).between(first, last)).join(doubtful, ["key", SLICE])
+        retried = due.select("key", SLICE, "opening", F.aggregate("rows", F.col("opening"), step))
+        standing = chains.select("key", F.inline("trials")).join(doubtful, ["key", SLICE], "left_anti")
+        trials = standing.union(retried)
+
+
+def _chain(trials: DataFrame, initial: Column, speculation: Speculation) -> DataFrame:
+    """Per key, the ``state`` after all trials, which is exact if no slice is left ``doubtful``."""
+
+    def retry(number: Column, state: Column) -> Column:
+        return F.array(F.struct(number.alias(SLICE), speculation.restart(state).alias("opening")))
+
+    def progress(state: Column, doubtful: Column) -> Column:
+        return F.struct(state.alias("state"), doubtful.alias("doubtful"))
+
+    def extend(so_far: Column, trial: Column) -> Column:
+        state, doubtful = so_far["state"], so_far["doubtful"]
+        tried = trial["closing"].isNotNull()
+        spliced = F.when(tried, speculation.splice(state, trial["opening"], trial["closing"]))
+        again = spliced.isNull() & (F.size(doubtful) < speculation.slices_per_pass)
+        doubtful = F.when(again, F.concat(doubtful, retry(trial[SLICE], state))).otherwise(doubtful)
+        return progress(F.coalesce(spliced, trial["closing"], state), doubtful)
+
+    in_order = F.sort_array(F.collect_list(F.struct(SLICE, "opening", "closing"))).alias("trials")
+    start = progress(initial, F.slice(retry(F.lit(0), initial), 1, 0))
+    end = F.aggregate("trials", start, extend)
+    return trials.groupBy("key").agg(in_order).withColumn("end", end).select("key", "trials", "end.*")

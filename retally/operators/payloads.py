@@ -29,6 +29,18 @@ def with_payload(log: DataFrame, names: Sequence[str]) -> DataFrame:
     return payloads.withColumn("unreadable", unreadable)
 
 
+def payload_fields(log: DataFrame, usual: Sequence[str]) -> DataFrame:
+    """One row per record and top-level field, with ``seq``, the field's ``name`` and its ``token``.
+
+    Knowing the ``usual`` names makes this faster and does not change the result.
+    """
+    plain, _ = _parsing_steps(tuple(usual))
+    fields = json_fields.all_fields(F.col("value"), F.col("_plain"), usual)
+    listed = log.select("seq", "value", plain).select("seq", fields.alias("_fields"))
+    rows = listed.select("seq", F.inline_outer("_fields"))
+    return rows.where(~json_fields.is_absent(F.col("token")))
+
+
 @cache
 def _parsing_steps(names: tuple[str, ...]) -> tuple[Column, Column]:
     """Cached, as building an expression of this size takes a thousand calls into the JVM."""

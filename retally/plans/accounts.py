@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from retally.functions import json_fields
 from retally.functions.clock import utc_day
 from retally.functions.numbers import INT32_MAX, INT32_MIN, wrap_to_int32
-from retally.operators.fold import Shortcut, fold
 from retally.operators.payloads import MALFORMED, MISSING_FIELD, with_payload
 from retally.operators.running import running
 
@@ -20,8 +19,7 @@ INITIAL_COUNT = 1
 OK = "ok"
 NULL_KEY = "null_key"
 BALANCE_SCHEMA = "customer string, count bigint, balance bigint, time_ms bigint"
-
-_FIELDS = ["name", "amount", "time"]
+FIELDS = ["name", "amount", "time"]
 
 
 def decode_transactions(log: DataFrame) -> DataFrame:
@@ -31,12 +29,12 @@ def decode_transactions(log: DataFrame) -> DataFrame:
     value are passed over rather than rejected. ``amount`` and ``time`` are read leniently.
     """
     status, *typed = _decoded_columns()
-    return with_payload(log, _FIELDS).select("*", status).select(*log.columns, "status", *typed)
+    return with_payload(log, FIELDS).select("*", status).select(*log.columns, "status", *typed)
 
 
 @cache
 def _decoded_columns() -> tuple[Column, ...]:
-    name, amount, time = (F.col("payload")[field] for field in _FIELDS)
+    name, amount, time = (F.col("payload")[field] for field in FIELDS)
     incomplete = json_fields.is_absent(amount) | json_fields.is_absent(time)
     readable = F.when(F.col("key").isNull(), NULL_KEY).when(incomplete, MISSING_FIELD).otherwise(OK)
     status = F.col("status")
@@ -143,59 +141,3 @@ def daily_statements(valid: DataFrame) -> DataFrame:
     return days.withColumn("closing", closing).select(
         "customer", "day", "transactions", opening, "paid_in", "paid_out", "closing"
     )
-
-
-def guarded_balances(valid: DataFrame, opening_balance: int = 0) -> DataFrame:
-    """Balances when a transaction that would overdraw the account is declined."""
-    zero = F.lit(0).cast("bigint")
-    initial = _guarded(zero, zero, zero + opening_balance, F.lit(None).cast("bigint"))
-    rows = valid.select("customer", "seq", "amount")
-    shortcut = Shortcut(_summarize_run, _accept_whole_run)
-    folded = fold(rows, ["customer"], initial, _accept_or_decline, shortcut)
-    return folded.select("customer", "state.*")
-
-
-def _guarded(accepted: Column, declined: Column, balance: Column, first_declined: Column) -> Column:
-    return F.struct(
-        accepted.alias("accepted"),
-        declined.alias("declined"),
-        balance.alias("balance"),
-        first_declined.alias("first_declined_seq"),
-    )
-
-
-def _accept(account: Column, count: Column | int, amount: Column) -> Column:
-    return _guarded(
-        account["accepted"] + count,
-        account["declined"],
-        account["balance"] + amount,
-        account["first_declined_seq"],
-    )
-
-
-def _accept_or_decline(account: Column, transaction: Column) -> Column:
-    first_declined = F.coalesce(account["first_declined_seq"], transaction["seq"])
-    declined = _guarded(
-        account["accepted"], account["declined"] + 1, account["balance"], first_declined
-    )
-    covered = account["balance"] + transaction["amount"] >= 0
-    return F.when(covered, _accept(account, 1, transaction["amount"])).otherwise(declined)
-
-
-def _summarize_run(run: Column) -> Column:
-    """A run's length, its total, and the lowest point that its running total reaches."""
-
-    def summary(count: Column, total: Column, lowest: Column) -> Column:
-        return F.struct(count.alias("count"), total.alias("total"), lowest.alias("lowest"))
-
-    def extend(so_far: Column, transaction: Column) -> Column:
-        total = so_far["total"] + transaction["amount"]
-        return summary(so_far["count"] + 1, total, F.least(so_far["lowest"], total))
-
-    zero = F.lit(0).cast("bigint")
-    return F.aggregate(run, summary(zero, zero, zero), extend)
-
-
-def _accept_whole_run(account: Column, run: Column) -> Column:
-    covered = account["balance"] + run["lowest"] >= 0
-    return F.when(covered, _accept(account, run["count"], run["total"]))

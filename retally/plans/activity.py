@@ -80,9 +80,21 @@ def daily_top_books(decoded: DataFrame, size: int = 10) -> DataFrame:
     )
 
 
-def windowed_counts(valid: DataFrame, window_ms: int = WINDOW_MS) -> DataFrame:
-    """Actions per rating text and tumbling window of ``ts``, for a batch or a stream."""
-    counts = valid.groupBy(_bucket(), F.window("ts", f"{window_ms} milliseconds")).count()
+def windowed_counts(
+    valid: DataFrame, window_ms: int = WINDOW_MS, retention_ms: int | None = None
+) -> DataFrame:
+    """Actions per rating text and tumbling window of ``ts``, for a batch or a stream.
+
+    A stream releases a window once it has seen an action ``retention_ms`` after the window's end.
+    """
+    groups = [_bucket(), F.window("ts", f"{window_ms} milliseconds")]
+    if retention_ms is not None:
+        # A watermark starts at the epoch, and on ``ts`` itself would drop all earlier windows.
+        opens = F.timestamp_millis(F.greatest(window_start_ms(F.col("ts"), window_ms), F.lit(1)))
+        delay = f"{window_ms + retention_ms} milliseconds"
+        valid = valid.select("ts", "rating", opens.alias("opens")).withWatermark("opens", delay)
+        groups.append("opens")
+    counts = valid.groupBy(*groups).count()
     start = F.unix_millis("window.start")
     label = window_label(F.col("rating"), start, window_ms)
     return counts.select("rating", start.alias("window_start_ms"), label.alias("label"), "count")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from retally.functions import json_fields
 from retally.functions.clock import DAY_MS, HOUR_MS, SECOND_MS
+from retally.operators.payloads import payload_fields
 from retally.operators.running import running
 from retally.plans import accounts, colours, ratings, words
 from retally.sources.commits import CommitFolder
@@ -25,6 +26,9 @@ DECODERS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
 }
 """For each kind of log, the decoder that gives its bad records a ``reason``."""
 
+JSON_FIELDS = {"rating_actions": ratings.FIELDS, "account_transactions": accounts.FIELDS}
+"""For each kind of log that holds JSON, the fields that its job reads."""
+
 REJECT_SCHEMA = "seq bigint, ts timestamp, key string, value string, reason string"
 
 
@@ -95,9 +99,7 @@ def release(spark: SparkSession, source: str, path: str, copy_to: str | None = N
 
 def field_profile(logs: Mapping[str, DataFrame]) -> DataFrame:
     """Which top-level fields the JSON payloads hold, with which types, and in which records."""
-    payloads = by_source({source: log.select("seq", "value") for source, log in logs.items()})
-    parsed = payloads.withColumn("members", json_fields.members(F.col("value")))
-    fields = parsed.select("source", "seq", F.inline(json_fields.last_members(F.col("members"))))
+    fields = by_source({source: payload_fields(log, JSON_FIELDS[source]) for source, log in logs.items()})
     kind = json_fields.json_type(F.col("token")).alias("json_type")
     return fields.groupBy("source", F.col("name").alias("field"), kind).agg(
         F.count("*").alias("records"), F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq")

@@ -16,7 +16,7 @@ from retally.operators.payloads import MISSING_FIELD, with_payload
 from retally.operators.ranking import top
 
 PAIR = ["user_id", "book_id"]
-_FIELDS = [*PAIR, "rating"]
+FIELDS = [*PAIR, "rating"]
 
 RATE = "rate"
 DELETE = "delete"
@@ -29,12 +29,12 @@ def decode_actions(log: DataFrame) -> DataFrame:
     Ids are exact text. ``rating`` is the number's text, so that 4 and 4.0 stay apart, and
     ``points`` is the number truncated toward zero; no range is checked. Both are null for a delete.
     """
-    return with_payload(log, _FIELDS).select(*log.columns, *_decoded_columns())
+    return with_payload(log, FIELDS).select(*log.columns, *_decoded_columns())
 
 
 @cache
 def _decoded_columns() -> tuple[Column, ...]:
-    user, book, rating = (F.col("payload")[name] for name in _FIELDS)
+    user, book, rating = (F.col("payload")[name] for name in FIELDS)
     missing = json_fields.is_absent_or_null
     rated = json_fields.is_number(rating)
     reason = F.coalesce(

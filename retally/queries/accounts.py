@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retally.plans import accounts, anomalies, estimates, maintenance, outbox
+from retally.plans import accounts, anomalies, estimates, maintenance, outbox, overdrafts
 from retally.queries import datasets
 from retally.queries.datasets import ACCOUNT_TRANSACTIONS, TRANSACTION_SENDS, valid_transactions
 from retally.scratch import scratch_path
@@ -42,7 +42,7 @@ def account_daily_statements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_guarded_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balances if every withdrawal that overdraws its account had been declined."""
-    return accounts.guarded_balances(valid_transactions(spark, data_dir))
+    return overdrafts.guarded_balances(valid_transactions(spark, data_dir))
 
 
 def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from retally.plans import quality
 from retally.queries import datasets
-from retally.queries.datasets import ACCOUNT_TRANSACTIONS, RATING_ACTIONS
 from retally.scratch import scratch_path
 from retally.sources.logs import check_log_schema
 
@@ -29,8 +28,7 @@ def strict_input_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types found in the two logs that hold JSON."""
-    sources = (RATING_ACTIONS, ACCOUNT_TRANSACTIONS)
-    logs = {source: datasets.log_to_decode(spark, data_dir, source) for source in sources}
+    logs = {source: datasets.log_to_decode(spark, data_dir, source) for source in quality.JSON_FIELDS}
     return quality.field_profile(logs)
 
 

@@ -47,10 +47,8 @@ def windowed_counts_job(
 
 def windowed_count_records(valid: DataFrame, retention_ms: int | None) -> DataFrame:
     """Windowed counts as text keyed by label, with the window start, since labels recur daily."""
-    valid = valid.select("ts", "rating")
-    if retention_ms is not None:
-        valid = valid.withWatermark("ts", f"{retention_ms} milliseconds")
-    counts, text = activity.windowed_counts(valid), F.col("count").cast("string")
+    counts = activity.windowed_counts(valid, retention_ms=retention_ms)
+    text = F.col("count").cast("string")
     return to_topic(counts, topics.WINDOWED_COUNTS, "label", text, "rating", "window_start_ms")
 
 

@@ -53,8 +53,9 @@ def test_a_stream_replaces_backfilled_ratings_but_cannot_revive_deleted_ones(spa
 
 def test_extremes_forget_replaced_and_deleted_ratings(spark, tmp_path):
     runs = Runs(spark, tmp_path, ratings.rating_aggregates_job)
+    first_book = [action(1, "ann", "a", 1), action(2, "bo", "a", 44), action(3, "cy", "a", 2)]
     runs.deliver(
-        [action(1, "ann", "a", 1), action(2, "bo", "a", 44), action(3, "cy", "a", 2), action(4, "cy", "b", 3)],
+        [*first_book, action(4, "cy", "b", 3)],
         [action(5, "bo", "a", 4.5), action(6, "ann", "a", None), action(7, "cy", "b", None)],
     )
     assert last_objects(runs, topics.RATING_AGGREGATES) == {
@@ -115,6 +116,12 @@ def test_late_actions_update_a_window_until_it_is_released(spark, tmp_path):
     assert sum(batch.stateOperators[0].numRowsRemoved for batch in progress) == 1
 
 
+def test_windows_before_the_epoch_are_not_taken_for_late(spark, tmp_path):
+    runs = Runs(spark, tmp_path, activity.windowed_counts_job)
+    runs.deliver([action(1, "a", "a", 4, -9 * DAY_MS)], [action(2, "b", "a", 4, -9 * DAY_MS)])
+    assert rows_of(activity.read_windowed_counts(runs.output), "count") == [(2,)]
+
+
 def test_resends_are_recognized_across_restarts(spark, tmp_path):
     value = '{"book_id":7}'
     runs = Runs(spark, tmp_path, activity.resend_filter_job)
@@ -180,14 +187,14 @@ def test_sessions_do_not_depend_on_delivery_order(spark, tmp_path, awkward_data)
 
 def test_frequent_words_keep_their_error_bound_across_batches(spark, tmp_path):
     rng, share = random.Random(0), 0.05
-    batches = [
-        [rng.choice(["", f"phase{batch}", f"w{int(rng.paretovariate(0.3))}"] + [f"r{at}"] * 2) for at in range(900)]
-        for batch in range(3)
-    ]
     runs = Runs(spark, tmp_path, words.frequent_words_job, share=share)
-    runs.deliver(*[[record(seq, " ".join([*batch, "end"])), record(-seq, None)] for seq, batch in enumerate(batches, 1)])
+    truth = Counter()
+    for seq in (1, 2, 3):
+        common = ["", f"only-in-{seq}", *[f"w{int(rng.paretovariate(0.3))}" for _ in range(4)]]
+        text = [rng.choice([*common, *[f"rare{at}"] * 4]) for at in range(900)] + ["end"]
+        truth.update(text)
+        runs.deliver([record(seq, " ".join(text)), record(-seq, None)])
 
-    truth = Counter(word for batch in batches for word in [*batch, "end"])
     listed = rows_of(words.read_frequent_words(runs.output))
     assert {total for _, _, total in listed} == {truth.total()}
     assert {word for word, _, _ in listed} >= {w for w in truth if truth[w] >= share * truth.total()}

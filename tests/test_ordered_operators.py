@@ -2,13 +2,16 @@
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from retally.operators.fold import Shortcut, fold
+from retally.operators.fold import fold
 from retally.operators.running import running, with_next, with_previous
 from retally.operators.slicing import SLICE, slice_hot_keys
+from retally.plans.overdrafts import guarded_balances
+from retally.scratch import materialize
 from tests.support import frame, in_order, rows_of
 
 pytestmark = pytest.mark.usefixtures("small_groups")
@@ -70,7 +73,7 @@ def test_neighbouring_values_cross_slices_even_when_null(spark, shift):
     assert rows_of(result, "seq", "other_seq", "other") == in_order(expected)
 
 
-def test_fold_takes_rows_in_order_without_a_shortcut(spark):
+def test_fold_takes_rows_in_order_one_slice_at_a_time(spark):
     rows = skewed_rows(250)
     expected = [
         (key, "".join("?" if amount is None else str(amount) for _, amount in history))
@@ -83,18 +86,29 @@ def test_fold_takes_rows_in_order_without_a_shortcut(spark):
     assert rows_of(fold(frame(spark, rows, SCHEMA), ["key"], F.lit(""), append)) == in_order(expected)
 
 
-def test_fold_leaps_over_slices_that_a_shortcut_covers(spark):
-    rows = [(seq, "hot", -1 if seq in (150, 600) else 1) for seq in range(1000)]
-
-    def since_last_debit(count, row):
-        return F.when(row["amount"] < 0, 0).otherwise(count + 1)
-
-    shortcut = Shortcut(
-        summarize=lambda run: F.when(F.array_min(run["amount"]) > 0, F.size(run)),
-        apply=lambda count, credits: count + credits,
-    )
-    folded = fold(frame(spark, rows, SCHEMA), ["key"], F.lit(0), since_last_debit, shortcut)
-    assert rows_of(folded) == [("hot", 399)]
+def test_a_fold_that_cannot_progress_fails_instead_of_looping(spark):
+    rows = frame(spark, skewed_rows(250), SCHEMA)
+    with pytest.raises(ValueError, match="returned null"):
+        fold(rows, ["key"], F.lit(0.0), lambda total, row: total + row["amount"])
+
+
+@pytest.mark.parametrize("amounts", [range(-3, 9), range(-6, 4)], ids=["saver", "spender"])
+def test_speculation_is_exact_and_needs_far_fewer_passes_than_slices(spark, monkeypatch, amounts):
+    rng = random.Random(0)
+    rows = [(seq, "hot", rng.choice(amounts)) for seq in range(1200)]
+    balance, declined = 0, []
+    for seq, _, amount in rows:
+        if balance + amount < 0:
+            declined.append(seq)
+        else:
+            balance += amount
+
+    once_per_pass = Mock(wraps=materialize)
+    monkeypatch.setattr("retally.operators.fold.materialize", once_per_pass)
+    result = guarded_balances(frame(spark, rows, "seq bigint, customer string, amount bigint"))
+    expected = ("hot", len(rows) - len(declined), len(declined), balance, min(declined, default=None))
+    assert rows_of(result) == [expected]
+    assert once_per_pass.call_count <= 10
 
 
 def test_no_rows(spark):
