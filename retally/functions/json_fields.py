@@ -47,7 +47,9 @@ def members(payload: Column) -> Column:
         alone = result["broken"].isNull() & second["end"].isNotNull()
         return F.when(alone, F.transform(F.map_entries(first), member))
 
-    return _once(parsed, first_object)
+    # Cut payloads are turned away here, because a parse that fails costs as much as dozens that work.
+    braced = F.btrim(payload, F.lit(" \t\r\n")).like("{%}")
+    return F.when(braced, _once(parsed, first_object))
 
 
 def plain_tokens(payload: Column, names: Sequence[str]) -> Column:

@@ -9,7 +9,8 @@ from retally.operators.slicing import group_row_limit
 from retally.scratch import materialize
 from retally.session import shuffle_partitions
 
-_SENDS_PER_STORED_TABLE = 7
+# Even, so that every stretch between two stored tables has the same plan and reuses its compiled code.
+_SENDS_PER_STORED_TABLE = 4
 
 
 class BipartiteGraph:

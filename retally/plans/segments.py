@@ -22,13 +22,13 @@ def user_habits(valid: DataFrame) -> DataFrame:
     )
 
 
-def segment_users(habits: DataFrame, segments: int = 5, attempts: int = 3) -> DataFrame:
-    """Add each user's ``segment``: the best of several k-means runs on the standardized habits."""
+def segment_users(habits: DataFrame, segments: int = 5) -> DataFrame:
+    """Add each user's ``segment``: a k-means cluster of the standardized habits."""
     habits = materialize(habits)
     point = _standardized(habits, [F.log("actions"), F.col("delete_share"), F.col("high_share")])
     # Many users have the same habits, so the model sees each point once, with a weight.
     points = materialize(habits.groupBy(F.array(*point).alias("point")).count())
-    centres = _centres(points, segments, attempts)
+    centres = _centres(points, segments)
 
     def distance_to(centre: list[float]) -> Column:
         return sum((own - other) * (own - other) for own, other in zip(point, centre))
@@ -46,12 +46,10 @@ def _standardized(rows: DataFrame, features: list[Column]) -> list[Column]:
     ]
 
 
-def _centres(points: DataFrame, segments: int, attempts: int) -> list[list[float]]:
+def _centres(points: DataFrame, segments: int) -> list[list[float]]:
     few = [row.point for row in points.take(segments + 1)]
     if len(few) <= segments:
         return sorted(few) or [[0.0]]
     vectors = points.select(array_to_vector("point").alias("features"), "count")
-    learner = KMeans(k=segments, weightCol="count", maxIter=50, tol=0.005)
-    models = [learner.setSeed(seed).fit(vectors) for seed in range(attempts)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+    model = KMeans(k=segments, weightCol="count", maxIter=50, tol=0.005, seed=0).fit(vectors)
+    return sorted(centre.tolist() for centre in model.clusterCenters())

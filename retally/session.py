@@ -11,16 +11,14 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The steps of one job need more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Without Hadoop's native library, every local file costs a chmod process. Checksum files would
-# multiply their number by four.
-_ONE_MACHINE_SETTINGS = {
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
-}
+# Without Hadoop's native library every local file costs a chmod process, and so does its .crc file.
+_ONE_MACHINE_SETTINGS = {"spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem"}
 
 
 def build_session(

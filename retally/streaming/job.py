@@ -32,8 +32,10 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A rename on a local disk is atomic as it is; the default manager starts several processes for one.
+# On a local disk Hadoop starts a process for every file it creates, and the default manager starts
+# several more for a rename that is atomic as it is. That would be most of a small batch's time.
 _LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),

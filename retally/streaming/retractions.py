@@ -41,28 +41,28 @@ def signed_changes(
 
     ``initial`` is a stream over stored rows, deletes included, that the table starts out with.
     """
-    record = F.struct("seq", *[name for name in changelog.columns if name not in (*keys, "seq")])
-    arrived = changelog.select(*keys, record.alias("record"), F.lit(0).alias("weight"))
+    fields = [column for column in changelog.columns if column not in keys]
+    arrived = changelog.withColumn("weight", F.lit(0))
     changes = job.follow(name, arrived.schema)
-
-    announced = changes.where(F.col("weight") == 1)
+    is_announced = F.col("weight") == 1
+    inputs = [arrived, changes.where(is_announced)]
     if initial is not None:
-        announced = combine(announced, initial.select(*keys, record.alias("record")))
-    table = (
-        combine(arrived, announced.withColumn("announced", F.col("record")))
-        .groupBy(*keys)
-        .agg(F.max("announced").alias("before"), F.max("record").alias("after"))
-    )
+        inputs.append(initial.select(*changelog.columns, F.lit(1).alias("weight")))
 
-    def signed(side: str, weight: int) -> Column:
-        return F.struct(F.col(side).alias("record"), F.lit(weight).alias("weight"))
+    # Field by field, because Spark aggregates numbers by hashing but structs only by sorting.
+    def newest(seq: Column, weight: int) -> Column:
+        record = [F.max_by(field, seq).alias(field) for field in fields]
+        return F.struct(*record, F.lit(weight).alias("weight"))
 
+    before = newest(F.when(is_announced, F.col("seq")), weight=-1).alias("before")
+    after = newest(F.col("seq"), weight=1).alias("after")
+    table = combine(*inputs).groupBy(*keys).agg(before, after)
     changed = table.where(~F.col("after.seq").eqNullSafe(F.col("before.seq")))
-    swaps = changed.select(*keys, F.inline(F.array(signed("before", -1), signed("after", 1))))
-    has_value = F.col("record")[value].isNotNull()
-    output = combine(swaps, arrived).where(has_value | (F.col("weight") == 1))
+    swaps = changed.select(*keys, F.inline(F.array("before", "after")))
+    has_value = F.col(value).isNotNull()
+    output = combine(swaps, arrived).where(has_value | is_announced)
     job.each_batch(name, output, partial(job.pass_on, name))
-    return changes.where(has_value).select(*keys, "record.*", "weight")
+    return changes.where(has_value)
 
 
 def live_count() -> Column:
