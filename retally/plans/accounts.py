@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retally.functions import json_fields
 from retally.functions.clock import utc_day
+from retally.functions.identity import record_digest
 from retally.functions.numbers import INT32_MAX, INT32_MIN, wrap_to_int32
 from retally.operators.payloads import MALFORMED, MISSING_FIELD, with_payload
 from retally.operators.running import running
@@ -53,6 +54,7 @@ def _decoded_columns() -> tuple[Column, ...]:
 
 def transactions(decoded: DataFrame) -> DataFrame:
     """The valid transactions among decoded records."""
+    # Going through ``reason`` lets strict mode stop the query at a bad record.
     valid = F.coalesce("reason", "status") == OK
     return decoded.where(valid).select("seq", "ts", "customer", "amount", "time_ms")
 
@@ -128,6 +130,20 @@ def overflow_audit(valid: DataFrame) -> DataFrame:
     return overflowed.withColumn("wrapped_balance", wrap_to_int32(F.col("balance")))
 
 
+def resend_audit(decoded: DataFrame) -> DataFrame:
+    """Customers whose balance counts a transaction more than once, and what it would be otherwise.
+
+    Balances count every record of the log, also one that a client sent again after a timeout.
+    """
+    sent = decoded.where(F.col("status") == OK).groupBy(record_digest(), "customer", "amount").count()
+    audit = sent.groupBy("customer").agg(
+        F.sum(F.col("count") - 1).alias("resends"),
+        F.sum(F.col("amount") * F.col("count")).alias("balance"),
+        F.sum("amount").alias("balance_without_resends"),
+    )
+    return audit.where(F.col("resends") > 0)
+
+
 def daily_statements(valid: DataFrame) -> DataFrame:
     """Opening balance, money in, money out and closing balance per customer and UTC day."""
     days = valid.groupBy("customer", utc_day(F.col("ts")).alias("day")).agg(

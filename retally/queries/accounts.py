@@ -35,6 +35,11 @@ def account_overflow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return accounts.overflow_audit(valid_transactions(spark, data_dir))
 
 
+def account_resend_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts that a resent transaction was booked to twice, with their corrected balances."""
+    return accounts.resend_audit(datasets.decoded_transactions(spark, data_dir))
+
+
 def account_daily_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """A statement for each customer and day with a transaction."""
     return accounts.daily_statements(valid_transactions(spark, data_dir))

@@ -39,6 +39,17 @@ WITH judged AS (
 SELECT *, ((balance + 2147483648) & 4294967295) - 2147483648 AS wrapped_balance FROM audited
 """
 
+RESEND_AUDIT = f"""{WITH_TRANSACTIONS}, sent AS (
+    SELECT customer, amount, seq > min(seq) OVER (PARTITION BY ts_us, key, value) AS is_resend
+    FROM payments JOIN transaction_records USING (seq)
+)
+SELECT customer, count(*) FILTER (is_resend) AS resends, CAST(sum(amount) AS BIGINT) AS balance,
+       CAST(sum(amount) FILTER (NOT is_resend) AS BIGINT) AS balance_without_resends
+FROM sent
+GROUP BY customer
+HAVING bool_or(is_resend)
+"""
+
 DAILY_STATEMENTS = f"""{WITH_TRANSACTIONS}
 SELECT customer, day, count(*) AS transactions,
        CAST(sum(sum(amount)) OVER account - sum(amount) AS BIGINT) AS opening,

@@ -66,7 +66,7 @@ WITH RECURSIVE action_fields AS (
 
 WITH_TRANSACTIONS = f"""
 WITH RECURSIVE transaction_records AS MATERIALIZED (
-    SELECT seq, day, key, value,
+    SELECT seq, ts_us, day, key, value,
            items[list_position(names, 'name')] AS name_item,
            items[list_position(names, 'amount')] AS amount_item,
            items[list_position(names, 'time')] AS time_item,

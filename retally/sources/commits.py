@@ -62,10 +62,12 @@ class CommitFolder:
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:
         """The rows of the given commits, by default of all."""
-        names = self.names() if names is None else names
-        if not names:
+        if names is None:
+            paths = [self.folder.path] if self.folder.exists() else []
+        else:
+            paths = [(self.folder / name).path for name in names]
+        if not paths:
             return no_rows(self.spark, self.schema)
-        paths = [(self.folder / name).path for name in names]
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*paths)
 

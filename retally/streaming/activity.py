@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retally.functions.clock import utc_day
+from retally.functions.identity import record_digest
 from retally.plans import activity, quality, ratings
 from retally.plans.ratings import PAIR
 from retally.sources.topics import FolderTopics
@@ -63,14 +64,11 @@ def read_windowed_counts(output: FolderTopics) -> DataFrame:
 def resend_filter_job(spark: SparkSession, source: Source, output: Output, state: str) -> Job:
     """Publish as JSON each book's distinct ``actions`` and its ``resends``.
 
-    Records with the same time, key and value are one action, however far apart they arrive. The
-    state holds a SHA-256 digest per action in place of its payload.
+    Records with the same time, key and value are one action, however far apart they arrive.
     """
     job = Job(spark, output, state)
     named = ratings.decode_actions(open_source(spark, source)).where(F.col("book_id").isNotNull())
-    key_length = F.coalesce(F.octet_length("key"), F.lit(-1))
-    identity = F.concat_ws(":", F.unix_micros("ts"), key_length, "key", "value")
-    sent = named.select(F.unhex(F.sha2(identity, 256)).alias("digest"), "book_id")
+    sent = named.select(record_digest().alias("digest"), "book_id")
     # Removing duplicates shuffles every row it is given, so a batch's copies are merged before.
     copies = job.stage("copies", sent, lambda batch: batch.groupBy("digest", "book_id").count())
     firsts = copies.dropDuplicates(["digest"]).select("book_id", F.lit(True).alias("is_first"))

@@ -38,6 +38,7 @@ STATEMENTS = {
     accounts.account_balances: accounts_sql.BALANCES,
     accounts.account_balances_changelog: accounts_sql.BALANCE_HISTORY,
     accounts.account_overflow_audit: accounts_sql.OVERFLOW_AUDIT,
+    accounts.account_resend_audit: accounts_sql.RESEND_AUDIT,
     accounts.account_daily_statements: accounts_sql.DAILY_STATEMENTS,
     accounts.account_guarded_balances: accounts_sql.GUARDED_BALANCES,
     accounts.account_balances_merge: accounts_sql.MERGED_BALANCES,
