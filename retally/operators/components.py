@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retally.operators.lookup import lookup
 from retally.operators.slicing import group_row_limit
 from retally.scratch import materialize
 
@@ -30,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = _label_remnant(edges)
     for merge in reversed(merges):
-        joined = merge.join(labels.withColumnRenamed("node", "target"), "target", "left")
+        degrees = merge.select("node", "degree")
+        joined = lookup(merge, labels.toDF("target", "label"), "target", "left", counts=degrees)
         labels = joined.select("node", F.coalesce("label", "target").alias("label"))
     return labels
 
@@ -41,11 +43,15 @@ def _merge_targets(edges: DataFrame, salt: int) -> DataFrame:
 
     first = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b")).alias("target")
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first)
-    return offers.groupBy("node").agg(F.min_by("target", lot("target")).alias("target"))
+    target = F.min_by("target", lot("target")).alias("target")
+    return offers.groupBy("node").agg(target, F.count("*").alias("degree"))
 
 
 def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
-    moved = edges.join(merge.toDF("a", "new_a"), "a").join(merge.toDF("b", "new_b"), "b")
+    targets, degrees = merge.select("node", "target"), merge.select("node", "degree")
+    moved = edges
+    for end in ("a", "b"):
+        moved = lookup(moved, targets.toDF(end, f"new_{end}"), end, counts=degrees)
     ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     return moved.where(F.col("new_a") != F.col("new_b")).select(*ends).distinct()
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from retally.operators.lookup import lookup
 from retally.operators.ranking import top_per_group
 from retally.scratch import materialize
 from retally.session import shuffle_partitions
@@ -30,13 +31,13 @@ def overlaps(
     sizes = materialize(sizes.where(F.col("size") >= min_shared))
     common = links.groupBy("member").agg(F.count("*").alias("sets"))
     common = materialize(common.where(F.col("sets") > chunk_size))
-    links = links.join(sizes, "set", "left_semi")
+    common_count = common.count()
+    links = lookup(links, sizes, "set", "left_semi", counts=sizes)
 
-    rare_links = links.join(common, "member", "left_anti")
+    rare_links = lookup(links, common, "member", "left_anti", counts=common) if common_count else links
     pairs = _pairs_within(_chunks(rare_links.withColumn("chunks", F.lit(1))))
-    common_count = common.count()
     if common_count:
-        common_links = materialize(links.join(common, "member"))
+        common_links = materialize(lookup(links, common, "member", counts=common))
         aside = min(min_shared - 1, common_count)
         counted = _add_common_members(pairs, common_links, aside, min_shared, chunk_size)
     else:

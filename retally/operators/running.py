@@ -23,20 +23,25 @@ def running(
     keys: Sequence[str],
     totals: Mapping[str, tuple[Combine, Column]],
     order: Sequence[str] = ("seq",),
+    carried: DataFrame | None = None,
 ) -> DataFrame:
     """Add each of ``totals``, aggregated over the key's rows up to and including this one.
 
     ``totals`` maps a column name to an aggregate and its input, as in
     ``{"balance": (F.sum, F.col("amount"))}``. With no ``keys`` the totals run over all rows.
-    ``order`` must be non-null and unique within a key.
+    ``order`` must be non-null and unique within a key. ``carried`` continues earlier totals: it
+    has the ``keys`` and a column for each total, and at most one row per key.
     """
 
     def over(window: WindowSpec, last: int) -> dict[str, Column]:
         frame = window.rowsBetween(Window.unboundedPreceding, last)
         return {name: combine(name).over(frame) for name, (combine, _) in totals.items()}
 
+    inputs = rows.withColumns({name: value for name, (_, value) in totals.items()})
+    if carried is not None:
+        inputs = inputs.unionByName(carried.select(*keys, *totals), allowMissingColumns=True)
     return _scan(
-        rows.withColumns({name: value for name, (_, value) in totals.items()}),
+        inputs,
         keys,
         order,
         summaries={name: combine(name) for name, (combine, _) in totals.items()},
@@ -74,6 +79,7 @@ def _scan(
     across_slices: Callable[[WindowSpec], dict[str, Column]],
     within_slice: Callable[[WindowSpec], dict[str, Column]],
 ) -> DataFrame:
+    """Rows with a null order are openings: they come first in their slice and are not returned."""
     columns = rows.columns
     if not keys:
         rows, keys = rows.withColumn("_everything", F.lit(0)), ["_everything"]
@@ -85,7 +91,6 @@ def _scan(
             .agg(*[summary.alias(name) for name, summary in summaries.items()])
             .withColumns(across_slices(Window.partitionBy(*keys).orderBy(SLICE)))
         )
-        # An opening row has a null order, so it sorts first in its slice.
         sliced = sliced.unionByName(openings, allowMissingColumns=True)
     scanned = sliced.withColumns(within_slice(Window.partitionBy(*keys, SLICE).orderBy(*order)))
     return scanned.where(F.col(order[0]).isNotNull()).select(columns)

@@ -14,7 +14,7 @@ from retally.session import shuffle_partitions
 SLICE = "_slice"
 GROUP_ROWS_SETTING = "spark.retally.groupRows"
 
-_MIN_GROUP_ROWS = 20_000
+_MIN_GROUP_ROWS = 10_000
 _MAX_GROUP_ROWS = 1_000_000
 _MAX_SLICES = 500_000
 _SAMPLES_PER_SLICE = 32
@@ -27,13 +27,13 @@ class Sliced(NamedTuple):
     has_hot_keys: bool
 
 
-def group_row_limit(spark: SparkSession, total_rows: int) -> int:
-    """How many rows of one key may stay together: a quarter of a task's fair share, within bounds.
+def group_row_limit(spark: SparkSession, total_rows: int = 0) -> int:
+    """How many rows of one key may stay together: a sixteenth of a task's fair share, within bounds.
 
     ``spark.retally.groupRows`` overrides the choice. Either way ``total_rows`` divided by the
     result is at most 500,000, which bounds every table of hot keys that gets broadcast.
     """
-    fair = total_rows // (4 * shuffle_partitions(spark))
+    fair = total_rows // (16 * shuffle_partitions(spark))
     chosen = min(max(fair, _MIN_GROUP_ROWS), _MAX_GROUP_ROWS)
     limit = int(spark.conf.get(GROUP_ROWS_SETTING, None) or chosen)
     return max(limit, total_rows // _MAX_SLICES + 1)

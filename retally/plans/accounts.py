@@ -68,35 +68,20 @@ def balances(valid: DataFrame, initial_count: int = INITIAL_COUNT) -> DataFrame:
     )
 
 
-def balance_history(valid: DataFrame, initial_count: int = INITIAL_COUNT) -> DataFrame:
-    """The figures of :func:`balances` after every transaction."""
+def balance_history(
+    valid: DataFrame, initial_count: int = INITIAL_COUNT, opening: DataFrame | None = None
+) -> DataFrame:
+    """The figures of :func:`balances` after every transaction, on top of any ``opening`` ones."""
     totals = {
         "count": (F.sum, F.lit(1).cast("bigint")),
-        "amount": (F.sum, F.col("amount")),
+        "balance": (F.sum, F.col("balance")),
         "time_ms": (F.max, F.greatest("time_ms", F.lit(0))),
     }
-    history = running(valid.select("seq", "customer", "amount", "time_ms"), ["customer"], totals)
+    rows = valid.select("seq", "customer", F.col("amount").alias("balance"), "time_ms")
+    carried = None if opening is None else opening.withColumn("count", F.col("count") - initial_count)
     count = (F.col("count") + initial_count).alias("count")
-    return history.select("seq", "customer", count, F.col("amount").alias("balance"), "time_ms")
-
-
-def continue_from(
-    figures: DataFrame, opening: DataFrame, initial_count: int = INITIAL_COUNT
-) -> DataFrame:
-    """Add stored ``opening`` balances to ``figures`` that were counted from 0.
-
-    The result also has ``is_new``, for customers without an opening balance.
-    """
-    before = F.struct("count", "balance", "time_ms").alias("before")
-    joined = figures.join(opening.select("customer", before), "customer", "left")
-    return joined.withColumns(
-        {
-            "count": F.col("count") + F.coalesce("before.count", F.lit(initial_count)),
-            "balance": F.col("balance") + F.coalesce("before.balance", F.lit(0)),
-            "time_ms": F.greatest("time_ms", "before.time_ms"),
-            "is_new": F.col("before").isNull(),
-        }
-    ).drop("before")
+    history = running(rows, ["customer"], totals, carried=carried)
+    return history.select("seq", "customer", count, "balance", "time_ms")
 
 
 def status_json() -> Column:

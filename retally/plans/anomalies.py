@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retally.functions.clock import DAY_MS
+from retally.operators.lookup import lookup
 from retally.scratch import materialize
 
 _PARTS_OF_DAY = 6
@@ -55,7 +56,7 @@ def score_transactions(valid: DataFrame, prior_weight: float = 5.0) -> DataFrame
 
     mean = usual(F.col("sizes"), size, population["size"])
     variance = usual(F.col("squares"), size * size, population["square"]) - mean * mean
-    compared = rows.join(profiles, "customer").select(
+    compared = lookup(rows, profiles, "customer", counts=profiles.select("customer", "count")).select(
         "seq",
         "customer",
         "amount",

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from retally.operators.components import connected_components
 from retally.operators.graph import BipartiteGraph
+from retally.operators.lookup import lookup
 from retally.operators.overlap import overlaps
 from retally.operators.ranking import top_per_group
 from retally.plans.ratings import PAIR
@@ -42,8 +43,9 @@ def reader_circles(live: DataFrame) -> DataFrame:
         F.count_if(~is_book).alias("users"),
         F.count_if(is_book).alias("books"),
     )
-    # With both sides stored, Spark can broadcast few groups or else split a giant one's partition.
-    return nodes.join(materialize(groups), "label").drop("label")
+    groups = materialize(groups)
+    members = groups.select("label", F.col("users") + F.col("books"))
+    return lookup(nodes, groups, "label", counts=members).drop("label")
 
 
 def book_influence(live: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retally.operators.graph import BipartiteGraph
+from retally.operators.lookup import lookup
 from retally.operators.ranking import top_per_group
 from retally.operators.running import running
 from retally.plans.network import similar_books
@@ -49,23 +50,23 @@ class OffsetModel:
                 books = graph.send(users, "user_id", F.col("value"), offset)
             books = materialize(books)
             users = materialize(graph.send(books, "book_id", F.col("value"), offset))
-        return cls(
-            mean,
-            users.select("user_id", F.col("value").alias("user_offset")),
-            books.toDF("book_id", "count", "book_offset"),
-        )
+        figures = "count", "offset"
+        return cls(mean, users.toDF("user_id", *figures), books.toDF("book_id", *figures))
 
     def adjusted_averages(self) -> DataFrame:
         """What each book would average if everyone rated like the average user."""
-        adjusted = (F.col("book_offset") + self.mean).alias("adjusted_average")
+        adjusted = (F.col("offset") + self.mean).alias("adjusted_average")
         return self.books.select("book_id", "count", adjusted)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add a ``prediction`` on the rating scale. Unknown users and books have no offset."""
-        known = pairs.join(self.users, "user_id", "left").join(self.books, "book_id", "left")
-        offsets = F.coalesce("user_offset", F.lit(0.0)) + F.coalesce("book_offset", F.lit(0.0))
-        prediction = F.least(F.greatest(offsets + self.mean, F.lit(LOWEST)), F.lit(HIGHEST))
-        return known.select(*pairs.columns, prediction.alias("prediction"))
+        scored = pairs.withColumn("prediction", F.lit(self.mean))
+        shifted = (F.col("prediction") + F.coalesce("offset", F.lit(0.0))).alias("prediction")
+        for side, offsets in (("user_id", self.users), ("book_id", self.books)):
+            found = lookup(scored, offsets.drop("count"), side, "left", offsets.select(side, "count"))
+            scored = found.select(*pairs.columns, shifted)
+        clipped = F.least(F.greatest("prediction", F.lit(LOWEST)), F.lit(HIGHEST))
+        return scored.withColumn("prediction", clipped)
 
 
 def on_scale(live: DataFrame) -> DataFrame:
@@ -89,9 +90,10 @@ def recommend(live: DataFrame, size: int = 10, neighbours: int = 20) -> DataFram
     """
     weight = F.col("shared") / (F.col("readers") + _DOUBTING_READERS)
     vote = F.struct(F.col("other_book_id").alias("book_id"), weight.alias("vote"))
-    ballots = similar_books(live, neighbours).groupBy("book_id")
+    ballots = similar_books(live, neighbours).groupBy("book_id", "readers")
     ballots = materialize(ballots.agg(F.collect_list(vote).alias("votes")))
-    votes = live.join(ballots, "book_id").select("user_id", F.inline("votes"))
+    voters = lookup(live.select(PAIR), ballots, "book_id", counts=ballots.select("book_id", "readers"))
+    votes = voters.select("user_id", F.inline("votes"))
     rated = live.select(*PAIR, F.lit(True).alias("rated"))
 
     score = F.coalesce(F.round(F.sum("vote"), 9), -1 / F.max("readers"))
@@ -117,4 +119,4 @@ def _most_read(live: DataFrame, size: int) -> DataFrame:
     spans = users.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_RANKS_PER_ROW))))
     span_end = F.least(F.col("first") + _RANKS_PER_ROW - 1, F.col("last"))
     wanted = spans.select("user_id", F.explode(F.sequence("first", span_end)).alias("rank"))
-    return wanted.join(ranked, "rank").select(*PAIR, "readers")
+    return lookup(wanted, ranked, "rank").select(*PAIR, "readers")

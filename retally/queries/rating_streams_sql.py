@@ -56,10 +56,11 @@ QUALIFY position <= 100
 """
 
 SESSIONS = f"""{WITH_ACTIONS}, paused AS (
-    SELECT *, ts_us - lag(ts_us) OVER (PARTITION BY user_id ORDER BY ts_us) > 1800000000 AS opens
+    SELECT *, ts_us - lag(ts_us) OVER (PARTITION BY user_id ORDER BY ts_us, seq) > 1800000000 AS opens
     FROM actions
 ), numbered AS (
-    SELECT *, count(*) FILTER (opens) OVER (PARTITION BY user_id ORDER BY ts_us) AS number
+    SELECT *, sum(coalesce(opens::INTEGER, 0))
+              OVER (PARTITION BY user_id ORDER BY ts_us, seq ROWS UNBOUNDED PRECEDING) AS number
     FROM paused
 )
 SELECT user_id, min(ts_ms) AS start_ms, max(ts_ms) AS end_ms, count(*) AS actions,

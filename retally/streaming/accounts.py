@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retally.plans import accounts, maintenance
-from retally.scratch import materialize
 from retally.sources.commits import batch_name
 from retally.streaming import topics
 from retally.streaming.job import Job
@@ -50,9 +49,8 @@ def status_feed_job(
         if balances.has(batch_name(batch_id)):
             return
         batch = job.store(batch)
-        opening = materialize(balances.read(matching=batch.select("customer").distinct()))
-        history = accounts.balance_history(batch, initial_count=0)
-        statuses = accounts.continue_from(history, opening, initial_count)
+        opening = balances.read(matching=batch.select("customer").distinct())
+        statuses = accounts.balance_history(batch, initial_count, opening)
         feed = to_topic(statuses, topics.ACCOUNT_FEED, "customer", accounts.status_json(), "seq")
         job.output.publish(feed, batch_id)
         maintenance.merge_balances(balances, batch, batch_name(batch_id), initial_count)

@@ -1,4 +1,4 @@
-"""Slices, running totals and folds against plain Python loops, with one key holding half the rows."""
+"""Running totals, folds and lookups against plain versions, with one key holding half the rows."""
 
 import random
 from collections import Counter, defaultdict
@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from retally.operators.fold import fold
+from retally.operators.lookup import lookup
 from retally.operators.running import running, with_next, with_previous
 from retally.operators.slicing import SLICE, slice_hot_keys
 from retally.plans.overdrafts import guarded_balances
 from retally.scratch import materialize
+from retally.session import default_settings
 from tests.support import frame, in_order, rows_of
 
 pytestmark = pytest.mark.usefixtures("small_groups")
@@ -63,6 +65,30 @@ def test_running_totals(spark, keys):
     assert rows_of(result, "seq", "total", "lowest") == in_order(expected)
 
 
+def test_carried_totals_continue_an_earlier_part(spark):
+    rows = frame(spark, skewed_rows(800), SCHEMA)
+    total = {"total": (F.sum, F.col("amount"))}
+    earlier = rows.where("seq < 0").groupBy("key").agg(F.sum("amount").alias("total"))
+    continued = running(rows.where("seq >= 0"), ["key"], total, carried=earlier)
+    assert rows_of(continued) == rows_of(running(rows, ["key"], total).where("seq >= 0"))
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_the_plain_join(spark, how):
+    rows = frame(spark, skewed_rows(800), SCHEMA)
+    table = frame(spark, [("hot", 1), ("k3", 2), (None, 3), ("unused", 4)], "key string, found int")
+    assert rows_of(lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
+
+
+def test_a_lookup_spreads_a_hot_key_over_the_tasks(spark):
+    table = frame(spark, [("hot", 1)], "key string, found int")
+    shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with default_settings(spark, shuffled):
+        joined = lookup(frame(spark, skewed_rows(800), SCHEMA), table, "key")
+        tasks = Counter(rows_of(joined, F.spark_partition_id()))
+    assert max(tasks.values()) < tasks.total() / 2
+
+
 @pytest.mark.parametrize("shift", [with_previous, with_next])
 def test_neighbouring_values_cross_slices_even_when_null(spark, shift):
     rows = skewed_rows(800)
