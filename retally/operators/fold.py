@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retally.operators.slicing import SLICE, slice_hot_keys
+from retally.operators.slicing import IS_HOT, SLICE, slice_hot_keys
 from retally.scratch import materialize
 
 Step = Callable[[Column, Column], Column]
@@ -64,10 +64,10 @@ def fold(
         return grouped.agg(F.sort_array(F.collect_list(row)).alias("rows"))
 
     state = F.aggregate("rows", initial, step).alias("state")
-    folded = runs(F.col(SLICE).isNull()).select(*keys, state)
+    folded = runs(~F.col(IS_HOT)).select(*keys, state)
     if not has_hot_keys:
         return folded
-    hot = runs(F.col(SLICE).isNotNull()).select(F.struct(*keys).alias("key"), SLICE, "rows")
+    hot = runs(F.col(IS_HOT)).select(F.struct(*keys).alias("key"), SLICE, "rows")
     states = _fold_slices(materialize(hot), initial, step, speculation)
     return folded.unionByName(states.select("key.*", "state"))
 

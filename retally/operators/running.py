@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from retally.operators.slicing import SLICE, slice_hot_keys
+from retally.operators.slicing import IS_HOT, SLICE, slice_hot_keys
 
 Combine = Callable[[str], Column]
 """An aggregate that can be applied to its own results: ``F.sum``, ``F.max`` or ``F.min``."""
@@ -86,7 +86,7 @@ def _scan(
     sliced, has_hot_keys = slice_hot_keys(rows, keys, order[0])
     if has_hot_keys:
         openings = (
-            sliced.where(F.col(SLICE).isNotNull())
+            sliced.where(F.col(IS_HOT))
             .groupBy(*keys, SLICE)
             .agg(*[summary.alias(name) for name, summary in summaries.items()])
             .withColumns(across_slices(Window.partitionBy(*keys).orderBy(SLICE)))

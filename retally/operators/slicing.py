@@ -12,6 +12,7 @@ from retally.scratch import materialize
 from retally.session import shuffle_partitions
 
 SLICE = "_slice"
+IS_HOT = "_is_hot"
 GROUP_ROWS_SETTING = "spark.retally.groupRows"
 
 _MIN_GROUP_ROWS = 10_000
@@ -21,7 +22,11 @@ _SAMPLES_PER_SLICE = 32
 
 
 class Sliced(NamedTuple):
-    """Rows with a ``_slice`` column: 0, 1, ... along a hot key's order, and null for other keys."""
+    """Rows with ``_is_hot`` and ``_slice``, which is 0, 1, ... along a hot key's order, else 0.
+
+    Select hot rows by ``_is_hot``. A filter on ``_slice`` would be pushed down through each step
+    of the search that computes it, doubling in size every time.
+    """
 
     rows: DataFrame
     has_hot_keys: bool
@@ -47,7 +52,7 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: str) -> Sliced:
     """
     spark = rows.sparkSession
     stored = materialize(rows)
-    uncut = Sliced(stored.withColumn(SLICE, F.lit(None).cast("int")), has_hot_keys=False)
+    uncut = Sliced(stored.withColumns({IS_HOT: F.lit(False), SLICE: F.lit(0)}), has_hot_keys=False)
     total = stored.count()
     limit = group_row_limit(spark, total)
     if total <= limit:
@@ -58,13 +63,13 @@ def slice_hot_keys(rows: DataFrame, keys: Sequence[str], order: str) -> Sliced:
 
     hot = F.broadcast(spark.createDataFrame(cuts))
     joined = stored.join(hot, F.struct(*keys) == F.col("_key"), "left")
-    sliced = joined.withColumn(SLICE, F.when(F.col("_cuts").isNotNull(), 0))
+    sliced = joined.withColumns({IS_HOT: F.col("_cuts").isNotNull(), SLICE: F.lit(0)})
     # A binary search for the number of cuts at or before each row, one bit per step.
     for bit in reversed(range(max(cuts["_count"].to_pylist()).bit_length())):
         step = 1 << bit
         passed = F.get("_cuts", F.col(SLICE) + (step - 1)) <= F.col(order)
         sliced = sliced.withColumn(SLICE, F.col(SLICE) + F.when(passed, step).otherwise(0))
-    return Sliced(sliced.select(*stored.columns, SLICE), has_hot_keys=True)
+    return Sliced(sliced.select(*stored.columns, IS_HOT, SLICE), has_hot_keys=True)
 
 
 def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: str, limit: int) -> DataFrame:

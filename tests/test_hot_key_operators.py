@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from retally.operators.fold import fold
 from retally.operators.lookup import lookup
 from retally.operators.running import running, with_next, with_previous
-from retally.operators.slicing import SLICE, slice_hot_keys
+from retally.operators.slicing import IS_HOT, SLICE, slice_hot_keys
 from retally.plans.overdrafts import guarded_balances
 from retally.scratch import materialize
 from retally.session import default_settings
@@ -43,7 +43,7 @@ def test_only_hot_keys_are_cut_and_into_small_consecutive_slices(spark):
     found = rows_of(sliced, "seq", "key", SLICE)
     assert has_hot_keys
     assert len(found) == 1502
-    assert {key for _, key, number in found if number is not None} == {"hot", None}
+    assert rows_of(sliced.where(IS_HOT).select("key").distinct()) == [(None,), ("hot",)]
     assert max(Counter(row[1:] for row in found).values()) <= 60
     numbers = [number for _, key, number in found if key == "hot"]
     assert numbers == sorted(numbers)
@@ -65,6 +65,13 @@ def test_running_totals(spark, keys):
     assert rows_of(result, "seq", "total", "lowest") == in_order(expected)
 
 
+def test_thousands_of_slices_do_not_blow_up_the_plan(spark, capsys):
+    counted = running(spark.range(200_000).toDF("seq"), [], {"count": (F.sum, F.lit(1))})
+    counted.explain()
+    assert capsys.readouterr().out.count("_cuts") < 100
+    assert counted.agg(F.count_if(F.col("count") == F.col("seq") + 1)).first()[0] == 200_000
+
+
 def test_carried_totals_continue_an_earlier_part(spark):
     rows = frame(spark, skewed_rows(800), SCHEMA)
     total = {"total": (F.sum, F.col("amount"))}
