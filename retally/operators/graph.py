@@ -31,7 +31,10 @@ class BipartiteGraph:
             F.count("*"), F.sum("degree"), F.max("degree")
         ).first()
         self.node_count = nodes
-        self._shard_edges = group_row_limit(edges.sparkSession, (edge_ends or 0) // 2)
+        spark, edge_count = edges.sparkSession, (edge_ends or 0) // 2
+        self._shard_edges = group_row_limit(spark, edge_count)
+        useful_tasks = max(spark.sparkContext.defaultParallelism, edge_count // self._shard_edges)
+        self._partitions = min(shuffle_partitions(spark), useful_tasks)
         self._has_hubs = (greatest_degree or 0) > self._shard_edges
         self._layouts: dict[str, DataFrame] = {}
         self._sends = 0
@@ -56,7 +59,12 @@ class BipartiteGraph:
         outgoing = [F.col(side), message.alias("message")]
         if self._has_hubs:
             outgoing.append(F.explode(F.sequence(F.lit(0), self._shards() - 1)).alias("_shard"))
-        delivered = self._layout(side).join(nodes.select(outgoing).hint("merge"), self._keys(side))
+        keys = self._keys(side)
+        messages = nodes.select(outgoing)
+        if self._partitions < shuffle_partitions(nodes.sparkSession):
+            # Otherwise Spark would bring the edges to the messages' number of partitions.
+            messages = messages.repartition(self._partitions, *keys)
+        delivered = self._layout(side).join(messages.hint("merge"), keys)
         received = delivered.groupBy(self._opposite[side]).agg(
             F.count("*").alias("degree"), combine.alias("value")
         )
@@ -76,7 +84,7 @@ class BipartiteGraph:
                 hubs = F.broadcast(self.nodes(side).where(F.col("degree") > self._shard_edges))
                 shard = F.pmod(F.xxhash64(self._opposite[side]), F.coalesce(self._shards(), F.lit(1)))
                 edges = edges.join(hubs, side, "left").select(*edges.columns, shard.alias("_shard"))
-            placed = edges.repartition(shuffle_partitions(edges.sparkSession), *keys)
+            placed = edges.repartition(self._partitions, *keys)
             self._layouts[side] = placed.sortWithinPartitions(*keys).persist()
             # The optimizer relies on a cached table's partitioning only once it is filled.
             self._layouts[side].count()

@@ -68,6 +68,21 @@ def balances(valid: DataFrame, initial_count: int = INITIAL_COUNT) -> DataFrame:
     )
 
 
+def add_to_balances(net: DataFrame, opening: DataFrame, initial_count: int = INITIAL_COUNT) -> DataFrame:
+    """The new balances of the customers in ``net``, whose figures were counted from 0.
+
+    ``is_new`` marks those without an ``opening`` balance.
+    """
+    old = opening.select("customer", F.struct("count", "balance", "time_ms").alias("old"))
+    return net.join(old, "customer", "left").select(
+        "customer",
+        (F.col("count") + F.coalesce("old.count", F.lit(initial_count))).alias("count"),
+        (F.col("balance") + F.coalesce("old.balance", F.lit(0))).alias("balance"),
+        F.greatest("time_ms", "old.time_ms").alias("time_ms"),
+        F.isnull("old").alias("is_new"),
+    )
+
+
 def balance_history(
     valid: DataFrame, initial_count: int = INITIAL_COUNT, opening: DataFrame | None = None
 ) -> DataFrame:

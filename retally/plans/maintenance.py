@@ -93,16 +93,8 @@ def merge_balances(
         return
     with short_lived_tables():
         net = materialize(accounts.balances(valid, initial_count=0))
-        old = F.struct("count", "balance", "time_ms").alias("old")
-        stored = table.read(matching=net.select("customer")).select("customer", old)
-        merged = {
-            "count": F.col("count") + F.coalesce("old.count", F.lit(initial_count)),
-            "balance": F.col("balance") + F.coalesce("old.balance", F.lit(0)),
-            "time_ms": F.greatest("time_ms", "old.time_ms"),
-            "is_new": F.isnull("old"),
-            "increment": F.lit(name),
-        }
-        table.upsert(net.join(stored, "customer", "left").withColumns(merged), name)
+        merged = accounts.add_to_balances(net, table.read(matching=net.select("customer")), initial_count)
+        table.upsert(merged.withColumn("increment", F.lit(name)), name)
 
 
 def balance_changes(table: KeyedTable, name: str) -> DataFrame:

@@ -12,6 +12,7 @@ from retally.sources import replay
 from retally.sources.commits import CommitFolder
 from retally.sources.logs import LOG_SCHEMA
 from retally.streaming import activity, ratings, sessions, topics
+from retally.streaming.rating_aggregates import rating_aggregates_job
 from retally.streaming.records import combine, from_json_topic
 
 _TOTALS = {
@@ -101,7 +102,7 @@ def user_stats_bootstrap_stream(spark: SparkSession, data_dir: str) -> DataFrame
 
 def book_rating_spread_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log; return the count, variance and extremes of each book's live ratings."""
-    output = datasets.run_job(ratings.rating_aggregates_job, spark, data_dir, RATING_ACTIONS)
+    output = datasets.run_job(rating_aggregates_job, spark, data_dir, RATING_ACTIONS)
     fields = "count bigint, variance double, lowest bigint, highest bigint"
     return from_json_topic(output, topics.RATING_AGGREGATES, "book_id", fields)
 

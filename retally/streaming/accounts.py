@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from retally.plans import accounts, maintenance
-from retally.sources.commits import batch_name
+from retally.plans import accounts
 from retally.streaming import topics
 from retally.streaming.job import Job
 from retally.streaming.locations import Output, Source, open_source
+from retally.streaming.memory import Memory
 from retally.streaming.records import checked, to_topic, with_rejects
 
 
@@ -42,20 +43,19 @@ def status_feed_job(
 ) -> Job:
     """Publish one JSON status per transaction, with its ``seq``. Batches must come in order."""
     job = Job(spark, output, state)
-    balances = maintenance.balances_table(spark, (job.state / "balances").path)
+    balances = Memory(job, "balances", accounts.BALANCE_SCHEMA, ["customer"])
 
     def extend_feed(batch: DataFrame, batch_id: int) -> None:
-        # The balances are merged last, so once they hold a batch, the feed does too.
-        if balances.has(batch_name(batch_id)):
-            return
         batch = job.store(batch)
-        opening = balances.read(matching=batch.select("customer").distinct())
-        statuses = accounts.balance_history(batch, initial_count, opening)
+        arrived, earlier = batch.where(F.isnotnull("seq")), batch.where(F.isnull("seq"))
+        if arrived.isEmpty():
+            return
+        statuses = accounts.balance_history(arrived, initial_count, earlier)
         feed = to_topic(statuses, topics.ACCOUNT_FEED, "customer", accounts.status_json(), "seq")
         job.output.publish(feed, batch_id)
-        maintenance.merge_balances(balances, batch, batch_name(batch_id), initial_count)
-        balances.discard_superseded()
+        net = accounts.balances(arrived, initial_count=0)
+        balances.remember(accounts.add_to_balances(net, earlier, initial_count), batch_id)
 
     valid = accounts.transactions(accounts.decode_transactions(open_source(spark, source)))
-    job.each_batch("feed", valid.drop("ts"), extend_feed)
+    job.each_batch("feed", balances.beside(job.stage("transactions", valid.drop("ts"))), extend_feed)
     return job

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from retally.sources.broker import Broker
-from retally.streaming import accounts, activity, colours, ratings, sessions, topics, words
+from retally.streaming import accounts, activity, colours, rating_aggregates, ratings, sessions, topics, words
 from retally.streaming.job import Job
 
 JOBS = {
@@ -13,7 +13,7 @@ JOBS = {
     "favourite-colour": colours.favourite_colour_job,
     "word-count": words.word_count_job,
     "current-ratings": ratings.current_ratings_job,
-    "rating-spread": ratings.rating_aggregates_job,
+    "rating-spread": rating_aggregates.rating_aggregates_job,
     "book-leaderboard": ratings.leaderboard_job,
     "rating-windows": activity.windowed_counts_job,
     "resend-filter": activity.resend_filter_job,

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,6 @@ from retally.operators.changelog import with_average
 from retally.operators.ranking import top
 from retally.plans import colours, maintenance, ratings
 from retally.plans.ratings import PAIR
-from retally.sources.commits import batch_name
 from retally.sources.tables import KeyedTable
 from retally.sources.topics import FolderTopics
 from retally.streaming import topics
@@ -131,7 +128,7 @@ def user_statistics_job(spark: SparkSession, source: Source, output: Output, sta
     stored_ratings, stored_totals = _backfill_tables(spark, state)
     if not stored_totals.has(_BACKFILL):
         raise ValueError(f"{state} holds no backfill; run backfill_user_statistics first")
-    changes = _live_points(job, source, initial=stored_ratings.stream_of(_BACKFILL))
+    changes = live_point_changes(job, source, initial=stored_ratings.stream_of(_BACKFILL))
     contributions = changes.select(
         "user_id", F.col("weight").alias("count"), (F.col("weight") * F.col("points")).alias("sum")
     )
@@ -149,54 +146,6 @@ def _backfill_tables(spark: SparkSession, state: str) -> tuple[KeyedTable, Keyed
     )
 
 
-def rating_aggregates_job(
-    spark: SparkSession,
-    source: Source,
-    output: Output,
-    state: str,
-    by: str | Column = "book_id",
-    aggregates: Mapping[str, Column] | None = None,
-) -> Job:
-    """Publish as JSON the caller's ``aggregates`` for each group whose live ratings change.
-
-    The job keeps, per group, how many live ``ratings`` have each number of ``points``, and the
-    aggregates see one such row per number; in a row that has emptied, ``points`` is null. So even
-    an aggregate that cannot subtract, such as a maximum, forgets a replaced rating, and a large
-    group costs no more than a small one. The default aggregates are those of :func:`spread`.
-    """
-    job = Job(spark, output, state)
-    group = (F.col(by) if isinstance(by, str) else by).cast("string").alias("group")
-    cells = _live_points(job, source).groupBy(group, "points").agg(live_count().alias("ratings"))
-    histogram = KeyedTable(spark, (job.state / "histogram").path, cells.schema, ["group", "points"])
-    figures = [aggregate.alias(name) for name, aggregate in (aggregates or spread()).items()]
-
-    def update(changed_cells: DataFrame, batch_id: int) -> None:
-        changed_cells = job.store(changed_cells)
-        histogram.upsert(changed_cells, batch_name(batch_id))
-        histogram.discard_superseded()
-        changed = histogram.read(matching=changed_cells.select("group"))
-        held = changed.withColumn("points", F.when(F.col("ratings") > 0, F.col("points")))
-        records = to_json_topic(held.groupBy("group").agg(*figures), topics.RATING_AGGREGATES, "group")
-        job.output.publish(records, batch_id)
-
-    job.each_batch("aggregates", cells, update)
-    return job
-
-
-def spread() -> dict[str, Column]:
-    """Aggregates for :func:`rating_aggregates_job`: count, population variance and extremes."""
-    points = F.col("points").cast("double")
-    count = F.sum("ratings")
-    total, squares = F.sum(points * F.col("ratings")), F.sum(points * points * F.col("ratings"))
-    variance = F.try_divide(count * squares - total * total, count.cast("double") * count)
-    return {
-        "count": count,
-        "variance": F.greatest(variance, F.lit(0.0)),
-        "lowest": F.min("points"),
-        "highest": F.max("points"),
-    }
-
-
 def leaderboard_job(
     spark: SparkSession, source: Source, output: Output, state: str, size: int = 100
 ) -> Job:
@@ -205,7 +154,7 @@ def leaderboard_job(
     Every book's count is looked at each time, since a book can rise because others fall.
     """
     job = Job(spark, output, state)
-    counts = _live_points(job, source).groupBy("book_id").agg(live_count().alias("count"))
+    counts = live_point_changes(job, source).groupBy("book_id").agg(live_count().alias("count"))
 
     def replace_list(books: DataFrame, batch_id: int) -> None:
         best = top(books.where(F.col("count") > 0), [F.desc("count"), F.asc("book_id")], size)
@@ -235,23 +184,23 @@ def user_profiles_job(
     chosen = colours.choices(colours.decode_lines(open_source(spark, colour_source)))
     choice = F.struct("seq", "colour").alias("choice")
     choices = job.stage("choices", chosen.select(F.col("user_name").alias("user_id"), choice))
-    changes = combine(_live_points(job, rating_source), choices)
+    changes = combine(live_point_changes(job, rating_source), choices)
     users = _totals(changes, "user_id", colour=F.max("choice")["colour"])
     joined = users.dropna(subset=["colour", "count"]).select("user_id", "colour", "count", "average")
     job.publish("profiles", to_json_topic(joined, topics.USER_PROFILES, "user_id"))
     return job
 
 
-def _actions(spark: SparkSession, source: Source) -> DataFrame:
-    return ratings.actions(ratings.decode_actions(open_source(spark, source)))
-
-
-def _live_points(job: Job, source: Source, initial: DataFrame | None = None) -> DataFrame:
+def live_point_changes(job: Job, source: Source, initial: DataFrame | None = None) -> DataFrame:
     """Declare the steps that turn raw actions into signed changes of each pair's ``points``."""
     staged = job.stage("actions", _actions(job.spark, source).select("seq", *PAIR, "points"))
     return signed_changes(job, "live-ratings", staged, PAIR, "points", initial)
 
 
+def _actions(spark: SparkSession, source: Source) -> DataFrame:
+    return ratings.actions(ratings.decode_actions(open_source(spark, source)))
+
+
 def _totals(changes: DataFrame, *by: str, **more: Column) -> DataFrame:
     figures = {"count": live_count(), "sum": live_sum(F.col("points")), **more}
     totals = changes.groupBy(*by).agg(*[figure.alias(name) for name, figure in figures.items()])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from retally.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from retally.queries import accounts_sql, rating_streams_sql
 from retally.streaming import accounts, activity, ratings, sessions, topics, words
+from retally.streaming.rating_aggregates import rating_aggregates_job
 from tests import awkward
 from tests.runs import CrashingTopics, Runs
 from tests.support import action, append_file, assert_matches_sql, frame, record, rows_of
@@ -52,7 +53,7 @@ def test_a_stream_replaces_backfilled_ratings_but_cannot_revive_deleted_ones(spa
 
 
 def test_extremes_forget_replaced_and_deleted_ratings(spark, tmp_path):
-    runs = Runs(spark, tmp_path, ratings.rating_aggregates_job)
+    runs = Runs(spark, tmp_path, rating_aggregates_job)
     first_book = [action(1, "ann", "a", 1), action(2, "bo", "a", 44), action(3, "cy", "a", 2)]
     runs.deliver(
         [*first_book, action(4, "cy", "b", 3)],
@@ -67,7 +68,7 @@ def test_extremes_forget_replaced_and_deleted_ratings(spark, tmp_path):
 def test_the_caller_chooses_the_grouping_and_the_aggregates(spark, tmp_path):
     aggregates = {"median": F.percentile("points", 0.5, F.col("ratings"))}
     options = {"by": F.substring("user_id", 1, 1), "aggregates": aggregates}
-    runs = Runs(spark, tmp_path, ratings.rating_aggregates_job, **options)
+    runs = Runs(spark, tmp_path, rating_aggregates_job, **options)
     runs.deliver([action(1, "ann", "a", 1), action(2, "al", "a", 1), action(3, "al", "b", 5)])
     assert last_objects(runs, topics.RATING_AGGREGATES) == {"a": {"median": 1.0}}
 

@@ -40,6 +40,19 @@ def test_a_keyed_table_keeps_its_rows_and_its_memory_when_rewritten(spark, tmp_p
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_table_discards_only_superseded_commits_of_its_own(spark, tmp_path):
+    def upsert(table, *names):
+        for name in names:
+            table.upsert(frame(spark, [(name, "x")], PAIRS), name)
+            table.discard_superseded()
+
+    upsert(KeyedTable(spark, str(tmp_path), PAIRS, ["key"]), "a")
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_upserts=1)
+    upsert(table, "b", "c")
+    assert [table.has(name) for name in "abc"] == [True, False, True]
+    assert rows_of(table.read(), "key") == [("a",), ("b",), ("c",)]
+
+
 def test_a_repeated_batch_fills_in_only_the_topics_it_had_not_reached(spark, tmp_path):
     output = FolderTopics(spark, str(tmp_path))
     records = frame(spark, [("one", "k", "1"), ("two:2", "k", "2")], f"topic string, {PAIRS}")
