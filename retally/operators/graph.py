@@ -22,22 +22,26 @@ class BipartiteGraph:
     """
 
     def __init__(self, edges: DataFrame, left: str, right: str):
+        spark = edges.sparkSession
         self.edges = materialize(edges)
         self._opposite = {left: right, right: left}
+        self._layouts: dict[str, DataFrame] = {}
+        self._sends = 0
+
         ends = [F.struct(F.lit(side).alias("side"), F.col(side).alias("id")) for side in (left, right)]
         nodes = self.edges.select(F.inline(F.array(*ends))).groupBy("side", "id")
         self._nodes = materialize(nodes.agg(F.count("*").alias("degree")))
-        nodes, edge_ends, greatest_degree = self._nodes.agg(
-            F.count("*"), F.sum("degree"), F.max("degree")
-        ).first()
-        self.node_count = nodes
-        spark, edge_count = edges.sparkSession, (edge_ends or 0) // 2
+        figures = F.count("*").alias("nodes"), F.sum("degree").alias("edges"), F.max("degree").alias("hub")
+        sides = self._nodes.groupBy("side").agg(*figures).collect()
+        self.node_count = sum(side.nodes for side in sides)
+
+        edge_count = sides[0].edges if sides else 0
         self._shard_edges = group_row_limit(spark, edge_count)
         useful_tasks = max(spark.sparkContext.defaultParallelism, edge_count // self._shard_edges)
         self._partitions = min(shuffle_partitions(spark), useful_tasks)
-        self._has_hubs = (greatest_degree or 0) > self._shard_edges
-        self._layouts: dict[str, DataFrame] = {}
-        self._sends = 0
+        # Shards cost a shuffle per pass, which pays once a node has more than a task's share of edges.
+        share = max(self._shard_edges, edge_count // self._partitions)
+        self._sharded = {side.side for side in sides if side.hub > share}
 
     def __enter__(self) -> BipartiteGraph:
         return self
@@ -57,14 +61,13 @@ class BipartiteGraph:
         ``combine``, which may use the column ``message`` and any column of the edges.
         """
         outgoing = [F.col(side), message.alias("message")]
-        if self._has_hubs:
+        if side in self._sharded:
             outgoing.append(F.explode(F.sequence(F.lit(0), self._shards() - 1)).alias("_shard"))
-        keys = self._keys(side)
         messages = nodes.select(outgoing)
         if self._partitions < shuffle_partitions(nodes.sparkSession):
             # Otherwise Spark would bring the edges to the messages' number of partitions.
-            messages = messages.repartition(self._partitions, *keys)
-        delivered = self._layout(side).join(messages.hint("merge"), keys)
+            messages = messages.repartition(self._partitions, *self._keys(side))
+        delivered = self._layout(side).join(messages.hint("merge"), self._keys(side))
         received = delivered.groupBy(self._opposite[side]).agg(
             F.count("*").alias("degree"), combine.alias("value")
         )
@@ -72,20 +75,19 @@ class BipartiteGraph:
         return received if self._sends % _SENDS_PER_STORED_TABLE else materialize(received)
 
     def _shards(self) -> Column:
-        return F.ceil(F.col("degree") / self._shard_edges)
+        return F.coalesce(F.ceil(F.col("degree") / self._shard_edges), F.lit(1))
 
     def _keys(self, side: str) -> list[str]:
-        return [side, "_shard"] if self._has_hubs else [side]
+        return [side, "_shard"] if side in self._sharded else [side]
 
     def _layout(self, side: str) -> DataFrame:
         if side not in self._layouts:
             edges, keys = self.edges, self._keys(side)
-            if self._has_hubs:
+            if side in self._sharded:
                 hubs = F.broadcast(self.nodes(side).where(F.col("degree") > self._shard_edges))
-                shard = F.pmod(F.xxhash64(self._opposite[side]), F.coalesce(self._shards(), F.lit(1)))
+                shard = F.pmod(F.xxhash64(self._opposite[side]), self._shards())
                 edges = edges.join(hubs, side, "left").select(*edges.columns, shard.alias("_shard"))
-            placed = edges.repartition(self._partitions, *keys)
-            self._layouts[side] = placed.sortWithinPartitions(*keys).persist()
+            self._layouts[side] = edges.repartition(self._partitions, *keys).sortWithinPartitions(*keys)
             # The optimizer relies on a cached table's partitioning only once it is filled.
-            self._layouts[side].count()
+            self._layouts[side].persist().count()
         return self._layouts[side]

@@ -12,18 +12,25 @@ from retally.plans import anomalies, estimates, rating_models, segments
 from retally.plans.rating_models import OffsetModel
 from retally.queries import accounts, activity, discovery, rating_streams, words, words_sql
 from retally.queries.datasets_sql import WITH_ACTIONS, WITH_TRANSACTIONS
-from tests.support import frame, payment, rows_of, run_sql
+from tests.support import action, append_file, assert_same_rows, frame, payment, rows_of, run_sql
 
 PAIR = ["user_id", "book_id"]
 
+on_the_sample_only = pytest.mark.parametrize("data", ["medium_data"], indirect=True)
+
+
+@pytest.fixture(scope="module", params=["medium_data", "awkward_data"])
+def data(request):
+    return request.getfixturevalue(request.param)
+
 
 @pytest.fixture(scope="module")
-def actions(medium_data):
-    return run_sql(f"{WITH_ACTIONS} SELECT * FROM actions ORDER BY seq", medium_data).to_pandas()
+def actions(data):
+    return run_sql(f"{WITH_ACTIONS} SELECT * FROM actions ORDER BY seq", data).to_pandas()
 
 
-def test_distinct_readers(spark, medium_data, actions):
-    readers = dict(rows_of(activity.book_distinct_readers_approx(spark, medium_data)))
+def test_distinct_readers(spark, data, actions):
+    readers = dict(rows_of(activity.book_distinct_readers_approx(spark, data)))
     assert readers == pytest.approx(actions.groupby("book_id").user_id.nunique().to_dict(), rel=0.05)
 
 
@@ -36,8 +43,8 @@ def test_a_large_estimate_is_close_and_unmoved_by_repeats(spark):
     assert estimate(1, 1) == estimate(3, 40) == pytest.approx(100_000, rel=0.03)
 
 
-def test_rolling_active_users(spark, medium_data, actions):
-    result = rows_of(activity.active_readers_rolling_approx(spark, medium_data))
+def test_rolling_active_users(spark, data, actions):
+    result = rows_of(activity.active_readers_rolling_approx(spark, data))
     assert [row[0] for row in result] == sorted(actions.day.unique())
     for day, *estimated in result:
         age = actions.day.map(lambda other, day=day: (day - other).days)
@@ -54,9 +61,9 @@ def test_a_late_increment_joins_its_stored_day(spark, tmp_path):
     assert [row[1:] for row in result] == [(2, 2, 2), (1, 2, 2), (1, 2, 3)]
 
 
-def test_amount_quantiles(spark, medium_data):
-    payments = run_sql(f"{WITH_TRANSACTIONS} SELECT day, amount FROM payments", medium_data).to_pandas()
-    result = rows_of(accounts.amount_quantiles_approx(spark, medium_data))
+def test_amount_quantiles(spark, data):
+    payments = run_sql(f"{WITH_TRANSACTIONS} SELECT day, amount FROM payments", data).to_pandas()
+    result = rows_of(accounts.amount_quantiles_approx(spark, data))
     assert len(result) == 5 * payments.day.nunique()
     for day, percent, amount, transactions in result:
         amounts = payments[payments.day == day].amount
@@ -65,9 +72,9 @@ def test_amount_quantiles(spark, medium_data):
         assert (amounts < amount).mean() - 0.005 <= percent / 100 <= (amounts <= amount).mean() + 0.005
 
 
-def test_frequent_words(spark, medium_data):
-    truth = run_sql(words_sql.PUBLISHED_WORD_COUNTS, medium_data).to_pandas().set_index("word")["count"]
-    listed = words.frequent_words_approx(spark, medium_data).toPandas().set_index("word")
+def test_frequent_words(spark, data):
+    truth = run_sql(words_sql.PUBLISHED_WORD_COUNTS, data).to_pandas().set_index("word")["count"]
+    listed = words.frequent_words_approx(spark, data).toPandas().set_index("word")
     total = truth.sum()
     assert set(listed.total) == {total}
     assert set(truth[truth >= total / 1000].index) <= set(listed.index)
@@ -75,26 +82,41 @@ def test_frequent_words(spark, medium_data):
     assert (truth[listed.index] - listed.estimate).between(0, total / 4000).all()
 
 
-def test_only_overdue_actions_may_miss_their_window(spark, medium_data, actions):
+def test_only_overdue_actions_may_miss_their_window(spark, data, actions):
     window = ["bucket", "window_start_ms"]
     in_time = actions.assign(in_time=actions.ts_ms.cummax() - actions.ts_ms < DAY_MS)
     bounds = in_time.groupby(window).in_time.agg(["sum", "size"])
-    result = rating_streams.rating_windows_late_stream(spark, medium_data).toDF(*window, "found")
+    result = rating_streams.rating_windows_late_stream(spark, data).toDF(*window, "found")
     joined = bounds.join(result.toPandas().set_index(window), how="outer").fillna(0)
     assert joined.found.between(joined["sum"], joined["size"]).all()
     assert joined.found.sum() < len(actions)
 
 
-def test_predictions_beat_the_mean_on_held_out_ratings(spark, medium_data, actions):
+@on_the_sample_only
+def test_predictions_beat_the_mean_on_held_out_ratings(spark, data, actions):
     live = actions[actions.is_live].assign(number=lambda rows: rows.rating.astype(float))
     live = live[live.number.between(1, 5)]
-    result = discovery.rating_prediction(spark, medium_data).toPandas()
+    result = discovery.rating_prediction(spark, data).toPandas()
     assert len(result) == (live.seq % 5 == 0).sum()
     assert result.prediction.between(1, 5).all()
     mean = live[live.seq % 5 != 0].number.mean()
     assert np.linalg.norm(result.rating - result.prediction) < 0.8 * np.linalg.norm(result.rating - mean)
 
 
+@pytest.mark.usefixtures("small_groups")
+def test_held_out_values_do_not_move_the_predictions(spark, tmp_path):
+    def predictions(held_out_value):
+        known = [1, 2.5, 4, 44, None, 3, 5]
+        ratings = [known[seq % 7] if seq % 5 else held_out_value for seq in range(200)]
+        log = [action(seq, seq // 3, seq % 3, rating) for seq, rating in enumerate(ratings)]
+        append_file(tmp_path / str(held_out_value) / "rating_actions.parquet", log)
+        return rows_of(discovery.rating_prediction(spark, str(tmp_path / str(held_out_value))).drop("rating"))
+
+    low = predictions(1)
+    assert len(low) == 40
+    assert_same_rows(low, predictions(5))
+
+
 def test_unknown_users_and_books_get_the_mean_or_the_middle_of_the_scale(spark):
     schema = "user_id string, book_id string, rating double"
     unknown = frame(spark, [("new", "new", 1.0)], schema)
@@ -103,25 +125,35 @@ def test_unknown_users_and_books_get_the_mean_or_the_middle_of_the_scale(spark):
         assert model.predict(unknown).first().prediction == expected
 
 
-def test_recommendations_beat_popularity_on_held_out_ratings(spark, medium_data, actions):
-    live = actions[actions.is_live]
-    training = live[live.seq % 5 != 0]
-    held_out = set(live[live.seq % 5 == 0][PAIR].itertuples(index=False, name=None))
-    shelves = training.groupby("user_id").book_id.agg(set)
-    readers = Counter(training.book_id)
-    popular = sorted(readers, key=lambda book: (-readers[book], book))
+def shelves_in_training(actions):
+    return actions[actions.is_live & (actions.seq % 5 != 0)].groupby("user_id").book_id.agg(set)
+
 
-    result = discovery.book_recommendations(spark, medium_data).toPandas().sort_values("position")
-    assert set(result.user_id) == set(shelves.index)
-    hits = popular_hits = 0
+def test_every_user_gets_ten_unrated_books_in_order_of_score(spark, data, actions):
+    shelves = shelves_in_training(actions)
+    catalogue = set().union(*shelves)
+    result = discovery.book_recommendations(spark, data).toPandas().sort_values("position")
+    assert set(result.user_id) == {user for user, shelf in shelves.items() if shelf != catalogue}
     for user, listed in result.groupby("user_id"):
-        unrated = [book for book in popular if book not in shelves[user]]
-        assert list(listed.position) == list(range(1, 11))
-        assert len(set(listed.book_id) & set(unrated)) == 10
+        unrated = catalogue - shelves[user]
+        assert list(listed.position) == list(range(1, min(10, len(unrated)) + 1))
+        assert len(set(listed.book_id) & unrated) == len(listed)
         assert listed.score.is_monotonic_decreasing
-        hits += sum((user, book) in held_out for book in listed.book_id)
-        popular_hits += sum((user, book) in held_out for book in unrated[:10])
-    assert hits > 1.5 * popular_hits
+
+
+@on_the_sample_only
+def test_recommendations_beat_popularity_on_held_out_ratings(spark, data, actions):
+    held_out = set(actions[actions.is_live & (actions.seq % 5 == 0)][PAIR].itertuples(index=False))
+    shelves = shelves_in_training(actions)
+    readers = Counter(book for shelf in shelves for book in shelf)
+    popular = sorted(readers, key=lambda book: (-readers[book], book))
+    by_popularity = {
+        (user, book)
+        for user, shelf in shelves.items()
+        for book in [book for book in popular if book not in shelf][:10]
+    }
+    recommended = set(rows_of(discovery.book_recommendations(spark, data), *PAIR))
+    assert len(recommended & held_out) > 1.5 * len(by_popularity & held_out)
 
 
 @pytest.mark.usefixtures("small_groups")
@@ -135,8 +167,8 @@ def test_a_user_who_rated_nearly_everything_gets_what_is_left(spark):
     ]
 
 
-def test_segments_are_tight_and_settled(spark, medium_data, actions):
-    result = discovery.reader_segments(spark, medium_data).toPandas()
+def test_segments_are_tight_and_settled(spark, data, actions):
+    result = discovery.reader_segments(spark, data).toPandas()
     assert dict(zip(result.user_id, result.actions)) == Counter(actions.user_id)
     points = np.column_stack([np.log(result.actions), result.delete_share, result.high_share])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
