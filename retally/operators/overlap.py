@@ -1,110 +1,117 @@
-"""Exact overlaps between sets, without pairing up everything that a very common member is in.
+"""For each set, the sets that overlap it most: exactly, also when one member is in all of them.
 
-Two sets that share at least t members still share one after each has set aside its t - 1
-commonest members: the prefix filter of Chaudhuri, Ganti and Kaushik, "A primitive operator for
-similarity joins in data cleaning" (ICDE 2006). Candidates therefore come from the remaining
-members alone, and the members set aside are then looked up for those candidates only.
+A member of n sets is shared by n * n pairs of sets. For the few *dominant* members that is far too
+many to list, so they are never paired up. Each set records in a bit mask which of them it holds,
+and their part of any overlap is the number of bits that two masks share. Sets that meet only
+through them are ranked once per mask, as the ranking is the same for all sets with that mask.
+
+The other members give the remaining candidates, in tiles of bounded size.
 """
 
 from __future__ import annotations
 
+from math import sqrt
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retally.operators.lookup import lookup
-from retally.operators.ranking import top_per_group
+from retally.operators.ranking import top, top_per_group
 from retally.scratch import materialize
 from retally.session import shuffle_partitions
 
+_MAX_DOMINANT = 10
 
-def overlaps(
-    links: DataFrame, set_id: str, member: str, min_shared: int, chunk_size: int = 500
+
+def nearest_sets(
+    links: DataFrame, set_id: str, member: str, count: int, min_shared: int, tile_size: int = 500
 ) -> DataFrame:
-    """Ordered pairs of sets with at least ``min_shared`` common members.
+    """Each set's ``count`` most similar sets by cosine, of those sharing ``min_shared`` members.
 
-    ``links`` has one row per set and member. The result has the columns ``set_id``, ``other``,
-    ``shared``, ``size`` and ``other_size``. A member of more than ``chunk_size`` sets counts as
-    common; that decides how the work is divided and never changes the result.
+    ``links`` has one row per set and member. The result has ``set_id``, its ``size``, and each
+    partner's id as ``other``, with ``shared``, ``similarity`` and ``position``. Similarities that
+    agree to nine decimals are ordered by id. ``tile_size`` only decides how the work is divided.
     """
     links = materialize(links.select(F.col(set_id).alias("set"), F.col(member).alias("member")))
-    sizes = links.groupBy("set").agg(F.count("*").alias("size"))
-    sizes = materialize(sizes.where(F.col("size") >= min_shared))
     common = links.groupBy("member").agg(F.count("*").alias("sets"))
-    common = materialize(common.where(F.col("sets") > chunk_size))
-    common_count = common.count()
-    links = lookup(links, sizes, "set", "left_semi", counts=sizes)
-
-    rare_links = lookup(links, common, "member", "left_anti", counts=common) if common_count else links
-    pairs = _pairs_within(_chunks(rare_links.withColumn("chunks", F.lit(1))))
-    if common_count:
-        common_links = materialize(lookup(links, common, "member", counts=common))
-        aside = min(min_shared - 1, common_count)
-        counted = _add_common_members(pairs, common_links, aside, min_shared, chunk_size)
-    else:
-        counted = _count(pairs)
-
-    def seen_from(one: str, other: str) -> Column:
-        return F.struct(
-            F.col(one).alias(set_id),
-            F.col(other).alias("other"),
-            "shared",
-            F.col(f"{one}_size").alias("size"),
-            F.col(f"{other}_size").alias("other_size"),
-        )
-
-    return (
-        counted.where(F.col("shared") >= min_shared)
-        .join(sizes.toDF("a", "a_size"), "a")
-        .join(sizes.toDF("b", "b_size"), "b")
-        .select(F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))))
+    common = materialize(common.where(F.col("sets") > tile_size))
+    # A member is dominant if its pairs alone would outnumber the links.
+    is_dominant = F.col("sets") > sqrt(links.count())
+    common_count, dominant_count = common.agg(F.count("*"), F.count_if(is_dominant)).first()
+    bits = min(dominant_count, _MAX_DOMINANT)
+    dominant = top(common, [F.desc("sets"), F.asc("member")], bits)
+    bit = F.pow(2, F.col("position") - 1).cast("int").alias("bit")
+    links = links.join(F.broadcast(dominant.select("member", bit)), "member", "left")
+
+    mask = F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask")
+    sets = links.groupBy("set").agg(F.count("*").alias("size"), mask).where(F.col("size") >= min_shared)
+    sets = materialize(sets.withColumn("number", F.monotonically_increasing_id()))
+
+    ordinary = links.where(F.isnull("bit")).select("set", "member")
+    numbered = lookup(ordinary, sets.select("set", "number"), "set", counts=sets.select("set", "size"))
+    meetings = _meetings(numbered, common if common_count else None, tile_size).withColumn("met", F.lit(1))
+    if bits >= min_shared:
+        meetings = meetings.union(_best_by_mask(sets, bits, count, min_shared).withColumn("met", F.lit(0)))
+    candidates = meetings.groupBy("a", "b").agg(F.sum("met").alias("met"))
+    scored = _score(candidates.where(F.col("met") + bits >= min_shared), sets, min_shared)
+    order = [F.round("similarity", 9).desc(), F.asc("other")]
+    return top_per_group(scored, ["set"], order, count).withColumnRenamed("set", set_id)
+
+
+def _meetings(links: DataFrame, common: DataFrame | None, tile_size: int) -> DataFrame:
+    """A row ``a < b`` for each member that two sets share. ``common`` members span several tiles."""
+    held = F.sort_array(F.collect_list("number")).alias("held")
+    if common is None:
+        return _within(links.groupBy("member").agg(held))
+
+    chunks_needed = F.coalesce(F.ceil(F.col("sets") / tile_size), F.lit(1))
+    chunk = F.pmod(F.xxhash64("number"), chunks_needed).alias("chunk")
+    chunks = materialize(lookup(links, common, "member", "left", common).groupBy("member", chunk).agg(held))
+    partner = F.explode(F.sequence(F.lit(0), F.col("chunk") - 1)).alias("partner")
+    later = chunks.where(F.col("chunk") > 0).select("*", partner)
+    tiles = later.join(chunks.toDF("member", "partner", "others"), ["member", "partner"])
+    across = (
+        tiles.repartition(shuffle_partitions(links.sparkSession), "member", "chunk", "partner")
+        .select(F.explode("held").alias("number"), "others")
+        .select("number", F.explode("others").alias("other"))
     )
+    return _within(chunks).union(_as_pairs(across))
 
 
-def _add_common_members(
-    pairs: DataFrame, links: DataFrame, aside: int, min_shared: int, chunk_size: int
-) -> DataFrame:
-    """Count ``pairs`` together with what the common members in ``links`` contribute."""
-    commonest = top_per_group(links, ["set"], [F.desc("sets"), F.asc("member")], aside)
-    commonest = materialize(commonest.select("set", "member"))
-    kept = links.join(commonest, ["set", "member"], "left_anti")
-    chunks = materialize(_chunks(kept.withColumn("chunks", F.ceil(F.col("sets") / chunk_size))))
-    counted = _count(pairs.union(_pairs_within(chunks)).union(_pairs_across(chunks)))
-    candidates = materialize(counted.where(F.col("shared") + aside >= min_shared))
-
-    def set_aside_by(one: str, other: str) -> DataFrame:
-        probes = candidates.join(commonest.toDF(one, "member"), one)
-        memberships = links.select(F.col("set").alias(other), "member")
-        return probes.join(memberships, [other, "member"], "left_semi").select("a", "b", "member")
+def _within(chunks: DataFrame) -> DataFrame:
+    firsts = chunks.select(F.posexplode("held").alias("at", "a"), "held")
+    return firsts.select("a", F.explode(F.slice("held", F.col("at") + 2, F.size("held"))).alias("b"))
 
-    found = _count(set_aside_by("a", "b").union(set_aside_by("b", "a")).distinct())
-    return candidates.union(found).groupBy("a", "b").agg(F.sum("shared").alias("shared"))
 
+def _best_by_mask(sets: DataFrame, bits: int, count: int, min_shared: int) -> DataFrame:
+    """Each set paired with the sets that would be nearest if only dominant members counted.
 
-def _chunks(links: DataFrame) -> DataFrame:
-    """Deal each member's sets into its number of ``chunks``, as sorted arrays of bounded size."""
-    chunk = F.pmod(F.xxhash64("set"), F.col("chunks")).alias("chunk")
-    grouped = links.groupBy("member", "chunks", chunk)
-    return grouped.agg(F.sort_array(F.collect_list("set")).alias("held"))
+    One more than ``count`` are kept throughout, because one of them may be the set itself.
+    """
+    eligible = sets.where(F.bit_count("mask") >= min_shared)
+    smallest = top_per_group(eligible, ["mask"], [F.asc("size"), F.asc("set")], count + 1)
+    offers = smallest.withColumn("seeker", F.explode(F.sequence(F.lit(1), F.lit(2**bits - 1))))
+    shared = F.bit_count(F.col("mask").bitwiseAND(F.col("seeker")))
+    closeness = [(shared * shared / F.col("size")).desc(), F.asc("set")]
+    best = top_per_group(offers.where(shared >= min_shared), ["seeker"], closeness, count + 1)
+    partners = F.broadcast(best.select(F.col("seeker").alias("mask"), F.col("number").alias("other")))
+    return _as_pairs(eligible.join(partners, "mask").where(F.col("number") != F.col("other")))
 
 
-def _pairs_within(chunks: DataFrame) -> DataFrame:
-    firsts = chunks.select(F.posexplode("held").alias("at", "a"), "held")
-    return firsts.select("a", F.explode(F.slice("held", F.col("at") + 2, F.size("held"))).alias("b"))
+def _as_pairs(rows: DataFrame) -> DataFrame:
+    return rows.select(F.least("number", "other").alias("a"), F.greatest("number", "other").alias("b"))
 
 
-def _pairs_across(chunks: DataFrame) -> DataFrame:
-    partner = F.explode(F.sequence(F.lit(0), F.col("chunk") - 1)).alias("partner")
-    later = chunks.where(F.col("chunk") > 0).select("member", "chunk", partner, "held")
-    earlier = chunks.select("member", F.col("chunk").alias("partner"), F.col("held").alias("others"))
-    tiles = later.join(earlier, ["member", "partner"]).repartition(
-        shuffle_partitions(chunks.sparkSession), "member", "chunk", "partner"
-    )
-    return (
-        tiles.select(F.explode("held").alias("one"), "others")
-        .select("one", F.explode("others").alias("other"))
-        .select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
-    )
+def _score(candidates: DataFrame, sets: DataFrame, min_shared: int) -> DataFrame:
+    """Add what the masks share, and give each qualifying pair once from either side."""
+    details = sets.select("number", F.struct("set", "size", "mask"))
+    pairs = candidates.join(details.toDF("a", "one"), "a").join(details.toDF("b", "two"), "b")
+    shared = F.col("met") + F.bit_count(F.col("one.mask").bitwiseAND(F.col("two.mask")))
+    similarity = shared / F.sqrt(F.col("one.size").cast("double") * F.col("two.size"))
 
+    def seen_from(own: str, other: str) -> Column:
+        return F.struct(f"{own}.set", f"{own}.size", F.col(f"{other}.set").alias("other"))
 
-def _count(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+    sides = F.inline(F.array(seen_from("one", "two"), seen_from("two", "one")))
+    qualifying = pairs.where(shared >= min_shared)
+    return qualifying.select(sides, shared.alias("shared"), similarity.alias("similarity"))

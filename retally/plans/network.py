@@ -8,25 +8,15 @@ from pyspark.sql import functions as F
 from retally.operators.components import connected_components
 from retally.operators.graph import BipartiteGraph
 from retally.operators.lookup import lookup
-from retally.operators.overlap import overlaps
-from retally.operators.ranking import top_per_group
+from retally.operators.overlap import nearest_sets
 from retally.plans.ratings import PAIR
 from retally.scratch import materialize
 
 
 def similar_books(live: DataFrame, size: int = 10, min_shared: int = 3) -> DataFrame:
     """For each book, the books whose readers overlap most with its ``readers``, by exact cosine."""
-    pairs = overlaps(live, "book_id", "user_id", min_shared)
-    similarity = F.col("shared") / F.sqrt(F.col("size").cast("double") * F.col("other_size"))
-    scored = pairs.select(
-        "book_id",
-        F.col("size").alias("readers"),
-        F.col("other").alias("other_book_id"),
-        "shared",
-        similarity.alias("similarity"),
-    )
-    order = [F.round("similarity", 9).desc(), F.asc("other_book_id")]
-    return top_per_group(scored, ["book_id"], order, size)
+    nearest = nearest_sets(live, "book_id", "user_id", size, min_shared)
+    return nearest.withColumnsRenamed({"size": "readers", "other": "other_book_id"})
 
 
 def reader_circles(live: DataFrame) -> DataFrame:

@@ -2,16 +2,16 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import permutations
+from math import sqrt
 
 import pytest
 from pyspark.sql import functions as F
 
 from retally.operators.components import connected_components
 from retally.operators.graph import BipartiteGraph
-from retally.operators.overlap import overlaps
+from retally.operators.overlap import nearest_sets
 from retally.plans import network
-from tests.support import assert_same_rows, frame, in_order, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("small_groups")
 
@@ -22,23 +22,36 @@ def links_with_avid_readers(avid):
     rng = random.Random(avid)
     links = {(f"u{rng.randrange(60)}", f"b{rng.randrange(50)}") for _ in range(300)}
     links |= {(f"u{user}", "b0") for user in range(60)}
-    links |= {(f"avid{n}", f"b{book}") for n in range(avid) for book in rng.sample(range(55), 45)}
+    links |= {(f"avid{n}", f"b{book}") for n in range(avid) for book in rng.sample(range(150), 120)}
     return sorted(links)
 
 
-@pytest.mark.parametrize("avid, min_shared", [(0, 3), (1, 3), (4, 3), (2, 1)])
-def test_overlaps_are_exact_whatever_is_set_aside(spark, avid, min_shared):
+@pytest.mark.parametrize("avid, min_shared", [(0, 3), (1, 3), (5, 3), (2, 1), (13, 3)])
+def test_nearest_sets_are_exact_however_many_members_dominate(spark, avid, min_shared):
     links = links_with_avid_readers(avid)
     readers = defaultdict(set)
     for user, book in links:
         readers[book].add(user)
-    expected = [
-        (one, other, len(readers[one] & readers[other]), len(readers[one]), len(readers[other]))
-        for one, other in permutations(readers, 2)
-        if len(readers[one] & readers[other]) >= min_shared
-    ]
-    result = overlaps(frame(spark, links, LINKS), "book_id", "user_id", min_shared, chunk_size=15)
-    assert rows_of(result) == in_order(expected)
+    expected = []
+    for book, own in readers.items():
+        partners = [
+            (other, len(own & others), len(own & others) / sqrt(len(own) * len(others)))
+            for other, others in readers.items()
+            if other != book and len(own & others) >= min_shared
+        ]
+        partners.sort(key=lambda partner: (-round(partner[2], 9), partner[0]))
+        expected += [(book, len(own), *partner, at) for at, partner in enumerate(partners[:4], 1)]
+    result = nearest_sets(frame(spark, links, LINKS), "book_id", "user_id", 4, min_shared, tile_size=8)
+    assert_same_rows(rows_of(result), expected)
+
+
+def test_members_of_every_set_are_not_paired_up(spark):
+    books, users = 100_000, 4
+    links = spark.range(books * users).select(
+        F.floor(F.col("id") / users).alias("book"), (F.col("id") % users).alias("user")
+    )
+    nearest = nearest_sets(links, "book", "user", count=2, min_shared=3)
+    assert rows_of(nearest.groupBy("other").count()) == [(0, books - 1), (1, books - 1), (2, 2)]
 
 
 def test_components_follow_long_chains_and_keep_islands_apart(spark):
