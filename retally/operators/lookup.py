@@ -27,9 +27,12 @@ def lookup(
     shards = F.least(
         F.ceil(F.col("count") / group_row_limit(spark)), F.lit(_SHARDS_PER_TASK * shuffle_partitions(spark))
     )
-    hottest = counts.toDF(key, "count").where(shards > 1).orderBy(F.desc("count"), key)
-    hot = F.broadcast(hottest.limit(_MAX_HOT_KEYS).select(key, shards.alias("_shards")))
+    crowded = counts.toDF(key, "count").where(shards > 1).orderBy(F.desc("count"))
+    hottest = crowded.limit(_MAX_HOT_KEYS).select(key, shards.alias("_shards")).toArrow()
+    if hottest.num_rows == 0:
+        return rows.join(table, key, how)
 
+    hot = F.broadcast(spark.createDataFrame(hottest))
     own_shards = F.coalesce("_shards", F.lit(1))
     one = F.pmod(F.xxhash64(*rows.columns), own_shards).alias("_shard")
     each = F.explode(F.sequence(F.lit(0), own_shards - 1)).alias("_shard")
