@@ -30,6 +30,9 @@ class FolderTopics:
         All topics are written in one pass. If the batch is repeated after a failure, only the
         topics that it had not yet reached take its records. Returns the commits that this call made.
         """
+        # A query keeps its id across restarts, so the id tells a repeat from another job's batch.
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        signature = f"_written-by-{query_id or 'batch'}"
         numbered = records.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         made = []
         with staging_folder(self.root) as staging:
@@ -37,8 +40,11 @@ class FolderTopics:
             for part in staging.names():
                 commit = self.root / unquote(part.removeprefix("topic=")) / batch_name(batch_id)
                 if not commit.exists():
+                    (staging / part / signature).create()
                     (staging / part).move_to(commit)
                     made.append(commit)
+                elif not (commit / signature).exists():
+                    raise FileExistsError(f"{commit.path} was written by a job with another state")
         return made
 
     def topic(self, name: str, schema: StructType | str = TEXT_RECORDS) -> CommitFolder:
