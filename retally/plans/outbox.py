@@ -13,6 +13,8 @@ from retally.sources.commits import CommitFolder
 
 SEND_SCHEMA = "send_id bigint, name string, amount int, time_ms bigint"
 
+_COMMIT_PREFIX = "sends-after-"
+
 
 def transaction_log(spark: SparkSession, path: str) -> CommitFolder:
     """A log whose published records also carry their ``send_id``; other records have none."""
@@ -42,9 +44,16 @@ def publish_transactions(spark: SparkSession, sends_path: str, log_path: str) ->
     # The range lets Parquet skip the parts of the log that earlier sends filled.
     known = published.where(F.col("send_id").between(lowest, highest))
     fresh = sends.distinct().join(known, "send_id", "left_anti")
-    last_seq = published.agg(F.max("seq")).first()[0] or 0
+    last_seq = _last_seq(log)
     with short_lived_tables():
         numbered = running(fresh, [], {"seq": (F.sum, F.lit(1).cast("bigint"))}, order=["send_id"])
         seq, ts = (F.col("seq") + last_seq).alias("seq"), F.current_timestamp().alias("ts")
         records = as_records(numbered).select(seq, ts, "key", "value", "send_id")
-        log.commit(records, f"sends-{uuid.uuid4().hex}")
+        log.commit(records, f"{_COMMIT_PREFIX}{last_seq}_{uuid.uuid4().hex}")
+
+
+def _last_seq(log: CommitFolder) -> int:
+    """The log's highest ``seq``, at least 0. Earlier publishes named theirs, so older files are skipped."""
+    names = [name.removeprefix(_COMMIT_PREFIX) for name in log.names() if name.startswith(_COMMIT_PREFIX)]
+    known = max((int(name.split("_")[0]) for name in names), default=0)
+    return log.read().where(F.col("seq") > known).agg(F.max("seq")).first()[0] or known

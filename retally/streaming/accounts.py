@@ -10,7 +10,7 @@ from retally.streaming import topics
 from retally.streaming.job import Job
 from retally.streaming.locations import Output, Source, open_source
 from retally.streaming.memory import Memory
-from retally.streaming.records import checked, to_topic, with_rejects
+from retally.streaming.records import checked, raw_only_if_rejected, reject_records, to_topic
 
 
 def account_balance_job(
@@ -28,9 +28,18 @@ def account_balance_job(
     """
     job = Job(spark, output, state)
     decoded = checked(accounts.decode_transactions(open_source(spark, source)), strict)
-    balances = accounts.balances(accounts.transactions(decoded), initial_count)
-    statuses = to_topic(balances, topics.ACCOUNT_STATUS, "customer", accounts.status_json())
-    job.publish("balances", with_rejects(statuses, decoded, topics.ACCOUNT_REJECTS))
+    per_batch = job.stage(
+        "transactions",
+        raw_only_if_rejected(decoded).drop("name"),
+        keep=lambda batch: accounts.balances(accounts.transactions(batch), initial_count=0),
+        publish=lambda batch: reject_records(batch, topics.ACCOUNT_REJECTS),
+    )
+    balances = per_batch.groupBy("customer").agg(
+        (F.sum("count") + initial_count).alias("count"),
+        F.sum("balance").alias("balance"),
+        F.max("time_ms").alias("time_ms"),
+    )
+    job.publish("balances", to_topic(balances, topics.ACCOUNT_STATUS, "customer", accounts.status_json()))
     return job
 
 

@@ -9,11 +9,19 @@ from retally.functions.clock import utc_day
 from retally.functions.identity import record_digest
 from retally.plans import activity, quality, ratings
 from retally.plans.ratings import PAIR
+from retally.sources.logs import LOG_SCHEMA
 from retally.sources.topics import FolderTopics
 from retally.streaming import topics
 from retally.streaming.job import Job
 from retally.streaming.locations import Output, Source, open_source
-from retally.streaming.records import checked, combine, to_json_topic, to_topic, with_rejects
+from retally.streaming.records import (
+    checked,
+    combine,
+    raw_only_if_rejected,
+    reject_records,
+    to_json_topic,
+    to_topic,
+)
 
 _LANDED_SCHEMA = "seq bigint, ts timestamp, user_id string, book_id string, rating string, day date"
 
@@ -25,10 +33,14 @@ def most_read_books_job(
     job = Job(spark, output, state)
     decoded = ratings.decode_actions(open_source(spark, source))
     decoded = checked(activity.needing_only_book(decoded), strict)
-    counts = activity.book_action_counts(decoded)
-    text = F.col("count").cast("string")
-    records = to_topic(counts, topics.BOOK_ACTION_COUNTS, "book_id", text)
-    job.publish("counts", with_rejects(records, decoded, topics.BOOK_ACTION_REJECTS))
+    per_batch = job.stage(
+        "actions",
+        raw_only_if_rejected(decoded).select(*LOG_SCHEMA.names, "reason", "book_id"),
+        keep=activity.book_action_counts,
+        publish=lambda batch: reject_records(batch, topics.BOOK_ACTION_REJECTS),
+    )
+    counts = per_batch.groupBy("book_id").agg(F.sum("count").cast("string").alias("text"))
+    job.publish("counts", to_topic(counts, topics.BOOK_ACTION_COUNTS, "book_id", "text"))
     return job
 
 

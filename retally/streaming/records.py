@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retally.plans import quality
+from retally.sources.logs import LOG_SCHEMA
 from retally.sources.topics import FolderTopics
 
 
@@ -30,9 +31,20 @@ def from_json_topic(topics: FolderTopics, topic: str, key: str, fields: str) ->
     return topics.last_records(topic).select("key", parsed).select(F.col("key").alias(key), "fields.*")
 
 
+def reject_records(decoded: DataFrame, topic: str) -> DataFrame:
+    """The bad records of ``decoded``, for a quarantine topic."""
+    return quality.rejects(decoded).withColumn("topic", F.lit(topic))
+
+
 def with_rejects(records: DataFrame, decoded: DataFrame, topic: str) -> DataFrame:
-    """Add the bad records of ``decoded`` for a quarantine topic, to be published in the same step."""
-    return combine(records, quality.rejects(decoded).withColumn("topic", F.lit(topic)))
+    """``records`` and the :func:`reject_records` of ``decoded``, to be published in one write."""
+    return combine(records, reject_records(decoded, topic))
+
+
+def raw_only_if_rejected(decoded: DataFrame) -> DataFrame:
+    """Blank the log's own columns in good records, so that a batch takes little room to cache."""
+    rejected = F.col("reason").isNotNull()
+    return decoded.withColumns({name: F.when(rejected, F.col(name)) for name in LOG_SCHEMA.names})
 
 
 def combine(*streams: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 import pytest
 
 from retally.cli import main
+from retally.plans.outbox import SEND_SCHEMA
+from retally.sources.logs import read_log
 from retally.sources.topics import FolderTopics
 from retally.streaming import topics
 from tests.support import append_file, lines, rows_of
@@ -32,6 +34,12 @@ def test_report(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [("red", 1)]
 
 
+def test_publish(spark, tmp_path):
+    append_file(tmp_path / "sends", [(1, "ann", 5, 9)] * 2, SEND_SCHEMA)
+    assert main(["publish", f"--sends={tmp_path}/sends", f"--log={tmp_path}/log"]) == 0
+    assert rows_of(read_log(spark, f"{tmp_path}/log"), "seq", "key") == [(1, "ann")]
+
+
 def test_check_fails_on_a_bad_record(tmp_path, capsys):
     append_file(tmp_path, lines("ann,red", "eve,"))
     assert main(["check", "colour_lines", str(tmp_path)]) == 1
