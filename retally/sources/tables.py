@@ -20,8 +20,8 @@ class KeyedTable:
     """Each upsert stores only its own rows; a read takes every key's newest row.
 
     Writes are named, and a name is applied at most once, so an interrupted or repeated merge can
-    simply be run again. After ``max_upserts`` upserts the table is written out in full, and reads
-    start from there.
+    simply be run again. After ``max_upserts`` upserts the table is written out in full, each file
+    sorted by key, and reads start from there.
     """
 
     def __init__(
@@ -46,7 +46,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, name: str) -> None:
         """Insert or replace ``rows``, of which there must be at most one per key."""
         if not self.has(name) and len(self._current_commits()) > self.max_upserts:
-            self.replace(self.read(), f"before-{name}")
+            self.replace(self.read().sortWithinPartitions(*self.keys), f"before-{name}")
         self._write(rows, _UPSERT, name)
 
     def replace(self, rows: DataFrame, name: str) -> None:

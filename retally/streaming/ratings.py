@@ -46,7 +46,7 @@ def rating_stats_job(
     strict: bool = False,
     retention_ms: int | None = None,
 ) -> Job:
-    """Publish the rating changelog, the windowed counts and the six ``STATISTICS``, as text.
+    """Publish the rating changelog, windowed counts, and statistics of the live ratings, as text.
 
     Each payload is decoded once, and one copy of the live ratings feeds all three groupings.
     Windows take late actions for ever unless ``retention_ms`` is given.

@@ -26,7 +26,7 @@ GAP_MS = 30 * MINUTE_MS
 
 _SPAN = "user_id string, start_us bigint, end_us bigint, actions bigint, deletes bigint"
 _VISIT_SCHEMA = f"{_SPAN}, slot bigint, book_id string, batch_id bigint"
-_VISIT_KEYS = ["user_id", "slot", "book_id", "batch_id"]
+_VISIT_KEYS = ["slot", "user_id", "book_id", "batch_id"]
 _SESSION_SCHEMA = f"{_SPAN}, books bigint, start_ms bigint"
 _SESSION_KEYS = ["user_id", "start_ms"]
 _PUBLISHED = (
@@ -104,7 +104,7 @@ def _changed_sessions(fresh: DataFrame, known: DataFrame, gap_us: int) -> DataFr
 def _figures(spans: DataFrame, visits: DataFrame, gap_us: int) -> DataFrame:
     """Count the actions, deletes and books of the given sessions from the visits in their slots."""
     first, last = floor_to(F.col("start_us"), gap_us), floor_to(F.col("end_us"), gap_us)
-    # Visits are stored in arrival order, so this bound lets Parquet skip nearly all old ones.
+    # Visits are stored by batch or by slot, so this bound lets Parquet skip nearly all old ones.
     earliest = spans.agg(F.min(first)).first()[0] or 0
     recent = visits.where(F.col("slot") >= earliest).drop("start_us", "end_us")
     slots = spans.withColumn("slot", F.explode(F.sequence(first, last, F.lit(gap_us))))
