@@ -9,27 +9,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retally.operators.lookup import lookup
-from retally.operators.slicing import group_row_limit
 from retally.scratch import materialize
 
+# Under one order of the nodes, a hub takes over its best neighbour's place and then draws in all
+# the others. A new order every few passes keeps a long chain from shrinking only at its ends.
+_PASSES_PER_ORDER = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For every ``node`` in the columns ``a`` and ``b``, a ``label`` that its component shares.
+    """For every ``node`` in the columns ``a`` and ``b``, a ``label``: some node of its component.
 
-    In each pass every node merges into the one of itself and its neighbours that a fresh hash puts
-    first. That removes a fixed share of the nodes, so even long chains take a logarithmic number
-    of passes, each on a smaller graph. A remnant small enough for one task is finished there.
+    In each pass every node merges into the one of itself and its neighbours that a hash puts
+    first, until no edge is left. That removes a fixed share of the nodes, so even long chains take
+    a logarithmic number of passes, each on a smaller graph.
     """
     edges = materialize(edges.select("a", "b"))
     merges: list[DataFrame] = []
-    while True:
-        merges.append(materialize(_merge_targets(edges, salt=len(merges))))
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_merge_targets(edges, salt=len(merges) // _PASSES_PER_ORDER)))
         edges = materialize(_contract(edges, merges[-1]))
-        remaining = edges.count()
-        if remaining <= group_row_limit(edges.sparkSession, remaining):
-            break
 
-    labels = _label_remnant(edges)
+    labels = merges.pop().select("node", F.col("target").alias("label"))
     for merge in reversed(merges):
         degrees = merge.select("node", "degree")
         joined = lookup(merge, labels.toDF("target", "label"), "target", "left", counts=degrees)
@@ -54,28 +54,3 @@ def _contract(edges: DataFrame, merge: DataFrame) -> DataFrame:
         moved = lookup(moved, targets.toDF(end, f"new_{end}"), end, counts=degrees)
     ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     return moved.where(F.col("new_a") != F.col("new_b")).select(*ends).distinct()
-
-
-def _label_remnant(edges: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def union_find(batches):
-        import pyarrow as pa
-
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            node_type = batch["a"].type
-            for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-                parent[root(a)] = root(b)
-        if parent:
-            nodes = list(parent)
-            columns = pa.array(nodes, node_type), pa.array(map(root, nodes), node_type)
-            yield pa.record_batch(list(columns), names=["node", "label"])
-
-    return edges.coalesce(1).mapInArrow(union_find, edges.toDF("node", "label").schema)

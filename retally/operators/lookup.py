@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retally.operators.slicing import group_row_limit
+from retally.scratch import materialize
 from retally.session import shuffle_partitions
 
 _SHARDS_PER_TASK = 8
@@ -13,29 +14,38 @@ _MAX_HOT_KEYS = 10_000
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, how: str = "inner", counts: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    counts: DataFrame | None = None,
+    strategy: str | None = None,
 ) -> DataFrame:
     """``rows.join(table, key, how)`` for an inner or left join, with the hot keys salted.
 
     A hot key's rows are dealt over several shards, and its row of ``table`` is copied to each.
     Only a list of the 10,000 hottest keys is broadcast; any other has under a ten-thousandth of the
-    rows. ``counts`` has two columns, a key and about how many rows it has; give it where it is at
-    hand, to save a pass over ``rows``.
+    rows. ``counts`` has two columns, a key and about how many rows it has; give it where a stored
+    table has it, to save a pass over ``rows``. ``strategy`` is a join hint for ``table``.
     """
     spark = rows.sparkSession
-    counts = rows.groupBy(key).count() if counts is None else counts
     shards = F.least(
         F.ceil(F.col("count") / group_row_limit(spark)), F.lit(_SHARDS_PER_TASK * shuffle_partitions(spark))
     )
+    if counts is None:
+        counts = materialize(rows.groupBy(key).count().where(shards > 1))
     crowded = counts.toDF(key, "count").where(shards > 1).orderBy(F.desc("count"))
-    hottest = crowded.limit(_MAX_HOT_KEYS).select(key, shards.alias("_shards")).toArrow()
-    if hottest.num_rows == 0:
-        return rows.join(table, key, how)
 
-    hot = F.broadcast(spark.createDataFrame(hottest))
+    def hinted(side: DataFrame) -> DataFrame:
+        return side.hint(strategy) if strategy else side
+
+    if crowded.first() is None:
+        return rows.join(hinted(table), key, how)
+
+    hot = F.broadcast(materialize(crowded.limit(_MAX_HOT_KEYS).select(key, shards.alias("_shards"))))
     own_shards = F.coalesce("_shards", F.lit(1))
     one = F.pmod(F.xxhash64(*rows.columns), own_shards).alias("_shard")
     each = F.explode(F.sequence(F.lit(0), own_shards - 1)).alias("_shard")
     dealt = rows.join(hot, key, "left").select(*rows.columns, one)
     copied = table.join(hot, key, "left").select(*table.columns, each)
-    return dealt.join(copied, [key, "_shard"], how).drop("_shard")
+    return dealt.join(hinted(copied), [key, "_shard"], how).drop("_shard")
