@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def lower_case(text: Column) -> Column:
+    """Lower-case by Unicode's rules alone. Plain ``lower`` follows the JVM's locale, such as Turkish."""
+    return F.collate(F.lower(F.collate(text, "UNICODE")), "UTF8_BINARY").cast("string")
+
+
 def words(line: Column) -> Column:
     """The lower-cased line, split at each space; tabs and punctuation stay inside words.
 
@@ -13,4 +18,4 @@ def words(line: Column) -> Column:
     a line of only spaces, like a null one, gives null.
     """
     trimmed = F.rtrim(line)
-    return F.when((trimmed != "") | (line == ""), F.split(F.lower(trimmed), " "))
+    return F.when((trimmed != "") | (line == ""), F.split(lower_case(trimmed), " "))
