@@ -40,6 +40,7 @@ def land(chances: np.ndarray, sizes: np.ndarray, random: np.random.Generator) ->
     the number of units.
     """
     _decide_largest(chances, sizes, random, _CONSTRAINTS)
+    units = _undecided(chances)
 
     def imbalance(choice: tuple[int, ...]) -> tuple[float, float]:
         change = choice - chances[units]
