@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 _ANY_STRING = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+)("?)'
 _PLAIN_SCALAR = r'-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?|"[^"\\\x00-\x1f]*+"|null|true|false'
 _QUOTED_NUMBER = r'\A" *([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *"\z'
-_POSITIONAL = "0.0" + "#" * 339
+# Everything up to the next number that is a value, and that number.
+_NEXT_NUMBER = (
+    r'(?s)\G((?:[^"0-9-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?!\s*+:)"
+)
+# A number with a greater exponent is not written out, as a few bytes could become gigabytes.
+_MAX_EXPONENT = 1000
 
 
 def members(payload: Column) -> Column:
@@ -28,6 +34,8 @@ def members(payload: Column) -> Column:
     # Each string gets a second, escaped pair of quotes, which survives parsing. The appended
     # object is the only one whose key lacks them, so it comes second only if nothing else does.
     quoted = F.regexp_replace(payload, _ANY_STRING, r'"\\"$1\\"$2')
+    # Each number gets a first pair, or the parser would round it to a double.
+    quoted = F.regexp_replace(quoted, _NEXT_NUMBER, '$1"$2"')
     parsed = F.from_json(
         F.concat(F.lit('{"objects":['), quoted, F.lit(',{"end":0}]}')),
         "objects array<map<string,string>>, broken string",
@@ -135,20 +143,23 @@ def as_text(token: Column) -> Column:
 
 
 def number_text(token: Column) -> Column:
-    """A number's digits if written as an integer, else its shortest decimal with a fraction."""
-    number = token.try_cast("double")
-    shortest = number.cast("string")
-    positional = F.call_function("format_number", number, F.lit(_POSITIONAL))
-    fraction = F.when(shortest.contains("E"), positional).otherwise(shortest)
-    written_as_integer = ~token.contains(".") & ~_has_exponent(token)
-    return F.when(token == "-0", "0").when(written_as_integer, token).otherwise(fraction)
+    """A number's digits if written as an integer, else the shortest decimal with a fraction that equals it."""
+
+    def shortest(decimal: Column) -> Column:
+        return F.regexp_replace(decimal, r"\A(-?)0*([0-9]+\.[0-9](?:[0-9]*[1-9])?)0*\z", "$1$2")
+
+    return (
+        F.when(_has_exponent(token), F.coalesce(shortest(_positional(token)), token))
+        .when(token.contains("."), shortest(token))
+        .when(token == "-0", "0")
+        .otherwise(token)
+    )
 
 
 def whole_part(number: Column) -> Column:
-    """The text of a decimal number, truncated toward zero; 0 if that exceeds 64 bits."""
-    scaled = number.try_cast("decimal(38,18)").try_cast("bigint")
-    digits = F.substring_index(number, ".", 1).try_cast("bigint")
-    return F.coalesce(F.when(_has_exponent(number), scaled).otherwise(digits), F.lit(0))
+    """The text of a decimal number, truncated toward zero on its digits; 0 if that exceeds 64 bits."""
+    decimal = F.when(_has_exponent(number), _positional(number)).otherwise(number)
+    return F.coalesce(F.substring_index(decimal, ".", 1).try_cast("bigint"), F.lit(0))
 
 
 def lenient_integer(token: Column) -> Column:
@@ -168,6 +179,18 @@ def _has_exponent(number: Column) -> Column:
     return number.contains("E") | number.contains("e")
 
 
+def _positional(number: Column) -> Column:
+    """A number with an exponent, with its point moved instead; null if the exponent is too great."""
+    sign, whole, fraction, power = (
+        F.regexp_extract(number, r"([+-]?)([0-9]*)\.?([0-9]*)[eE](.*)", part) for part in (1, 2, 3, 4)
+    )
+    exponent = power.try_cast("int")
+    zeros = F.lit("0" * (_MAX_EXPONENT + 1))
+    point = F.length(whole) + exponent + (_MAX_EXPONENT + 2)
+    moved = F.overlay(F.concat(zeros, whole, fraction, zeros), F.lit("."), point, F.lit(0))
+    return F.when(exponent.between(-_MAX_EXPONENT, _MAX_EXPONENT), F.concat(sign, moved))
+
+
 def _unquote(token: Column) -> Column:
     return token.substr(F.lit(2), F.length(token) - 2)
 

@@ -26,6 +26,16 @@ def test_words_keep_leading_and_inner_empties_but_not_trailing_ones(spark):
     ]
 
 
+def test_words_ignore_the_jvms_locale(spark):
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr-TR"))
+    try:
+        assert evaluate(spark, ["IT IS É"], "string", text.words) == [["it", "is", "é"]]
+    finally:
+        locale.setDefault(usual)
+
+
 def test_days_and_windows_are_utc_and_floor_before_the_epoch(spark):
     def describe(micros):
         ts = F.timestamp_micros(micros)
