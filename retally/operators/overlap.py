@@ -1,26 +1,36 @@
-"""For each set, the sets that overlap it most: exactly, also when one member is in all of them.
+"""For each set, the sets that overlap it most: exactly, also when many members are in all of them.
 
-A member of n sets is shared by n * n pairs of sets. For the few *dominant* members that is far too
-many to list, so they are never paired up. Each set records in a bit mask which of them it holds,
-and their part of any overlap is the number of bits that two masks share. Sets that meet only
-through them are ranked once per mask, as the ranking is the same for all sets with that mask.
+A member of n sets is shared by n * n pairs of sets, which for a common member are far too many to
+list. But to the common members most sets look alike. So members are put in *tiers* by how many sets
+they are in, and at each tier the sets that hold the same members of that tier and above form a
+*group*. A member pairs up only the groups of its own tier, and what two sets share is the sum over
+the tiers of what their groups share. Of a group, only the smallest sets can be anyone's nearest.
 
-The other members give the remaining candidates, in tiles of bounded size.
+The work for a member is thus the square of the groups it is in, not of the sets, and it is done in
+tiles of bounded size. Groups are told apart by 128-bit hashes of their members.
 """
 
 from __future__ import annotations
 
-from math import sqrt
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retally.operators.lookup import lookup
-from retally.operators.ranking import top, top_per_group
+from retally.operators.ranking import top_per_group
 from retally.scratch import materialize
 from retally.session import shuffle_partitions
 
-_MAX_DOMINANT = 10
+_TIER_RATIO = 4.0
+
+
+class _Tier(NamedTuple):
+    """A tier's ``overlaps``: for groups ``a <= b``, how many of its members they have ``met`` in."""
+
+    number: int
+    overlaps: DataFrame
 
 
 def nearest_sets(
@@ -33,85 +43,109 @@ def nearest_sets(
     agree to nine decimals are ordered by id. ``tile_size`` only decides how the work is divided.
     """
     links = materialize(links.select(F.col(set_id).alias("set"), F.col(member).alias("member")))
-    common = links.groupBy("member").agg(F.count("*").alias("sets"))
-    common = materialize(common.where(F.col("sets") > tile_size))
-    # A member is dominant if its pairs alone would outnumber the links.
-    is_dominant = F.col("sets") > sqrt(links.count())
-    common_count, dominant_count = common.agg(F.count("*"), F.count_if(is_dominant)).first()
-    bits = min(dominant_count, _MAX_DOMINANT)
-    dominant = top(common, [F.desc("sets"), F.asc("member")], bits)
-    bit = F.pow(2, F.col("position") - 1).cast("int").alias("bit")
-    links = links.join(F.broadcast(dominant.select("member", bit)), "member", "left")
-
-    mask = F.coalesce(F.bit_or("bit"), F.lit(0)).alias("mask")
-    sets = links.groupBy("set").agg(F.count("*").alias("size"), mask).where(F.col("size") >= min_shared)
-    sets = materialize(sets.withColumn("number", F.monotonically_increasing_id()))
-
-    ordinary = links.where(F.isnull("bit")).select("set", "member")
-    numbered = lookup(ordinary, sets.select("set", "number"), "set", counts=sets.select("set", "size"))
-    meetings = _meetings(numbered, common if common_count else None, tile_size).withColumn("met", F.lit(1))
-    if bits >= min_shared:
-        meetings = meetings.union(_best_by_mask(sets, bits, count, min_shared).withColumn("met", F.lit(0)))
-    candidates = meetings.groupBy("a", "b").agg(F.sum("met").alias("met"))
-    scored = _score(candidates.where(F.col("met") + bits >= min_shared), sets, min_shared)
+    members = materialize(links.groupBy("member").count())
+    tier = F.greatest(F.ceil(F.log(_TIER_RATIO, F.col("count") / tile_size)), F.lit(0)).alias("tier")
+    numbers = sorted(members.agg(F.collect_set(tier)).first()[0], reverse=True) or [0]
+    links = materialize(lookup(links, members.select("member", tier), "member", counts=members))
+    sets = _grouped_sets(links, numbers, min_shared)
+
+    higher: list[_Tier] = []
+    found = []
+    for number in numbers:
+        leaders = sets.where(F.col("number") == _group(number))
+        own_links = links.where(F.col("tier") == number).select("set", "member")
+        led = lookup(own_links, leaders.select("set", "number"), "set", counts=sets.select("set", "size"))
+        overlaps = materialize(_meetings(led, tile_size).groupBy("a", "b").agg(F.count("*").alias("met")))
+        pairs = _with_higher_tiers(overlaps, leaders, higher).where(F.col("shared") >= min_shared)
+        found.append(_best_partners(pairs, sets.select("set", "size", _group(number).alias("a")), count))
+        higher.append(_Tier(number, overlaps))
+
+    # A pair's count is complete at the lowest tier where it meets, and can only be lower elsewhere.
+    partners = reduce(DataFrame.union, found).groupBy("set", "size", "other", "other_size")
+    similarity = F.max("shared") / F.sqrt(F.col("size").cast("double") * F.col("other_size"))
+    scored = partners.agg(F.max("shared").alias("shared"), similarity.alias("similarity")).drop("other_size")
     order = [F.round("similarity", 9).desc(), F.asc("other")]
     return top_per_group(scored, ["set"], order, count).withColumnRenamed("set", set_id)
 
 
-def _meetings(links: DataFrame, common: DataFrame | None, tile_size: int) -> DataFrame:
-    """A row ``a < b`` for each member that two sets share. ``common`` members span several tiles."""
-    held = F.sort_array(F.collect_list("number")).alias("held")
-    if common is None:
-        return _within(links.groupBy("member").agg(held))
+def _group(tier: int) -> Column:
+    return F.col(f"group_{tier}")
 
-    chunks_needed = F.coalesce(F.ceil(F.col("sets") / tile_size), F.lit(1))
-    chunk = F.pmod(F.xxhash64("number"), chunks_needed).alias("chunk")
-    chunks = materialize(lookup(links, common, "member", "left", common).groupBy("member", chunk).agg(held))
-    partner = F.explode(F.sequence(F.lit(0), F.col("chunk") - 1)).alias("partner")
-    later = chunks.where(F.col("chunk") > 0).select("*", partner)
-    tiles = later.join(chunks.toDF("member", "partner", "others"), ["member", "partner"])
-    across = (
-        tiles.repartition(shuffle_partitions(links.sparkSession), "member", "chunk", "partner")
-        .select(F.explode("held").alias("number"), "others")
-        .select("number", F.explode("others").alias("other"))
-    )
-    return _within(chunks).union(_as_pairs(across))
 
+def _grouped_sets(links: DataFrame, tiers: list[int], min_shared: int) -> DataFrame:
+    """Each set's ``size`` and ``number``, and per tier its group: the lowest number in it, if any."""
 
-def _within(chunks: DataFrame) -> DataFrame:
-    firsts = chunks.select(F.posexplode("held").alias("at", "a"), "held")
-    return firsts.select("a", F.explode(F.slice("held", F.col("at") + 2, F.size("held"))).alias("b"))
+    def signature(tier: int) -> Column:
+        counted = F.col("tier") >= tier
+        halves = [F.bit_xor(F.when(counted, F.xxhash64(F.lit(half), "member"))) for half in (0, 1)]
+        return F.when(F.bool_or(counted), F.array(*halves)).alias(f"signature_{tier}")
 
+    sets = links.groupBy("set").agg(F.count("*").alias("size"), *map(signature, tiers))
+    sets = materialize(sets.where(F.col("size") >= min_shared).withColumn("number", F.monotonically_increasing_id()))
+    for tier in tiers:
+        key = f"signature_{tier}"
+        signed = sets.where(F.isnotnull(key))
+        groups = signed.groupBy(key).agg(F.min("number").alias(f"group_{tier}"))
+        grouped = lookup(signed, groups, key).unionByName(sets.where(F.isnull(key)), allowMissingColumns=True)
+        sets = materialize(grouped.drop(key))
+    return sets
 
-def _best_by_mask(sets: DataFrame, bits: int, count: int, min_shared: int) -> DataFrame:
-    """Each set paired with the sets that would be nearest if only dominant members counted.
 
-    One more than ``count`` are kept throughout, because one of them may be the set itself.
-    """
-    eligible = sets.where(F.bit_count("mask") >= min_shared)
-    smallest = top_per_group(eligible, ["mask"], [F.asc("size"), F.asc("set")], count + 1)
-    offers = smallest.withColumn("seeker", F.explode(F.sequence(F.lit(1), F.lit(2**bits - 1))))
-    shared = F.bit_count(F.col("mask").bitwiseAND(F.col("seeker")))
-    closeness = [(shared * shared / F.col("size")).desc(), F.asc("set")]
-    best = top_per_group(offers.where(shared >= min_shared), ["seeker"], closeness, count + 1)
-    partners = F.broadcast(best.select(F.col("seeker").alias("mask"), F.col("number").alias("other")))
-    return _as_pairs(eligible.join(partners, "mask").where(F.col("number") != F.col("other")))
+def _meetings(links: DataFrame, tile_size: int) -> DataFrame:
+    """A row ``a <= b`` for each member that two groups share. A member of many spans several tiles."""
+    links = materialize(links.select("member", "number"))
+    common = materialize(links.groupBy("member").count().where(F.col("count") > tile_size))
+    chunk = F.pmod(F.xxhash64("number"), F.coalesce(F.ceil(F.col("count") / tile_size), F.lit(1))).alias("chunk")
+    held = F.sort_array(F.collect_list("number")).alias("held")
+    chunks = materialize(lookup(links, common, "member", "left", common).groupBy("member", chunk).agg(held))
+
+    partners = chunks.withColumn("partner", F.explode(F.sequence(F.lit(0), "chunk")))
+    tiles = partners.join(chunks.toDF("member", "partner", "others"), ["member", "partner"])
+    spread = tiles.repartition(shuffle_partitions(links.sparkSession), "member", "chunk", "partner")
+    rows = spread.select("*", F.posexplode("held").alias("at", "number"))
+    onwards = F.slice("others", F.col("at") + 1, F.size("others"))
+    others = F.when(F.col("chunk") == F.col("partner"), onwards).otherwise(F.col("others"))
+    return rows.select("number", F.explode(others).alias("other")).select(*_in_order("number", "other"))
+
 
+def _in_order(one: str, other: str) -> tuple[Column, Column]:
+    return F.least(one, other).alias("a"), F.greatest(one, other).alias("b")
 
-def _as_pairs(rows: DataFrame) -> DataFrame:
-    return rows.select(F.least("number", "other").alias("a"), F.greatest("number", "other").alias("b"))
 
+def _with_higher_tiers(overlaps: DataFrame, leaders: DataFrame, higher: list[_Tier]) -> DataFrame:
+    """Pairs of groups with all they have ``shared``, in their own tier and in the ``higher`` ones."""
+    pairs = overlaps.withColumnRenamed("met", "shared")
+    for tier in higher:
+        above = leaders.select("number", _group(tier.number)).dropna()
+        for end in ("a", "b"):
+            pairs = materialize(lookup(pairs, above.toDF(end, f"above_{end}"), end, "left"))
+        both = F.isnotnull("above_a") & F.isnotnull("above_b")
+        asking = pairs.where(both).withColumn("pair", F.struct(*_in_order("above_a", "above_b")))
+        answered = lookup(asking, tier.overlaps.select(F.struct("a", "b").alias("pair"), "met"), "pair", "left")
+        raised = answered.select("a", "b", (F.col("shared") + F.zeroifnull("met")).alias("shared"))
+        pairs = raised.union(pairs.where(~both).select(raised.columns))
+    return pairs
 
-def _score(candidates: DataFrame, sets: DataFrame, min_shared: int) -> DataFrame:
-    """Add what the masks share, and give each qualifying pair once from either side."""
-    details = sets.select("number", F.struct("set", "size", "mask"))
-    pairs = candidates.join(details.toDF("a", "one"), "a").join(details.toDF("b", "two"), "b")
-    shared = F.col("met") + F.bit_count(F.col("one.mask").bitwiseAND(F.col("two.mask")))
-    similarity = shared / F.sqrt(F.col("one.size").cast("double") * F.col("two.size"))
 
-    def seen_from(own: str, other: str) -> Column:
-        return F.struct(f"{own}.set", f"{own}.size", F.col(f"{other}.set").alias("other"))
+def _best_partners(pairs: DataFrame, sets: DataFrame, count: int) -> DataFrame:
+    """Each set with the best sets of the groups that its own group, ``a``, is paired with.
+
+    One more than ``count`` are kept throughout, because one of them may be the set itself.
+    """
 
-    sides = F.inline(F.array(seen_from("one", "two"), seen_from("two", "one")))
-    qualifying = pairs.where(shared >= min_shared)
-    return qualifying.select(sides, shared.alias("shared"), similarity.alias("similarity"))
+    def listed(rows: DataFrame, order: list[Column], *fields: str) -> DataFrame:
+        best = top_per_group(rows, ["a"], order, count + 1)
+        return best.groupBy("a").agg(F.collect_list(F.struct(*fields)).alias("best"))
+
+    sets = sets.where(F.isnotnull("a"))
+    offer = "other", "other_size"
+    smallest = listed(sets.toDF(*offer, "a"), [F.asc("other_size"), F.asc("other")], *offer)
+    ends = F.array_distinct(F.array(F.array("a", "b"), F.array("b", "a")))
+    both_ways = pairs.select(F.explode(ends).alias("ends"), "shared")
+    both_ways = materialize(both_ways.select(F.col("ends")[0].alias("a"), F.col("ends")[1].alias("b"), "shared"))
+    offers = lookup(both_ways, smallest.toDF("b", "best"), "b").select("a", "shared", F.inline("best"))
+
+    closeness = F.col("shared").cast("double") * F.col("shared") / F.col("other_size")
+    nearest = listed(offers, [closeness.desc(), F.asc("other")], *offer, "shared")
+    partners = lookup(sets, nearest, "a").select("set", "size", F.inline("best"))
+    return partners.where(F.col("set") != F.col("other"))
