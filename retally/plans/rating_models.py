@@ -7,19 +7,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retally.operators.communities import communities
 from retally.operators.graph import BipartiteGraph
 from retally.operators.lookup import lookup
 from retally.operators.ranking import top_per_group
 from retally.operators.running import running
-from retally.plans.network import similar_books
 from retally.plans.ratings import PAIR
 from retally.scratch import materialize
 
 # The ends of the rating scale.
 LOWEST, HIGHEST = 1.0, 5.0
 
-# Readers assumed to have read nothing else, so that a book with few readers is weak evidence.
-_DOUBTING_READERS = 10
 _RANKS_PER_ROW = 1000
 
 
@@ -82,41 +80,39 @@ def hold_out(live: DataFrame, one_in: int = 5) -> tuple[DataFrame, DataFrame]:
     return stored.where(~held_out), stored.where(held_out)
 
 
-def recommend(live: DataFrame, size: int = 10, neighbours: int = 20) -> DataFrame:
+def recommend(live: DataFrame, size: int = 10) -> DataFrame:
     """For each user, the unrated books that they are most likely to rate.
 
-    Each of a user's books votes for its most similar books, by the share of its readers who read
-    them. Lists that stay short are filled with the most read books, whose ``score`` is negative.
+    Users fall into groups of like taste, and get the books with the most readers in their group.
+    Lists that stay short are filled with the most read books of all, whose ``score`` is negative.
+    Every step is linear in the ratings, however many of them one user has.
     """
-    weight = F.col("shared") / (F.col("readers") + _DOUBTING_READERS)
-    vote = F.struct(F.col("other_book_id").alias("book_id"), weight.alias("vote"))
-    ballots = similar_books(live, neighbours).groupBy("book_id", "readers")
-    ballots = materialize(ballots.agg(F.collect_list(vote).alias("votes")))
-    voters = lookup(live.select(PAIR), ballots, "book_id", counts=ballots.select("book_id", "readers"))
-    votes = voters.select("user_id", F.inline("votes"))
-    rated = live.select(*PAIR, F.lit(True).alias("rated"))
-
-    score = F.coalesce(F.round(F.sum("vote"), 9), -1 / F.max("readers"))
-    candidates = (
-        votes.unionByName(_most_read(live, size), allowMissingColumns=True)
-        .unionByName(rated, allowMissingColumns=True)
-        .groupBy(*PAIR)
-        .agg(score.alias("score"), F.count("rated").alias("rated"))
-        .where(F.col("rated") == 0)
-    )
-    best = top_per_group(candidates, ["user_id"], [F.desc("score"), F.asc("book_id")], size)
+    pairs = materialize(live.select(PAIR))
+    users = communities(pairs, *PAIR)
+    books = materialize(pairs.groupBy("book_id").agg(F.count("*").alias("readers")))
+    fame = -1 / F.col("readers")
+
+    members = lookup(pairs, users.drop("degree"), "user_id", counts=users.select("user_id", "degree"))
+    shared = members.groupBy("community", "book_id").count().where(F.col("count") > 1)
+    in_groups = lookup(shared, books, "book_id", counts=books).withColumn("score", F.col("count") + fame)
+    everyone = {"community": F.lit(0)}
+    overall = _leading_books(books.withColumns({**everyone, "score": fame}), users.withColumns(everyone), size)
+
+    candidates = _leading_books(in_groups, users, size).union(overall).join(pairs, PAIR, "left_anti")
+    scored = candidates.groupBy(*PAIR).agg(F.max("score").alias("score"))
+    best = top_per_group(scored, ["user_id"], [F.desc("score"), F.asc("book_id")], size)
     return best.select("user_id", "position", "book_id", "score")
 
 
-def _most_read(live: DataFrame, size: int) -> DataFrame:
-    """For a user with n ratings the n + ``size`` most read books, among them ``size`` unrated."""
-    books = live.groupBy("book_id").agg(F.count("*").alias("readers"))
-    books = books.withColumn("standing", F.struct((-F.col("readers")).alias("behind"), "book_id"))
-    ranked = running(books, [], {"rank": (F.sum, F.lit(1).cast("bigint"))}, order=["standing"])
+def _leading_books(books: DataFrame, users: DataFrame, size: int) -> DataFrame:
+    """For a user with n ratings the n + ``size`` best books of their community, so ``size`` unrated ones."""
+    books = books.withColumn("standing", F.struct((-F.col("score")).alias("behind"), "book_id"))
+    ranked = running(books, ["community"], {"rank": (F.sum, F.lit(1).cast("bigint"))}, order=["standing"])
 
-    users = live.groupBy("user_id").agg((F.count("*") + size).alias("last"))
     # Ranks are spelled out in two steps, so that no row grows with a user's number of ratings.
-    spans = users.withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_RANKS_PER_ROW))))
-    span_end = F.least(F.col("first") + _RANKS_PER_ROW - 1, F.col("last"))
-    wanted = spans.select("user_id", F.explode(F.sequence("first", span_end)).alias("rank"))
-    return lookup(wanted, ranked, "rank").select(*PAIR, "readers")
+    last = F.col("degree") + size
+    spans = users.withColumn("first", F.explode(F.sequence(F.lit(1), last, F.lit(_RANKS_PER_ROW))))
+    ranks = F.sequence("first", F.least(F.col("first") + _RANKS_PER_ROW - 1, last))
+    place = F.struct("community", "rank").alias("place")
+    wanted = spans.withColumn("rank", F.explode(ranks)).select("user_id", place)
+    return lookup(wanted, ranked.select(place, "book_id", "score"), "place").select(*PAIR, "score")

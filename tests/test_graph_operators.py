@@ -7,9 +7,11 @@ from math import sqrt
 import pytest
 from pyspark.sql import functions as F
 
+from retally.operators.communities import communities
 from retally.operators.components import connected_components
 from retally.operators.graph import BipartiteGraph
 from retally.operators.overlap import nearest_sets
+from retally.operators.slicing import GROUP_ROWS_SETTING
 from retally.plans import network
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -45,8 +47,10 @@ def test_nearest_sets_are_exact_however_many_members_dominate(spark, avid, min_s
     assert_same_rows(rows_of(result), expected)
 
 
-def test_members_of_every_set_are_not_paired_up(spark):
-    books, users = 100_000, 4
+@pytest.mark.parametrize("users", [11, 50])
+def test_members_of_every_set_are_not_paired_up(spark, users):
+    spark.conf.set(GROUP_ROWS_SETTING, "10000")
+    books = 100_000
     links = spark.range(books * users).select(
         F.floor(F.col("id") / users).alias("book"), (F.col("id") % users).alias("user")
     )
@@ -67,6 +71,15 @@ def test_components_follow_long_chains_and_keep_islands_apart(spark):
     assert len(labelled) == sum(map(len, expected))
 
 
+def test_a_book_that_everyone_reads_does_not_merge_communities(spark):
+    rng = random.Random(0)
+    links = [(f"u{user}", f"b{user % 12}-{book}") for user in range(240) for book in rng.sample(range(6), 4)]
+    links += [(f"u{user}", "bestseller") for user in range(240)]
+    found = rows_of(communities(frame(spark, links, LINKS), "user_id", "book_id"), "user_id", "community")
+    assert len(found) == 240
+    assert len({(int(user[1:]) % 12, group) for user, group in found}) == len({group for _, group in found}) == 12
+
+
 def test_a_hub_reaches_each_neighbour_once(spark):
     links = links_with_avid_readers(2)
     readers = Counter(book for _, book in links)
