@@ -2,6 +2,9 @@
 
 Every function takes a ``name`` for the increment. A table applies a name once, so a merge that was
 interrupted, or is scheduled twice, can be run again as it is.
+
+A merge reads only the ``buckets`` of a table that its keys fall in. Choose their number when the
+table is made, for buckets of a few hundred megabytes at most, and keep it.
 """
 
 from __future__ import annotations
@@ -14,10 +17,12 @@ from retally.operators.changelog import latest
 from retally.plans import accounts, rating_history
 from retally.plans.ratings import PAIR
 from retally.scratch import materialize, short_lived_tables
-from retally.sources.tables import KeyedTable
+from retally.sources.tables import KeyedTable, hash_bucket
+
+BUCKETS = 32
 
 
-def ratings_table(spark: SparkSession, path: str) -> KeyedTable:
+def ratings_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> KeyedTable:
     """Each pair's last action. A delete stays, with a null rating, to keep older actions out.
 
     ``replaced_points`` is what the pair held before the increment that wrote the row, and
@@ -27,7 +32,7 @@ def ratings_table(spark: SparkSession, path: str) -> KeyedTable:
         "user_id string, book_id string, seq bigint, rating string, points bigint, "
         "replaced_points bigint, rated boolean"
     )
-    return KeyedTable(spark, path, schema, PAIR)
+    return KeyedTable(spark, path, schema, PAIR, hash_bucket("user_id", buckets))
 
 
 def merge_ratings(table: KeyedTable, valid: DataFrame, name: str) -> None:
@@ -46,10 +51,10 @@ def merge_ratings(table: KeyedTable, valid: DataFrame, name: str) -> None:
         table.upsert(merged.select(*PAIR, "last.*", replaced, "rated"), name)
 
 
-def statistics_table(spark: SparkSession, path: str, by: str) -> KeyedTable:
+def statistics_table(spark: SparkSession, path: str, by: str, buckets: int = BUCKETS) -> KeyedTable:
     """The count and sum of live points per ``by``, and what they were before the row was written."""
     schema = f"{by} string, count bigint, sum bigint, old_count bigint, old_sum bigint"
-    return KeyedTable(spark, path, schema, [by])
+    return KeyedTable(spark, path, schema, [by], hash_bucket(by, buckets))
 
 
 def merge_statistics(table: KeyedTable, ratings: KeyedTable, name: str) -> None:
@@ -79,10 +84,10 @@ def merge_statistics(table: KeyedTable, ratings: KeyedTable, name: str) -> None:
         table.upsert(net.join(stored, table.keys, "left").where(differs).withColumns(added), name)
 
 
-def balances_table(spark: SparkSession, path: str) -> KeyedTable:
+def balances_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> KeyedTable:
     """Account balances, with the increment that last wrote each and whether it opened the account."""
     schema = f"{accounts.BALANCE_SCHEMA}, is_new boolean, increment string"
-    return KeyedTable(spark, path, schema, ["customer"])
+    return KeyedTable(spark, path, schema, ["customer"], hash_bucket("customer", buckets))
 
 
 def merge_balances(

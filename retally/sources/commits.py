@@ -52,12 +52,12 @@ class CommitFolder:
         """The commits so far, sorted."""
         return self.folder.names()
 
-    def commit(self, rows: DataFrame, name: str) -> None:
-        """Add ``rows`` under ``name``, unless that name is taken."""
+    def commit(self, rows: DataFrame, name: str, folders: Sequence[str] = ()) -> None:
+        """Add ``rows`` under ``name``, unless that name is taken, with subfolders by the columns ``folders``."""
         if (self.folder / name).exists():
             return
         with staging_folder(self.folder) as staging:
-            rows.write.parquet(staging.path)
+            rows.write.parquet(staging.path, partitionBy=list(folders) or None)
             staging.move_to(self.folder / name)
 
     def read(self, names: Sequence[str] | None = None) -> DataFrame:

@@ -3,25 +3,32 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from retally.operators.changelog import latest
 from retally.sources.commits import CommitFolder
 
-_VERSION = "_version"
-_FULL, _UPSERT = "full", "upsert"
+_VERSION, _BUCKET = "_version", "bucket"
+_FULL, _UPSERT, _COMPACTED = "full", "upsert", "compacted"
+
+
+def hash_bucket(key: str, buckets: int) -> Column:
+    """One of ``buckets`` numbers for each value of the column ``key``."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
 
 
 class KeyedTable:
     """Each upsert stores only its own rows; a read takes every key's newest row.
 
     Writes are named, and a name is applied at most once, so an interrupted or repeated merge can
-    simply be run again. After ``max_upserts`` upserts the table is written out in full, each file
-    sorted by key, and reads start from there.
+    simply be run again. Rows lie in a folder per ``bucket``, an integer made from the key columns
+    that must stay the same for the table's life. A merge reads only the buckets it touches, and a
+    bucket is rewritten on its own once it has had ``max_upserts`` upserts.
     """
 
     def __init__(
@@ -30,39 +37,52 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
+        bucket: Column | None = None,
         max_upserts: int = 24,
     ):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
+        self.bucket = bucket
         self.max_upserts = max_upserts
         versioned = StructType([*self.schema, StructField(_VERSION, LongType())])
         self._commits = CommitFolder(spark, path, versioned)
         self._made: set[str] = set()
+        self._listings: dict[str, set[int]] = {}
 
     def has(self, name: str) -> bool:
         """Whether a write of this name has been applied."""
         return bool(self._commits_named(name))
 
+    def buckets(self) -> list[int]:
+        """The buckets that hold rows, sorted."""
+        return sorted(self._commits_by_bucket())
+
     def upsert(self, rows: DataFrame, name: str) -> None:
         """Insert or replace ``rows``, of which there must be at most one per key."""
-        if not self.has(name) and len(self._current_commits()) > self.max_upserts:
-            self.replace(self.read().sortWithinPartitions(*self.keys), f"before-{name}")
+        worn = [bucket for bucket, commits in self._commits_by_bucket().items() if len(commits) > self.max_upserts]
+        if worn and not self.has(name):
+            self._write(self.read(buckets=worn), _COMPACTED, f"before-{name}")
         self._write(rows, _UPSERT, name)
 
     def replace(self, rows: DataFrame, name: str) -> None:
         """Make ``rows`` the table's whole content."""
         self._write(rows, _FULL, name)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with ``matching`` on its key columns.
+    def read(self, matching: DataFrame | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+        """The current rows: all, those of some ``buckets``, or those that agree with ``matching``.
 
-        The match comes before the choice of newest rows, so only matching rows are regrouped.
+        ``matching`` is a stored table of key columns, among them those that decide the bucket. The
+        match comes before the choice of newest rows, so only matching rows are regrouped.
         """
-        commits = self._current_commits()
-        rows = self._commits.read(commits)
+        held = self._commits_by_bucket()
+        if held and buckets is None and matching is not None and self.bucket is not None:
+            buckets = matching.agg(F.collect_set(self.bucket)).first()[0]
+        if buckets is not None:
+            held = {bucket: held[bucket] for bucket in buckets if bucket in held}
+        rows = self._commits.read(self._folders(held))
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        if len(commits) > 1:
+        if any(len(commits) > 1 for commits in held.values()):
             rows = latest(rows, self.keys, order=_VERSION)
         return rows.select(self.schema.names)
 
@@ -73,17 +93,17 @@ class KeyedTable:
     def stream_of(self, name: str) -> DataFrame:
         """The rows of :meth:`written_by` as a stream, to load them into a query's state."""
         (commit,) = self._commits_named(name)
-        reader = self._commits.spark.readStream.schema(self.schema)
-        return reader.parquet((self._commits.folder / commit).path)
+        return CommitFolder(self._commits.spark, (self._commits.folder / commit).path, self.schema).stream()
 
     def discard_superseded(self) -> None:
-        """Remove the commits that this object made and that reads no longer use.
+        """Remove the commits that this object made and that reads no longer use, but for the last.
 
         Their names are forgotten with them, which suits a stream: it repeats only its last batch.
         """
-        for commit in self._made.difference(self._current_commits()):
+        for commit in self._made.difference(*self._commits_by_bucket().values(), self._commits.names()[-1:]):
             (self._commits.folder / commit).remove()
             self._made.remove(commit)
+            del self._listings[commit]
 
     def _write(self, rows: DataFrame, kind: str, name: str) -> None:
         if not re.fullmatch(r"[\w.-]+", name):
@@ -95,13 +115,42 @@ class KeyedTable:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         stored = rows.select(*columns, F.lit(version).cast("bigint").alias(_VERSION))
         commit = f"{version:012d}-{kind}-{name}"
-        self._commits.commit(stored, commit)
+        if self.bucket is None:
+            self._commits.commit(stored, commit)
+        else:
+            # Rebalancing gives each bucket few files, and still splits one that is hot.
+            dealt = stored.withColumn(_BUCKET, self.bucket).hint("rebalance", F.col(_BUCKET))
+            self._commits.commit(dealt, commit, folders=[_BUCKET])
         self._made.add(commit)
 
     def _commits_named(self, name: str) -> list[str]:
         return [commit for commit in self._commits.names() if commit.split("-", 2)[2] == name]
 
-    def _current_commits(self) -> list[str]:
-        commits = self._commits.names()
-        full = [at for at, commit in enumerate(commits) if commit.split("-")[1] == _FULL]
-        return commits[max(full, default=0) :]
+    def _buckets_in(self, commit: str) -> set[int]:
+        if commit not in self._listings:
+            folders = ["0"] if self.bucket is None else (self._commits.folder / commit).names()
+            self._listings[commit] = {int(folder.removeprefix(f"{_BUCKET}=")) for folder in folders}
+        return self._listings[commit]
+
+    def _commits_by_bucket(self) -> dict[int, list[str]]:
+        """For each bucket, the commits that its current rows may be in."""
+        held = defaultdict(list)
+        for commit in self._commits.names():
+            kind = commit.split("-")[1]
+            if kind == _FULL:
+                held.clear()
+            for bucket in self._buckets_in(commit):
+                held[bucket] = [*held[bucket], commit] if kind == _UPSERT else [commit]
+        return dict(held)
+
+    def _folders(self, held: dict[int, list[str]]) -> list[str]:
+        """The folders of these buckets in these commits, or a commit's own if all of it is wanted."""
+        wanted = defaultdict(set)
+        for bucket, commits in held.items():
+            for commit in commits:
+                wanted[commit].add(bucket)
+        folders = []
+        for commit, buckets in wanted.items():
+            whole = buckets == self._buckets_in(commit)
+            folders += [commit] if whole else [f"{commit}/{_BUCKET}={bucket}" for bucket in buckets]
+        return folders

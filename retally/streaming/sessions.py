@@ -4,6 +4,9 @@ Spark's session windows need a watermark, which drops late rows, or else rewrite
 every batch, and they gather each user's actions in one task. Here time is cut into *slots* as long
 as the gap, so all of a user's actions in one slot belong to one session. Actions are reduced to
 slots by ordinary aggregation, and only slots and stored sessions are ever ordered per user.
+
+Visits and sessions are stored by day, a session under every day it reaches into. A batch reads
+only the days of its own actions and of the sessions that those join.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retally.functions.clock import MINUTE_MS, floor_to
+from retally.functions.clock import DAY_MS, MINUTE_MS, floor_to
 from retally.plans import ratings
 from retally.scratch import materialize
 from retally.sources.commits import batch_name
@@ -27,8 +30,8 @@ GAP_MS = 30 * MINUTE_MS
 _SPAN = "user_id string, start_us bigint, end_us bigint, actions bigint, deletes bigint"
 _VISIT_SCHEMA = f"{_SPAN}, slot bigint, book_id string, batch_id bigint"
 _VISIT_KEYS = ["slot", "user_id", "book_id", "batch_id"]
-_SESSION_SCHEMA = f"{_SPAN}, books bigint, start_ms bigint"
-_SESSION_KEYS = ["user_id", "start_ms"]
+_SESSION_SCHEMA = f"{_SPAN}, books bigint, start_ms bigint, day bigint"
+_SESSION_KEYS = ["day", "user_id", "start_ms"]
 _PUBLISHED = (
     "user_id string, start_ms bigint, end_ms bigint, actions bigint, deletes bigint, books bigint"
 )
@@ -43,18 +46,21 @@ def sessions_job(
     """
     job = Job(spark, output, state)
     gap_us = gap_ms * 1000
-    visits = KeyedTable(spark, (job.state / "visits").path, _VISIT_SCHEMA, _VISIT_KEYS)
-    sessions = KeyedTable(spark, (job.state / "sessions").path, _SESSION_SCHEMA, _SESSION_KEYS)
+    visits = KeyedTable(spark, (job.state / "visits").path, _VISIT_SCHEMA, _VISIT_KEYS, _day(F.col("slot")))
+    sessions = KeyedTable(spark, (job.state / "sessions").path, _SESSION_SCHEMA, _SESSION_KEYS, F.col("day"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         name = batch_name(batch_id)
         if not sessions.has(name):
             visits.upsert(_visits(batch, gap_us).withColumn("batch_id", F.lit(batch_id)), name)
             fresh = visits.written_by(name)
-            known = sessions.read(matching=fresh.select("user_id").distinct()).dropna()
+            near = _days(F.col("start_us") - gap_us, F.col("end_us") + gap_us)
+            known = sessions.read(matching=materialize(fresh.select("user_id", near).distinct())).dropna()
             changed = materialize(_changed_sessions(fresh, known, gap_us))
-            merged_away = changed.select("user_id", F.explode("absorbed").alias("start_ms"))
-            sessions.upsert(combine(_figures(changed, visits.read(), gap_us), merged_away), name)
+            merged_away = changed.select("user_id", F.inline("absorbed"))
+            written = combine(_figures(changed, visits, gap_us), merged_away)
+            days = _days(F.col("start_us"), F.col("end_us"))
+            sessions.upsert(written.select("*", _in_ms("start_us").alias("start_ms"), days), name)
         job.output.publish(_records(sessions.written_by(name)), batch_id)
         visits.discard_superseded()
         sessions.discard_superseded()
@@ -82,10 +88,10 @@ def _visits(actions: DataFrame, gap_us: int) -> DataFrame:
 
 
 def _changed_sessions(fresh: DataFrame, known: DataFrame, gap_us: int) -> DataFrame:
-    """The spans of the sessions that hold a fresh visit, and the starts they have ``absorbed``."""
+    """The spans of the sessions that hold a fresh visit, and those they have ``absorbed``."""
     span = F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us")
     slots = fresh.groupBy("user_id", "slot").agg(*span)
-    stored = known.select("user_id", "start_us", "end_us", F.col("start_ms").alias("known_start"))
+    stored = known.select("user_id", "start_us", "end_us", F.struct("start_us", "end_us").alias("known"))
 
     in_time = Window.partitionBy("user_id").orderBy("start_us")
     reach = F.max("end_us").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
@@ -95,28 +101,25 @@ def _changed_sessions(fresh: DataFrame, known: DataFrame, gap_us: int) -> DataFr
         .withColumn("number", F.count_if("after_pause").over(in_time))
     )
     merged = numbered.groupBy("user_id", "number").agg(
-        *span, F.collect_list("known_start").alias("known_starts"), F.count("slot").alias("fresh")
+        *span, F.collect_set("known").alias("known"), F.count("slot").alias("fresh")
     )
-    absorbed = F.array_remove("known_starts", _in_ms("start_us")).alias("absorbed")
+    absorbed = F.filter("known", lambda span: _in_ms(span["start_us"]) != _in_ms("start_us")).alias("absorbed")
     return merged.where(F.col("fresh") > 0).select("user_id", "start_us", "end_us", absorbed)
 
 
-def _figures(spans: DataFrame, visits: DataFrame, gap_us: int) -> DataFrame:
+def _figures(spans: DataFrame, visits: KeyedTable, gap_us: int) -> DataFrame:
     """Count the actions, deletes and books of the given sessions from the visits in their slots."""
     first, last = floor_to(F.col("start_us"), gap_us), floor_to(F.col("end_us"), gap_us)
-    # Visits are stored by batch or by slot, so this bound lets Parquet skip nearly all old ones.
-    earliest = spans.agg(F.min(first)).first()[0] or 0
-    recent = visits.where(F.col("slot") >= earliest).drop("start_us", "end_us")
     slots = spans.withColumn("slot", F.explode(F.sequence(first, last, F.lit(gap_us))))
+    inside = visits.read(matching=slots.select("user_id", "slot")).drop("start_us", "end_us")
     return (
-        slots.join(recent, ["user_id", "slot"])
+        slots.join(inside, ["user_id", "slot"])
         .groupBy("user_id", "start_us", "end_us")
         .agg(
             F.sum("actions").alias("actions"),
             F.sum("deletes").alias("deletes"),
             F.count_distinct("book_id").alias("books"),
         )
-        .withColumn("start_ms", _in_ms("start_us"))
     )
 
 
@@ -124,8 +127,17 @@ def _records(sessions: DataFrame) -> DataFrame:
     end = _in_ms("end_us").alias("end_ms")
     session = F.struct("user_id", "start_ms", end, "actions", "deletes", "books")
     value = F.when(F.col("actions").isNotNull(), F.to_json(session))
-    return to_topic(sessions, topics.SESSIONS, F.concat_ws(":", "start_ms", "user_id"), value)
+    once = sessions.where(F.col("day") == _day(F.col("start_us")))
+    return to_topic(once, topics.SESSIONS, F.concat_ws(":", "start_ms", "user_id"), value)
 
 
-def _in_ms(microseconds: str) -> Column:
+def _in_ms(microseconds: Column | str) -> Column:
     return F.unix_millis(F.timestamp_micros(microseconds))
+
+
+def _day(microseconds: Column) -> Column:
+    return floor_to(microseconds, DAY_MS * 1000)
+
+
+def _days(start_us: Column, end_us: Column) -> Column:
+    return F.explode(F.sequence(_day(start_us), _day(end_us), F.lit(DAY_MS * 1000))).alias("day")

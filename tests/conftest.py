@@ -5,6 +5,7 @@ import pytest
 
 from retally.operators.slicing import GROUP_ROWS_SETTING
 from retally.session import build_session, default_settings
+from retally.sources.commits import CommitFolder
 from tests import awkward
 
 
@@ -25,14 +26,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_folder(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data():
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -56,3 +68,18 @@ def two_partitions(spark):
     spark.conf.set("spark.sql.shuffle.partitions", "2")
     yield
     spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.fixture
+def stored_rows_opened(monkeypatch):
+    """For each read of a keyed table, the number of rows in the files that it names."""
+    counts, read = [], CommitFolder.read
+
+    def counting_read(self, names=None):
+        rows = read(self, names)
+        if "_version" in rows.columns:
+            counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(CommitFolder, "read", counting_read)
+    return counts

@@ -40,6 +40,17 @@ def test_a_keyed_table_keeps_its_rows_and_its_memory_when_rewritten(spark, tmp_p
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_a_worn_bucket_is_rewritten_alone(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], bucket=F.length("key"), max_upserts=1)
+    upserts = {"one": [("a", "1"), ("b", "1"), ("cc", "1")], "two": [("a", "2")], "three": [("cc", "3")]}
+    for name, rows in upserts.items():
+        table.upsert(frame(spark, rows, PAIRS), name)
+        table.discard_superseded()
+    assert rows_of(table.written_by("before-three")) == [("a", "2"), ("b", "1")]
+    assert rows_of(table.read()) == [("a", "2"), ("b", "1"), ("cc", "3")]
+    assert [table.has(name) for name in upserts] == [True, False, True]
+
+
 def test_a_table_discards_only_superseded_commits_of_its_own(spark, tmp_path):
     def upsert(table, *names):
         for name in names:
