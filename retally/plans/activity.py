@@ -68,7 +68,8 @@ def daily_top_books(decoded: DataFrame, size: int = 10) -> DataFrame:
     returning = leaders.select("day", "book_id").join(eve, ["day", "book_id"])
     rivals = eve.select("day", F.col("standing").alias("rival"))
     previous = (
-        rivals.join(materialize(returning), "day")
+        # At most ``size`` rows per day are broadcast, and no day's books meet in one task.
+        rivals.join(F.broadcast(returning), "day")
         .where(F.col("rival") <= F.col("standing"))
         .groupBy("day", "book_id", (-F.col("standing.behind")).alias("previous_actions"))
         .agg(F.count("*").alias("previous_position"))
