@@ -1,4 +1,4 @@
-"""The command line: run a streaming job, write a report, publish transactions or check a log."""
+"""The command line: run a streaming job, write a report, publish transactions, archive topics or check a log."""
 
 from __future__ import annotations
 
@@ -10,12 +10,14 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retally.plans import outbox, quality
+from retally.functions.clock import HOUR_MS
+from retally.plans import archive, outbox, quality
 from retally.queries import (
     accounts,
     activity,
     colours,
     discovery,
+    messages,
     rating_history,
     rating_streams,
     ratings,
@@ -23,8 +25,10 @@ from retally.queries import (
 )
 from retally.queries import quality as checks
 from retally.session import build_session
+from retally.sources.broker import BY_OFFSET, BY_TIME
 from retally.sources.logs import SchemaError
-from retally.streaming.applications import APPLICATIONS, JOBS
+from retally.streaming.accounts import relay_job
+from retally.streaming.applications import JOBS
 from retally.streaming.locations import open_output, open_source
 
 _QUERY_MODULES = (
@@ -37,7 +41,11 @@ _QUERY_MODULES = (
     rating_streams,
     checks,
     discovery,
+    messages,
 )
+_ORDERS = {"time": BY_TIME, "offset": BY_OFFSET}
+# The parameters that only some jobs have, and their flags.
+_JOB_FLAGS = {"strict": "--strict", "retention_ms": "--retention", "initial_count": "--initial-count"}
 
 
 def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -80,7 +88,12 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--state", required=True, help="a folder; give the same one to resume")
     job.add_argument("--drain", action="store_true", help="stop at the present end of the input")
     job.add_argument("--interval", default="1 second", help="how often to look for new records")
-    job.add_argument("--strict", action="store_true", help="fail on a bad record")
+    job.add_argument("--strict", action="store_const", const=True, help="fail on a bad record")
+    job.add_argument(
+        "--retention", dest="retention_ms", type=_hours, metavar="HOURS", help="release windows after this long"
+    )
+    job.add_argument("--initial-count", type=int, help="an account's count before its first transaction")
+    job.add_argument("--order", choices=_ORDERS, default="time", help="what makes a topic's message the later one")
     job.add_argument(
         "--option",
         action="append",
@@ -98,6 +111,12 @@ def _parser() -> argparse.ArgumentParser:
     publish = command("publish", _publish)
     publish.add_argument("--sends", required=True, help="the pending transactions, as Parquet")
     publish.add_argument("--log", required=True, help="the folder of the transaction log")
+    publish.add_argument("--to", help="kafka://servers or a folder, to send the log's new records on to")
+    publish.add_argument("--state", help="with --to: a folder that remembers what was sent")
+
+    archiving = command("archive", _archive)
+    archiving.add_argument("--messages", required=True, help="messages captured from a broker, as Parquet")
+    archiving.add_argument("--archive", required=True, help="the folder with a log per topic")
 
     check = command("check", _check)
     check.add_argument("kind", choices=quality.DECODERS)
@@ -113,6 +132,10 @@ def _option(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _hours(text: str) -> int:
+    return round(float(text) * HOUR_MS)
+
+
 def _list(arguments: argparse.Namespace) -> None:
     """List the jobs and reports."""
     for heading, functions in (("Jobs", JOBS), ("Reports", reports())):
@@ -123,13 +146,14 @@ def _list(arguments: argparse.Namespace) -> None:
 
 def _job(arguments: argparse.Namespace) -> None:
     """Run a streaming job until it is interrupted."""
-    if arguments.strict and arguments.name not in APPLICATIONS:
-        raise SystemExit(f"--strict applies only to {', '.join(APPLICATIONS)}")
-    mode = {"strict": True} if arguments.strict else {}
+    settings = {name: value for name in _JOB_FLAGS if (value := getattr(arguments, name)) is not None}
+    unknown = settings.keys() - inspect.signature(JOBS[arguments.name]).parameters.keys()
+    if unknown:
+        raise SystemExit(f"{arguments.name} takes no {_JOB_FLAGS[min(unknown)]}")
     spark = build_session(arguments.master)
-    source = open_source(spark, arguments.input, dict(arguments.option))
+    source = open_source(spark, arguments.input, dict(arguments.option), _ORDERS[arguments.order])
     output = open_output(spark, arguments.output, dict(arguments.option))
-    job = JOBS[arguments.name](spark, source, output, arguments.state, **mode)
+    job = JOBS[arguments.name](spark, source, output, arguments.state, **settings)
     if arguments.drain:
         job.drain()
         return
@@ -151,7 +175,17 @@ def _report(arguments: argparse.Namespace) -> None:
 
 def _publish(arguments: argparse.Namespace) -> None:
     """Append pending transactions to a log, each once."""
-    outbox.publish_transactions(build_session(arguments.master), arguments.sends, arguments.log)
+    if bool(arguments.to) != bool(arguments.state):
+        raise SystemExit("--to and --state go together")
+    spark = build_session(arguments.master)
+    outbox.publish_transactions(spark, arguments.sends, arguments.log)
+    if arguments.to:
+        relay_job(spark, arguments.log, arguments.to, arguments.state).drain()
+
+
+def _archive(arguments: argparse.Namespace) -> None:
+    """Append captured messages to one ordered log per topic, each once."""
+    archive.archive_topics(build_session(arguments.master), arguments.messages, arguments.archive)
 
 
 def _check(arguments: argparse.Namespace) -> None:

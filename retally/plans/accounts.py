@@ -54,9 +54,7 @@ def _decoded_columns() -> tuple[Column, ...]:
 
 def transactions(decoded: DataFrame) -> DataFrame:
     """The valid transactions among decoded records."""
-    # Going through ``reason`` lets strict mode stop the query at a bad record.
-    valid = F.coalesce("reason", "status") == OK
-    return decoded.where(valid).select("seq", "ts", "customer", "amount", "time_ms")
+    return decoded.where(F.col("status") == OK).select("seq", "ts", "customer", "amount", "time_ms")
 
 
 def balances(valid: DataFrame, initial_count: int = INITIAL_COUNT) -> DataFrame:

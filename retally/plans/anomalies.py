@@ -5,62 +5,88 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from retally.functions.clock import DAY_MS
+from retally.functions.clock import DAY_MS, HOUR_MS
 from retally.operators.lookup import lookup
+from retally.operators.running import with_previous
 from retally.scratch import materialize
 
-_PARTS_OF_DAY = 6
+_HOURS = DAY_MS // HOUR_MS
 _MIN_VARIANCE = 0.01
+# Customers often pay twice in a row, so one short gap is weaker evidence than its chance suggests.
+_PACE_WEIGHT = 0.7
+# Most customers keep to one sign, so a few transactions of their own outweigh the population.
+_SIGN_PRIOR_SHARE = 0.05
 
 
 def score_transactions(valid: DataFrame, prior_weight: float = 5.0) -> DataFrame:
     """Give every transaction an ``anomaly_score``; the higher, the more it deserves a look.
 
-    ``amount_z`` says by how many standard deviations the logarithm of the amount's size departs
-    from the customer's usual one. ``timing_share`` is the share of their transactions that fall
-    in the same four hours of the UTC day. The score, ``amount_z^2 / 2 - ln(timing_share)``, adds
-    the two surprises.
+    The score adds four surprises, as negative logarithms of chances:
+
+    - ``amount_z``: by how many standard deviations the logarithm of the amount's size is off.
+    - ``sign_share``: the share of the customer's transactions that go in the same direction.
+    - ``timing_share``: the share of them in the same hour of the UTC day or one next to it.
+    - ``pace_chance``: the chance of so short a gap since the previous one, at their usual rate.
 
     A transaction is left out of the profile it is compared with, so an outlier cannot vouch for
     itself. Each profile is blended with ``prior_weight`` transactions' worth of the population's,
     which is what new customers are judged by.
     """
-    size, part = F.col("size"), F.col("part")
-    rows = valid.select(
-        "seq",
-        "customer",
-        "amount",
-        F.log1p(F.abs(F.col("amount").cast("double"))).alias("size"),
-        (F.pmod(F.unix_millis("ts"), F.lit(DAY_MS)) * _PARTS_OF_DAY / DAY_MS).cast("int").alias("part"),
-    )
-    rows = materialize(rows)
-    profiles = rows.groupBy("customer").agg(
-        F.count("*").alias("count"),
-        F.sum(size).alias("sizes"),
-        F.sum(size * size).alias("squares"),
-        F.array(*[F.count_if(part == at) for at in range(_PARTS_OF_DAY)]).alias("parts"),
-    )
-    profiles = materialize(profiles)
+    size, hour, pays_out = F.col("size"), F.col("hour"), F.col("amount") < 0
+    rows = materialize(_described(valid))
+    totals = {
+        "sizes": F.sum(size),
+        "squares": F.sum(size * size),
+        "paid_out": F.count_if(pays_out),
+        "gaps": F.zeroifnull(F.sum("gap_ms")),
+    }
+    hours = F.array(*[F.count_if(hour == at) for at in range(_HOURS)]).alias("hours")
+    figures = [total.alias(name) for name, total in totals.items()]
+    profiles = materialize(rows.groupBy("customer").agg(F.count("*").alias("count"), hours, *figures))
 
     def per_transaction(total: Column) -> Column:
         return F.coalesce(F.sum(total) / F.sum("count"), F.lit(0.0))
 
     population = profiles.agg(
-        per_transaction(F.col("sizes")).alias("size"),
-        per_transaction(F.col("squares")).alias("square"),
-        F.array(*[per_transaction(F.col("parts")[at]) for at in range(_PARTS_OF_DAY)]).alias("parts"),
+        F.array(*[per_transaction(F.col("hours")[at]) for at in range(_HOURS)]).alias("hours"),
+        *[per_transaction(F.col(name)).alias(name) for name in totals],
     ).first()
 
-    def usual(total: Column, own: Column | int, prior: Column | float) -> Column:
-        return (total - own + prior * prior_weight) / (F.col("count") - 1 + prior_weight)
+    def blend(others: Column, prior: Column | float, weight: float = prior_weight) -> Column:
+        return (others + prior * weight) / (F.col("count") - 1 + weight)
+
+    def usual(total: str, own: Column, weight: float = prior_weight) -> Column:
+        return blend(F.col(total) - own, population[total], weight)
 
-    mean = usual(F.col("sizes"), size, population["size"])
-    variance = usual(F.col("squares"), size * size, population["square"]) - mean * mean
+    def nearby(by_hour: Column) -> Column:
+        return sum(by_hour[F.pmod(hour + step, F.lit(_HOURS))] for step in (-1, 0, 1))
+
+    mean = usual("sizes", size)
+    variance = F.greatest(usual("squares", size * size) - mean * mean, F.lit(_MIN_VARIANCE))
+    out_share = usual("paid_out", pays_out.cast("int"), _SIGN_PRIOR_SHARE * prior_weight)
+    relative_gap = (F.col("gap_ms") + 1) / (usual("gaps", F.col("gap_ms")) + 1)
     compared = lookup(rows, profiles, "customer", counts=profiles.select("customer", "count")).select(
         "seq",
         "customer",
         "amount",
-        ((size - mean) / F.sqrt(F.greatest(variance, F.lit(_MIN_VARIANCE)))).alias("amount_z"),
-        usual(F.col("parts")[part], 1, F.lit(population["parts"])[part]).alias("timing_share"),
+        ((size - mean) / F.sqrt(variance)).alias("amount_z"),
+        F.when(pays_out, out_share).otherwise(1 - out_share).alias("sign_share"),
+        blend(nearby(F.col("hours")) - 1, nearby(F.lit(population["hours"]))).alias("timing_share"),
+        F.coalesce(-F.expm1(-relative_gap), F.lit(1.0)).alias("pace_chance"),
+    )
+    surprise = -F.log("sign_share") - F.log("timing_share") - _PACE_WEIGHT * F.log("pace_chance")
+    return compared.withColumn("anomaly_score", F.col("amount_z") ** 2 / 2 + surprise)
+
+
+def _described(valid: DataFrame) -> DataFrame:
+    """Each transaction's ``size``, its ``hour``, and the ``gap_ms`` since the customer's previous one."""
+    sent = F.unix_millis("ts").alias("sent_ms")
+    timed = valid.select("seq", "customer", "amount", sent, F.struct(sent, "seq").alias("moment"))
+    return with_previous(timed, ["customer"], {"previous_ms": "sent_ms"}, "moment").select(
+        "seq",
+        "customer",
+        "amount",
+        F.log1p(F.abs(F.col("amount").cast("double"))).alias("size"),
+        (F.pmod("sent_ms", F.lit(DAY_MS)) / HOUR_MS).cast("int").alias("hour"),
+        (F.col("sent_ms") - F.col("previous_ms")).cast("double").alias("gap_ms"),
     )
-    return compared.withColumn("anomaly_score", F.col("amount_z") ** 2 / 2 - F.log("timing_share"))

@@ -41,11 +41,11 @@ def rejects(decoded: DataFrame) -> DataFrame:
     return decoded.where(F.col("reason").isNotNull()).select(*LOG_SCHEMA.names, "reason")
 
 
-def failing_on_rejects(decoded: DataFrame) -> DataFrame:
-    """Make the query fail where it would otherwise reject a record."""
-    message = F.concat(F.lit("bad record at seq "), F.col("seq").cast("string"), F.lit(": "), "reason")
-    failure = F.when(F.col("reason").isNotNull(), F.raise_error(message)).otherwise(F.col("reason"))
-    return decoded.withColumn("reason", failure)
+def refuse_rejects(decoded: DataFrame) -> None:
+    """Raise :class:`BadRecordError` for the bad record with the lowest ``seq``, if there is one."""
+    first = rejects(decoded).select("seq", "reason").orderBy("seq").first()
+    if first is not None:
+        raise BadRecordError(f"bad record at seq {first.seq}: {first.reason}")
 
 
 def by_source(frames: Mapping[str, DataFrame]) -> DataFrame:

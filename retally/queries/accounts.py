@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retally.plans import accounts, anomalies, estimates, maintenance, outbox, overdrafts
 from retally.queries import datasets
-from retally.queries.datasets import ACCOUNT_TRANSACTIONS, TRANSACTION_SENDS, valid_transactions
+from retally.queries.datasets import ACCOUNT_TRANSACTIONS, CARD_TRANSACTIONS, TRANSACTION_SENDS, valid_transactions
 from retally.scratch import scratch_path
 from retally.sources import replay
 from retally.sources.topics import FolderTopics
@@ -56,10 +56,16 @@ def amount_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transaction_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction, scored by how unusual its amount and timing are for its customer."""
+    """Every transaction, scored by how unusual its size, sign, hour and pace are for its customer."""
     return anomalies.score_transactions(valid_transactions(spark, data_dir))
 
 
+def card_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every card payment, scored by how far it departs from its customer's habits."""
+    decoded = accounts.decode_transactions(datasets.log(spark, data_dir, CARD_TRANSACTIONS))
+    return anomalies.score_transactions(accounts.transactions(decoded))
+
+
 def account_balances_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the balances up to the last day, merge that day in, and say what it changed."""
     table = maintenance.balances_table(spark, scratch_path(spark, "balances"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from retally.plans import accounts, colours, ratings
 from retally.scratch import scratch_path
-from retally.sources.logs import read_log, use_all_cores
+from retally.sources.logs import read_log
 from retally.sources.replay import deliver
 from retally.sources.topics import FolderTopics
 from retally.streaming.job import Job
@@ -18,6 +18,8 @@ ACCOUNT_TRANSACTIONS = "account_transactions"
 COLOUR_LINES = "colour_lines"
 TEXT_LINES = "text_lines"
 TRANSACTION_SENDS = "transaction_sends"
+CARD_TRANSACTIONS = "card_transactions"
+BROKER_MESSAGES = "broker_messages"
 DOCUMENTS = "documents"
 
 REPLAY_PIECES = 3
@@ -30,17 +32,12 @@ def path_of(data_dir: str, dataset: str) -> str:
 
 
 def log(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    """One of the four logs, as stored."""
+    """One of the logs, as stored."""
     return read_log(spark, path_of(data_dir, dataset))
 
 
-def log_to_decode(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
-    """One of the four logs, in enough partitions for all cores to decode it."""
-    return use_all_cores(log(spark, data_dir, dataset), path_of(data_dir, dataset), "seq")
-
-
 def decoded_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings.decode_actions(log_to_decode(spark, data_dir, RATING_ACTIONS))
+    return ratings.decode_actions(log(spark, data_dir, RATING_ACTIONS))
 
 
 def valid_actions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +49,7 @@ def live_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decoded_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accounts.decode_transactions(log_to_decode(spark, data_dir, ACCOUNT_TRANSACTIONS))
+    return accounts.decode_transactions(log(spark, data_dir, ACCOUNT_TRANSACTIONS))
 
 
 def valid_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from retally.sources.logs import check_log_schema
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every record that a job cannot process; return the stored quarantine."""
-    logs = {source: datasets.log_to_decode(spark, data_dir, source) for source in quality.DECODERS}
+    logs = {source: datasets.log(spark, data_dir, source) for source in quality.DECODERS}
     stored = quality.quarantine(logs, scratch_path(spark, "quarantine"))
     return stored.select("source", "seq", "reason", F.col("value").alias("raw_value"))
 
@@ -22,13 +22,13 @@ def strict_input_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each log's schema, and say whether strict mode would release the log."""
     for source in quality.DECODERS:
         check_log_schema(spark, datasets.path_of(data_dir, source))
-    logs = {source: datasets.log_to_decode(spark, data_dir, source) for source in quality.DECODERS}
+    logs = {source: datasets.log(spark, data_dir, source) for source in quality.DECODERS}
     return quality.audit(logs)
 
 
 def payload_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types found in the two logs that hold JSON."""
-    logs = {source: datasets.log_to_decode(spark, data_dir, source) for source in quality.JSON_FIELDS}
+    logs = {source: datasets.log(spark, data_dir, source) for source in quality.JSON_FIELDS}
     return quality.field_profile(logs)
 
 

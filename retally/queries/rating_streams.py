@@ -65,16 +65,15 @@ def rating_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_ratings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log in pieces that ignore arrival order; return the live ratings published."""
-    log = datasets.log_to_decode(spark, data_dir, RATING_ACTIONS)
+    log = datasets.log(spark, data_dir, RATING_ACTIONS)
     output = datasets.replay_job(ratings.current_ratings_job, log, replay.scattered(REPLAY_PIECES))
     return ratings.read_current_ratings(output)
 
 
 def rating_windows_late_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the log in order with one day of retention; return each window's last count."""
-    stored_log = datasets.log(spark, data_dir, RATING_ACTIONS)
-    pieces = replay.ranges_of(stored_log, "seq", REPLAY_PIECES)
-    log = datasets.log_to_decode(spark, data_dir, RATING_ACTIONS)
+    log = datasets.log(spark, data_dir, RATING_ACTIONS)
+    pieces = replay.ranges_of(log, "seq", REPLAY_PIECES)
     output = datasets.replay_job(activity.windowed_counts_job, log, pieces)
     return activity.read_windowed_counts(output).drop("label")
 
@@ -90,8 +89,8 @@ def user_stats_bootstrap_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """Backfill up to the last day and stream that day on top; return each user's statistics."""
     home = scratch_path(spark, "job")
     inbox, output, state = f"{home}/input", f"{home}/output", f"{home}/state"
-    last_day = replay.on_last_day(datasets.log(spark, data_dir, RATING_ACTIONS))
-    log = datasets.log_to_decode(spark, data_dir, RATING_ACTIONS)
+    log = datasets.log(spark, data_dir, RATING_ACTIONS)
+    last_day = replay.on_last_day(log)
     ratings.backfill_user_statistics(log.where(~last_day), state)
     CommitFolder(spark, inbox, LOG_SCHEMA).commit(log.where(last_day), "last-day")
     job = ratings.user_statistics_job(spark, inbox, output, state)

@@ -9,7 +9,6 @@ from retally.functions.numbers import from_big_endian
 from retally.plans import words
 from retally.queries import datasets
 from retally.queries.datasets import DOCUMENTS, TEXT_LINES
-from retally.sources.logs import use_all_cores
 from retally.sources.topics import BINARY_RECORDS
 from retally.streaming import topics
 from retally.streaming import words as jobs
@@ -19,7 +18,7 @@ def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the count of each word over an archive of documents."""
     path = datasets.path_of(data_dir, DOCUMENTS)
     documents = spark.read.schema("doc_id bigint, text string").parquet(path)
-    return words.word_counts(use_all_cores(documents, path, "doc_id"), "text")
+    return words.word_counts(documents, "text")
 
 
 def word_count_coalesced_updates(spark: SparkSession, data_dir: str) -> DataFrame:

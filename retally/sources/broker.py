@@ -5,12 +5,20 @@ The connector is not part of PySpark; add the ``spark-sql-kafka-0-10`` package t
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+BY_TIME = ("ts", "partition", "offset")
+"""For any topic. It is the order of arrival if the broker stamps messages as it appends them."""
+
+BY_OFFSET = ("offset", "partition")
+"""For a topic where all records of one user and book, or of one user, stay in one partition."""
+
 _ADDRESSED = ("topic", "key", "value")
+# A backlog is taken in batches of this size, so that a failure repeats only one of them.
+_BATCH_MESSAGES_PER_CORE = 1_000_000
 
 
 class Broker:
@@ -22,10 +30,11 @@ class Broker:
         self.spark = spark
         self.options = {"kafka.bootstrap.servers": servers, **(options or {})}
 
-    def subscribe(self, topic: str) -> DataFrame:
+    def subscribe(self, topic: str, order: Sequence[str] = BY_TIME) -> DataFrame:
         """A topic as a log: from the earliest offset, or from where a job's saved state ends."""
-        options = {"subscribe": topic, "startingOffsets": "earliest", **self.options}
-        return as_log(self.load(options))
+        batch = _BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        options = {"subscribe": topic, "startingOffsets": "earliest", "maxOffsetsPerTrigger": str(batch)}
+        return as_log(self.load(options | self.options).withColumnRenamed("timestamp", "ts"), order)
 
     def publish(self, records: DataFrame, batch_id: int) -> None:
         """Send ``records`` to the topics that their ``topic`` column names.
@@ -46,19 +55,14 @@ class Broker:
         messages.write.format(self.connector).options(**options).mode("append").save()
 
 
-def as_log(messages: DataFrame) -> DataFrame:
-    """Give the connector's messages the columns of a log.
+def as_log(messages: DataFrame, order: Sequence[str] = BY_TIME) -> DataFrame:
+    """Give messages the columns of a log, with a struct of the columns ``order`` as ``seq``.
 
-    Offsets order one partition only, so ``seq`` is a struct that starts with the time of the
-    micro-batch, which Spark saves and reuses if the batch is repeated.
+    Offsets order one partition only. ``seq`` comes from each message alone, so which of two is
+    later never depends on how they fell into batches.
     """
-    arrival = F.struct(F.current_timestamp().alias("read_at"), "offset", "partition")
-    return messages.select(
-        arrival.alias("seq"),
-        F.col("timestamp").alias("ts"),
-        F.col("key").cast("string"),
-        F.col("value").cast("string"),
-    )
+    text = [F.col(name).cast("string") for name in ("key", "value")]
+    return messages.select(F.struct(*order).alias("seq"), "ts", *text)
 
 
 def as_messages(records: DataFrame) -> DataFrame:
@@ -79,9 +83,11 @@ def as_messages(records: DataFrame) -> DataFrame:
 def _in_key_order(records: DataFrame) -> DataFrame:
     """Let one task send each key's records, by ``seq``, since consumers see only the sent order.
 
-    Records without ``seq`` are aggregates, one per key. Those without a key have no order to keep.
+    Records without ``seq`` are aggregates, one per key. Rejects and records without a key have no
+    order to keep, and are dealt over all tasks.
     """
     if "seq" not in records.columns:
         return records
-    sender = F.coalesce("key", F.col("seq").cast("string"))
+    key = F.when(F.isnull("reason"), F.col("key")) if "reason" in records.columns else F.col("key")
+    sender = F.coalesce(key, F.col("seq").cast("string"))
     return records.repartition(sender).sortWithinPartitions("seq")

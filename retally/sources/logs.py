@@ -22,8 +22,10 @@ LOG_SCHEMA = StructType(
     ]
 )
 
-# A smaller file is decoded before a shuffle would pay off, and a larger one is split by Spark.
-_WORTH_SPREADING_BYTES = range(1 << 20, 24 << 20)
+BATCH_BYTES_SETTING = "spark.retally.batchBytes"
+
+# A backlog is taken in batches of this size, so that a failure repeats only one of them.
+_BATCH_BYTES_PER_CORE = 128 << 20
 
 # A file source skips files that are much older than the newest one it has seen, unless told not to.
 _ANY_FILE_AGE = "36500d"
@@ -39,14 +41,23 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_log(
-    spark: SparkSession, path: str, options: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    options: Mapping[str, str] | None = None,
+    schema: StructType | str = LOG_SCHEMA,
 ) -> DataFrame:
-    """A log as a stream, from its earliest record; ``options`` go to Spark's file source."""
+    """A log as a stream, from its earliest record; ``options`` go to Spark's file source.
+
+    Unless they limit a batch, it takes about ``spark.retally.batchBytes``, or else 128 MiB per core.
+    """
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     options = {"recursiveFileLookup": "true", "maxFileAge": _ANY_FILE_AGE, **(options or {})}
-    return spark.readStream.schema(LOG_SCHEMA).options(**options).parquet(path)
+    if not any(name.lower().endswith("pertrigger") for name in options):
+        usual = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+        options["maxBytesPerTrigger"] = spark.conf.get(BATCH_BYTES_SETTING, str(usual))
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def check_log_schema(spark: SparkSession, path: str) -> None:
@@ -60,12 +71,3 @@ def check_log_schema(spark: SparkSession, path: str) -> None:
     ]
     if problems:
         raise SchemaError(f"{path}: {'; '.join(problems)}")
-
-
-def use_all_cores(scan: DataFrame, path: str, by: str) -> DataFrame:
-    """Spread the scan of a lone file that one task would decode; leave any other scan alone."""
-    spark = scan.sparkSession
-    file = Folder(spark, path)
-    if file.is_file() and file.size() in _WORTH_SPREADING_BYTES:
-        return scan.repartition(spark.sparkContext.defaultParallelism, by)
-    return scan

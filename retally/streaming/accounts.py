@@ -10,7 +10,7 @@ from retally.streaming import topics
 from retally.streaming.job import Job
 from retally.streaming.locations import Output, Source, open_source
 from retally.streaming.memory import Memory
-from retally.streaming.records import checked, raw_only_if_rejected, reject_records, to_topic
+from retally.streaming.records import raw_only_if_rejected, reject_records, to_topic
 
 
 def account_balance_job(
@@ -27,12 +27,13 @@ def account_balance_job(
     started from, and its output is committed under the batch's id.
     """
     job = Job(spark, output, state)
-    decoded = checked(accounts.decode_transactions(open_source(spark, source)), strict)
+    decoded = accounts.decode_transactions(open_source(spark, source))
     per_batch = job.stage(
         "transactions",
         raw_only_if_rejected(decoded).drop("name"),
         keep=lambda batch: accounts.balances(accounts.transactions(batch), initial_count=0),
         publish=lambda batch: reject_records(batch, topics.ACCOUNT_REJECTS),
+        strict=strict,
     )
     balances = per_batch.groupBy("customer").agg(
         (F.sum("count") + initial_count).alias("count"),
@@ -50,21 +51,45 @@ def status_feed_job(
     state: str,
     initial_count: int = accounts.INITIAL_COUNT,
 ) -> Job:
-    """Publish one JSON status per transaction, with its ``seq``. Batches must come in order."""
+    """Publish one JSON status per transaction, with its ``seq``.
+
+    A customer's transactions must come in order across batches. A batch that would rewrite the
+    history already published fails instead, and publishes nothing.
+    """
     job = Job(spark, output, state)
-    balances = Memory(job, "balances", accounts.BALANCE_SCHEMA, ["customer"])
+    valid = accounts.transactions(accounts.decode_transactions(open_source(spark, source)))
+    seq_type = valid.schema["seq"].dataType.simpleString()
+    balances = Memory(job, "balances", f"{accounts.BALANCE_SCHEMA}, last_seq {seq_type}", ["customer"])
 
     def extend_feed(batch: DataFrame, batch_id: int) -> None:
         batch = job.store(batch)
         arrived, earlier = batch.where(F.isnotnull("seq")), batch.where(F.isnull("seq"))
         if arrived.isEmpty():
             return
+        _refuse_disorder(batch)
         statuses = accounts.balance_history(arrived, initial_count, earlier)
         feed = to_topic(statuses, topics.ACCOUNT_FEED, "customer", accounts.status_json(), "seq")
         job.output.publish(feed, batch_id)
         net = accounts.balances(arrived, initial_count=0)
-        balances.remember(accounts.add_to_balances(net, earlier, initial_count), batch_id)
+        reached = arrived.groupBy("customer").agg(F.max("seq").alias("last_seq"))
+        balances.remember(accounts.add_to_balances(net, earlier, initial_count).join(reached, "customer"), batch_id)
 
-    valid = accounts.transactions(accounts.decode_transactions(open_source(spark, source)))
     job.each_batch("feed", balances.beside(job.stage("transactions", valid.drop("ts"))), extend_feed)
     return job
+
+
+def relay_job(spark: SparkSession, source: Source, output: Output, state: str) -> Job:
+    """Send a log of published transactions on to the topic that the balance job subscribes to.
+
+    A broker may get a batch twice after a failure; the ``seq`` header tells the copies apart.
+    """
+    job = Job(spark, output, state)
+    job.publish("relay", to_topic(open_source(spark, source), topics.TRANSACTIONS, "key", "value", "seq", "ts"))
+    return job
+
+
+def _refuse_disorder(batch: DataFrame) -> None:
+    ends = batch.groupBy("customer").agg(F.min("seq").alias("seq"), F.max("last_seq").alias("last_seq"))
+    late = ends.where(F.col("seq") <= F.col("last_seq")).orderBy("seq").first()
+    if late is not None:
+        raise ValueError(f"seq {late.seq} of {late.customer!r} arrived after seq {late.last_seq} was published")

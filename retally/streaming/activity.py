@@ -15,7 +15,6 @@ from retally.streaming import topics
 from retally.streaming.job import Job
 from retally.streaming.locations import Output, Source, open_source
 from retally.streaming.records import (
-    checked,
     combine,
     raw_only_if_rejected,
     reject_records,
@@ -32,12 +31,13 @@ def most_read_books_job(
     """Publish as text each book's running count of actions, changes and deletes included."""
     job = Job(spark, output, state)
     decoded = ratings.decode_actions(open_source(spark, source))
-    decoded = checked(activity.needing_only_book(decoded), strict)
+    decoded = activity.needing_only_book(decoded)
     per_batch = job.stage(
         "actions",
         raw_only_if_rejected(decoded).select(*LOG_SCHEMA.names, "reason", "book_id"),
         keep=activity.book_action_counts,
         publish=lambda batch: reject_records(batch, topics.BOOK_ACTION_REJECTS),
+        strict=strict,
     )
     counts = per_batch.groupBy("book_id").agg(F.sum("count").cast("string").alias("text"))
     job.publish("counts", to_topic(counts, topics.BOOK_ACTION_COUNTS, "book_id", "text"))
@@ -94,12 +94,15 @@ def resend_filter_job(spark: SparkSession, source: Source, output: Output, state
 def ingest_job(spark: SparkSession, source: Source, output: Output, state: str) -> Job:
     """Land valid actions in ``output/actions``, a folder per day, and the rest in ``quarantine``.
 
-    Each table is a file sink with its own commit log, so either can fail and resume alone.
+    The input is read and decoded once. Each table is a file sink with its own commit log, so
+    either can fail and resume alone.
     """
     job = Job(spark, output, state)
     if not isinstance(job.output, FolderTopics):
         raise ValueError("tables can only be landed in a folder")
     decoded = ratings.decode_actions(open_source(spark, source))
+    raw = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("key", "value")}
+    decoded = job.stage("decoded", decoded.withColumns(raw))
     day = utc_day(F.col("ts")).alias("day")
     typed = ratings.actions(decoded).select("seq", "ts", *PAIR, "rating", day)
     writers = {

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
-from retally.sources.broker import Broker
+from collections.abc import Sequence
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from retally.plans.archive import MESSAGE_ORDER, MESSAGE_SCHEMA
+from retally.sources.broker import BY_TIME, Broker, as_log
+from retally.sources.logs import stream_log
 from retally.streaming import accounts, activity, colours, rating_aggregates, ratings, sessions, topics, words
 from retally.streaming.job import Job
+from retally.streaming.locations import Output
 
 JOBS = {
     "rating-stats": ratings.rating_stats_job,
@@ -20,6 +28,7 @@ JOBS = {
     "rating-ingest": activity.ingest_job,
     "rating-sessions": sessions.sessions_job,
     "account-status-feed": accounts.status_feed_job,
+    "transaction-relay": accounts.relay_job,
     "frequent-words": words.frequent_words_job,
 }
 """Every job that needs no more than one input, an output and a state folder."""
@@ -34,7 +43,13 @@ APPLICATIONS = {
 """The five main jobs, with the topic that each subscribes to."""
 
 
-def broker_job(broker: Broker, application_id: str, state_root: str) -> Job:
+def broker_job(broker: Broker, application_id: str, state_root: str, order: Sequence[str] = BY_TIME) -> Job:
     """A main job that reads from and publishes to ``broker``, and resumes under its id."""
-    source = broker.subscribe(APPLICATIONS[application_id])
+    source = broker.subscribe(APPLICATIONS[application_id], order)
     return JOBS[application_id](broker.spark, source, broker, f"{state_root}/{application_id}")
+
+
+def captured_job(spark: SparkSession, messages: str, application_id: str, output: Output, state_root: str) -> Job:
+    """A main job that reads its topic from captured ``messages``, as to rebuild state the broker has expired."""
+    own = stream_log(spark, messages, schema=MESSAGE_SCHEMA).where(F.col("topic") == APPLICATIONS[application_id])
+    return JOBS[application_id](spark, as_log(own, MESSAGE_ORDER), output, f"{state_root}/{application_id}")

@@ -5,14 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retally.functions.numbers import to_big_endian
 from retally.plans.colours import COLOURS, choices, decode_lines
 from retally.streaming import topics
 from retally.streaming.job import Job
 from retally.streaming.locations import Output, Source, open_source
-from retally.streaming.records import checked, to_topic, with_rejects
-from retally.streaming.retractions import live_count, signed_changes
+from retally.streaming.records import to_topic, with_rejects
+from retally.streaming.retractions import follow_totals, signed_changes
 
 
 def favourite_colour_job(
@@ -32,10 +33,13 @@ def favourite_colour_job(
         updates = to_topic(choices(lines, allowed), topics.COLOUR_UPDATES, "user_name", "colour", "seq", "ts")
         return with_rejects(updates, lines, topics.COLOUR_REJECTS)
 
+    def publish_counts(changed: DataFrame, batch_id: int) -> None:
+        users = to_big_endian(F.col("after.users"))
+        job.output.publish(to_topic(changed, topics.COLOUR_COUNTS, "colour", users), batch_id)
+
     job = Job(spark, output, state)
-    decoded = checked(decode_lines(open_source(spark, source)), strict)
-    staged = job.stage("choices", decoded, keep=changelog, publish=updates_and_rejects)
+    decoded = decode_lines(open_source(spark, source))
+    staged = job.stage("choices", decoded, keep=changelog, publish=updates_and_rejects, strict=strict)
     changes = signed_changes(job, "current-colours", staged, ["user_name"], "colour")
-    counts = changes.groupBy("colour").agg(to_big_endian(live_count()).alias("users"))
-    job.publish("counts", to_topic(counts, topics.COLOUR_COUNTS, "colour", "users"))
+    follow_totals(job, "counts", changes, ["colour"], {"users": F.lit(1)}, publish_counts)
     return job

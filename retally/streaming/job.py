@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-import time
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from datetime import datetime
 from itertools import cycle
+from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming.listener import StreamingQueryProgress
+from pyspark.sql.types import LongType, StructField, StructType
 
+from retally.plans.quality import refuse_rejects
 from retally.scratch import materialize, short_lived_tables
 from retally.session import default_settings, is_single_machine
 from retally.sources.files import Folder
@@ -23,6 +24,7 @@ from retally.streaming.locations import Output, open_output
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_BETWEEN_STEPS = "between-steps"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 # Keys never expire, so state belongs on disk, and a batch should upload only what it changed.
@@ -61,8 +63,8 @@ class Job:
         self.state = Folder(spark, state)
         self.queries: list[StreamingQuery] = []
         self._steps: list[_Step] = []
-        self._between_steps = FolderTopics(spark, (self.state / "between-steps").path)
-        self._passed_on: deque[tuple[float, Folder]] = deque()
+        self._between_steps = FolderTopics(spark, (self.state / _BETWEEN_STEPS).path)
+        self._passed_on: dict[str, deque[tuple[int, Folder]]] = defaultdict(deque)
         self._following = False
 
     def add(self, name: str, writer: DataStreamWriter) -> None:
@@ -95,21 +97,26 @@ class Job:
         stream: DataFrame,
         keep: Transform = lambda batch: batch,
         publish: Transform | None = None,
+        strict: bool = False,
     ) -> DataFrame:
         """Declare a step that reads an input, and return the rows it keeps for later steps.
 
         ``keep`` makes those rows from each batch, and ``publish`` makes records for the job's
-        output from it. The batch is read and decoded once for both.
+        output from it. The batch is read and decoded once for both. If ``strict``, a batch with
+        a bad record fails before any of it is written.
         """
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            if publish is None:
+            if publish is None and not strict:
                 self.pass_on(name, keep(batch), batch_id)
                 return
             batch.persist()
             try:
+                if strict:
+                    refuse_rejects(batch)
                 self.pass_on(name, keep(batch), batch_id)
-                self.output.publish(publish(batch), batch_id)
+                if publish is not None:
+                    self.output.publish(publish(batch), batch_id)
             finally:
                 batch.unpersist()
 
@@ -120,7 +127,7 @@ class Job:
     def pass_on(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Hand a batch's ``rows``, all at once and once only, to the steps that follow ``name``."""
         for commit in self._between_steps.publish(rows.withColumn("topic", F.lit(name)), batch_id):
-            self._passed_on.append((time.time(), commit))
+            self._passed_on[name].append((batch_id, commit))
 
     def follow(self, name: str, schema: StructType) -> DataFrame:
         """The rows passed on under ``name``, as a stream for the steps declared from here on.
@@ -128,8 +135,10 @@ class Job:
         Each batch of such a step takes all that was passed on before the batch began.
         """
         self._following = True
-        # Rows that every step has read may be discarded while a step is listing the folder.
-        return self._between_steps.topic(name, schema).stream(ignoreMissingFiles="true")
+        numbered = StructType([*schema, StructField("batch_id", LongType())])
+        # Rows that every step has committed may be discarded while a step is listing the folder.
+        rows = self._between_steps.topic(name, numbered).stream(ignoreMissingFiles="true")
+        return rows.observe(name, F.max("batch_id").alias("batch_id")).drop("batch_id")
 
     def store(self, batch: DataFrame) -> DataFrame:
         """Run a micro-batch once and keep its rows until the batch ends.
@@ -148,8 +157,7 @@ class Job:
             for query in cycle(self.queries):
                 if query.awaitTermination(0.5) or until():
                     break
-                if self._passed_on:
-                    self._discard_passed_on(min(map(_has_read_until, self.queries)))
+                self._discard_passed_on()
         finally:
             self.stop()
 
@@ -179,20 +187,23 @@ class Job:
                 self.stop()
                 raise
 
-    def _catch_up(self) -> bool:
-        """Wait for each step in turn, and say whether all got there without being stopped."""
+    def _catch_up(self) -> None:
+        """Wait for each step in turn."""
         for step, query in zip(self._steps, self.queries):
             if step.follows:
                 query.processAllAvailable()
             else:
                 query.awaitTermination()
-        return all(query.isActive for step, query in zip(self._steps, self.queries) if step.follows)
 
-    def _discard_passed_on(self, before: float) -> None:
-        """Remove rows that this run passed between steps, once every step has read them."""
-        while self._passed_on and self._passed_on[0][0] < before:
-            _, commit = self._passed_on.popleft()
-            commit.remove()
+    def _discard_passed_on(self) -> None:
+        """Remove rows that this run passed between steps, once every step that reads them has committed."""
+        if not any(self._passed_on.copy().values()):
+            return
+        histories = [query.recentProgress for step, query in zip(self._steps, self.queries) if step.follows]
+        for name, commits in self._passed_on.copy().items():
+            done = min(_committed_until(history, name) for history in histories)
+            while commits and commits[0][0] <= done:
+                commits.popleft()[1].remove()
 
 
 def drain_together(jobs: Sequence[Job]) -> None:
@@ -201,12 +212,18 @@ def drain_together(jobs: Sequence[Job]) -> None:
         for job in jobs:
             running.callback(job.stop)
             job._start({"availableNow": True}, {"processingTime": "50 milliseconds"})
-        caught_up = [job for job in jobs if job._catch_up()]
-    for job in caught_up:
-        job._discard_passed_on(before=float("inf"))
+        for job in jobs:
+            job._catch_up()
+    for job in jobs:
+        job._discard_passed_on()
+
 
+def _committed_until(history: Sequence[StreamingQueryProgress], name: str) -> float:
+    """The last batch passed on under ``name`` that a step is done with, by its reports of progress.
 
-def _has_read_until(query: StreamingQuery) -> float:
-    """When the query's last finished trigger began. Its first may only repeat an earlier batch."""
-    progress = query.recentProgress
-    return datetime.fromisoformat(progress[-1].timestamp).timestamp() if len(progress) > 1 else 0.0
+    Spark reports a batch only after committing it. A step that has not reported yet holds all back.
+    """
+    if history and not any(f"/{_BETWEEN_STEPS}/{name}]" in source.description for source in history[-1].sources):
+        return inf
+    seen = (report.observedMetrics[name].batch_id for report in history if name in report.observedMetrics)
+    return max((batch_id for batch_id in seen if batch_id is not None), default=-1)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retally.sources.broker import Broker
-from retally.sources.logs import stream_log, use_all_cores
+from retally.sources.broker import BY_TIME, Broker
+from retally.sources.logs import stream_log
 from retally.sources.topics import FolderTopics
 
 Source = str | DataFrame
@@ -20,17 +20,20 @@ _BROKER_SCHEME = "kafka://"
 
 
 def open_source(
-    spark: SparkSession, source: Source, options: Mapping[str, str] | None = None
+    spark: SparkSession, source: Source, options: Mapping[str, str] | None = None, order: Sequence[str] = BY_TIME
 ) -> DataFrame:
-    """The stream of log records that ``source`` names; ``options`` go to Spark's reader."""
+    """The stream of log records that ``source`` names.
+
+    ``options`` go to Spark's reader, and ``order`` to :func:`retally.sources.broker.as_log`.
+    """
     if isinstance(source, DataFrame):
         return source
     if source.startswith(_BROKER_SCHEME):
         servers, _, topic = source.removeprefix(_BROKER_SCHEME).partition("/")
         if not topic:
             raise ValueError(f"{source} names no topic")
-        return Broker(spark, servers, options).subscribe(topic)
-    return use_all_cores(stream_log(spark, source, options), source, "seq")
+        return Broker(spark, servers, options).subscribe(topic, order)
+    return stream_log(spark, source, options)
 
 
 def open_output(

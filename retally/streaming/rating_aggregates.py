@@ -7,7 +7,7 @@ depend on how many ratings the group has.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,8 +33,8 @@ def rating_aggregates_job(
     """Publish as JSON the caller's ``aggregates`` for each group whose live ratings change.
 
     The aggregates see one row per number of ``points``, with the number of live ``ratings`` that
-    have it. A group with none left has one row, with null points and 0 ratings. The default
-    aggregates are those of :func:`spread`.
+    have it and its ``deviation`` from the group's mean. A group with none left has one row, with
+    null points and 0 ratings. The default aggregates are those of :func:`spread`.
     """
     job = Job(spark, output, state)
     histograms = Memory(job, "histograms", _HISTOGRAM_SCHEMA, ["group"])
@@ -45,8 +45,7 @@ def rating_aggregates_job(
         if changed.isEmpty():
             return
         histograms.remember(changed, batch_id)
-        cells = changed.select("group", F.inline_outer("cells")).fillna({"ratings": 0})
-        results = cells.groupBy("group").agg(*figures)
+        results = _centred_cells(changed).groupBy("group").agg(*figures)
         job.output.publish(to_json_topic(results, topics.RATING_AGGREGATES, "group"), batch_id)
 
     group = (F.col(by) if isinstance(by, str) else by).cast("string").alias("group")
@@ -57,18 +56,31 @@ def rating_aggregates_job(
 
 def spread() -> dict[str, Column]:
     """Aggregates for :func:`rating_aggregates_job`: count, population variance and extremes."""
-    points = F.col("points").cast("double")
     count = F.sum("ratings")
-    total, squares = F.sum(points * F.col("ratings")), F.sum(points * points * F.col("ratings"))
-    variance = F.try_divide(count * squares - total * total, count.cast("double") * count)
     return {
         "count": count,
-        "variance": F.greatest(variance, F.lit(0.0)),
+        "variance": F.zeroifnull(F.try_divide(F.sum(F.col("deviation") ** 2 * F.col("ratings")), count)),
         "lowest": F.min("points"),
         "highest": F.max("points"),
     }
 
 
+def _centred_cells(histograms: DataFrame) -> DataFrame:
+    """Points are measured from the group's lowest before they become doubles, so large ones lose nothing."""
+
+    def above_lowest(points: Column) -> Column:
+        return (points.cast("decimal(20,0)") - F.col("lowest")).cast("double")
+
+    def total(term: Callable[[Column], Column]) -> Column:
+        return F.aggregate("cells", F.lit(0.0), lambda so_far, cell: so_far + term(cell) * cell["ratings"])
+
+    mean = F.try_divide(total(lambda cell: above_lowest(cell["points"])), total(lambda cell: F.lit(1)))
+    groups = histograms.withColumn("lowest", F.array_min("cells.points")).withColumn("mean", mean)
+    cells = groups.select("group", "lowest", "mean", F.inline_outer("cells")).fillna({"ratings": 0})
+    deviation = above_lowest(F.col("points")) - F.col("mean")
+    return cells.select("group", "points", "ratings", deviation.alias("deviation"))
+
+
 def _updated_histograms(batch: DataFrame) -> DataFrame:
     """Add the signed changes in ``batch`` to the remembered histograms that came with them."""
     change = F.array(F.struct("points", F.col("weight").cast("bigint").alias("ratings")))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from retally.functions.numbers import safe_ratio
 from retally.operators.changelog import with_average
 from retally.operators.ranking import top
 from retally.plans import colours, maintenance, ratings
 from retally.plans.ratings import PAIR
+from retally.sources.commits import batch_name
 from retally.sources.tables import KeyedTable
 from retally.sources.topics import FolderTopics
 from retally.streaming import topics
@@ -16,14 +18,13 @@ from retally.streaming.activity import windowed_count_records
 from retally.streaming.job import Job
 from retally.streaming.locations import Output, Source, open_source
 from retally.streaming.records import (
-    checked,
     combine,
     from_json_topic,
     to_json_topic,
     to_topic,
     with_rejects,
 )
-from retally.streaming.retractions import live_count, live_sum, signed_changes
+from retally.streaming.retractions import follow_totals, live_count, live_sum, signed_changes
 
 STATISTICS = (
     ("rating", "count", topics.DISTRIBUTION),
@@ -48,15 +49,24 @@ def rating_stats_job(
 ) -> Job:
     """Publish the rating changelog, windowed counts, and statistics of the live ratings, as text.
 
-    Each payload is decoded once, and one copy of the live ratings feeds all three groupings.
-    Windows take late actions for ever unless ``retention_ms`` is given.
+    Each payload is decoded once, and one copy of the live ratings feeds all three groupings. A
+    statistic is published only when it changes. Windows take late actions for ever unless
+    ``retention_ms`` is given.
     """
     job = Job(spark, output, state)
-    decoded = checked(ratings.decode_actions(open_source(spark, source)), strict)
-    staged = job.stage("actions", decoded, keep=_typed_changelog, publish=_changelog_and_rejects)
+    decoded = ratings.decode_actions(open_source(spark, source))
+    staged = job.stage("actions", decoded, keep=_typed_changelog, publish=_changelog_and_rejects, strict=strict)
     job.publish("windows", windowed_count_records(staged, retention_ms))
     changes = signed_changes(job, "live-ratings", staged.drop("ts"), PAIR, "points")
-    job.publish("statistics", _statistics_records(changes))
+
+    def publish_statistics(changed: DataFrame, batch_id: int) -> None:
+        job.output.publish(_statistics_records(changed), batch_id)
+
+    groupings = dict.fromkeys(grouping for grouping, _, _ in STATISTICS)
+    groups = [F.struct(F.lit(name).alias("grouping"), F.col(name).alias("key")) for name in groupings]
+    regrouped = changes.select(F.inline(F.array(*groups)), "points", "weight")
+    terms = {"count": F.lit(1), "sum": F.col("points")}
+    follow_totals(job, "statistics", regrouped, ["grouping", "key"], terms, publish_statistics)
     return job
 
 
@@ -71,20 +81,18 @@ def _changelog_and_rejects(decoded: DataFrame) -> DataFrame:
     return with_rejects(changelog, decoded, topics.RATING_REJECTS)
 
 
-def _statistics_records(changes: DataFrame) -> DataFrame:
-    groupings = dict.fromkeys(grouping for grouping, _, _ in STATISTICS)
-    groups = [F.struct(F.lit(name).alias("grouping"), F.col(name).alias("key")) for name in groupings]
-    regrouped = changes.select(F.inline(F.array(*groups)), "points", "weight")
-    totals = _totals(regrouped, "grouping", "key")
-    records = [
-        F.struct(
-            F.when(F.col("grouping") == grouping, topic).alias("topic"),
-            "key",
-            F.col(figure).cast("string").alias("value"),
-        )
-        for grouping, figure, topic in STATISTICS
-    ]
-    return totals.select(F.inline(F.array(*records))).where(F.col("topic").isNotNull())
+def _statistics_records(changed: DataFrame) -> DataFrame:
+    def figure(totals: Column, name: str) -> Column:
+        value = safe_ratio(totals["sum"], totals["count"]) if name == "average" else totals[name]
+        return F.when(totals.isNotNull(), value)
+
+    def record(grouping: str, name: str, topic: str) -> Column:
+        before, after = figure(F.col("before"), name), figure(F.col("after"), name)
+        is_due = (F.col("grouping") == grouping) & ~before.eqNullSafe(after)
+        return F.struct(F.when(is_due, topic).alias("topic"), "key", after.cast("string").alias("value"))
+
+    records = F.array(*[record(*statistic) for statistic in STATISTICS])
+    return changed.select(F.inline(records)).where(F.col("topic").isNotNull())
 
 
 def current_ratings_job(spark: SparkSession, source: Source, output: Output, state: str) -> Job:
@@ -151,21 +159,47 @@ def leaderboard_job(
 ) -> Job:
     """Publish the books with the most live ratings as one record, which each batch replaces.
 
-    Every book's count is looked at each time, since a book can rise because others fall.
+    A book can rise because others fall, so all counts are kept, in a table with a bucket per power
+    of two. A batch writes the counts it changes and reads buckets from the top until the list is full.
     """
     job = Job(spark, output, state)
-    counts = live_point_changes(job, source).groupBy("book_id").agg(live_count().alias("count"))
-
-    def replace_list(books: DataFrame, batch_id: int) -> None:
-        best = top(books.where(F.col("count") > 0), [F.desc("count"), F.asc("book_id")], size)
+    schema = "band int, book_id string, count bigint"
+    standings = KeyedTable(spark, (job.state / "standings").path, schema, ["band", "book_id"], F.col("band"))
+
+    def replace_list(changed: DataFrame, batch_id: int) -> None:
+        moves = job.store(_moves_between_bands(changed))
+        if moves.isEmpty():
+            return
+        standings.upsert(moves, batch_name(batch_id))
+        best = top(_leading_bands(standings, size), [F.desc("count"), F.asc("book_id")], size)
         entries = F.sort_array(F.collect_list(F.struct("position", "book_id", "count")))
         listing = best.agg(F.lit("top").alias("list"), entries.alias("books"))
         job.output.publish(to_json_topic(listing, topics.LEADERBOARD, "list"), batch_id)
+        standings.discard_superseded()
 
-    job.each_batch("leaderboard", counts, replace_list, mode="complete")
+    changes = live_point_changes(job, source)
+    follow_totals(job, "leaderboard", changes, ["book_id"], {"count": F.lit(1)}, replace_list)
     return job
 
 
+def _moves_between_bands(changed: DataFrame) -> DataFrame:
+    """Each book's count in its new band, and a null count in the one that it has left."""
+    old_band, new_band = (F.floor(F.log2(F.col(totals)["count"])) for totals in ("before", "after"))
+    entered = F.struct(new_band.alias("band"), "after.count")
+    left = F.struct(F.nullif(old_band, new_band).alias("band"), F.lit(None).alias("count"))
+    return changed.select("book_id", F.inline(F.array(entered, left))).where(F.isnotnull("band"))
+
+
+def _leading_bands(standings: KeyedTable, size: int) -> DataFrame:
+    bands, books = [], 0
+    for band in reversed(standings.buckets()):
+        if books >= size:
+            break
+        bands.append(band)
+        books += standings.read(buckets=[band]).dropna().count()
+    return standings.read(buckets=bands).dropna()
+
+
 def read_leaderboard(output: FolderTopics) -> DataFrame:
     """The last list that :func:`leaderboard_job` published, one row per book."""
     fields = "books array<struct<position int, book_id string, count bigint>>"

@@ -50,8 +50,3 @@ def raw_only_if_rejected(decoded: DataFrame) -> DataFrame:
 def combine(*streams: DataFrame) -> DataFrame:
     """The rows of all ``streams``, with nulls for the columns that one of them lacks."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
-
-
-def checked(decoded: DataFrame, strict: bool) -> DataFrame:
-    """In strict mode a bad record fails its batch, where it would otherwise be quarantined."""
-    return quality.failing_on_rejects(decoded) if strict else decoded

@@ -3,7 +3,7 @@
 Spark's streaming aggregates hand out a key's new value but never the value it replaced, so a
 second aggregate would have nothing to subtract. The step declared here gets the missing half by
 reading its own output back as a second input. For each key, its state then holds both the newest
-record and the newest record already announced; where they differ, the batch has changed the key.
+record and the newest record already announced; where their values differ, the batch has changed it.
 
 All of this is one built-in aggregate. It runs in the JVM, reduces a hot key before the shuffle,
 and costs time in proportion to the batch and not to the table.
@@ -14,8 +14,7 @@ It relies on each micro-batch seeing everything that the previous one wrote, whi
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +22,8 @@ from pyspark.sql import functions as F
 from retally.streaming.job import Job
 from retally.streaming.records import combine
 
+_ROWS = "_rows"
+
 
 def signed_changes(
     job: Job,
@@ -35,16 +36,17 @@ def signed_changes(
     """Declare a step that keeps the table of a staged ``changelog``, and return its changes.
 
     The result has the changelog's columns and a ``weight``: -1 for a row that has left the table,
-    1 for one that has entered, and 0 for every record that arrived, so that a group exists even
-    if its only record was never live. Records may arrive in any order and more than once, since
-    ``seq`` decides; a null ``value`` deletes. All changes of a batch appear together.
+    1 for one that has entered, and 0 for a value that arrived but was never live, so that its group
+    exists. A record that repeats the live value gives no row. Records may arrive in any order and
+    more than once, since ``seq`` decides; a null ``value`` deletes. All changes of a batch appear
+    together.
 
     ``initial`` is a stream over stored rows, deletes included, that the table starts out with.
     """
     fields = [column for column in changelog.columns if column not in keys]
     arrived = changelog.withColumn("weight", F.lit(0))
     changes = job.follow(name, arrived.schema)
-    is_announced = F.col("weight") == 1
+    is_announced, has_value = F.col("weight") == 1, F.col(value).isNotNull()
     inputs = [arrived, changes.where(is_announced)]
     if initial is not None:
         inputs.append(initial.select(*changelog.columns, F.lit(1).alias("weight")))
@@ -57,14 +59,48 @@ def signed_changes(
     before = newest(F.when(is_announced, F.col("seq")), weight=-1).alias("before")
     after = newest(F.col("seq"), weight=1).alias("after")
     table = combine(*inputs).groupBy(*keys).agg(before, after)
-    changed = table.where(~F.col("after.seq").eqNullSafe(F.col("before.seq")))
-    swaps = changed.select(*keys, F.inline(F.array("before", "after")))
-    has_value = F.col(value).isNotNull()
-    output = combine(swaps, arrived).where(has_value | is_announced)
-    job.each_batch(name, output, partial(job.pass_on, name))
+    swaps = table.select(*keys, F.inline(F.array("before", "after")))
+
+    def announce(batch: DataFrame, batch_id: int) -> None:
+        same_row = batch.groupBy([column for column in changelog.columns if column != "seq"])
+        is_held = F.bool_or(F.col("weight") != 0).alias("is_held")
+        net = same_row.agg(F.max("seq").alias("seq"), F.sum("weight").cast("int").alias("weight"), is_held)
+        matters = is_announced | (has_value & ((F.col("weight") < 0) | ~F.col("is_held")))
+        job.pass_on(name, net.where(matters).select(arrived.columns), batch_id)
+
+    job.each_batch(name, combine(swaps, arrived), announce)
     return changes.where(has_value)
 
 
+def follow_totals(
+    job: Job,
+    name: str,
+    changes: DataFrame,
+    by: Sequence[str],
+    terms: Mapping[str, Column],
+    handle: Callable[[DataFrame, int], None],
+) -> None:
+    """Declare a step that sums ``terms`` over the live rows of each group of signed ``changes``.
+
+    ``handle`` gets the groups whose totals a batch has changed, with those as the structs ``before``
+    and ``after``. For a new group ``before`` is null.
+    """
+    signed = {total: (F.col("weight") * term).cast("bigint") for total, term in terms.items()}
+    steps = changes.withColumns({**signed, _ROWS: F.lit(1).cast("bigint")}).select(*by, *terms, _ROWS)
+    so_far = steps.groupBy(*by).agg(F.struct(*[F.sum(total).alias(total) for total in (*terms, _ROWS)]).alias("state"))
+
+    def compare(batch: DataFrame, batch_id: int) -> None:
+        after = {total: F.max(F.col("state")[total]) for total in (*terms, _ROWS)}
+        before = F.struct(*[(after[total] - F.sum(total)).alias(total) for total in terms])
+        groups = batch.groupBy(*by).agg(
+            F.when(after[_ROWS] > F.sum(_ROWS), before).alias("before"),
+            F.struct(*[after[total].alias(total) for total in terms]).alias("after"),
+        )
+        handle(groups.where(~F.col("before").eqNullSafe(F.col("after"))), batch_id)
+
+    job.each_batch(name, combine(so_far, steps), compare)
+
+
 def live_count() -> Column:
     """Over signed changes, the number of live rows."""
     return F.sum("weight")

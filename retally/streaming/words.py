@@ -17,7 +17,7 @@ from retally.sources.topics import FolderTopics
 from retally.streaming import topics
 from retally.streaming.job import Job
 from retally.streaming.locations import Output, Source, open_source
-from retally.streaming.records import checked, from_json_topic, to_json_topic, to_topic, with_rejects
+from retally.streaming.records import from_json_topic, reject_records, to_json_topic, to_topic
 
 
 def word_count_job(
@@ -25,11 +25,15 @@ def word_count_job(
 ) -> Job:
     """Publish each word's running count as 8 big-endian bytes, once per batch that changes it."""
     job = Job(spark, output, state)
-    lines = checked(decode_lines(open_source(spark, source)), strict)
-    counts = word_counts(lines.where(F.col("reason").isNull()))
-    records = to_topic(counts, topics.WORD_COUNTS, "word", to_big_endian(F.col("count")))
-    raw = lines.withColumn("value", F.col("value").cast("binary"))
-    job.publish("counts", with_rejects(records, raw, topics.WORD_REJECTS))
+    per_batch = job.stage(
+        "words",
+        decode_lines(open_source(spark, source)),
+        keep=lambda lines: word_counts(lines.where(F.col("reason").isNull())),
+        publish=lambda lines: reject_records(lines, topics.WORD_REJECTS),
+        strict=strict,
+    )
+    counts = per_batch.groupBy("word").agg(to_big_endian(F.sum("count")).alias("bytes"))
+    job.publish("counts", to_topic(counts, topics.WORD_COUNTS, "word", "bytes"))
     return job
 
 

@@ -6,7 +6,9 @@ Times straddle the epoch and have microseconds, and ``seq`` runs from negative t
 import json
 import random
 
+from retally.plans.archive import MESSAGE_SCHEMA
 from retally.plans.outbox import SEND_SCHEMA
+from retally.streaming import topics
 from tests.support import append_file, record
 
 DAY_MS = 86_400_000
@@ -100,6 +102,25 @@ def transaction_sends(seed=5, size=120):
     return sends + [sends[5]] * 60 + sends[::3]
 
 
+def broker_messages(seed=6):
+    """The four logs, dealt over uneven partitions with unrelated offsets."""
+    rng = random.Random(seed)
+    logs = {
+        topics.RATING_ACTIONS: rating_actions(),
+        topics.TRANSACTIONS: account_transactions(),
+        topics.COLOUR_LINES: colour_lines(),
+        topics.TEXT_LINES: text_lines(),
+    }
+    messages = []
+    for topic, records in logs.items():
+        offsets = [2**32, 0, 900]
+        for _, *content in records:
+            partition = rng.choice([0, 0, 0, 1, 2])
+            offsets[partition] += rng.choice([0, 1, 1, 1, 5, 100_000])
+            messages.append((rng.getrandbits(60), topic, partition, offsets[partition], *content))
+    return messages
+
+
 def write_datasets(folder):
     for make in (rating_actions, account_transactions, colour_lines, text_lines):
         records = make()
@@ -107,5 +128,6 @@ def write_datasets(folder):
         append_file(folder / f"{make.__name__}.parquet", records[::2])
         append_file(folder / f"{make.__name__}.parquet", records[1::2])
     append_file(folder / "transaction_sends.parquet", transaction_sends(), SEND_SCHEMA)
+    append_file(folder / "broker_messages.parquet", broker_messages(), MESSAGE_SCHEMA)
     documents = [(seq, value) for seq, _, _, value in text_lines()]
     append_file(folder / "documents.parquet", documents, "doc_id bigint, text string")

@@ -2,11 +2,13 @@
 
 import struct
 from collections import defaultdict
+from datetime import timedelta
 
 import pytest
 
-from retally.sources.broker import Broker
+from retally.sources.broker import BY_OFFSET, BY_TIME, Broker
 from retally.streaming import topics
+from retally.streaming.accounts import relay_job
 from retally.streaming.applications import broker_job
 from retally.streaming.locations import open_output, open_source
 from tests.support import EPOCH, action, append_file, payment
@@ -32,11 +34,14 @@ class StandInBroker(Broker):
         for message in messages.collect():
             self.sent[message.topic].append(message)
 
-    def run(self, application_id, topic, *messages):
-        """Add messages, given as partition, offset, key and value, and let the job take them."""
-        rows = [(key, value, partition, offset, EPOCH) for partition, offset, key, value in messages]
+    def run(self, application_id, topic, *messages, order=BY_TIME):
+        """Add messages, given as partition, offset, key, value and perhaps a second, and let the job take them."""
+        rows = [
+            (key, value, partition, offset, EPOCH + timedelta(seconds=sum(second)))
+            for partition, offset, key, value, *second in messages
+        ]
         append_file(self.home / topic, rows, MESSAGES)
-        broker_job(self, application_id, str(self.home / "state")).drain()
+        broker_job(self, application_id, str(self.home / "state"), order).drain()
 
     def last(self, topic):
         return {message.key.decode(): message.value for message in self.sent[topic]}
@@ -47,13 +52,43 @@ def broker(spark, tmp_path):
     return StandInBroker(spark, tmp_path)
 
 
-def test_a_later_batch_wins_even_from_a_partition_with_lower_offsets(broker):
+@pytest.mark.parametrize("cuts", [[slice(6)], [slice(4, 6), slice(2), slice(2, 4)]], ids=["one", "three"])
+def test_batch_cuts_do_not_change_which_message_is_later(broker, cuts):
+    messages = [
+        (0, 900, None, b"ann,blue", 1),
+        (0, 901, None, b"bo,green", 4),
+        (1, 0, None, b"ann,red", 2),
+        (1, 1, None, b"cy,blue", 5),
+        (2, 2**33, None, b"bo,blue", 3),
+        (2, 2**33 + 1, None, b"cy,red", 5),
+    ]
+    for cut in cuts:
+        broker.run("favourite-colour", topics.COLOUR_LINES, *messages[cut])
+    counts = {colour: int.from_bytes(raw) for colour, raw in broker.last(topics.COLOUR_COUNTS).items()}
+    assert counts == {"red": 2, "green": 1, "blue": 0}
+
+
+def test_offsets_can_decide_where_senders_clocks_cannot_be_trusted(broker):
+    messages = (0, 1, None, b"ann,blue", 9), (0, 2, None, b"ann,red", 1)
+    broker.run("favourite-colour", topics.COLOUR_LINES, *messages, order=BY_OFFSET)
+    assert broker.last(topics.COLOUR_COUNTS) == {"red": struct.pack(">q", 1), "blue": bytes(8)}
+
+
+def test_the_relay_sends_each_transaction_of_a_log_once(spark, broker, tmp_path):
+    for records in ([payment(2, "ann", 6), payment(1, "ann", 5)], [], [payment(3, "ann", 7)]):
+        append_file(tmp_path / "log", records)
+        relay_job(spark, str(tmp_path / "log"), broker, str(tmp_path / "relay")).drain()
+    expected = [(b"ann", payment(0, "ann", amount)[-1].encode()) for amount in (5, 6, 7)]
+    assert [(message.key, message.value) for message in broker.sent[topics.TRANSACTIONS]] == expected
+
+
+def test_a_later_message_wins_even_from_a_partition_with_lower_offsets(broker):
     def payload(rating):
         return action(0, "ann", "a", rating)[-1].encode()
 
     broker.run("rating-stats", topics.RATING_ACTIONS, (0, 901, None, payload(5)), (0, 900, None, payload(2)))
     assert broker.last(topics.USER_SUMS) == {"ann": b"5"}
-    broker.run("rating-stats", topics.RATING_ACTIONS, (1, 0, None, payload(None)), (1, 1, b"k", b"{"))
+    broker.run("rating-stats", topics.RATING_ACTIONS, (1, 0, None, payload(None), 1), (1, 1, b"k", b"{", 1))
     assert broker.last(topics.DISTRIBUTION) == {"2": b"0", "5": b"0"}
     assert broker.last(topics.RATING_CHANGELOG) == {"ann-a": None}
     assert len(broker.sent[topics.RATING_CHANGELOG]) == 3
@@ -70,7 +105,7 @@ def test_a_keys_changelog_records_reach_the_broker_in_order(broker):
     assert broker.last(topics.COLOUR_COUNTS) == {"red": struct.pack(">q", 1), "blue": bytes(8)}
 
 
-def test_jobs_start_at_the_earliest_offset_and_resume_under_their_id(broker):
+def test_jobs_start_at_the_earliest_offset_and_resume_under_their_id(spark, broker):
     value = payment(0, "ann", 5, 9)[-1].encode()
     broker.run("account-balance", topics.TRANSACTIONS, (0, 0, b"ann", value))
     broker.run("account-balance", topics.TRANSACTIONS, (0, 1, b"ann", value))
@@ -79,6 +114,7 @@ def test_jobs_start_at_the_earliest_offset_and_resume_under_their_id(broker):
         "kafka.bootstrap.servers": "broker.invalid:9092",
         "subscribe": topics.TRANSACTIONS,
         "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": str(1_000_000 * spark.sparkContext.defaultParallelism),
         "kafka.acks": "all",
         "kafka.enable.idempotence": "true",
     }

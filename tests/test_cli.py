@@ -3,11 +3,15 @@
 import pytest
 
 from retally.cli import main
+from retally.functions.clock import HOUR_MS
+from retally.plans import archive
 from retally.plans.outbox import SEND_SCHEMA
 from retally.sources.logs import read_log
 from retally.sources.topics import FolderTopics
 from retally.streaming import topics
-from tests.support import append_file, lines, rows_of
+from retally.streaming.activity import read_windowed_counts
+from tests import awkward
+from tests.support import action, append_file, lines, payment, rows_of
 
 pytestmark = pytest.mark.usefixtures("two_partitions")
 
@@ -28,6 +32,32 @@ def test_job(spark, tmp_path):
     assert rows_of(output.last_records(topics.BOOK_ACTION_COUNTS)) == [("1", "2")]
 
 
+def test_flags_reach_only_the_jobs_that_have_them(spark, tmp_path):
+    append_file(tmp_path / "input", [payment(1, "ann", 5)])
+    places = [f"--{name}={tmp_path / name}" for name in ("input", "output", "state")]
+    assert main(["job", "account-balance", *places, "--drain", "--initial-count=0"]) == 0
+    output = FolderTopics(spark, str(tmp_path / "output"))
+    assert rows_of(output.last_records(topics.ACCOUNT_STATUS)) == [("ann", '{"count":1,"balance":5,"time":0}')]
+    with pytest.raises(SystemExit, match="account-balance takes no --retention"):
+        main(["job", "account-balance", *places, "--retention=1"])
+
+
+def test_retention_releases_old_windows(spark, tmp_path):
+    places = [f"--{name}={tmp_path / name}" for name in ("input", "output", "state")]
+    for seq, hour in enumerate([10, 8]):
+        append_file(tmp_path / "input", [action(seq, "ann", "a", 4, hour * HOUR_MS)])
+        assert main(["job", "rating-stats", *places, "--drain", "--retention=1.5"]) == 0
+    windows = read_windowed_counts(FolderTopics(spark, str(tmp_path / "output")))
+    assert rows_of(windows, "window_start_ms") == [(10 * HOUR_MS,)]
+
+
+def test_archive(spark, tmp_path):
+    append_file(tmp_path / "messages", awkward.broker_messages()[:3], archive.MESSAGE_SCHEMA)
+    assert main(["archive", f"--messages={tmp_path}/messages", f"--archive={tmp_path}/logs"]) == 0
+    log = read_log(spark, archive.log_path(f"{tmp_path}/logs", topics.RATING_ACTIONS))
+    assert rows_of(log, "seq") == [(1,), (2,), (3,)]
+
+
 def test_report(spark, tmp_path):
     append_file(tmp_path / "colour_lines.parquet", lines("ann,red"))
     assert main(["report", "colour_counts", f"--data={tmp_path}", f"--output={tmp_path}/out"]) == 0
@@ -36,8 +66,11 @@ def test_report(spark, tmp_path):
 
 def test_publish(spark, tmp_path):
     append_file(tmp_path / "sends", [(1, "ann", 5, 9)] * 2, SEND_SCHEMA)
-    assert main(["publish", f"--sends={tmp_path}/sends", f"--log={tmp_path}/log"]) == 0
+    command = ["publish", f"--sends={tmp_path}/sends", f"--log={tmp_path}/log"]
+    assert main(command) == 0
+    assert main([*command, f"--to={tmp_path}/topics", f"--state={tmp_path}/state"]) == 0
     assert rows_of(read_log(spark, f"{tmp_path}/log"), "seq", "key") == [(1, "ann")]
+    assert rows_of(read_log(spark, f"{tmp_path}/topics/{topics.TRANSACTIONS}"), "seq", "key") == [(1, "ann")]
 
 
 def test_check_fails_on_a_bad_record(tmp_path, capsys):

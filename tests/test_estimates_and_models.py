@@ -191,14 +191,23 @@ def test_planted_oddities_score_highest(spark):
         for day in range(60)
         for offset, (customer, size, hour) in enumerate([("ann", 10, 9), ("bo", 9000, 22)])
     ]
-    odd_amount = payment(500, "ann", 9000, ts_ms=9 * HOUR_MS)
+    odd_amount = payment(500, "ann", 9000, ts_ms=60 * DAY_MS + 9 * HOUR_MS)
     odd_hour = payment(501, "ann", 11, ts_ms=22 * HOUR_MS)
-    newcomer = payment(502, "cy", 12, ts_ms=9 * HOUR_MS)
-    log = frame(spark, [*usual, odd_amount, odd_hour, newcomer])
+    odd_sign = payment(502, "ann", -11, ts_ms=61 * DAY_MS + 9 * HOUR_MS)
+    burst = [payment(600 + at, "bo", 9001, ts_ms=22 * HOUR_MS + 1 + at) for at in range(30)]
+    newcomer = payment(400, "cy", 12, ts_ms=9 * HOUR_MS)
+    log = frame(spark, [*usual, odd_amount, odd_hour, odd_sign, *burst, newcomer])
     scored = anomalies.score_transactions(account_plans.transactions(account_plans.decode_transactions(log)))
     scores = dict(rows_of(scored, "seq", "anomaly_score"))
-    assert len(scores) == 123
-    assert sorted(scores, key=scores.get)[-2:] == [501, 500]
+    assert len(scores) == 154
+    assert sorted(sorted(scores, key=scores.get)[-33:]) == [500, 501, 502, *range(600, 630)]
+
+
+def test_most_card_payments_fit_their_customers_habits(spark, medium_data):
+    scored = accounts.card_anomaly_scores(spark, medium_data).toPandas()
+    assert np.isfinite(scored.anomaly_score).all()
+    assert scored.timing_share.median() > 2 * 3 / 24
+    assert scored.sign_share.median() > 0.9
 
 
 def test_every_transaction_gets_a_finite_score(spark, awkward_data):

@@ -14,7 +14,7 @@ from retally.streaming import accounts, activity, ratings, sessions, topics, wor
 from retally.streaming.rating_aggregates import rating_aggregates_job
 from tests import awkward
 from tests.runs import CrashingTopics, Runs
-from tests.support import action, append_file, assert_matches_sql, frame, record, rows_of
+from tests.support import action, append_file, assert_matches_sql, frame, payment, record, rows_of
 
 pytestmark = pytest.mark.usefixtures("two_partitions")
 
@@ -65,6 +65,13 @@ def test_extremes_forget_replaced_and_deleted_ratings(spark, tmp_path):
     }
 
 
+def test_the_variance_of_large_ratings_is_exact(spark, tmp_path):
+    runs = Runs(spark, tmp_path, rating_aggregates_job)
+    sizes = [10**9, 10**9 + 1, 2**62, 2**62 + 1]
+    runs.deliver([action(seq, seq, seq // 2, size) for seq, size in enumerate(sizes)])
+    assert [book["variance"] for book in last_objects(runs, topics.RATING_AGGREGATES).values()] == [0.25, 0.25]
+
+
 def test_the_caller_chooses_the_grouping_and_the_aggregates(spark, tmp_path):
     aggregates = {"median": F.percentile("points", 0.5, F.col("ratings"))}
     options = {"by": F.substring("user_id", 1, 1), "aggregates": aggregates}
@@ -83,6 +90,16 @@ def test_an_untouched_book_enters_the_leaderboard_when_another_falls(spark, tmp_
     assert rows_of(ratings.read_leaderboard(runs.output)) == []
 
 
+def test_the_leaderboard_does_not_read_the_long_tail(spark, tmp_path, stored_rows_opened):
+    runs = Runs(spark, tmp_path, ratings.leaderboard_job, size=2)
+    leaders = [(user, book) for book, readers in (("a", 9), ("b", 4), ("c", 3)) for user in range(readers)]
+    pairs = [*leaders, *(("ann", book) for book in range(5000))]
+    runs.deliver([action(seq, *pair, 1) for seq, pair in enumerate(pairs)])
+    runs.deliver([action(9000 + user, user, "b", None) for user in range(2)])
+    assert rows_of(ratings.read_leaderboard(runs.output)) == [(1, "a", 9), (2, "c", 3)]
+    assert 0 < sum(stored_rows_opened) < 20
+
+
 def test_a_change_on_either_side_of_the_join_is_published(spark, tmp_path):
     colour_log = tmp_path / "colours"
 
@@ -140,9 +157,12 @@ def test_ingest_writes_each_record_once_when_one_table_falls_behind(spark, tmp_p
     append_file(runs.input, log[300:600])
     interrupted = runs.job()
     interrupted.start()
-    interrupted.queries[1].stop()
-    interrupted.queries[0].processAllAvailable()
+    reading, landing, quarantining = interrupted.queries
+    quarantining.stop()
+    reading.processAllAvailable()
+    landing.processAllAvailable()
     interrupted.stop()
+    assert sum(batch.numInputRows for batch in reading.recentProgress) == 300
     runs.deliver(log[600:])
 
     report = activity.ingest_report(runs.output)
@@ -164,6 +184,33 @@ def test_the_status_feed_survives_a_crash_after_its_write(spark, tmp_path, awkwa
     assert_matches_sql(feed, accounts_sql.STATUS_FEED, awkward_data)
 
 
+def test_the_status_feed_refuses_a_batch_that_is_out_of_order(spark, tmp_path):
+    runs = Runs(spark, tmp_path, accounts.status_feed_job)
+    runs.deliver([payment(3, "ann", 1)], [payment(1, "bo", 1)])
+    with pytest.raises(StreamingQueryException, match="seq 2 of 'ann' arrived after seq 3"):
+        runs.deliver([payment(2, "ann", 1), payment(4, "bo", 1)])
+    assert len(runs.batches(topics.ACCOUNT_FEED)) == 2
+
+
+def test_a_batch_of_sessions_reads_only_its_own_days(spark, tmp_path, stored_rows_opened):
+    runs = Runs(spark, tmp_path, sessions.sessions_job)
+    users, days = 10, 40
+    noons = [action(seq, seq % users, "a", 1, seq // users * DAY_MS + 12 * HOUR_MS) for seq in range(users * days)]
+    runs.deliver(noons)
+    stored_rows_opened.clear()
+    runs.deliver([action(1000 + day, 0, "b", 1, day * DAY_MS + 12 * HOUR_MS + 1) for day in (0, days - 1)])
+    assert 0 < sum(stored_rows_opened) < 6 * users
+    assert rows_of(sessions.read_sessions(runs.output).groupBy("books").count()) == [(1, users * days - 2), (2, 2)]
+
+
+def test_a_session_grows_backwards_and_forwards_over_midnight(spark, tmp_path):
+    runs = Runs(spark, tmp_path, sessions.sessions_job)
+    for seq, minute in enumerate([10, -10, 35, -35]):
+        runs.deliver([action(seq, "ann", seq % 3, 1, DAY_MS + minute * MINUTE_MS)])
+    start, end = DAY_MS - 35 * MINUTE_MS, DAY_MS + 35 * MINUTE_MS
+    assert rows_of(sessions.read_sessions(runs.output)) == [("ann", start, end, 4, 0, 3)]
+
+
 def test_a_late_action_bridges_two_sessions(spark, tmp_path):
     runs = Runs(spark, tmp_path, sessions.sessions_job)
     runs.deliver(

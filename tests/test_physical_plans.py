@@ -5,10 +5,10 @@ import pytest
 from retally.queries import accounts, activity, colours, quality, rating_history, ratings
 
 
-@pytest.fixture
-def plan_of(spark, small_data, capsys):
+@pytest.fixture(params=["small_data", "large_data"])
+def plan_of(spark, request, capsys):
     def explain(query):
-        query(spark, small_data).explain()
+        query(spark, request.getfixturevalue(request.param)).explain()
         return capsys.readouterr().out
 
     return explain

@@ -11,6 +11,8 @@ from retally.queries import (
     colours_sql,
     discovery,
     discovery_sql,
+    messages,
+    messages_sql,
     quality,
     quality_sql,
     rating_history,
@@ -81,6 +83,9 @@ STATEMENTS = {
     rating_streams.book_leaderboard_stream: rating_streams_sql.LEADERBOARD,
     rating_streams.rating_sessions_stream: rating_streams_sql.SESSIONS,
     rating_streams.user_ratings_colour_join_stream: rating_streams_sql.USER_PROFILES,
+    messages.broker_topic_jobs: messages_sql.LAST_BROKER_RECORDS,
+    messages.topic_archive_job: messages_sql.ARCHIVED_MESSAGES,
+    messages.topic_partition_audit: messages_sql.PARTITION_AUDIT,
     quality.rejected_records: quality_sql.REJECTED_RECORDS,
     quality.strict_input_gate: quality_sql.VERDICTS,
     quality.payload_field_profile: quality_sql.FIELD_PROFILE,
