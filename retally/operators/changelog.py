@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from retally.functions.numbers import safe_ratio
 from retally.operators.running import running, with_previous
+from retally.scratch import table_chain
 
 
 def latest(log: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
@@ -83,9 +84,10 @@ def live_value_count_history(
     log: DataFrame, keys: Sequence[str], value: str, order: str = "seq"
 ) -> DataFrame:
     """Every ``count`` that :func:`live_value_counts` passes through, retractions first."""
-    changes = signed_changes(log, keys, value, order).select(order, "weight", value)
     count = (F.sum, F.col("weight").cast("bigint"))
-    return running(changes, [value], {"count": count}, order=[order, "weight"])
+    with table_chain():
+        changes = signed_changes(log, keys, value, order).select(order, "weight", value)
+        return running(changes, [value], {"count": count}, order=[order, "weight"])
 
 
 def daily_changes(log: DataFrame, keys: Sequence[str], value: str, order: str = "seq") -> DataFrame:

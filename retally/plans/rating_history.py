@@ -10,6 +10,7 @@ from retally.functions.numbers import safe_ratio
 from retally.operators import changelog
 from retally.operators.running import running, with_next, with_previous
 from retally.plans.ratings import PAIR, record_key
+from retally.scratch import table_chain
 
 NO_RATING = "none"
 
@@ -29,17 +30,19 @@ def statistics_history(valid: DataFrame) -> DataFrame:
 
     An action that deletes nothing gives no row.
     """
-    steps = with_previous(valid.select("seq", *PAIR, "points"), PAIR, {"before": "points"})
     count_change, sum_change = net_change(F.col("before"), F.col("points"))
-    history = steps.where(F.coalesce("before", "points").isNotNull()).select(
-        "seq", *PAIR, count_change.alias("count_change"), sum_change.alias("sum_change")
-    )
     figures = []
-    for side in ("user", "book"):
-        count, total = f"{side}_count", f"{side}_sum"
-        totals = {count: (F.sum, F.col("count_change")), total: (F.sum, F.col("sum_change"))}
-        history = running(history, [f"{side}_id"], totals)
-        figures += [count, total, safe_ratio(F.col(total), F.col(count)).alias(f"{side}_average")]
+    with table_chain() as release_earlier:
+        steps = with_previous(valid.select("seq", *PAIR, "points"), PAIR, {"before": "points"})
+        history = steps.where(F.coalesce("before", "points").isNotNull()).select(
+            "seq", *PAIR, count_change.alias("count_change"), sum_change.alias("sum_change")
+        )
+        for side in ("user", "book"):
+            count, total = f"{side}_count", f"{side}_sum"
+            totals = {count: (F.sum, F.col("count_change")), total: (F.sum, F.col("sum_change"))}
+            history = running(history, [f"{side}_id"], totals)
+            figures += [count, total, safe_ratio(F.col(total), F.col(count)).alias(f"{side}_average")]
+            release_earlier()
     return history.select("seq", *PAIR, *figures)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -46,21 +46,42 @@ def materialize(frame: DataFrame, spark: SparkSession | None = None) -> DataFram
     """Compute ``frame`` once, and read the stored rows back in its own session or in ``spark``."""
     spark = spark or frame.sparkSession
     path = scratch_path(spark, "table")
-    made = _short_lived.get()
-    if made is not None:
-        made.append(Folder(spark, path))
+    _track([Folder(spark, path)])
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
 @contextmanager
-def short_lived_tables() -> Iterator[None]:
+def short_lived_tables() -> Iterator[list[Folder]]:
     """Remove the tables materialized inside the block when it ends, as a micro-batch should."""
     made: list[Folder] = []
     token = _short_lived.set(made)
     try:
-        yield
+        yield made
     finally:
         _short_lived.reset(token)
         for table in made:
             table.remove()
+
+
+@contextmanager
+def table_chain() -> Iterator[Callable[[], None]]:
+    """For steps that each need only the table materialized last. Only that one outlives the block.
+
+    The block gets a function that removes the earlier ones at once, to call between long steps.
+    """
+    with short_lived_tables() as made:
+
+        def release_earlier() -> None:
+            while len(made) > 1:
+                made.pop(0).remove()
+
+        yield release_earlier
+        last = [made.pop()] if made else []
+    _track(last)
+
+
+def _track(tables: list[Folder]) -> None:
+    made = _short_lived.get()
+    if made is not None:
+        made.extend(tables)

@@ -80,10 +80,25 @@ def test_a_replay_delivers_every_record_once_and_in_order(spark, tmp_path):
     assert seen == [[(seq,) for seq in range(1, end + 1)] for end in (4, 8, 12)]
 
 
-def test_scratch_tables_go_to_the_shared_folder_and_short_lived_ones_are_removed(spark):
-    def files_of(table):
-        return [Path(file.removeprefix("file://")) for file in table.inputFiles()]
+def files_of(table):
+    return [Path(file.removeprefix("file://")) for file in table.inputFiles()]
+
 
+def test_a_chain_leaves_only_its_last_table_to_the_block_around_it(spark):
+    def written():
+        return files_of(scratch.materialize(spark.range(3)))[0]
+
+    with scratch.short_lived_tables():
+        with scratch.table_chain() as release_earlier:
+            files = [written(), written()]
+            release_earlier()
+            assert [file.exists() for file in files] == [False, True]
+            files.append(written())
+        assert [file.exists() for file in files] == [False, False, True]
+    assert not files[-1].exists()
+
+
+def test_scratch_tables_go_to_the_shared_folder_and_short_lived_ones_are_removed(spark):
     lasting = files_of(scratch.materialize(spark.range(3)))
     with scratch.short_lived_tables():
         passing = files_of(scratch.materialize(spark.range(3)))
