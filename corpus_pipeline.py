@@ -19,7 +19,7 @@ from retally.llm.line_dedup import remove_repeated_lines
 from retally.llm.mixing import apply_mix, plan_mix
 from retally.llm.queries import read_table, rotating_weights
 from retally.llm.simhash import drop_near_duplicates
-from retally.scratch import materialize
+from retally.scratch import materialize, table_chain
 from retally.session import build_session
 
 
@@ -65,8 +65,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the mix."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    with table_chain() as release_earlier:
+        for _, stage in STAGES:
+            docs = materialize(stage(spark, docs, sf_dir))
+            release_earlier()
     return docs
 
 
