@@ -78,7 +78,7 @@ def classify_quality(docs: DataFrame, labels: DataFrame, **settings: float) -> D
     """Learn from ``labels`` (``doc_id``, ``label``); return ``doc_id``, ``ridge_score`` and ``score``.
 
     ``score`` is the chance of label 1, and ``settings`` go to :func:`fit_quality_model`. Every row
-    gets a result, also a repeated one or one without an id, and equal texts score the same. A null
+    gets a result, also a repeated one or one without an id, and equal texts score alike. A null
     text scores as the empty one. Without any usable label all scores are 0.5.
     """
     described = materialize(docs.select("doc_id", text_statistics("text").alias("statistics")))

@@ -16,6 +16,8 @@ from retally.operators.lookup import lookup
 from retally.scratch import materialize
 
 _HASH_SEED = 42
+# Bits take a byte each while they are counted, so a long text is counted in steps.
+_HASHES_PER_STEP = 1 << 15
 
 
 def simhash(text: Column | str, shingle_words: int = 4) -> Column:
@@ -30,7 +32,10 @@ def simhash(text: Column | str, shingle_words: int = 4) -> Column:
         shifted = (islice(words, start, None) for start in range(min(shingle_words, len(words))))
         shingles = map(b" ".join, zip(*shifted))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
-        ones = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.int32)
+        ones = np.zeros(64, np.int64)
+        for start in range(0, len(hashes), _HASHES_PER_STEP):
+            bits = np.unpackbits(hashes[start : start + _HASHES_PER_STEP].view(np.uint8))
+            ones += bits.reshape(-1, 64).sum(axis=0, dtype=np.uint16)
         return np.packbits(ones > len(hashes) // 2).view(np.int64).item()
 
     return per_text(fingerprint, "bigint", text)
