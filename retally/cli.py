@@ -29,7 +29,7 @@ from retally.sources.broker import BY_OFFSET, BY_TIME
 from retally.sources.logs import SchemaError
 from retally.streaming.accounts import relay_job
 from retally.streaming.applications import JOBS
-from retally.streaming.locations import open_output, open_source
+from retally.streaming.locations import Input, open_output
 
 _QUERY_MODULES = (
     words,
@@ -151,7 +151,7 @@ def _job(arguments: argparse.Namespace) -> None:
     if unknown:
         raise SystemExit(f"{arguments.name} takes no {_JOB_FLAGS[min(unknown)]}")
     spark = build_session(arguments.master)
-    source = open_source(spark, arguments.input, dict(arguments.option), _ORDERS[arguments.order])
+    source = Input(arguments.input, dict(arguments.option), _ORDERS[arguments.order])
     output = open_output(spark, arguments.output, dict(arguments.option))
     job = JOBS[arguments.name](spark, source, output, arguments.state, **settings)
     if arguments.drain:

@@ -45,16 +45,17 @@ def stream_log(
     path: str,
     options: Mapping[str, str] | None = None,
     schema: StructType | str = LOG_SCHEMA,
+    bounded: bool = True,
 ) -> DataFrame:
     """A log as a stream, from its earliest record; ``options`` go to Spark's file source.
 
-    Unless they limit a batch, it takes about ``spark.retally.batchBytes``, or else 128 MiB per core.
+    If they set no limit, a ``bounded`` batch takes ``spark.retally.batchBytes``, or 128 MiB per core.
     """
     if Folder(spark, path).is_file():
         # The file source takes folders and patterns only, so name the file by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
     options = {"recursiveFileLookup": "true", "maxFileAge": _ANY_FILE_AGE, **(options or {})}
-    if not any(name.lower().endswith("pertrigger") for name in options):
+    if bounded and not any(name.lower().endswith("pertrigger") for name in options):
         usual = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
         options["maxBytesPerTrigger"] = spark.conf.get(BATCH_BYTES_SETTING, str(usual))
     return spark.readStream.schema(schema).options(**options).parquet(path)

@@ -57,7 +57,7 @@ def status_feed_job(
     history already published fails instead, and publishes nothing.
     """
     job = Job(spark, output, state)
-    valid = accounts.transactions(accounts.decode_transactions(open_source(spark, source)))
+    valid = accounts.transactions(accounts.decode_transactions(open_source(spark, source, in_order=True)))
     seq_type = valid.schema["seq"].dataType.simpleString()
     balances = Memory(job, "balances", f"{accounts.BALANCE_SCHEMA}, last_seq {seq_type}", ["customer"])
 
@@ -84,7 +84,8 @@ def relay_job(spark: SparkSession, source: Source, output: Output, state: str) -
     A broker may get a batch twice after a failure; the ``seq`` header tells the copies apart.
     """
     job = Job(spark, output, state)
-    job.publish("relay", to_topic(open_source(spark, source), topics.TRANSACTIONS, "key", "value", "seq", "ts"))
+    log = open_source(spark, source, in_order=True)
+    job.publish("relay", to_topic(log, topics.TRANSACTIONS, "key", "value", "seq", "ts"))
     return job
 
 

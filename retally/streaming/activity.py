@@ -53,7 +53,7 @@ def windowed_counts_job(
 ) -> Job:
     """Publish the windowed counts, again when a late action changes one, until it is released."""
     job = Job(spark, output, state)
-    valid = ratings.actions(ratings.decode_actions(open_source(spark, source)))
+    valid = ratings.actions(ratings.decode_actions(open_source(spark, source, in_order=True)))
     job.publish("windows", windowed_count_records(valid, retention_ms))
     return job
 

@@ -24,6 +24,7 @@ from retally.streaming.locations import Output, open_output
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_TENDING_SECONDS = 0.5
 _BETWEEN_STEPS = "between-steps"
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
@@ -155,7 +156,7 @@ class Job:
         """Tend the job until a step fails or ``until`` holds; then stop it and raise any failure."""
         try:
             for query in cycle(self.queries):
-                if query.awaitTermination(0.5) or until():
+                if query.awaitTermination(_TENDING_SECONDS) or until():
                     break
                 self._discard_passed_on()
         finally:
@@ -193,7 +194,8 @@ class Job:
             if step.follows:
                 query.processAllAvailable()
             else:
-                query.awaitTermination()
+                while not query.awaitTermination(_TENDING_SECONDS):
+                    self._discard_passed_on()
 
     def _discard_passed_on(self) -> None:
         """Remove rows that this run passed between steps, once every step that reads them has committed."""

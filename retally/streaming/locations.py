@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,7 +11,16 @@ from retally.sources.broker import BY_TIME, Broker
 from retally.sources.logs import stream_log
 from retally.sources.topics import FolderTopics
 
-Source = str | DataFrame
+
+class Input(NamedTuple):
+    """A ``location`` with ``options`` for Spark's reader and, for a topic, the ``order`` of its messages."""
+
+    location: str
+    options: Mapping[str, str] | None = None
+    order: Sequence[str] = BY_TIME
+
+
+Source = str | Input | DataFrame
 """A log's Parquet path, a topic as ``kafka://servers/topic``, or a stream with a log's columns."""
 
 Output = str | FolderTopics | Broker
@@ -19,21 +29,21 @@ Output = str | FolderTopics | Broker
 _BROKER_SCHEME = "kafka://"
 
 
-def open_source(
-    spark: SparkSession, source: Source, options: Mapping[str, str] | None = None, order: Sequence[str] = BY_TIME
-) -> DataFrame:
+def open_source(spark: SparkSession, source: Source, in_order: bool = False) -> DataFrame:
     """The stream of log records that ``source`` names.
 
-    ``options`` go to Spark's reader, and ``order`` to :func:`retally.sources.broker.as_log`.
+    A backlog comes in bounded batches. Files written together have no order among them, though, so
+    a job that needs its batches ``in_order`` gets all waiting files at once, unless options say otherwise.
     """
     if isinstance(source, DataFrame):
         return source
-    if source.startswith(_BROKER_SCHEME):
-        servers, _, topic = source.removeprefix(_BROKER_SCHEME).partition("/")
+    location, options, order = Input(source) if isinstance(source, str) else source
+    if location.startswith(_BROKER_SCHEME):
+        servers, _, topic = location.removeprefix(_BROKER_SCHEME).partition("/")
         if not topic:
-            raise ValueError(f"{source} names no topic")
+            raise ValueError(f"{location} names no topic")
         return Broker(spark, servers, options).subscribe(topic, order)
-    return stream_log(spark, source, options)
+    return stream_log(spark, location, options, bounded=not in_order)
 
 
 def open_output(

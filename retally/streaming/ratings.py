@@ -54,7 +54,7 @@ def rating_stats_job(
     ``retention_ms`` is given.
     """
     job = Job(spark, output, state)
-    decoded = ratings.decode_actions(open_source(spark, source))
+    decoded = ratings.decode_actions(open_source(spark, source, in_order=retention_ms is not None))
     staged = job.stage("actions", decoded, keep=_typed_changelog, publish=_changelog_and_rejects, strict=strict)
     job.publish("windows", windowed_count_records(staged, retention_ms))
     changes = signed_changes(job, "live-ratings", staged.drop("ts"), PAIR, "points")

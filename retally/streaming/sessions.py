@@ -2,71 +2,62 @@
 
 Spark's session windows need a watermark, which drops late rows, or else rewrite all sessions in
 every batch, and they gather each user's actions in one task. Here time is cut into *slots* as long
-as the gap, so all of a user's actions in one slot belong to one session. Actions are reduced to
-slots by ordinary aggregation, and only slots and stored sessions are ever ordered per user.
-
-Visits and sessions are stored by day, a session under every day it reaches into. A batch reads
-only the days of its own actions and of the sessions that those join.
+as the gap, so all of a user's actions in one slot belong to one session, and only slots and known
+sessions are ever ordered per user.
+
+When sessions merge, their numbers of different books do not add up, but this does: a user's visit
+to a book is new to a session if the ``previous`` visit lies before it. So visits are counted in
+*cells*, by slot and previous slot. One step remembers each user and book's slots, and turns new
+visits into changes of cells. The next remembers each user's cells, one per pair of sessions. Both
+keep that in the state store, so a batch costs what its own users have, and never reads old actions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from retally.functions.clock import DAY_MS, MINUTE_MS, floor_to
+from retally.functions.clock import MINUTE_MS, floor_to
 from retally.plans import ratings
+from retally.plans.ratings import PAIR
 from retally.scratch import materialize
-from retally.sources.commits import batch_name
-from retally.sources.tables import KeyedTable
 from retally.sources.topics import FolderTopics
 from retally.streaming import topics
 from retally.streaming.job import Job
 from retally.streaming.locations import Output, Source, open_source
+from retally.streaming.memory import Memory
 from retally.streaming.records import combine, to_topic
 
 GAP_MS = 30 * MINUTE_MS
 
-_SPAN = "user_id string, start_us bigint, end_us bigint, actions bigint, deletes bigint"
-_VISIT_SCHEMA = f"{_SPAN}, slot bigint, book_id string, batch_id bigint"
-_VISIT_KEYS = ["slot", "user_id", "book_id", "batch_id"]
-_SESSION_SCHEMA = f"{_SPAN}, books bigint, start_ms bigint, day bigint"
-_SESSION_KEYS = ["day", "user_id", "start_ms"]
-_PUBLISHED = (
-    "user_id string, start_ms bigint, end_ms bigint, actions bigint, deletes bigint, books bigint"
-)
+_CELL_FIELDS = ("slot", "previous", "start_us", "end_us", "actions", "deletes", "books")
+_CELL = ", ".join(f"{name} bigint" for name in _CELL_FIELDS)
+_PUBLISHED = "user_id string, start_ms bigint, end_ms bigint, actions bigint, deletes bigint, books bigint"
 
 
-def sessions_job(
-    spark: SparkSession, source: Source, output: Output, state: str, gap_ms: int = GAP_MS
-) -> Job:
+def sessions_job(spark: SparkSession, source: Source, output: Output, state: str, gap_ms: int = GAP_MS) -> Job:
     """Publish each new or changed session as JSON, and a null value for each one merged away.
 
     A pause of more than ``gap_ms`` starts a new session. Keys are ``<start_ms>:<user_id>``.
     """
     job = Job(spark, output, state)
     gap_us = gap_ms * 1000
-    visits = KeyedTable(spark, (job.state / "visits").path, _VISIT_SCHEMA, _VISIT_KEYS, _day(F.col("slot")))
-    sessions = KeyedTable(spark, (job.state / "sessions").path, _SESSION_SCHEMA, _SESSION_KEYS, F.col("day"))
+    users = Memory(job, "users", f"user_id string, cells array<struct<{_CELL}>>", ["user_id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        name = batch_name(batch_id)
-        if not sessions.has(name):
-            visits.upsert(_visits(batch, gap_us).withColumn("batch_id", F.lit(batch_id)), name)
-            fresh = visits.written_by(name)
-            near = _days(F.col("start_us") - gap_us, F.col("end_us") + gap_us)
-            known = sessions.read(matching=materialize(fresh.select("user_id", near).distinct())).dropna()
-            changed = materialize(_changed_sessions(fresh, known, gap_us))
-            merged_away = changed.select("user_id", F.inline("absorbed"))
-            written = combine(_figures(changed, visits, gap_us), merged_away)
-            days = _days(F.col("start_us"), F.col("end_us"))
-            sessions.upsert(written.select("*", _in_ms("start_us").alias("start_ms"), days), name)
-        job.output.publish(_records(sessions.written_by(name)), batch_id)
-        visits.discard_superseded()
-        sessions.discard_superseded()
-
-    valid = ratings.actions(ratings.decode_actions(open_source(spark, source)))
-    job.each_batch("sessions", valid.select("user_id", "book_id", "ts", "points"), update)
+        batch = job.store(batch)
+        fresh = batch.where(F.isnull("cells")).drop("cells")
+        if fresh.isEmpty():
+            return
+        remembered = batch.where(F.isnotnull("cells")).join(fresh.select("user_id").distinct(), "user_id")
+        cells = combine(fresh, remembered.select("user_id", F.inline("cells"), F.lit(True).alias("is_known")))
+        spans = materialize(_spans(cells, gap_us))
+        merged = materialize(_by_session(cells, spans, gap_us))
+        job.output.publish(_records(merged, spans.where("is_changed")), batch_id)
+        users.remember(merged.groupBy("user_id").agg(F.collect_list(F.struct(*_CELL_FIELDS)).alias("cells")), batch_id)
+
+    job.each_batch("sessions", users.beside(_cell_changes(job, source, gap_us)), update)
     return job
 
 
@@ -76,10 +67,34 @@ def read_sessions(output: FolderTopics) -> DataFrame:
     return output.last_records(topics.SESSIONS).select(session).select("session.*")
 
 
+def _cell_changes(job: Job, source: Source, gap_us: int) -> DataFrame:
+    """Declare the steps that turn raw actions into what must be added to each user's cells."""
+    pairs = Memory(job, "pairs", "user_id string, book_id string, slots array<bigint>", PAIR)
+
+    def relink(batch: DataFrame, batch_id: int) -> None:
+        batch = job.store(batch)
+        visits = batch.where(F.isnull("slots"))
+        if visits.isEmpty():
+            return
+        before = F.flatten(F.collect_list("slots"))
+        after = F.sort_array(F.array_union(before, F.collect_set("slot")))
+        grown = batch.groupBy(PAIR).agg(before.alias("before"), after.alias("slots"))
+        grown = materialize(grown.where(F.size("slots") > F.size("before")))
+        links = grown.select("user_id", F.inline(F.concat(_links("before", -1), _links("slots", 1))))
+        changes = _summed(combine(visits, links), "slot", "previous")
+        job.pass_on("cells", changes.where(F.isnotnull("actions") | (F.col("books") != 0)), batch_id)
+        pairs.remember(grown, batch_id)
+
+    valid = ratings.actions(ratings.decode_actions(open_source(job.spark, source)))
+    staged = job.stage("visits", valid.select(*PAIR, "ts", "points"), lambda batch: _visits(batch, gap_us))
+    job.each_batch("cells", pairs.beside(staged), relink)
+    return job.follow("cells", StructType.fromDDL(f"user_id string, {_CELL}"))
+
+
 def _visits(actions: DataFrame, gap_us: int) -> DataFrame:
-    """Actions reduced to one row per user, slot and book."""
+    """Actions reduced to one row per user, book and slot."""
     time = F.unix_micros("ts")
-    return actions.groupBy("user_id", floor_to(time, gap_us).alias("slot"), "book_id").agg(
+    return actions.groupBy(*PAIR, floor_to(time, gap_us).alias("slot")).agg(
         F.min(time).alias("start_us"),
         F.max(time).alias("end_us"),
         F.count("*").alias("actions"),
@@ -87,57 +102,55 @@ def _visits(actions: DataFrame, gap_us: int) -> DataFrame:
     )
 
 
-def _changed_sessions(fresh: DataFrame, known: DataFrame, gap_us: int) -> DataFrame:
-    """The spans of the sessions that hold a fresh visit, and those they have ``absorbed``."""
-    span = F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us")
-    slots = fresh.groupBy("user_id", "slot").agg(*span)
-    stored = known.select("user_id", "start_us", "end_us", F.struct("start_us", "end_us").alias("known"))
+def _links(slots: str, sign: int) -> Column:
+    def link(slot: Column, at: Column) -> Column:
+        return F.struct(slot.alias("slot"), F.get(slots, at - 1).alias("previous"), F.lit(sign).alias("books"))
+
+    return F.transform(slots, link)
+
+
+def _span() -> tuple[Column, Column]:
+    return F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us")
+
+
+def _summed(cells: DataFrame, *by: Column | str) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("actions", "deletes", "books")]
+    return cells.groupBy("user_id", *by).agg(*_span(), *totals)
 
+
+def _spans(cells: DataFrame, gap_us: int) -> DataFrame:
+    """Each session's first ``slot`` and its end, whether it ``is_changed``, and the starts it has ``absorbed``."""
+    slots = cells.where(F.isnotnull("actions")).groupBy("user_id", "slot", "is_known").agg(*_span())
     in_time = Window.partitionBy("user_id").orderBy("start_us")
     reach = F.max("end_us").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = (
-        combine(slots, stored)
-        .withColumn("after_pause", F.col("start_us") - reach > gap_us)
-        .withColumn("number", F.count_if("after_pause").over(in_time))
-    )
-    merged = numbered.groupBy("user_id", "number").agg(
-        *span, F.collect_set("known").alias("known"), F.count("slot").alias("fresh")
-    )
-    absorbed = F.filter("known", lambda span: _in_ms(span["start_us"]) != _in_ms("start_us")).alias("absorbed")
-    return merged.where(F.col("fresh") > 0).select("user_id", "start_us", "end_us", absorbed)
-
-
-def _figures(spans: DataFrame, visits: KeyedTable, gap_us: int) -> DataFrame:
-    """Count the actions, deletes and books of the given sessions from the visits in their slots."""
-    first, last = floor_to(F.col("start_us"), gap_us), floor_to(F.col("end_us"), gap_us)
-    slots = spans.withColumn("slot", F.explode(F.sequence(first, last, F.lit(gap_us))))
-    inside = visits.read(matching=slots.select("user_id", "slot")).drop("start_us", "end_us")
-    return (
-        slots.join(inside, ["user_id", "slot"])
-        .groupBy("user_id", "start_us", "end_us")
-        .agg(
-            F.sum("actions").alias("actions"),
-            F.sum("deletes").alias("deletes"),
-            F.count_distinct("book_id").alias("books"),
-        )
+    paused = slots.withColumn("after_pause", F.col("start_us") - reach > gap_us)
+    numbered = paused.withColumn("number", F.count_if("after_pause").over(in_time))
+    known_starts = F.collect_list(F.when(F.col("is_known"), _in_ms("start_us")))
+    return numbered.groupBy("user_id", "number").agg(
+        F.min("slot").alias("slot"),
+        F.max("end_us").alias("end_us"),
+        F.bool_or(F.isnull("is_known")).alias("is_changed"),
+        F.array_remove(known_starts, _in_ms(F.min("start_us"))).alias("absorbed"),
     )
 
 
-def _records(sessions: DataFrame) -> DataFrame:
-    end = _in_ms("end_us").alias("end_ms")
-    session = F.struct("user_id", "start_ms", end, "actions", "deletes", "books")
+def _by_session(cells: DataFrame, spans: DataFrame, gap_us: int) -> DataFrame:
+    """Move both slots of each cell to the start of their sessions, and drop those with both in one."""
+    starts = spans.select("user_id", "slot", F.explode(F.sequence("slot", "end_us", F.lit(gap_us))))
+    for name in ("slot", "previous"):
+        moved = cells.join(starts.toDF("user_id", "start", name), ["user_id", name], "left")
+        cells = moved.withColumn(name, F.col("start")).drop("start")
+    return _summed(cells.where(~F.col("slot").eqNullSafe(F.col("previous"))), "slot", "previous")
+
+
+def _records(cells: DataFrame, changed: DataFrame) -> DataFrame:
+    standing = _summed(cells, "slot").join(changed, ["user_id", "slot"], "left_semi")
+    merged_away = changed.select("user_id", F.explode("absorbed").alias("start_ms"))
+    sessions = combine(standing.withColumn("start_ms", _in_ms("start_us")), merged_away)
+    session = F.struct("user_id", "start_ms", _in_ms("end_us").alias("end_ms"), "actions", "deletes", "books")
     value = F.when(F.col("actions").isNotNull(), F.to_json(session))
-    once = sessions.where(F.col("day") == _day(F.col("start_us")))
-    return to_topic(once, topics.SESSIONS, F.concat_ws(":", "start_ms", "user_id"), value)
+    return to_topic(sessions, topics.SESSIONS, F.concat_ws(":", "start_ms", "user_id"), value)
 
 
 def _in_ms(microseconds: Column | str) -> Column:
     return F.unix_millis(F.timestamp_micros(microseconds))
-
-
-def _day(microseconds: Column) -> Column:
-    return floor_to(microseconds, DAY_MS * 1000)
-
-
-def _days(start_us: Column, end_us: Column) -> Column:
-    return F.explode(F.sequence(_day(start_us), _day(end_us), F.lit(DAY_MS * 1000))).alias("day")

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from retally.functions.clock import DAY_MS, HOUR_MS, MINUTE_MS
 from retally.queries import accounts_sql, rating_streams_sql
+from retally.session import default_settings
+from retally.sources.logs import BATCH_BYTES_SETTING
 from retally.streaming import accounts, activity, ratings, sessions, topics, words
 from retally.streaming.rating_aggregates import rating_aggregates_job
 from tests import awkward
@@ -192,15 +194,25 @@ def test_the_status_feed_refuses_a_batch_that_is_out_of_order(spark, tmp_path):
     assert len(runs.batches(topics.ACCOUNT_FEED)) == 2
 
 
-def test_a_batch_of_sessions_reads_only_its_own_days(spark, tmp_path, stored_rows_opened):
+def test_the_status_feed_takes_files_that_wait_together_in_one_batch(spark, tmp_path):
+    runs = Runs(spark, tmp_path, accounts.status_feed_job)
+    append_file(runs.input, [payment(2, "ann", 1)])
+    with default_settings(spark, {BATCH_BYTES_SETTING: "1"}):
+        runs.deliver([payment(1, "ann", 1)])
+    assert list(map(len, runs.batches(topics.ACCOUNT_FEED))) == [2]
+
+
+def test_a_batch_of_sessions_costs_what_it_touches_even_for_a_user_who_never_pauses(spark, tmp_path):
     runs = Runs(spark, tmp_path, sessions.sessions_job)
-    users, days = 10, 40
-    noons = [action(seq, seq % users, "a", 1, seq // users * DAY_MS + 12 * HOUR_MS) for seq in range(users * days)]
-    runs.deliver(noons)
-    stored_rows_opened.clear()
-    runs.deliver([action(1000 + day, 0, "b", 1, day * DAY_MS + 12 * HOUR_MS + 1) for day in (0, days - 1)])
-    assert 0 < sum(stored_rows_opened) < 6 * users
-    assert rows_of(sessions.read_sessions(runs.output).groupBy("books").count()) == [(1, users * days - 2), (2, 2)]
+    others = [action(seq, seq, "a", 1, seq * MINUTE_MS) for seq in range(4000)]
+    runs.deliver([*others, *(action(4000 + at, "bot", at, 1, at * 10 * MINUTE_MS) for at in range(2000))])
+    job = runs.deliver([action(9000, 7, "b", 1, 0), action(9001, "bot", 5, None, 20_000 * MINUTE_MS)])
+
+    batches = [batch for query in job.queries for batch in query.recentProgress]
+    assert sum(batch.numInputRows for batch in batches) < 30
+    assert sum(state.numRowsUpdated for batch in batches for state in batch.stateOperators) < 10
+    changed = sessions.read_sessions(runs.output).where("actions > 1")
+    assert rows_of(changed) == [("7", 0, 7 * MINUTE_MS, 2, 0, 2), ("bot", 0, 20_000 * MINUTE_MS, 2001, 1, 2000)]
 
 
 def test_a_session_grows_backwards_and_forwards_over_midnight(spark, tmp_path):
