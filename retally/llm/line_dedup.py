@@ -39,8 +39,9 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
 
 def _repeated_spans(docs: DataFrame, window_lines: int) -> DataFrame:
     """The key of each document that has lines to lose, and their spans."""
-    listed = docs.select(document_key().alias("document"), F.inline(_windows(F.col("text"), window_lines)))
-    windows = materialize(listed)
+    # Beside the generator, the key would be computed from the whole text for every window.
+    keyed = docs.select(document_key().alias("document"), "text")
+    windows = materialize(keyed.select("document", F.inline(_windows(F.col("text"), window_lines))))
     place = F.struct("document", "at")
     tally = windows.groupBy("window").agg(F.min(place).alias("origin"), F.count("*").alias("count"))
     repeated = materialize(tally.where(F.col("count") > 1))
