@@ -22,6 +22,8 @@ from retally.scratch import materialize
 
 # How many undecided units a block passes on. More give the landing smaller documents to end on.
 _PASSED_ON = 64
+# No block holds more than this share of the documents, so that a large source never waits on one task.
+_BLOCK_SHARE = 1 / 128
 
 
 def plan_mix(
@@ -53,10 +55,10 @@ def plan_mix(
             "whole": F.floor(rate),
             "chance": rate - F.floor(rate),
             "lot": F.xxhash64(F.lit(seed), "doc_id"),
-            "blocks": F.ceil(F.col("rows") / block_rows),
+            "blocks": F.ceil(F.greatest(F.col("rows") / block_rows, F.col("row_share") / _BLOCK_SHARE)),
         }
     )
-    decided = _draw(units.drop("rows"), fan_in=max(block_rows // _PASSED_ON, 2))
+    decided = _draw(units.drop("rows", "row_share"), fan_in=max(block_rows // _PASSED_ON, 2))
     copies = F.col("whole") + F.col("chance").cast("bigint")
     drawn = copies.alias("copies"), (copies * F.col("size")).alias("taken")
     return decided.select("doc_id", "stratum.source", "size", "source_size", "target", *drawn)
@@ -89,7 +91,8 @@ def _with_targets(sources: DataFrame, weights: DataFrame, share: float, max_repe
     weight_left = F.sum(weight).over(everything) - F.zeroifnull(F.sum(weight).over(earlier))
     levels = weighted.withColumn("level", F.when(weight > 0, F.try_divide(words_left, weight_left)))
     target = F.least(limit, weight * F.zeroifnull(F.max("level").over(everything)))
-    return levels.select(*sources.columns, target.alias("target"))
+    row_share = F.col("rows") / F.sum("rows").over(everything)
+    return levels.select(*sources.columns, target.alias("target"), row_share.alias("row_share"))
 
 
 def _draw(units: DataFrame, fan_in: int) -> DataFrame:
