@@ -31,7 +31,7 @@ STATISTIC_COUNT = len(_CHARACTER_KINDS) + 9
 
 # A statistic that hardly varies in training must not turn a small difference into a huge distance.
 _LEAST_SPREAD = 0.02
-# Ridge scores are calibrated on a grid, so that the driver gets a bounded table.
+# Ridge scores are calibrated on a grid, so that the table to collect is bounded.
 _SCORE_RANGE = (-1.0, 2.0)
 _SCORE_DECIMALS = 3
 

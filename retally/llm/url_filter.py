@@ -103,7 +103,7 @@ def _url_entries(listed: DataFrame) -> DataFrame:
 def _keys_to_probe(rules: DataFrame) -> Column:
     """A page's canonical URL, and its host and path cut to each size that some rule has.
 
-    The driver sees only the different sizes, which are fewer than the longest rule has characters.
+    Only the different sizes are collected, which are fewer than the longest rule has characters.
     """
     labels = F.size(F.split("host", r"\."))
     sizes = rules.agg(F.collect_set(labels), F.collect_set(F.length("path"))).first()
