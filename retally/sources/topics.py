@@ -17,6 +17,11 @@ TEXT_RECORDS = "key string, value string"
 BINARY_RECORDS = "key string, value binary"
 
 
+def running_query_id(spark: SparkSession) -> str | None:
+    """The id of the streaming query whose batch this thread is handling, if any."""
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
 class FolderTopics:
     """One subfolder per topic, and in it one commit per batch that had records for it."""
 
@@ -31,8 +36,7 @@ class FolderTopics:
         topics that it had not yet reached take its records. Returns the commits that this call made.
         """
         # A query keeps its id across restarts, so the id tells a repeat from another job's batch.
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        signature = f"_written-by-{query_id or 'batch'}"
+        signature = f"_written-by-{running_query_id(self.spark) or 'batch'}"
         numbered = records.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         made = []
         with staging_folder(self.root) as staging:

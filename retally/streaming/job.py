@@ -6,7 +6,6 @@ from collections import defaultdict, deque
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 from itertools import cycle
-from math import inf
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +18,11 @@ from retally.plans.quality import refuse_rejects
 from retally.scratch import materialize, short_lived_tables
 from retally.session import default_settings, is_single_machine
 from retally.sources.files import Folder
-from retally.sources.topics import FolderTopics
+from retally.sources.topics import FolderTopics, running_query_id
 from retally.streaming.locations import Output, open_output
 
 Transform = Callable[[DataFrame], DataFrame]
+_History = Sequence[StreamingQueryProgress]
 
 _TENDING_SECONDS = 0.5
 _BETWEEN_STEPS = "between-steps"
@@ -50,6 +50,12 @@ class _Step(NamedTuple):
     follows: bool
 
 
+class _PassedOn(NamedTuple):
+    writer: str
+    batch_id: int
+    folder: Folder
+
+
 class Job:
     """Steps are declared in the order in which data flows through them; then the job is run.
 
@@ -65,7 +71,7 @@ class Job:
         self.queries: list[StreamingQuery] = []
         self._steps: list[_Step] = []
         self._between_steps = FolderTopics(spark, (self.state / _BETWEEN_STEPS).path)
-        self._passed_on: dict[str, deque[tuple[int, Folder]]] = defaultdict(deque)
+        self._passed_on: dict[str, deque[_PassedOn]] = defaultdict(deque)
         self._following = False
 
     def add(self, name: str, writer: DataStreamWriter) -> None:
@@ -128,7 +134,7 @@ class Job:
     def pass_on(self, name: str, rows: DataFrame, batch_id: int) -> None:
         """Hand a batch's ``rows``, all at once and once only, to the steps that follow ``name``."""
         for commit in self._between_steps.publish(rows.withColumn("topic", F.lit(name)), batch_id):
-            self._passed_on[name].append((batch_id, commit))
+            self._passed_on[name].append(_PassedOn(running_query_id(self.spark), batch_id, commit))
 
     def follow(self, name: str, schema: StructType) -> DataFrame:
         """The rows passed on under ``name``, as a stream for the steps declared from here on.
@@ -198,14 +204,18 @@ class Job:
                     self._discard_passed_on()
 
     def _discard_passed_on(self) -> None:
-        """Remove rows that this run passed between steps, once every step that reads them has committed."""
+        """Remove rows that this run passed between steps, once their writer and all readers have committed.
+
+        A writer that repeated its batch would otherwise pass the same rows on a second time.
+        """
         if not any(self._passed_on.copy().values()):
             return
-        histories = [query.recentProgress for step, query in zip(self._steps, self.queries) if step.follows]
-        for name, commits in self._passed_on.copy().items():
-            done = min(_committed_until(history, name) for history in histories)
-            while commits and commits[0][0] <= done:
-                commits.popleft()[1].remove()
+        histories = {query.id: query.recentProgress for query in self.queries}
+        following = [history for step, history in zip(self._steps, histories.values()) if step.follows]
+        for name, waiting in self._passed_on.copy().items():
+            read = _read_until(following, name)
+            while waiting and waiting[0].batch_id <= min(read, _last_committed(histories[waiting[0].writer])):
+                waiting.popleft().folder.remove()
 
 
 def drain_together(jobs: Sequence[Job]) -> None:
@@ -220,12 +230,19 @@ def drain_together(jobs: Sequence[Job]) -> None:
         job._discard_passed_on()
 
 
-def _committed_until(history: Sequence[StreamingQueryProgress], name: str) -> float:
-    """The last batch passed on under ``name`` that a step is done with, by its reports of progress.
+def _last_committed(history: _History) -> int:
+    """Spark reports a batch once it is committed. An idle report has the id of the batch to come."""
+    return max((report.batchId - ("addBatch" not in report.durationMs) for report in history), default=-1)
 
-    Spark reports a batch only after committing it. A step that has not reported yet holds all back.
-    """
-    if history and not any(f"/{_BETWEEN_STEPS}/{name}]" in source.description for source in history[-1].sources):
-        return inf
-    seen = (report.observedMetrics[name].batch_id for report in history if name in report.observedMetrics)
-    return max((batch_id for batch_id in seen if batch_id is not None), default=-1)
+
+def _read_until(histories: Sequence[_History], name: str) -> int:
+    """The last batch passed on under ``name`` that all its readers have committed."""
+
+    def may_read(history: _History) -> bool:
+        return not history or any(f"/{_BETWEEN_STEPS}/{name}]" in source.description for source in history[-1].sources)
+
+    def last_read(history: _History) -> int:
+        seen = (report.observedMetrics[name].batch_id for report in history if name in report.observedMetrics)
+        return max((batch_id for batch_id in seen if batch_id is not None), default=-1)
+
+    return min(map(last_read, filter(may_read, histories)), default=-1)
