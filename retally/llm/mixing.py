@@ -22,6 +22,8 @@ from retally.scratch import materialize
 
 # How many undecided units a block passes on. More give the landing smaller documents to end on.
 _PASSED_ON = 64
+# How many blocks pass their units on to one.
+_FAN_IN = 8
 # No block holds more than this share of the documents, so that a large source never waits on one task.
 _BLOCK_SHARE = 1 / 128
 
@@ -58,7 +60,7 @@ def plan_mix(
             "blocks": F.ceil(F.greatest(F.col("rows") / block_rows, F.col("row_share") / _BLOCK_SHARE)),
         }
     )
-    decided = _draw(units.drop("rows", "row_share"), fan_in=max(block_rows // _PASSED_ON, 2))
+    decided = _draw(units.drop("rows", "row_share"))
     copies = F.col("whole") + F.col("chance").cast("bigint")
     drawn = copies.alias("copies"), (copies * F.col("size")).alias("taken")
     return decided.select("doc_id", "stratum.source", "size", "source_size", "target", *drawn)
@@ -95,7 +97,7 @@ def _with_targets(sources: DataFrame, weights: DataFrame, share: float, max_repe
     return levels.select(*sources.columns, target.alias("target"), row_share.alias("row_share"))
 
 
-def _draw(units: DataFrame, fan_in: int) -> DataFrame:
+def _draw(units: DataFrame) -> DataFrame:
     """Bring every ``chance`` to 0 or 1, in a number of passes that is logarithmic in ``blocks``."""
     is_decided = F.col("chance").isin(0.0, 1.0)
     passes: list[DataFrame] = []
@@ -103,7 +105,7 @@ def _draw(units: DataFrame, fan_in: int) -> DataFrame:
         placed = units.withColumn("block", F.pmod("lot", "blocks"))
         flown = materialize(placed.groupBy("stratum", "block").applyInArrow(_fly_block, placed.schema))
         passes.append(flown.where(is_decided))
-        units = flown.where(~is_decided).withColumn("blocks", F.ceil(F.col("blocks") / fan_in))
+        units = flown.where(~is_decided).withColumn("blocks", F.ceil(F.col("blocks") / _FAN_IN))
     return reduce(DataFrame.union, passes)
 
 
