@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -13,6 +15,8 @@ from pyspark.sql.types import DataType
 
 from retally.llm.columns import or_empty
 
+_BLOCK_BYTES = 2 << 20
+
 
 def per_text(function: Callable[..., object], returns: str, text: Column | str, *others: Column) -> Column:
     """``function(text, *others)`` for every row, as a column of the SQL type ``returns``.
@@ -29,6 +33,17 @@ def per_text(function: Callable[..., object], returns: str, text: Column | str,
     return F.arrow_udf(over_batch, spark_type)(or_empty(text).cast("binary"), *others)
 
 
+def per_block(function: Callable[[pa.Array], pa.Array], returns: str, text: Column) -> Column:
+    """``function`` over arrays of whole texts, cut to about 2 MB so that what it derives stays small."""
+
+    def over_batch(texts: pa.Array) -> pa.Array:
+        blocks = np.cumsum(pc.binary_length(texts).to_numpy()) // _BLOCK_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(blocks)) + 1), len(texts)]
+        return pa.concat_arrays([function(texts[start:end]) for start, end in pairwise(edges)])
+
+    return F.arrow_udf(over_batch, returns)(or_empty(text))
+
+
 def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
     """A column of lists that all have ``width`` numbers, with one row per list."""
     return lists.flatten().to_numpy().reshape(-1, width)
