@@ -17,7 +17,7 @@ from retally.operators.changelog import latest
 from retally.plans import accounts, rating_history
 from retally.plans.ratings import PAIR
 from retally.scratch import materialize, short_lived_tables
-from retally.sources.tables import KeyedTable, hash_bucket
+from retally.sources.tables import KeyedTable, by_hash
 
 BUCKETS = 32
 
@@ -32,7 +32,7 @@ def ratings_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> Key
         "user_id string, book_id string, seq bigint, rating string, points bigint, "
         "replaced_points bigint, rated boolean"
     )
-    return KeyedTable(spark, path, schema, PAIR, hash_bucket("user_id", buckets))
+    return KeyedTable(spark, path, schema, PAIR, by_hash("user_id", buckets))
 
 
 def merge_ratings(table: KeyedTable, valid: DataFrame, name: str) -> None:
@@ -54,7 +54,7 @@ def merge_ratings(table: KeyedTable, valid: DataFrame, name: str) -> None:
 def statistics_table(spark: SparkSession, path: str, by: str, buckets: int = BUCKETS) -> KeyedTable:
     """The count and sum of live points per ``by``, and what they were before the row was written."""
     schema = f"{by} string, count bigint, sum bigint, old_count bigint, old_sum bigint"
-    return KeyedTable(spark, path, schema, [by], hash_bucket(by, buckets))
+    return KeyedTable(spark, path, schema, [by], by_hash(by, buckets))
 
 
 def merge_statistics(table: KeyedTable, ratings: KeyedTable, name: str) -> None:
@@ -87,7 +87,7 @@ def merge_statistics(table: KeyedTable, ratings: KeyedTable, name: str) -> None:
 def balances_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> KeyedTable:
     """Account balances, with the increment that last wrote each and whether it opened the account."""
     schema = f"{accounts.BALANCE_SCHEMA}, is_new boolean, increment string"
-    return KeyedTable(spark, path, schema, ["customer"], hash_bucket("customer", buckets))
+    return KeyedTable(spark, path, schema, ["customer"], by_hash("customer", buckets))
 
 
 def merge_balances(

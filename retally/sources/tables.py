@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Collection, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,22 +14,29 @@ from pyspark.sql.types import LongType, StructField, StructType
 from retally.operators.changelog import latest
 from retally.sources.commits import CommitFolder
 
-_VERSION, _BUCKET = "_version", "bucket"
+_VERSION = "_version"
 _FULL, _UPSERT, _COMPACTED = "full", "upsert", "compacted"
 
 
-def hash_bucket(key: str, buckets: int) -> Column:
+class Bucketing(NamedTuple):
+    """An integer ``number`` made from key columns. Its ``name`` is in the folders, so a change is noticed."""
+
+    name: str
+    number: Column
+
+
+def by_hash(key: str, buckets: int) -> Bucketing:
     """One of ``buckets`` numbers for each value of the column ``key``."""
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
+    return Bucketing(f"{key}_hash_of_{buckets}", F.pmod(F.xxhash64(key), F.lit(buckets)))
 
 
 class KeyedTable:
     """Each upsert stores only its own rows; a read takes every key's newest row.
 
     Writes are named, and a name is applied at most once, so an interrupted or repeated merge can
-    simply be run again. Rows lie in a folder per ``bucket``, an integer made from the key columns
-    that must stay the same for the table's life. A merge reads only the buckets it touches, and a
-    bucket is rewritten on its own once it has had ``max_upserts`` upserts.
+    simply be run again. Rows lie in a folder per bucket, by a ``bucketing`` that stays the same for
+    the table's life. A merge reads only the buckets it touches, and a bucket is rewritten on its
+    own once it has had ``max_upserts`` upserts.
     """
 
     def __init__(
@@ -37,12 +45,12 @@ class KeyedTable:
         path: str,
         schema: StructType | str,
         keys: Sequence[str],
-        bucket: Column | None = None,
+        bucketing: Bucketing | None = None,
         max_upserts: int = 24,
     ):
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.keys = list(keys)
-        self.bucket = bucket
+        self.bucketing = bucketing
         self.max_upserts = max_upserts
         versioned = StructType([*self.schema, StructField(_VERSION, LongType())])
         self._commits = CommitFolder(spark, path, versioned)
@@ -75,8 +83,8 @@ class KeyedTable:
         match comes before the choice of newest rows, so only matching rows are regrouped.
         """
         held = self._commits_by_bucket()
-        if held and buckets is None and matching is not None and self.bucket is not None:
-            buckets = matching.agg(F.collect_set(self.bucket)).first()[0]
+        if held and buckets is None and matching is not None and self.bucketing is not None:
+            buckets = matching.agg(F.collect_set(self.bucketing.number)).first()[0]
         if buckets is not None:
             held = {bucket: held[bucket] for bucket in buckets if bucket in held}
         rows = self._commits.read(self._folders(held))
@@ -103,7 +111,7 @@ class KeyedTable:
         for commit in self._made.difference(*self._commits_by_bucket().values(), self._commits.names()[-1:]):
             (self._commits.folder / commit).remove()
             self._made.remove(commit)
-            del self._listings[commit]
+            self._listings.pop(commit, None)
 
     def _write(self, rows: DataFrame, kind: str, name: str) -> None:
         if not re.fullmatch(r"[\w.-]+", name):
@@ -115,21 +123,25 @@ class KeyedTable:
         columns = [F.col(field.name).cast(field.dataType) for field in self.schema]
         stored = rows.select(*columns, F.lit(version).cast("bigint").alias(_VERSION))
         commit = f"{version:012d}-{kind}-{name}"
-        if self.bucket is None:
+        if self.bucketing is None:
             self._commits.commit(stored, commit)
         else:
             # Rebalancing gives each bucket few files, and still splits one that is hot.
-            dealt = stored.withColumn(_BUCKET, self.bucket).hint("rebalance", F.col(_BUCKET))
-            self._commits.commit(dealt, commit, folders=[_BUCKET])
+            dealt = stored.withColumn(*self.bucketing).hint("rebalance", F.col(self.bucketing.name))
+            self._commits.commit(dealt, commit, folders=[self.bucketing.name])
         self._made.add(commit)
 
     def _commits_named(self, name: str) -> list[str]:
         return [commit for commit in self._commits.names() if commit.split("-", 2)[2] == name]
 
     def _buckets_in(self, commit: str) -> set[int]:
+        if self.bucketing is None:
+            return {0}
         if commit not in self._listings:
-            folders = ["0"] if self.bucket is None else (self._commits.folder / commit).names()
-            self._listings[commit] = {int(folder.removeprefix(f"{_BUCKET}=")) for folder in folders}
+            folders = [folder.partition("=") for folder in (self._commits.folder / commit).names()]
+            if any(name != self.bucketing.name for name, _, _ in folders):
+                raise ValueError(f"{self._commits.folder.path} is not in buckets by {self.bucketing.name}")
+            self._listings[commit] = {int(number) for _, _, number in folders}
         return self._listings[commit]
 
     def _commits_by_bucket(self) -> dict[int, list[str]]:
@@ -152,5 +164,5 @@ class KeyedTable:
         folders = []
         for commit, buckets in wanted.items():
             whole = buckets == self._buckets_in(commit)
-            folders += [commit] if whole else [f"{commit}/{_BUCKET}={bucket}" for bucket in buckets]
+            folders += [commit] if whole else [f"{commit}/{self.bucketing.name}={bucket}" for bucket in buckets]
         return folders

@@ -11,7 +11,7 @@ from retally.operators.ranking import top
 from retally.plans import colours, maintenance, ratings
 from retally.plans.ratings import PAIR
 from retally.sources.commits import batch_name
-from retally.sources.tables import KeyedTable
+from retally.sources.tables import Bucketing, KeyedTable
 from retally.sources.topics import FolderTopics
 from retally.streaming import topics
 from retally.streaming.activity import windowed_count_records
@@ -163,8 +163,8 @@ def leaderboard_job(
     of two. A batch writes the counts it changes and reads buckets from the top until the list is full.
     """
     job = Job(spark, output, state)
-    schema = "band int, book_id string, count bigint"
-    standings = KeyedTable(spark, (job.state / "standings").path, schema, ["band", "book_id"], F.col("band"))
+    schema, by_band = "band int, book_id string, count bigint", Bucketing("power_of_two", F.col("band"))
+    standings = KeyedTable(spark, (job.state / "standings").path, schema, ["band", "book_id"], by_band)
 
     def replace_list(changed: DataFrame, batch_id: int) -> None:
         moves = job.store(_moves_between_bands(changed))

@@ -10,7 +10,7 @@ from retally import scratch
 from retally.sources import replay
 from retally.sources.commits import CommitFolder
 from retally.sources.logs import read_log
-from retally.sources.tables import KeyedTable
+from retally.sources.tables import Bucketing, KeyedTable, by_hash
 from retally.sources.topics import FolderTopics
 from tests.support import frame, lines, rows_of
 
@@ -41,7 +41,7 @@ def test_a_keyed_table_keeps_its_rows_and_its_memory_when_rewritten(spark, tmp_p
 
 
 def test_a_worn_bucket_is_rewritten_alone(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], bucket=F.length("key"), max_upserts=1)
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], Bucketing("length", F.length("key")), max_upserts=1)
     upserts = {"one": [("a", "1"), ("b", "1"), ("cc", "1")], "two": [("a", "2")], "three": [("cc", "3")]}
     for name, rows in upserts.items():
         table.upsert(frame(spark, rows, PAIRS), name)
@@ -51,6 +51,12 @@ def test_a_worn_bucket_is_rewritten_alone(spark, tmp_path):
     assert [table.has(name) for name in upserts] == [True, False, True]
 
 
+def test_a_table_cannot_be_opened_with_other_buckets(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), PAIRS, ["key"], by_hash("key", 2)).upsert(frame(spark, [("a", "1")], PAIRS), "one")
+    with pytest.raises(ValueError, match="not in buckets by key_hash_of_4"):
+        KeyedTable(spark, str(tmp_path), PAIRS, ["key"], by_hash("key", 4)).read()
+
+
 def test_a_table_discards_only_superseded_commits_of_its_own(spark, tmp_path):
     def upsert(table, *names):
         for name in names:
