@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import uuid
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -30,7 +29,7 @@ def log_path(archive: str, topic: str) -> str:
 
 def archived_messages(spark: SparkSession, archive: str) -> DataFrame:
     """The records of all logs, each with its ``seq`` and the columns of its message."""
-    return CommitFolder(spark, archive, f"seq bigint, {MESSAGE_SCHEMA}").read()
+    return _logs(spark, archive).read()
 
 
 def archive_topics(spark: SparkSession, messages_path: str, archive: str) -> None:
@@ -46,12 +45,15 @@ def archive_topics(spark: SparkSession, messages_path: str, archive: str) -> Non
     stored, root = archived_messages(spark, archive), Folder(spark, archive)
     known = stored.where(F.col("ts") >= F.timestamp_micros(F.lit(earliest)))
     fresh = messages.join(known, "message_id", "left_anti").withColumn("order", F.struct(*MESSAGE_ORDER))
-    lengths = stored.groupBy("topic").agg(F.max("seq").alias("seq"))
+    last_runs = [f"{log}/{run}" for log in root.names() for run in (root / log).names()[-1:]]
+    lengths = _logs(spark, archive).read(last_runs).groupBy("topic").agg(F.max("seq").alias("seq"))
     with short_lived_tables(), staging_folder(root) as staging:
         numbered = running(fresh, ["topic"], {"seq": (F.sum, F.lit(1).cast("bigint"))}, ["order"], lengths)
         numbered.drop("order").withColumn("log", _log_name()).write.partitionBy("log").parquet(staging.path)
         for part in staging.names():
-            (staging / part).move_to(root / unquote(part.removeprefix("log=")) / f"run-{uuid.uuid4().hex}")
+            log = root / part.removeprefix("log=")
+            number = max((int(run.removeprefix("run-")) for run in log.names()), default=0) + 1
+            (staging / part).move_to(log / f"run-{number:09d}")
 
 
 def partition_audit(messages: DataFrame) -> DataFrame:
@@ -60,6 +62,10 @@ def partition_audit(messages: DataFrame) -> DataFrame:
     return audit.fillna({"distinct_keys": 0, "split_keys": 0})
 
 
+def _logs(spark: SparkSession, archive: str) -> CommitFolder:
+    return CommitFolder(spark, archive, f"seq bigint, {MESSAGE_SCHEMA}")
+
+
 def _log_name() -> Column:
     """The last part of :func:`log_path`: any character that could trouble a path is ``~`` and hex."""
     escaped = F.replace(F.replace(F.url_encode("topic"), F.lit("+"), F.lit("%20")), F.lit("*"), F.lit("%2A"))
