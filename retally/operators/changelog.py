@@ -32,12 +32,13 @@ def live_value_counts(
     log: DataFrame, keys: Sequence[str], value: str, order: str = "seq"
 ) -> DataFrame:
     """For each value that ever occurs, the ``count`` of keys that hold it now, which may be 0."""
+    # Spark aggregates numbers by hashing but text only by sorting, so a key holds its value's 128-bit hash.
+    halves = {f"_half_{at}": F.when(F.isnotnull(value), F.xxhash64(F.lit(at), value)) for at in (0, 1)}
     # One scan answers both questions: what each key holds, and which values occur at all.
-    grouped = log.withColumn("_occurs", F.col(value)).groupingSets(
-        [list(keys), ["_occurs"]], *keys, "_occurs"
-    )
-    held = grouped.agg(F.max_by(value, order).alias(value), F.grouping("_occurs").alias("_is_key"))
-    return held.groupBy(value).agg(F.sum("_is_key").alias("count")).where(F.col(value).isNotNull())
+    grouped = log.withColumns(halves).groupingSets([list(keys), [value]], *keys, value)
+    held = grouped.agg(*[F.max_by(half, order).alias(half) for half in halves], F.grouping(value).alias("_is_key"))
+    counts = held.groupBy(*halves).agg(F.collect_set(value).alias(value), F.sum("_is_key").alias("count"))
+    return counts.select(F.explode(value).alias(value), "count")
 
 
 def live_totals(

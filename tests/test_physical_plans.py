@@ -39,6 +39,10 @@ def test_payloads_are_parsed_once_and_reduced_before_each_shuffle(plan_of, query
     assert "Python" not in plan
 
 
+def test_values_are_counted_without_sorting(plan_of):
+    assert "Sort" not in plan_of(ratings.rating_distribution) + plan_of(colours.colour_counts)
+
+
 def test_the_field_profile_parses_each_log_once(plan_of):
     assert plan_of(quality.payload_field_profile).count("from_json") == 2
 
