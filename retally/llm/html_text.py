@@ -17,7 +17,12 @@ from retally.llm.tasks import per_text
 _SPACED = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "listing", "p", "pre", "table", "xmp"}
 _VERBATIM = frozenset(("listing", "pre", "textarea", "xmp"))
 _ON_OWN_LINE = BLOCKS | CELLS | {"caption", "option", "tr"}
-_BLOCK_DISPLAYS = frozenset(("block", "flex", "flow-root", "grid", "list-item", "table"))
+# What a declared display or visibility means. Any other value leaves the default.
+_IS_BLOCK = {
+    **dict.fromkeys("block flex flow-root grid list-item table table-cell table-row".split(), True),
+    **dict.fromkeys("contents inline inline-block inline-flex inline-grid".split(), False),
+}
+_IS_VISIBLE = {"visible": True, "hidden": False, "collapse": False}
 _WHITE_SPACE = re.compile(r"[ \t\n\f\r]+")
 
 _BULLET = "- "
@@ -117,8 +122,9 @@ class _Flow:
             style = self._styles.of(child)
             if style.get("display") == "none" or folded and child.tag != "summary":
                 continue
-            visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"))
-            yield child, style.get("display", ""), state if visible is None else state._replace(visible=visible)
+            visible = _IS_VISIBLE.get(style.get("visibility"), state.visible)
+            spacing = style.get("white-space", "pre" if state.verbatim or child.tag in _VERBATIM else "normal")
+            yield child, style.get("display", ""), _Inherited(visible, spacing.startswith("pre"), state.in_list)
 
     def _draw_children(self, parent: Element, state: _Inherited) -> None:
         for shown in self._shown(parent, state):
@@ -127,12 +133,9 @@ class _Flow:
     def _draw(self, node: Element | str, display: str, state: _Inherited) -> None:
         if isinstance(node, str):
             self._write(node, state.verbatim)
-            return
-        if node.tag in _VERBATIM:
-            state = state._replace(verbatim=True)
-        if node.tag == "br":
+        elif node.tag == "br":
             self._end_line(even_if_empty=True)
-        elif node.tag == "table" or (display in _BLOCK_DISPLAYS if display else node.tag in _ON_OWN_LINE):
+        elif node.tag == "table" or _IS_BLOCK.get(display, node.tag in _ON_OWN_LINE):
             spaced = node.tag in _SPACED and not (node.tag in LISTS and state.in_list)
             self._end_line()
             self._wants_blank |= spaced

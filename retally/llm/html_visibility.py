@@ -17,12 +17,12 @@ _NEVER_SHOWN = frozenset(
     "audio canvas datalist defs desc iframe metadata noembed noframes noscript object rp script style "
     "template title video".split()
 )
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([a-z-]++)")
+_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]++)")
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 
 class Styles:
-    """The ``display`` and ``visibility`` that a page's style sheets and attributes declare."""
+    """The ``display``, ``visibility`` and ``white-space`` that a page's style sheets and attributes declare."""
 
     def __init__(self, sheets: Iterable[str]):
         self._by_selector: dict[str, dict[str, tuple[int, str]]] = defaultdict(dict)

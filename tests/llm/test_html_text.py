@@ -34,6 +34,8 @@ RENDERED = {
     "<style>.ad, i {display:none} #b{display:block} @media print {p{display:none}}</style>"
     '<p class="x ad">no<p class=ad id=b>yes<i>no</i><p>too': "yes\n\ntoo",
     '<span style="display:block">a</span><div style="display:inline">b</div>c': "a\nbc",
+    '<i style="display:table-cell">a</i><div style="display:revert">b</div>c': "a\nb\nc",
+    '<div style="white-space: pre-wrap">a  b\n<i style="white-space:normal">c\nd</i></div>': "a  b\nc d",
     "<svg><title/><text>drawn</text></svg> on": "drawn on",
     "<ul><li>a<li>b<ol start=9><li>c<br>d<li>e<li value=1>f</ol><li></ul>g": (
         "- a\n- b\n  9. c\n     d\n  10. e\n  1. f\n\ng"
