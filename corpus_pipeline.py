@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before kept, and the data folder. Its
 result is written to the shared folder as Parquet and read back, so a lost executor never repeats
-an earlier stage. A stage ignores extra columns and passes them on, and no documents give no rows.
+an earlier stage. Every stage reads whole texts of any length, ignores extra columns and passes them
+on, treats repeated rows as one document whose rows stay or go together, and gives no rows for none.
 """
 
 from __future__ import annotations
@@ -24,13 +25,19 @@ from retally.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are like none of the languages the documents state, or have no letter."""
+    """Drop texts that are like none of the languages the documents state, or have no letter.
+
+    So null and empty texts go. A null ``lang`` only means that the row is not learned from.
+    """
     packed = docs.select("text", F.struct("*").alias("row"))
     return identify_languages(packed, fit_language_model(docs)).where(~F.col("rejected")).select("row.*")
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that came before, recount ``n_chars``, and drop documents that lose every word."""
+    """Cut passages that came before, recount ``n_chars``, and drop documents that lose every word.
+
+    The lowest id keeps a passage. Null and empty texts have nothing to lose, and stay as they are.
+    """
     cleaned = remove_repeated_lines(docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("row")))
     untouched = F.col("n_removed") == 0
     changed = {"text": F.col("text"), "n_chars": F.when(untouched, F.col("row.n_chars")).otherwise(F.length("text"))}
@@ -39,17 +46,27 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the lowest id of each group of near duplicates."""
+    """Keep the lowest id of each group of near duplicates.
+
+    Null and blank texts are one group. Rows with a null id stay.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that repeat ten consecutive words of a benchmark item."""
+    """Drop documents that repeat ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, and null and empty items match nothing.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its share; ``copy`` numbers the repeats."""
+    """Repeat or leave out documents until each source has its share; ``copy`` numbers the repeats.
+
+    A null source is a source of its own. Null and empty texts have no words, and are drawn at their
+    source's rate. An earlier column ``copy`` is replaced.
+    """
     return apply_mix(docs, plan_mix(docs, rotating_weights(docs)))
 
 

@@ -65,7 +65,7 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
-    """``docs`` with only the lowest id of each group left. Rows without an id stay."""
+    """``docs`` with only the lowest id of each group left. Repeated rows stay or go together; null ids stay."""
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
     surplus = materialize(groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id"))
     # Hashing the ids spares Spark from sorting the texts.

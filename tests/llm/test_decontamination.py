@@ -49,7 +49,8 @@ def test_random_texts_with_one_automaton_and_with_several(spark, automaton_bytes
 
 
 def test_questions_and_answers_are_found_as_written_at_the_end_of_a_long_text(spark):
-    items = frame(spark, [("q1", "Why is the sky green?", "Moss light")], "item_id string, question string, answer string")
+    schema = "item_id string, question string, answer string"
+    items = frame(spark, [("q1", "Why is the sky green?", "Moss light")], schema)
     text = f"😀 {prose(1, 200_000, 'cc')} (WHY is\nthe sky -- green) so: moss, light! Not moss lighting."
     (row,) = find_contamination(documents(spark, [text]), items, fields=["question", "answer"]).collect()
     assert [text[span.start : span.end] for span in row.spans] == ["WHY is\nthe sky -- green", "moss, light"]

@@ -19,7 +19,8 @@ def targets_by_resharing(sizes, weights):
     while True:
         left = sum(sizes.values()) - sum(3 * sizes[source] for source in full)
         weight = sum(weights[source] for source in sizes if source not in full)
-        targets = {source: 3 * size if source in full else left * weights[source] / weight for source, size in sizes.items()}
+        targets = {source: left * weights[source] / weight for source in sizes}
+        targets |= {source: 3 * sizes[source] for source in full}
         over = {source for source in sizes if targets[source] > 3 * sizes[source]}
         if not over:
             return targets

@@ -61,6 +61,24 @@ def test_the_run_ends_in_a_mix_by_weight(spark, data):
     assert set(mix[mix.source != "y"].groupby("doc_id").size()) == {3}
 
 
+@pytest.mark.parametrize(
+    "stage, kept",
+    [
+        (corpus_pipeline.keep_known_languages, [None, 3, 3]),
+        (corpus_pipeline.cut_repeated_lines, [None, None, 1, 2, 3, 3]),
+        (corpus_pipeline.keep_one_of_near_duplicates, [None, None, 1, 3, 3]),
+        (corpus_pipeline.drop_benchmark_leaks, [None, None, 1, 2, 3, 3]),
+        (corpus_pipeline.mix_sources, [None, None, 1, 2, 3, 3]),
+    ],
+    ids=[name for name, _ in corpus_pipeline.STAGES],
+)
+def test_nulls_in_every_column_and_repeated_rows(spark, data, stage, kept):
+    repeated = (3, prose(3), "aa", None, None)
+    blank = [(None, None, None, None, None), (1, None, "aa", None, None), (2, "", None, None, 0)]
+    docs = frame(spark, [*blank, repeated, repeated, (None, prose(4), None, None, None)], DOCUMENTS)
+    assert [doc_id for (doc_id,) in rows_of(stage(spark, docs, data), "doc_id")] == kept
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_no_documents(spark, data, name, stage):
     assert stage(spark, frame(spark, [], DOCUMENTS), data).collect() == []
