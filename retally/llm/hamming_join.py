@@ -22,45 +22,58 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retally.llm.trie import link_keys
+from retally.operators.lookup import lookup
 from retally.scratch import materialize
 
 _BITS = 64
 _BITS_PER_JOIN = 6
+# Above this size, walking a subtrie costs more than shuffling for the further tries that would shrink it.
+_USUAL_SUBTRIE_ROWS = 2048
 _NODE = ["trie", "node"]
 # What is walked as one trie: a node, and a part of the smaller nodes that it is paired with.
 _WALK = ["trie", "depth", "home", "part"]
 
 
 def spanning_links(
-    fingerprints: DataFrame, max_distance: int, leading_blocks: int = 2, node_rows: int = 50_000
+    fingerprints: DataFrame, max_distance: int, leading_blocks: int | None = None, node_rows: int = 50_000
 ) -> DataFrame:
     """Links ``a``, ``b`` that connect the distinct ``fingerprint`` values as all close pairs would.
 
     Each walk returns one link per fingerprint at most, however many pairs are close. The last two
-    arguments only divide the work: more ``leading_blocks`` give more and smaller subtries, which
-    pays from some billions of fingerprints, and no walk has more than three times ``node_rows``.
+    arguments only divide the work: more ``leading_blocks`` give more and smaller subtries, and no
+    walk has more than three times ``node_rows``.
     """
+    leading_blocks = leading_blocks or blocks_to_lead(fingerprints.count(), max_distance)
     orders = _block_orders(max_distance, leading_blocks)
     depth = min(sum(map(len, order[:leading_blocks])) for order in orders)
     keys = F.array(*(_reorder(F.col("fingerprint"), order) for order in orders))
     leaves = _place(fingerprints.select("fingerprint", F.posexplode(keys).alias("trie", "key")), depth)
 
-    crowded = materialize(leaves.groupBy(_NODE).count().where(F.col("count") > node_rows))
-    roots = leaves.join(crowded, _NODE, "anti").withColumns({"home": F.col("node"), "part": F.lit(0)})
-    walks = [roots.withColumn("depth", F.lit(depth))]
-    pairs = crowded.select("trie", F.col("node").alias("a"), F.col("node").alias("b"))
+    nodes = materialize(leaves.groupBy(_NODE).count().where(F.col("count") > node_rows))
+    uncrowded = _meet(leaves, nodes, nodes, "left").where(F.isnull("count")).drop("count")
+    walks = [uncrowded.withColumns({"home": F.col("node"), "part": F.lit(0), "depth": F.lit(depth)})]
+    pairs = nodes.select("trie", F.col("node").alias("a"), F.col("node").alias("b"))
     while not pairs.isEmpty():
         in_play = pairs.select("trie", F.explode(F.array("a", "b")).alias("node")).distinct()
         step = min(_BITS_PER_JOIN, _BITS - depth)
         depth += step
-        leaves = materialize(_place(leaves.join(in_play, _NODE, "semi"), depth))
-        pairs = materialize(_child_pairs(pairs, leaves, step, max_distance))
+        leaves = materialize(_place(_meet(leaves, in_play, nodes), depth))
+        nodes = materialize(leaves.groupBy(_NODE).count())
+        pairs = materialize(_child_pairs(pairs, nodes, step, max_distance))
         fits = F.greatest("a_rows", "b_rows") <= node_rows
-        walks.append(_share_out(pairs.where(fits), leaves, node_rows).withColumn("depth", F.lit(depth)))
+        walks.append(_meet(leaves, _share_out(pairs.where(fits), node_rows), nodes).withColumn("depth", F.lit(depth)))
         pairs = pairs.where(~fits)
     return _walk(reduce(DataFrame.unionByName, walks), max_distance).distinct()
 
 
+def blocks_to_lead(fingerprint_count: int, max_distance: int) -> int:
+    """The fewest leading blocks, from two to four, that leave a subtrie some thousands of keys at most."""
+    for blocks in (2, 3):
+        if fingerprint_count >> (_BITS * blocks // (blocks + max_distance)) <= _USUAL_SUBTRIE_ROWS:
+            return blocks
+    return 4
+
+
 def _block_orders(max_distance: int, leading_blocks: int) -> list[list[range]]:
     """Orders of blocks of bits. Any ``max_distance`` errors miss the leading blocks of one."""
     count = max_distance + leading_blocks
@@ -85,9 +98,15 @@ def _place(leaves: DataFrame, depth: int) -> DataFrame:
     return leaves.withColumn("node", F.shiftrightunsigned("key", _BITS - depth))
 
 
-def _child_pairs(pairs: DataFrame, leaves: DataFrame, step: int, max_distance: int) -> DataFrame:
+def _meet(leaves: DataFrame, by_node: DataFrame, counts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join leaves to what is known of their nodes, salting those that ``counts`` shows to be crowded."""
+    rows, table, counts = (each.withColumn("place", F.struct(_NODE)).drop(*_NODE) for each in (leaves, by_node, counts))
+    return lookup(rows, table, "place", how, counts.select("place", "count")).select("place.*", "*").drop("place")
+
+
+def _child_pairs(pairs: DataFrame, nodes: DataFrame, step: int, max_distance: int) -> DataFrame:
     """The pairs ``a <= b`` that are still within the budget ``step`` bits further down."""
-    children = leaves.groupBy(_NODE).count().withColumn("parent", F.shiftrightunsigned("node", step))
+    children = nodes.withColumn("parent", F.shiftrightunsigned("node", step))
     deeper = pairs.select("trie", F.col("a").alias("a_parent"), F.col("b").alias("b_parent"))
     for side in ("a", "b"):
         parent = f"{side}_parent"
@@ -96,7 +115,7 @@ def _child_pairs(pairs: DataFrame, leaves: DataFrame, step: int, max_distance: i
     return deeper.where((F.col("a") <= F.col("b")) & (errors <= max_distance)).drop("a_parent", "b_parent")
 
 
-def _share_out(pairs: DataFrame, leaves: DataFrame, node_rows: int) -> DataFrame:
+def _share_out(pairs: DataFrame, node_rows: int) -> DataFrame:
     """Send the smaller node of each pair to the larger one, which gets its guests in parts."""
     a_hosts = F.col("a_rows") >= F.col("b_rows")
     visits = pairs.select(
@@ -107,8 +126,7 @@ def _share_out(pairs: DataFrame, leaves: DataFrame, node_rows: int) -> DataFrame
     )
     so_far = F.sum("rows").over(Window.partitionBy("trie", "home").orderBy("guest"))
     parts = visits.withColumn("part", F.floor(so_far / node_rows))
-    members = parts.select("trie", "home", "part", F.explode(F.array("home", "guest")).alias("node"))
-    return leaves.join(members.distinct(), _NODE)
+    return parts.select("trie", "home", "part", F.explode(F.array("home", "guest")).alias("node")).distinct()
 
 
 def _walk(leaves: DataFrame, max_distance: int) -> DataFrame:

@@ -27,6 +27,7 @@ from retally.scratch import materialize
 # Kinds of characters whose share of a text is a statistic.
 _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".,", "!?", "#*$%&|<>", "/\\_=@{}[]")
 _KIND_OF_BYTE = np.array([[chr(byte) in kind for byte in range(256)] for kind in _CHARACTER_KINDS], float)
+# Beside those shares: three sizes, and six shares of words and lines.
 STATISTIC_COUNT = len(_CHARACTER_KINDS) + 9
 
 # A statistic that hardly varies in training must not turn a small difference into a huge distance.

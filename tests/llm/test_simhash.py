@@ -55,7 +55,8 @@ def test_a_dense_group_is_not_walked_pair_by_pair():
     assert not link_keys(np.arange(1 << 17, dtype=np.uint64), np.array([0]), 4).any()
 
 
-@pytest.mark.parametrize("max_distance, leading_blocks, node_rows", [(4, 2, 50_000), (4, 1, 25), (0, 1, 1)])
+@pytest.mark.usefixtures("small_groups")
+@pytest.mark.parametrize("max_distance, leading_blocks, node_rows", [(4, 2, 9999), (4, 3, 9999), (4, 1, 25), (0, 1, 1)])
 def test_the_join_is_exact_and_its_tasks_bounded(spark, monkeypatch, max_distance, leading_blocks, node_rows):
     walk = hamming_join._walk
 
@@ -74,6 +75,10 @@ def test_the_join_is_exact_and_its_tasks_bounded(spark, monkeypatch, max_distanc
     assert list(lowest_reachable(is_linked | is_linked.T)) == list(groups_by_all_pairs(keys, max_distance))
 
 
+def test_a_larger_corpus_gets_more_tries():
+    assert [hamming_join.blocks_to_lead(count, 4) for count in (0, 10**9, 10**11, 10**13)] == [2, 2, 3, 4]
+
+
 @pytest.mark.usefixtures("small_groups")
 def test_copies_near_copies_and_odd_rows(spark):
     long = prose(1, 100_000)
