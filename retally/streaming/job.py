@@ -79,20 +79,14 @@ class Job:
         checkpoint = (self.state / "checkpoints" / name).path
         self._steps.append(_Step(writer.option("checkpointLocation", checkpoint), self._following))
 
-    def each_batch(
-        self,
-        name: str,
-        stream: DataFrame,
-        handle: Callable[[DataFrame, int], None],
-        mode: str = "update",
-    ) -> None:
+    def each_batch(self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Declare a step that gives each micro-batch and its id to an idempotent ``handle``."""
 
         def run(batch: DataFrame, batch_id: int) -> None:
             with short_lived_tables():
                 handle(batch, batch_id)
 
-        self.add(name, stream.writeStream.outputMode(mode).foreachBatch(run))
+        self.add(name, stream.writeStream.outputMode("update").foreachBatch(run))
 
     def publish(self, name: str, records: DataFrame) -> None:
         """Declare a step that publishes a stream of records to the job's output."""

@@ -5,13 +5,15 @@ from collections import defaultdict
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from retally.session import default_settings
 from retally.sources.broker import BY_OFFSET, BY_TIME, Broker
 from retally.streaming import topics
 from retally.streaming.accounts import relay_job
 from retally.streaming.applications import broker_job
 from retally.streaming.locations import open_output, open_source
-from tests.support import EPOCH, action, append_file, payment
+from tests.support import EPOCH, action, append_file, payment, rows_of
 
 pytestmark = pytest.mark.usefixtures("two_partitions")
 
@@ -105,6 +107,15 @@ def test_a_keys_changelog_records_reach_the_broker_in_order(broker):
     assert broker.last(topics.COLOUR_COUNTS) == {"red": struct.pack(">q", 1), "blue": bytes(8)}
 
 
+def test_the_rejects_of_one_key_are_sent_by_several_tasks(spark, broker, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(broker, "save", lambda messages, _: tasks.extend(rows_of(messages, F.spark_partition_id())))
+    rejects = spark.range(100).selectExpr("'rejects' topic", "'hot' key", "'{' value", "id seq", "'malformed' reason")
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        broker.publish(rejects, batch_id=0)
+    assert set(tasks) == {(0,), (1,)}
+
+
 def test_jobs_start_at_the_earliest_offset_and_resume_under_their_id(spark, broker):
     value = payment(0, "ann", 5, 9)[-1].encode()
     broker.run("account-balance", topics.TRANSACTIONS, (0, 0, b"ann", value))
