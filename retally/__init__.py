@@ -1,3 +1,3 @@
 """Counts, sums and balances over message logs whose records replace and delete one another."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
