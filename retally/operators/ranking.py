@@ -27,6 +27,20 @@ def top_per_group(
     return rows.withColumn("position", position).where(F.col("position") <= size)
 
 
+def numbered(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """All rows, numbered by ``position`` from 1. Rows that tie get their positions in any order.
+
+    Each task sorts and numbers one range of the rows. Only the ranges' sizes, one per task, are
+    added up in one place and broadcast.
+    """
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*order).withColumns(places))
+    ranges = placed.groupBy("_range").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
+    shift = F.sum("_rows").over(Window.orderBy("_range")) - F.col("_last")
+    shifted = placed.join(F.broadcast(ranges.select("_range", shift.alias("_shift"))), "_range")
+    return shifted.withColumn("position", F.col("_place") + F.col("_shift")).drop(*places, "_shift")
+
+
 def rank_by_count(rows: DataFrame, count: str, rank: str) -> DataFrame:
     """Add ``rank``: 1 plus the number of rows with a greater ``count``.
 

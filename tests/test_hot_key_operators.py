@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from retally.operators.fold import fold
 from retally.operators.lookup import lookup
+from retally.operators.ranking import numbered
 from retally.operators.running import running, with_next, with_previous
 from retally.operators.slicing import IS_HOT, SLICE, slice_hot_keys
 from retally.plans.overdrafts import guarded_balances
@@ -148,3 +149,12 @@ def test_no_rows(spark):
     nothing = frame(spark, [], SCHEMA)
     assert running(nothing, [], {"total": (F.sum, F.col("amount"))}).isEmpty()
     assert fold(nothing, ["key"], F.lit(0), lambda count, row: count + 1).isEmpty()
+
+
+@pytest.mark.parametrize("count", [0, 1, 3000])
+def test_rows_are_numbered_in_order_across_tasks(spark, count):
+    values = [max(value, count // 2) for value in range(count)]
+    rows = frame(spark, [(value,) for value in values], "value bigint").repartition(5)
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = rows_of(numbered(rows, [F.desc("value")]), "position", "value")
+    assert sorted(found) == list(enumerate(reversed(values), 1))
