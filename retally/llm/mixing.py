@@ -12,7 +12,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retally.llm import cube
@@ -43,8 +43,8 @@ def plan_mix(
     ``size`` in words, ``source_size``, ``target``, ``copies`` and the words ``taken``. The result
     depends on ``seed`` and ``block_rows``, but not on the order or partitioning of the rows.
 
-    Null is a source like any other, and one without a positive weight gives nothing. A null text
-    has size 0. Rows with the same id and source are one document, with the sum of their sizes.
+    Null is a source like any other, and one without a finite, positive weight gives nothing. A null
+    text has size 0. Rows with the same id and source are one document, with the sum of their sizes.
     """
     sized = docs.groupBy("doc_id", F.struct("source").alias("stratum"))
     sized = materialize(sized.agg(F.sum(F.size(words_of("text"))).alias("size")))
@@ -77,24 +77,31 @@ def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
 
 
 def _with_targets(sources: DataFrame, weights: DataFrame, share: float, max_repeats: int) -> DataFrame:
-    """Fill all sources by weight up to one level, which a source with too few words stays below.
+    """Fill all sources by weight up to one level, which a source with too few words stays below."""
+    weight = F.col("weight").cast("double")
+    positive = weights.where((weight > 0) & (weight < np.inf)).groupBy(F.struct("source").alias("stratum"))
+    weighted = sources.join(positive.agg(F.max(weight).alias("weight")), "stratum", "left")
+    weighted = materialize(weighted.fillna({"weight": 0.0}).withColumn("limit", max_repeats * F.col("source_size")))
+    words, rows = weighted.agg(F.zeroifnull(F.sum("source_size")), F.sum("rows")).first()
+    target = F.least("limit", F.col("weight") * _fill_level(weighted, share * words))
+    return weighted.select(*sources.columns, target.alias("target"), (F.col("rows") / rows).alias("row_share"))
 
-    Were the first few sources in the order of filling full, the others would reach some level;
-    the true level is the highest of these. The window sees one row per source.
+
+def _fill_level(sources: DataFrame, words: float) -> float:
+    """The words per unit of ``weight`` at which ``sources``, each up to its ``limit``, hold ``words``.
+
+    Each pass shares out what the full sources cannot take, and returns two sums however many sources
+    there are. That is Newton's method on a curve of straight pieces, so it ends, exactly, in a few passes.
     """
-    positive = weights.where(F.col("weight") > 0).groupBy(F.struct("source").alias("stratum"))
-    weighted = sources.join(positive.agg(F.max("weight").cast("double").alias("weight")), "stratum", "left")
-    weight, limit = F.coalesce("weight", F.lit(0.0)), max_repeats * F.col("source_size")
-
-    order = Window.orderBy(F.try_divide(limit, weight).asc_nulls_last(), "stratum")
-    everything = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    words_left = share * F.sum("source_size").over(everything) - F.zeroifnull(F.sum(limit).over(earlier))
-    weight_left = F.sum(weight).over(everything) - F.zeroifnull(F.sum(weight).over(earlier))
-    levels = weighted.withColumn("level", F.when(weight > 0, F.try_divide(words_left, weight_left)))
-    target = F.least(limit, weight * F.zeroifnull(F.max("level").over(everything)))
-    row_share = F.col("rows") / F.sum("rows").over(everything)
-    return levels.select(*sources.columns, target.alias("target"), row_share.alias("row_share"))
+    level = 0.0
+    while True:
+        is_full = F.col("limit") <= F.col("weight") * level
+        held = F.zeroifnull(F.sum(F.when(is_full, F.col("limit"))))
+        open_weight = F.sum(F.when(~is_full, F.col("weight")))
+        (raised,) = sources.agg(F.try_divide(words - held, open_weight)).first()
+        if raised is None or raised <= level:
+            return level
+        level = raised
 
 
 def _draw(units: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ The classifiers hold out a fold of the documents and mark it, so that their accu
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retally.llm import measures
@@ -19,6 +19,7 @@ from retally.llm.quality_classifier import classify_quality
 from retally.llm.quality_rules import REPEATED_PASSAGES, TOO_FEW_WORDS, check_quality
 from retally.llm.simhash import near_duplicate_groups
 from retally.llm.toxicity import fit_toxicity_model, score_toxicity
+from retally.operators.ranking import numbered
 
 _REPORTED_MEASURES = {
     "word_chars": measures.word_characters,
@@ -35,8 +36,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def rotating_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, ... for the sources of ``docs`` by code point, with null last."""
-    number = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return docs.select("source").distinct().withColumn("weight", number % 3 + 1)
+    sources = numbered(docs.select("source").distinct(), [F.asc_nulls_last("source")])
+    return sources.select("source", ((F.col("position") - 1) % 3 + 1).alias("weight"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,6 +97,20 @@ def test_odd_rows_and_sources(spark):
     assert rows_of(apply_mix(docs, plan), "doc_id", "copy", "_copies") == expected
 
 
+def test_many_sources_that_fill_up_one_after_another(spark):
+    sizes = {f"site-{at:04}": 1 + at**8 // 10**20 for at in range(1000)}
+    docs = frame(spark, [(at, "w " * size, source) for at, (source, size) in enumerate(sizes.items())], SOURCED)
+    targets = targets_by_resharing(sizes, {source: at % 3 + 1 for at, source in enumerate(sizes)})
+    assert dict(rows_of(plan_mix(docs, queries.rotating_weights(docs)), "source", "target")) == pytest.approx(targets)
+
+
+def test_a_weight_that_is_no_finite_number_gives_nothing(spark):
+    weights = {"plain": 1.0, "endless": float("inf"), "undefined": float("nan"), "missing": None}
+    docs = frame(spark, [(at, "a b", source) for at, source in enumerate(weights)], SOURCED)
+    plan = plan_mix(docs, frame(spark, weights.items(), WEIGHTS), share=0.5)
+    assert rows_of(plan, "doc_id", "copies") == [(0, 2), (1, 0), (2, 0), (3, 0)]
+
+
 def test_no_documents(spark):
     docs = frame(spark, [], SOURCED)
     assert apply_mix(docs, plan_mix(docs, queries.rotating_weights(docs))).collect() == []
