@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from retally.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, ROW_GROUPS, Element, parse_html
-from retally.llm.html_visibility import Styles
+from retally.llm.html_visibility import Ancestry, Styles
 from retally.llm.tasks import per_text
 
 # Blocks that browsers give a margin, and elements that keep their white space.
@@ -47,11 +47,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
 
 def render(page: str) -> str:
     """The visible text of one page."""
-    body, sheets = parse_html(page)
-    return "\n".join(_Flow(Styles(sheets)).lines_of(body, _Inherited()))
+    root, sheets = parse_html(page)
+    (body,) = root.children
+    styles, ancestry = Styles(sheets), Ancestry()
+    for frame in (root, body):
+        _, ancestry = styles.of(frame, ancestry)
+    return "\n".join(_Flow(styles).lines_of(body, _Inherited(ancestry)))
 
 
 class _Inherited(NamedTuple):
+    ancestry: Ancestry
     visible: bool = True
     verbatim: bool = False
     in_list: bool = False
@@ -119,12 +124,13 @@ class _Flow:
                 if state.visible and not folded:
                     yield child, "", state
                 continue
-            style = self._styles.of(child)
+            style, ancestry = self._styles.of(child, state.ancestry)
             if style.get("display") == "none" or folded and child.tag != "summary":
                 continue
             visible = _IS_VISIBLE.get(style.get("visibility"), state.visible)
             spacing = style.get("white-space", "pre" if state.verbatim or child.tag in _VERBATIM else "normal")
-            yield child, style.get("display", ""), _Inherited(visible, spacing.startswith("pre"), state.in_list)
+            inner = _Inherited(ancestry, visible, spacing.startswith("pre"), state.in_list)
+            yield child, style.get("display", ""), inner
 
     def _draw_children(self, parent: Element, state: _Inherited) -> None:
         for shown in self._shown(parent, state):

@@ -67,14 +67,17 @@ class Element:
 
 
 def parse_html(page: str) -> tuple[Element, list[str]]:
-    """The body of a page, and the text of its style sheets."""
+    """The ``html`` element of a page, whose one child is the body, and the text of its style sheets."""
     page = page.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
     tree, sheets, at = _TreeBuilder(), [], 0
     while markup := _MARKUP.search(page, at):
         tree.add_text(_unescape(page[at : markup.start()]))
         at = markup.end()
         slash, name, rest = markup.groups()
-        if name is None or (tag := name.lower()) in _FRAME:
+        if name is None:
+            continue
+        if (tag := name.lower()) in _FRAME:
+            tree.describe_frame(tag, _attributes(rest))
             continue
         if slash:
             tree.end(tag)
@@ -87,7 +90,7 @@ def parse_html(page: str) -> tuple[Element, list[str]]:
             if tag == "style" and tree.current.attributes.get("media", "all") in ("all", "screen"):
                 sheets.append(raw)
     tree.add_text(_unescape(page[at:]))
-    return tree.body, sheets
+    return tree.root, sheets
 
 
 def _unescape(text: str) -> str:
@@ -101,13 +104,18 @@ def _attributes(source: str) -> dict[str, str]:
 
 class _TreeBuilder:
     def __init__(self) -> None:
-        self.body = Element("body")
-        self._open = [self.body]
+        self._open = [Element("body")]
+        self.root = Element("html", children=[self._open[0]])
 
     @property
     def current(self) -> Element:
         return self._open[-1]
 
+    def describe_frame(self, tag: str, attributes: dict[str, str]) -> None:
+        for element in (self.root, self._open[0]):
+            if element.tag == tag:
+                element.attributes = element.attributes or attributes
+
     def add_text(self, text: str) -> None:
         if text:
             self.current.children.append(text)

@@ -1,14 +1,17 @@
 """Which elements of a page a browser would show, as far as the page itself tells.
 
 That covers default styles, the ``hidden`` attribute, ``style`` attributes, and rules of embedded
-style sheets for one tag, class or id. Scripts, linked sheets and at-rules are not followed.
+style sheets that select by tags, classes and ids, of an element and its ancestors. Scripts, linked
+sheets and at-rules are not followed. So what scripts usually undo, a hidden body or an opacity of 0,
+hides nothing.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from retally.llm.html_tree import Element
 
@@ -17,39 +20,103 @@ _NEVER_SHOWN = frozenset(
     "audio canvas datalist defs desc iframe metadata noembed noframes noscript object rp script style "
     "template title video".split()
 )
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]++)")
+_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]++)(\s*+!\s*+important)?")
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
+_NAME = re.compile(r"[.#]?[\w-]++|\*")
+_COMPOUND = re.compile(f"(?:{_NAME.pattern})++")
+_DESCENDANT, _CHILD = " ", ">"
+
+
+class _Declared(NamedTuple):
+    """Of two declarations of a property, the greater wins."""
+
+    important: bool
+    inline: bool
+    specificity: tuple[int, ...]
+    order: int
+    value: str
+
+
+@dataclass(eq=False, slots=True)
+class _Selector:
+    """The start of some selectors, with the ``longer`` ones by their next name or combinator."""
+
+    longer: dict[str, _Selector] = field(default_factory=dict)
+    declared: dict[str, _Declared] = field(default_factory=dict)
+
+
+class Ancestry(NamedTuple):
+    """The selectors that an element's ancestors have begun to match."""
+
+    for_descendants: frozenset[_Selector] = frozenset()
+    for_children: tuple[_Selector, ...] = ()
 
 
 class Styles:
-    """The ``display``, ``visibility`` and ``white-space`` that a page's style sheets and attributes declare."""
+    """The ``display``, ``visibility`` and ``white-space`` that a page's style sheets and attributes declare.
+
+    Selectors lie in a tree by their names, so an element meets only those that it begins to match.
+    """
 
     def __init__(self, sheets: Iterable[str]):
-        self._by_selector: dict[str, dict[str, tuple[int, str]]] = defaultdict(dict)
+        self._root = _Selector()
         rules = (rule for sheet in sheets for rule in _top_level_rules(sheet))
         for order, (selectors, block) in enumerate(rules):
-            for name, value in _declarations(block).items():
-                for selector in selectors.split(","):
-                    self._by_selector[selector.strip()][name] = order, value
+            declarations = _declarations(block)
+            for selector in selectors.split(",") if declarations else ():
+                self._add(_steps(selector), declarations, order)
 
-    def of(self, element: Element) -> dict[str, str]:
-        """What is declared for an element itself; the more specific and then the later rule wins."""
+    def of(self, element: Element, ancestry: Ancestry) -> tuple[dict[str, str], Ancestry]:
+        """What is declared for an element itself, and the ancestry of its children."""
         tag, attributes = element.tag, element.attributes
         if tag in _NEVER_SHOWN or "hidden" in attributes or tag == "dialog" and "open" not in attributes:
-            return {"display": "none"}
-        style = {}
-        if self._by_selector:
-            classes = [f".{name}" for name in attributes.get("class", "").split()]
-            for selectors in ([tag], classes, [f"#{attributes.get('id', '')}"]):
-                declared = [item for each in selectors for item in self._by_selector.get(each, {}).items()]
-                style.update((name, value) for name, (_, value) in sorted(declared))
-        if "style" in attributes:
-            style.update(_declarations(attributes["style"]))
-        return style
-
-
-def _declarations(block: str) -> dict[str, str]:
-    return dict(_DECLARATION.findall(block.lower()))
+            return {"display": "none"}, ancestry
+        declared = list(_declarations(attributes["style"]).items()) if "style" in attributes else []
+        if self._root.longer:
+            matched, ancestry = self._match(element, ancestry)
+            declared += [item for selector in matched for item in selector.declared.items()]
+        return {name: each.value for name, each in sorted(declared)}, ancestry
+
+    def _add(self, steps: list[str], declarations: dict[str, _Declared], order: int) -> None:
+        selector = self._root
+        for step in steps:
+            selector = selector.longer.setdefault(step, _Selector())
+        kinds = [step[0] for step in steps]
+        specificity = kinds.count("#"), kinds.count("."), sum(map(str.isalpha, kinds))
+        for name, declared in declarations.items():
+            ranked = declared._replace(inline=False, specificity=specificity, order=order)
+            selector.declared[name] = max(ranked, selector.declared.get(name, ranked))
+
+    def _match(self, element: Element, ancestry: Ancestry) -> tuple[list[_Selector], Ancestry]:
+        classes = (f".{name}" for name in element.attributes.get("class", "").split())
+        names = {"*", element.tag, f"#{element.attributes.get('id', '')}", *classes}
+        matched, reached = [], [self._root, *ancestry.for_descendants, *ancestry.for_children]
+        while reached := [each.longer[name] for each in reached for name in each.longer.keys() & names]:
+            matched += reached
+
+        def after(combinator: str) -> tuple[_Selector, ...]:
+            return tuple(each.longer[combinator] for each in matched if combinator in each.longer)
+
+        return matched, Ancestry(ancestry.for_descendants.union(after(_DESCENDANT)), after(_CHILD))
+
+
+def _steps(selector: str) -> list[str]:
+    """A selector's names and combinators. One that uses anything else has none, and matches nothing."""
+    steps: list[str] = []
+    for part in selector.replace(_CHILD, f" {_CHILD} ").split():
+        if part == _CHILD and steps:
+            steps[-1] = _CHILD
+        elif _COMPOUND.fullmatch(part):
+            steps += [*sorted({name if name[0] in ".#" else name.lower() for name in _NAME.findall(part)}), _DESCENDANT]
+        else:
+            return []
+    return steps[:-1] if steps[-1:] == [_DESCENDANT] else []
+
+
+def _declarations(block: str) -> dict[str, _Declared]:
+    """The winning declaration of each property, ranked as in a ``style`` attribute."""
+    found = enumerate(_DECLARATION.findall(block.lower()))
+    return dict(sorted((name, _Declared(bool(mark), True, (), at, value)) for at, (name, value, mark) in found))
 
 
 def _top_level_rules(sheet: str) -> Iterator[tuple[str, str]]:

@@ -33,6 +33,18 @@ RENDERED = {
     "<details><summary>yes</summary>no<p>no</details><details open>too</details>": "yes\ntoo",
     "<style>.ad, i {display:none} #b{display:block} @media print {p{display:none}}</style>"
     '<p class="x ad">no<p class=ad id=b>yes<i>no</i><p>too': "yes\n\ntoo",
+    "<style>DIV.ad.top{display:none}</style><div class='top ad'>no</div><div class=ad>a</div><i class='ad top'>b": (
+        "a\nb"
+    ),
+    "<style>.menu .sub{display:none}</style><ul class=menu><li>a<ul class=sub><li>no</ul></ul><i class=sub>b": (
+        "- a\n\nb"
+    ),
+    "<style>div>i{display:none}</style><div><i>no</i><b><i>yes</i></b></div>": "yes",
+    "<style>.wide > .home td i{display:none}</style><html class=wide><body class=home><table><td>a<i>no</i>": "a",
+    "<style>p .a{display:inline} .a{display:none}</style><p><i class=a>yes</i></p><i class=a>no</i>": "yes",
+    "<style>.a{display:none !important; display:block} #b{display:block}</style>"
+    "<p class=a id=b style=display:block>no<p class=a style=display:block!important>yes": "yes",
+    "<style>a:hover, a[x], b + a, > a, a >, body {display:none}</style><a>yes</a>": "yes",
     '<span style="display:block">a</span><div style="display:inline">b</div>c': "a\nbc",
     '<i style="display:table-cell">a</i><div style="display:revert">b</div>c': "a\nb\nc",
     '<div style="white-space: pre-wrap">a  b\n<i style="white-space:normal">c\nd</i></div>': "a  b\nc d",
@@ -81,6 +93,13 @@ def test_unclosed_markup_takes_linear_time(piece):
     assert time.process_time() - began < 5
 
 
+def test_an_element_does_not_meet_every_selector():
+    sheet = "".join(f".c{at} p, p.d{at} {{display:none}}" for at in range(10_000))
+    began = time.process_time()
+    assert render(f"<style>{sheet}</style>{'<p>x' * 10_000}<p class=d7>x").count("x") == 10_000
+    assert time.process_time() - began < 5
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from("p b a ul ol li table tr td caption tbody div br pre h1 dd option".split())), st.data())
 def test_no_visible_word_is_lost_or_repeated_in_any_tag_soup(tags, data):
