@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,11 @@ _HASH_FACTOR = np.uint32(0x9E3779B1)
 _KMEANS_PASSES = 15
 # A text with n n-grams is in length band floor(log2(n)).
 _BANDS = 34
+# A limit rests on this quantile of the cosines of at least so many different texts.
+_LOW_QUANTILE = 0.1
+_POOL_TEXTS = 30
+# Cosines are counted in steps of a hundredth, which bounds what is collected.
+_COSINE_STEPS = 100
 _MATCH = "lang_pred string, score double, rejected boolean"
 
 
@@ -75,15 +81,16 @@ def fit_language_model(
     docs: DataFrame,
     centroids: int = 4,
     sample_size: int = 500,
-    least_similarity: float = 0.4,
+    least_similarity: float = 0.6,
     max_languages: int = 250,
 ) -> LanguageModel:
     """Learn from the rows that have a ``lang`` and a ``text`` with a letter.
 
     Document frequencies and the limits for rejection come from all those rows. The centroids are
     fitted on at most ``sample_size`` different texts per language. A text is accepted if its cosine
-    is at least ``least_similarity`` times the usual one. A centroid takes 128 KB in every task, so
-    more than ``max_languages`` labels are an error.
+    is at least ``least_similarity`` times what nine in ten of the language's texts of its length
+    reach. The default leaves room for an even mix of two learned languages, which reaches about 0.7.
+    A centroid takes 128 KB in every task, so more than ``max_languages`` labels are an error.
     """
     has_letter = F.col("text").rlike(r"\p{L}")
     examples = docs.where(F.col("lang").isNotNull() & has_letter).select("lang", "text")
@@ -97,8 +104,8 @@ def fit_language_model(
     idf = _inverse_frequencies(examples, total=sum(rows for _, rows, _ in languages))
     sample = _sample(examples, {language: texts for language, _, texts in languages}, sample_size)
     model = LanguageModel(idf, *_fit_centroids(sample, idf, centroids), max_distances={})
-    usual = _usual_cosines(examples, model)
-    return replace(model, max_distances={name: 1 - least_similarity * usual[name] for name in usual})
+    counts = _cosine_counts(examples, model)
+    return replace(model, max_distances={name: 1 - least_similarity * _low_cosines(counts[name]) for name in counts})
 
 
 def _ngram_counts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
@@ -177,14 +184,38 @@ def _spherical_kmeans(vectors: np.ndarray, count: int) -> np.ndarray:
     return sums
 
 
-def _usual_cosines(examples: DataFrame, model: LanguageModel) -> dict[str, np.ndarray]:
-    """Per language and length band, the median cosine of the texts nearest to it."""
+def _cosine_counts(examples: DataFrame, model: LanguageModel) -> dict[str, np.ndarray]:
+    """Per language, how many different texts are nearest to it, by length band and step of cosine."""
     matches = with_fields(examples, per_text(model.nearest, "lang string, cosine double, band int", "text"))
-    # Rounding leaves the exact median at most 101 values to count in a group.
-    medians = matches.groupBy("lang", "band").agg(F.median(F.round("cosine", 2)))
-    known = {language: [(0, 0.0)] for language in model.languages}
-    for language, band, median in sorted(medians.collect()):
-        known[language].append((band, median))
-    curves = {name: np.interp(np.arange(_BANDS), *zip(*points)) for name, points in known.items()}
-    # Shorter texts are never held to more than longer ones, whatever copies crowd their band.
-    return {name: np.minimum.accumulate(curve[::-1])[::-1] for name, curve in curves.items()}
+    step = F.round(F.col("cosine") * _COSINE_STEPS).cast("int")
+    cells = matches.groupBy("lang", "band", step).agg(F.count_distinct(F.xxhash64("text")))
+    counts = {language: np.zeros((_BANDS, _COSINE_STEPS + 1), np.int64) for language in model.languages}
+    for language, band, at, texts in cells.collect():
+        if language is not None:
+            counts[language][band, at] = texts
+    return counts
+
+
+def _low_cosines(counts: np.ndarray) -> np.ndarray:
+    """For each length band, the low quantile of one language's cosines."""
+    points = [(0, 0.0)]
+    for start, end in _pools(counts.sum(axis=1)):
+        band = start + _quantile(counts[start:end].sum(axis=1), 0.5)
+        # Cosines rise with length, so a pool that falls below all texts up to its length holds junk.
+        step = max(_quantile(counts[first:end].sum(axis=0), _LOW_QUANTILE) for first in (start, 0))
+        points.append((band, step / _COSINE_STEPS))
+    return np.interp(np.arange(_BANDS), *zip(*points))
+
+
+def _pools(texts: np.ndarray) -> list[tuple[int, int]]:
+    """Ranges of neighbouring bands with enough ``texts`` each, or one range if there are too few in all."""
+    edges = [0]
+    for band in range(1, _BANDS):
+        if min(texts[edges[-1] : band].sum(), texts[band:].sum()) >= _POOL_TEXTS:
+            edges.append(band)
+    return list(pairwise([*edges, _BANDS])) if texts.any() else []
+
+
+def _quantile(counts: np.ndarray, share: float) -> int:
+    """A quantile's place in a histogram. It is rounded up, so the lowest of several values never decides."""
+    return int(counts.cumsum().searchsorted(np.ceil(share * (counts.sum() - 1)), side="right"))

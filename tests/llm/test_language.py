@@ -46,6 +46,17 @@ def test_a_foreign_text_is_rejected_but_gets_a_learned_language(spark, model):
         assert rejected and language in ("aa", "two scripts")
 
 
+@pytest.mark.parametrize("junk_texts, copies", [(0, 0), (1, 1), (1, 40), (6, 1)])
+def test_a_related_language_is_rejected_whatever_long_junk_is_labelled(spark, junk_texts, copies):
+    # Both are made up for the test: junk of one repeated word, and a language that changes two vowels of "aa".
+    junk = [("kaqx " * (20_000 + at), "aa") for at in range(junk_texts)] * copies
+    related = [prose(901, count).translate(str.maketrans("iu", "eo")) for count in (50, 200, 5000, 20_000)]
+    clean = [prose(902, count, language) for language in ("aa", "bb") for count in (4, 50, 200, 5000, 20_000)]
+    rows = [(prose(seed, 5 + 4 * seed, language), language) for seed in range(100) for language in ("aa", "bb")]
+    found = identified(spark, fit_language_model(frame(spark, rows + junk, LABELLED)), related + clean)
+    assert [rejected for _, _, rejected in found] == [True] * len(related) + [False] * len(clean)
+
+
 def test_texts_without_a_letter_are_undetermined(spark, model):
     assert identified(spark, model, [None, "", " \n", "12 ² Ⅷ _ 😀\x00"]) == [("und", 0.0, True)] * 4
 
