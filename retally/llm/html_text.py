@@ -31,6 +31,11 @@ _COLUMN_GAP = "  "
 # Wider cells and later columns are written in full but not padded for, which bounds the padding.
 _ALIGNED_WIDTH = 60
 _ALIGNED_COLUMNS = 40
+# Deeper lines keep their markers and text but move no further right, for the same reason.
+_DEEPEST_INDENT = 160
+
+# A drawing yields the drawings that must be finished before it goes on.
+_Drawing = Iterator["_Drawing"]
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -52,7 +57,14 @@ def render(page: str) -> str:
     styles, ancestry = Styles(sheets), Ancestry()
     for frame in (root, body):
         _, ancestry = styles.of(frame, ancestry)
-    return "\n".join(_Flow(styles).lines_of(body, _Inherited(ancestry)))
+    flow = _Flow(styles)
+    unfinished = [flow.draw_children(body, _Inherited(ancestry))]
+    while unfinished:
+        if inner := next(unfinished[-1], None):
+            unfinished.append(inner)
+        else:
+            unfinished.pop()
+    return "\n".join(flow.finish().lines())
 
 
 class _Inherited(NamedTuple):
@@ -62,14 +74,41 @@ class _Inherited(NamedTuple):
     in_list: bool = False
 
 
+class _Part(NamedTuple):
+    indent: int
+    markers: str
+    content: str | _Text
+
+
+_BLANK = _Part(0, "", "")
+
+
+class _Text(NamedTuple):
+    """Lines, and whole inner texts among them, which nested tables pass outward without copying."""
+
+    parts: list[_Part]
+    width: int
+    height: int
+
+    def lines(self) -> Iterator[str]:
+        unfinished, lead = [(iter(self.parts), 0)], []
+        while unfinished:
+            parts, margin = unfinished[-1]
+            for indent, markers, content in parts:
+                lead.append(markers if lead else " " * min(margin + indent, _DEEPEST_INDENT) + markers)
+                if isinstance(content, _Text):
+                    unfinished.append((iter(content.parts), margin + indent + len(markers)))
+                    break
+                yield content and "".join(lead) + content
+                lead.clear()
+            else:
+                unfinished.pop()
+
+
 class _Cell(NamedTuple):
     column: int
     span: int
-    lines: list[str]
-
-    @property
-    def width(self) -> int:
-        return max(map(len, self.lines), default=0)
+    text: _Text
 
 
 class _Flow:
@@ -77,20 +116,25 @@ class _Flow:
 
     def __init__(self, styles: Styles):
         self._styles = styles
-        self._lines: list[str] = []
+        self._lines: list[_Part] = []
         self._pieces: list[str] = []
         self._wants_blank = False
-        # What the next line starts with: the indent, with the markers of items that have no line yet.
-        self._lead = ""
+        # What the next line starts with: the indent, and the markers of items that have no line yet.
+        self._indent = 0
+        self._markers: list[str] = []
         self._numbers: Iterator[int | None] = repeat(None)
 
-    def lines_of(self, element: Element, state: _Inherited) -> list[str]:
-        """Draw what is inside ``element``, and return the lines without blank ones at the end."""
-        self._draw_children(element, state)
+    def finish(self) -> _Text:
+        """What has been drawn, without blank lines at the end."""
         self._end_line()
-        while self._lines and not self._lines[-1]:
+        while self._lines and self._lines[-1] is _BLANK:
             self._lines.pop()
-        return self._lines
+        width = height = 0
+        for indent, markers, content in self._lines:
+            is_line = isinstance(content, str)
+            width = max(width, indent + len(markers) + (len(content) if is_line else content.width))
+            height += 1 if is_line else content.height
+        return _Text(self._lines, width, height)
 
     def _write(self, text: str, verbatim: bool) -> None:
         if verbatim:
@@ -109,12 +153,17 @@ class _Flow:
         line = "".join(self._pieces).replace("\xa0", " ").rstrip(" ")
         self._pieces.clear()
         if line:
-            if self._wants_blank and self._lines and self._lines[-1]:
-                self._lines.append("")
-            self._lines.append(self._lead + line)
-            self._lead, self._wants_blank = " " * len(self._lead), False
+            self._add(line)
         elif even_if_empty and self._lines:
-            self._lines.append("")
+            self._lines.append(_BLANK)
+
+    def _add(self, content: str | _Text) -> None:
+        if self._wants_blank and self._lines and self._lines[-1] is not _BLANK:
+            self._lines.append(_BLANK)
+        markers = "".join(self._markers)
+        self._lines.append(_Part(self._indent, markers, content))
+        self._indent += len(markers)
+        self._markers, self._wants_blank = [], False
 
     def _shown(self, parent: Element, state: _Inherited) -> Iterator[tuple[Element | str, str, _Inherited]]:
         """The children that take up room, each with its declared display and what it passes on."""
@@ -132,11 +181,11 @@ class _Flow:
             inner = _Inherited(ancestry, visible, spacing.startswith("pre"), state.in_list)
             yield child, style.get("display", ""), inner
 
-    def _draw_children(self, parent: Element, state: _Inherited) -> None:
+    def draw_children(self, parent: Element, state: _Inherited) -> _Drawing:
         for shown in self._shown(parent, state):
-            self._draw(*shown)
+            yield from self._draw(*shown)
 
-    def _draw(self, node: Element | str, display: str, state: _Inherited) -> None:
+    def _draw(self, node: Element | str, display: str, state: _Inherited) -> _Drawing:
         if isinstance(node, str):
             self._write(node, state.verbatim)
         elif node.tag == "br":
@@ -145,28 +194,28 @@ class _Flow:
             spaced = node.tag in _SPACED and not (node.tag in LISTS and state.in_list)
             self._end_line()
             self._wants_blank |= spaced
-            self._draw_block(node, state)
+            yield self._draw_block(node, state)
             self._wants_blank |= spaced
         else:
-            self._draw_children(node, state)
+            yield self.draw_children(node, state)
 
-    def _draw_block(self, block: Element, state: _Inherited) -> None:
-        indent, numbers = len(self._lead), self._numbers
+    def _draw_block(self, block: Element, state: _Inherited) -> _Drawing:
+        marker, numbers = "", self._numbers
         if block.tag in LISTS:
             state = state._replace(in_list=True)
             self._numbers = count(_integer(block, "start", 1)) if block.tag == "ol" else repeat(None)
         elif block.tag == "li":
-            self._lead += self._marker(block)
+            marker = self._marker(block)
         elif block.tag in ("blockquote", "dd"):
-            self._lead += _INDENT
+            marker = _INDENT
+        self._markers.append(marker)
 
-        if block.tag == "table":
-            for line in _align(self._place_cells(block, state)):
-                self._write(f"{line}\n", verbatim=True)
-        else:
-            self._draw_children(block, state)
+        yield self._draw_table(block, state) if block.tag == "table" else self.draw_children(block, state)
         self._end_line()
-        self._lead = self._lead[:indent]
+        if self._markers:
+            self._markers.pop()
+        else:
+            self._indent -= len(marker)
         if block.tag in LISTS:
             self._numbers = numbers
 
@@ -178,32 +227,46 @@ class _Flow:
         self._numbers = count(number + 1)
         return f"{number}. "
 
-    def _parts(self, parent: Element, tags: frozenset[str], state: _Inherited) -> Iterator[tuple]:
-        """The rows or cells of ``parent``. All else, such as a caption, is drawn above the table."""
-        for child, display, inner in self._shown(parent, state):
-            tag = None if isinstance(child, str) else child.tag
-            if tag in tags:
-                yield child, inner
-            elif tag in ROW_GROUPS:
-                yield from self._parts(child, tags, inner)
+    def _ungrouped(self, parent: Element, state: _Inherited) -> Iterator[tuple[Element | str, str, _Inherited]]:
+        """What is shown of ``parent``, with the content of row groups in their place."""
+        unfinished = [self._shown(parent, state)]
+        while unfinished:
+            for child, display, inner in unfinished[-1]:
+                if isinstance(child, Element) and child.tag in ROW_GROUPS:
+                    unfinished.append(self._shown(child, inner))
+                    break
+                yield child, display, inner
             else:
-                self._draw(child, display, inner)
+                unfinished.pop()
 
-    def _place_cells(self, table: Element, state: _Inherited) -> list[list[_Cell]]:
+    def _draw_table(self, table: Element, state: _Inherited) -> _Drawing:
+        """All but rows and cells, such as a caption, is drawn above the table."""
         rows, free_from_row = [], [0] * _ALIGNED_COLUMNS
-        for number, (row, row_state) in enumerate(self._parts(table, frozenset({"tr"}), state)):
+        for row, row_display, row_state in self._ungrouped(table, state):
+            if isinstance(row, str) or row.tag != "tr":
+                yield self._draw(row, row_display, row_state)
+                continue
+            number, column = len(rows), 0
             rows.append([])
-            column = 0
-            for cell, cell_state in self._parts(row, CELLS, row_state):
+            for cell, cell_display, cell_state in self._ungrouped(row, row_state):
+                if isinstance(cell, str) or cell.tag not in CELLS:
+                    yield self._draw(cell, cell_display, cell_state)
+                    continue
                 while column < _ALIGNED_COLUMNS and free_from_row[column] > number:
                     column += 1
                 span = max(_integer(cell, "colspan", 1), 1)
-                rows[-1].append(_Cell(column, span, _Flow(self._styles).lines_of(cell, cell_state)))
+                flow = _Flow(self._styles)
+                yield flow.draw_children(cell, cell_state)
+                rows[-1].append(_Cell(column, span, flow.finish()))
                 end = min(column + span, _ALIGNED_COLUMNS)
                 free_from_row[column:end] = [number + _integer(cell, "rowspan", 1)] * (end - column)
                 column = end
         self._end_line()
-        return rows
+        for content in _align(rows):
+            if isinstance(content, str):
+                self._write(f"{content}\n", verbatim=True)
+            else:
+                self._add(content)
 
 
 def _integer(element: Element, attribute: str, default: int) -> int:
@@ -213,25 +276,26 @@ def _integer(element: Element, attribute: str, default: int) -> int:
 
 def _is_page_layout(row: list[_Cell]) -> bool:
     """Whether a row holds running text, which would be torn apart if its cells stood side by side."""
-    return any(len(cell.lines) > 1 and cell.width > _ALIGNED_WIDTH for cell in row)
+    return any(cell.text.height > 1 and cell.text.width > _ALIGNED_WIDTH for cell in row)
 
 
-def _align(rows: list[list[_Cell]]) -> Iterator[str]:
+def _align(rows: list[list[_Cell]]) -> Iterator[str | _Text]:
     widths = [0] * (_ALIGNED_COLUMNS + 1)
-    cells = (cell for row in rows if not _is_page_layout(row) for cell in row if 0 < cell.width <= _ALIGNED_WIDTH)
+    cells = (cell for row in rows if not _is_page_layout(row) for cell in row if 0 < cell.text.width <= _ALIGNED_WIDTH)
     for cell in sorted(cells, key=lambda cell: cell.span):
         spanned = widths[cell.column : cell.column + cell.span]
-        widths[cell.column + len(spanned) - 1] += max(cell.width + len(_COLUMN_GAP) - sum(spanned), 0)
+        widths[cell.column + len(spanned) - 1] += max(cell.text.width + len(_COLUMN_GAP) - sum(spanned), 0)
     offsets = list(accumulate(widths, initial=0))
 
     for row in rows:
-        if _is_page_layout(row):
-            yield from (line for cell in row for line in cell.lines)
+        filled = [cell for cell in row if cell.text.height]
+        if _is_page_layout(row) or len(filled) == 1 and not offsets[filled[0].column]:
+            yield from (cell.text for cell in filled)
             continue
         lines: dict[int, list[str]] = {}
         lengths: dict[int, int] = {}
         for cell in row:
-            for at, text in enumerate(cell.lines):
+            for at, text in enumerate(cell.text.lines()):
                 piece = " " * (offsets[cell.column] - lengths.get(at, 0)) + text + _COLUMN_GAP
                 lines.setdefault(at, []).append(piece)
                 lengths[at] = lengths.get(at, 0) + len(piece)

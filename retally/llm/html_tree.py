@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Container
+from collections.abc import Collection
 from dataclasses import dataclass, field
 
 # The groups of elements below are those of the HTML standard.
@@ -41,9 +41,6 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(ROW_GROUPS | {"caption", "colgroup"}, (_TABLE_PARTS, _TABLE_SCOPE)),
 }
 
-# As in browsers, elements nested deeper than this become siblings. No text is lost.
-_MAX_DEPTH = 150
-
 _MARKUP = re.compile(
     r"""<(?:
         (?P<slash>/?)(?P<name>[a-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+)>?
@@ -103,16 +100,17 @@ def _attributes(source: str) -> dict[str, str]:
 
 
 class _TreeBuilder:
-    def __init__(self) -> None:
-        self._open = [Element("body")]
-        self.root = Element("html", children=[self._open[0]])
+    """Open elements are numbered as they start and listed by tag, so no step walks through all of them."""
 
-    @property
-    def current(self) -> Element:
-        return self._open[-1]
+    def __init__(self) -> None:
+        self._body = self.current = Element("body")
+        self.root = Element("html", children=[self._body])
+        self._started = 0
+        self._blocks, self._others = [(0, self._body)], [(0, self._body)]
+        self._by_tag: dict[str, list[int]] = {}
 
     def describe_frame(self, tag: str, attributes: dict[str, str]) -> None:
-        for element in (self.root, self._open[0]):
+        for element in (self.root, self._body):
             if element.tag == tag:
                 element.attributes = element.attributes or attributes
 
@@ -128,17 +126,19 @@ class _TreeBuilder:
         while tag in _IMPLIED_ENDS and self._close(*_IMPLIED_ENDS[tag]):
             pass
         if tag in _TABLE_PARTS:
-            del self._open[self._find(ROW_GROUPS | _TABLE_SCOPE | {"tr"}) + 1 :]
+            self._close_from(self._find(ROW_GROUPS | _TABLE_SCOPE | {"tr"}) + 1, self._blocks, self._others)
         if tag in CELLS and self.current.tag != "tr":
             self.start("tr", {})
 
         element = Element(tag, attributes)
-        del self._open[_MAX_DEPTH:]
         self.current.children.append(element)
-        self._open.append(element)
+        self.current = element
+        self._started += 1
+        (self._blocks if tag in BLOCKS else self._others).append((self._started, element))
+        self._by_tag.setdefault(tag, []).append(self._started)
         # A closing slash means something only in SVG and MathML.
         if tag in _VOID or self_closing and self._find({"math", "svg"}):
-            self._open.pop()
+            self._close_from(self._started, self._blocks, self._others)
 
     def end(self, tag: str) -> None:
         if tag == "br":
@@ -151,21 +151,32 @@ class _TreeBuilder:
             self.current.children.append(Element("p"))
         elif tag in BLOCKS or tag in _SCOPE:
             self._close(HEADINGS if tag in HEADINGS else {tag}, _SCOPE | LISTS if tag == "li" else _SCOPE)
-        elif depth := self._find({tag}, _SCOPE):
+        elif number := self._find({tag}, _SCOPE):
             # The end of an inline element leaves open the blocks that began inside it.
-            self._open[depth:] = [inner for inner in self._open[depth:] if inner.tag in BLOCKS]
-
-    def _find(self, tags: Container[str], scope: Container[str] = ()) -> int:
-        """The depth of the innermost open element among ``tags``, or 0 if ``scope`` comes first."""
-        for depth in range(len(self._open) - 1, 0, -1):
-            if self._open[depth].tag in tags:
-                return depth
-            if self._open[depth].tag in scope:
-                break
-        return 0
-
-    def _close(self, tags: Container[str], scope: Container[str]) -> bool:
-        depth = self._find(tags, scope)
-        if depth:
-            del self._open[depth:]
-        return depth > 0
+            self._close_from(number, self._others)
+
+    def _find(self, tags: Collection[str], scope: Collection[str] = ()) -> int:
+        """The number of the innermost open element among ``tags``, or 0 if ``scope`` comes first."""
+        if self.current.tag in tags:
+            return self._by_tag[self.current.tag][-1]
+        number = self._innermost(tags)
+        return number if number and number >= self._innermost(scope) else 0
+
+    def _innermost(self, tags: Collection[str]) -> int:
+        return max([self._by_tag[tag][-1] for tag in tags if tag in self._by_tag], default=0)
+
+    def _close(self, tags: Collection[str], scope: Collection[str]) -> bool:
+        number = self._find(tags, scope)
+        if number:
+            self._close_from(number, self._blocks, self._others)
+        return number > 0
+
+    def _close_from(self, number: int, *stacks: list[tuple[int, Element]]) -> None:
+        for stack in stacks:
+            while stack[-1][0] >= number:
+                tag = stack.pop()[1].tag
+                self._by_tag[tag].pop()
+                if not self._by_tag[tag]:
+                    del self._by_tag[tag]
+        block, other = self._blocks[-1], self._others[-1]
+        self.current = block[1] if block[0] > other[0] else other[1]

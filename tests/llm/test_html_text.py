@@ -86,6 +86,20 @@ def test_deep_and_wide_markup_loses_nothing_and_stays_small(piece):
     assert len(text) < 200 * 5000
 
 
+@pytest.mark.parametrize("wrapper", ["<font>", "<div>", "<table><td>"])
+@pytest.mark.parametrize("depth", [150, 5000])
+def test_visibility_and_layout_hold_at_any_depth(wrapper, depth):
+    page = "<div hidden><p>no</p></div><table><tr><td>12<td>34</table><ol><li>a<ul><li>b</ul><li>c</ol>"
+    assert render(wrapper * depth + page) == "12  34\n\n1. a\n   - b\n2. c"
+
+
+@pytest.mark.parametrize("pieces", [["<b>", "<div>", "</b>x"], ["<table><td>x"], ["<ul><li>", "x"], ["<i>", "</u>x"]])
+def test_deep_markup_takes_linear_time(pieces):
+    began = time.process_time()
+    assert render("".join(piece * 20_000 for piece in pieces)).count("x") == 20_000
+    assert time.process_time() - began < 5
+
+
 @pytest.mark.parametrize("piece", ["<", "<a ", '<a b="', "<!--", "<script>", "&#", "<style>/*{"])
 def test_unclosed_markup_takes_linear_time(piece):
     began = time.process_time()
