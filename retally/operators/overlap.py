@@ -8,22 +8,30 @@ the tiers of what their groups share. Of a group, only the smallest sets can be
 
 The work for a member is thus the square of the groups it is in, not of the sets, and it is done in
 tiles of bounded size. Groups are told apart by 128-bit hashes of their members.
+
+Most pairs meet too seldom to matter. So partners travel in lists to the smaller group of each pair
+and are counted there, and a pair that the higher tiers cannot lift to the minimum goes no further.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from retally.operators.lookup import lookup
-from retally.operators.ranking import top_per_group
-from retally.scratch import materialize
+from retally.operators.ranking import numbered, top_per_group
+from retally.operators.slicing import group_row_limit
+from retally.scratch import materialize, table_chain
 from retally.session import shuffle_partitions
 
 _TIER_RATIO = 4.0
+_TALLY = ["a", "b", "needed", "met"]
 
 
 class _Tier(NamedTuple):
@@ -42,11 +50,11 @@ def nearest_sets(
     partner's id as ``other``, with ``shared``, ``similarity`` and ``position``. Similarities that
     agree to nine decimals are ordered by id. ``tile_size`` only decides how the work is divided.
     """
-    links = materialize(links.select(F.col(set_id).alias("set"), F.col(member).alias("member")))
-    members = materialize(links.groupBy("member").count())
-    tier = F.greatest(F.ceil(F.log(_TIER_RATIO, F.col("count") / tile_size)), F.lit(0)).alias("tier")
-    numbers = sorted(members.agg(F.collect_set(tier)).first()[0], reverse=True) or [0]
-    links = materialize(lookup(links, members.select("member", tier), "member", counts=members))
+    links = materialize(links.select(F.col(set_id).alias("set"), F.col(member).alias("member")).dropna(subset="member"))
+    common = _common_members(links, tile_size)
+    tier = F.ceil(F.log(_TIER_RATIO, F.col("count") / tile_size)).alias("tier")
+    numbers = [*sorted(common.agg(F.collect_set(tier)).first()[0], reverse=True), 0]
+    links = materialize(lookup(links, common.select("member", tier), "member", "left", common).fillna(0, "tier"))
     sets = _grouped_sets(links, numbers, min_shared)
 
     higher: list[_Tier] = []
@@ -54,8 +62,14 @@ def nearest_sets(
     for number in numbers:
         leaders = sets.where(F.col("number") == _group(number))
         own_links = links.where(F.col("tier") == number).select("set", "member")
-        led = lookup(own_links, leaders.select("set", "number"), "set", counts=sets.select("set", "size"))
-        overlaps = materialize(_meetings(led, tile_size).groupBy("a", "b").agg(F.count("*").alias("met")))
+        # Lower tiers add to the overlaps of higher ones, so only the lowest may leave any out.
+        needed = (F.lit(1) if number else min_shared - F.col("common_members")).cast("bigint").alias("needed")
+        shards = F.ceil(F.col(f"members_{number}") / group_row_limit(links.sparkSession)).alias("shards")
+        groups = leaders.select("set", F.struct(F.col("number").alias("a"), needed, shards).alias("group"))
+        with table_chain():
+            led = lookup(own_links, groups, "set", counts=sets.select("set", f"members_{number}")).drop("set")
+            tiles = _tiles(led, tile_size) if number else _chunks(led, "member").withColumn("others", F.lit(None))
+            overlaps = materialize(_overlaps(tiles))
         pairs = _with_higher_tiers(overlaps, leaders, higher).where(F.col("shared") >= min_shared)
         found.append(_best_partners(pairs, sets.select("set", "size", _group(number).alias("a")), count))
         higher.append(_Tier(number, overlaps))
@@ -68,20 +82,30 @@ def nearest_sets(
     return top_per_group(scored, ["set"], order, count).withColumnRenamed("set", set_id)
 
 
+def _common_members(links: DataFrame, tile_size: int) -> DataFrame:
+    return materialize(links.groupBy("member").count().where(F.col("count") > tile_size))
+
+
 def _group(tier: int) -> Column:
     return F.col(f"group_{tier}")
 
 
 def _grouped_sets(links: DataFrame, tiers: list[int], min_shared: int) -> DataFrame:
-    """Each set's ``size`` and ``number``, and per tier its group: the lowest number in it, if any."""
+    """Each set's ``size``, its ``number`` by size, and per tier its group: the lowest number in it, if any.
+
+    Its members are also counted per tier, and those above the lowest together as ``common_members``.
+    """
 
     def signature(tier: int) -> Column:
         counted = F.col("tier") >= tier
         halves = [F.bit_xor(F.when(counted, F.xxhash64(F.lit(half), "member"))) for half in (0, 1)]
         return F.when(F.bool_or(counted), F.array(*halves)).alias(f"signature_{tier}")
 
-    sets = links.groupBy("set").agg(F.count("*").alias("size"), *map(signature, tiers))
-    sets = materialize(sets.where(F.col("size") >= min_shared).withColumn("number", F.monotonically_increasing_id()))
+    members = [F.count_if(F.col("tier") == tier).alias(f"members_{tier}") for tier in tiers]
+    common = F.count_if(F.col("tier") > 0).alias("common_members")
+    sets = links.groupBy("set").agg(F.count("*").alias("size"), common, *members, *map(signature, tiers))
+    sets = numbered(sets.where(F.col("size") >= min_shared), [F.col("size"), F.col("set")])
+    sets = materialize(sets.withColumnRenamed("position", "number"))
     for tier in tiers:
         key = f"signature_{tier}"
         signed = sets.where(F.isnotnull(key))
@@ -91,21 +115,57 @@ def _grouped_sets(links: DataFrame, tiers: list[int], min_shared: int) -> DataFr
     return sets
 
 
-def _meetings(links: DataFrame, tile_size: int) -> DataFrame:
-    """A row ``a <= b`` for each member that two groups share. A member of many spans several tiles."""
-    links = materialize(links.select("member", "number"))
-    common = materialize(links.groupBy("member").count().where(F.col("count") > tile_size))
-    chunk = F.pmod(F.xxhash64("number"), F.coalesce(F.ceil(F.col("count") / tile_size), F.lit(1))).alias("chunk")
-    held = F.sort_array(F.collect_list("number")).alias("held")
-    chunks = materialize(lookup(links, common, "member", "left", common).groupBy("member", chunk).agg(held))
-
-    partners = chunks.withColumn("partner", F.explode(F.sequence(F.lit(0), "chunk")))
-    tiles = partners.join(chunks.toDF("member", "partner", "others"), ["member", "partner"])
-    spread = tiles.repartition(shuffle_partitions(links.sparkSession), "member", "chunk", "partner")
-    rows = spread.select("*", F.posexplode("held").alias("at", "number"))
-    onwards = F.slice("others", F.col("at") + 1, F.size("others"))
-    others = F.when(F.col("chunk") == F.col("partner"), onwards).otherwise(F.col("others"))
-    return rows.select("number", F.explode(others).alias("other")).select(*_in_order("number", "other"))
+def _chunks(links: DataFrame, *keys: Column | str) -> DataFrame:
+    return materialize(links.groupBy(*keys).agg(F.sort_array(F.collect_list("group")).alias("held")))
+
+
+def _tiles(links: DataFrame, tile_size: int) -> DataFrame:
+    """Each chunk of the groups that a member has ``held``: once alone, and once per chunk of ``others``."""
+    links = materialize(links)
+    common = _common_members(links, tile_size)
+    parts = F.coalesce(F.ceil(F.col("count") / tile_size), F.lit(1))
+    chunk = F.pmod(F.xxhash64("group.a"), parts).alias("chunk")
+    chunks = _chunks(lookup(links, common, "member", "left", common), "member", parts.alias("parts"), chunk)
+
+    partner = F.explode(F.array_remove(F.sequence(F.lit(0), F.col("parts") - 1), F.col("chunk")))
+    others = chunks.select("member", "chunk", "held.a").toDF("member", "partner", "others")
+    across = chunks.withColumn("partner", partner).join(others, ["member", "partner"])
+    tiles = across.unionByName(chunks, allowMissingColumns=True)
+    return tiles.repartition(shuffle_partitions(links.sparkSession), "member", "chunk", "partner")
+
+
+def _overlaps(tiles: DataFrame) -> DataFrame:
+    """The groups ``a <= b`` that have ``met`` in as many members as ``a`` needs.
+
+    The lists of a group with many members are dealt over its ``shards``, whose counts are added up.
+    """
+    tiles = tiles.select("member", "held", F.col("held.a").alias("own"), F.col("others").cast("array<bigint>"))
+    rows = tiles.select("member", "own", "others", F.posexplode("held")).select("*", "col.*")
+    onwards = F.slice("own", F.col("pos") + 2, F.size("own"))
+    partners = F.coalesce(F.filter("others", lambda other: other > F.col("a")), onwards).alias("partners")
+    shard = F.pmod(F.xxhash64("member"), F.col("shards")).alias("shard")
+    lists = rows.where(F.isnotnull("others") | (F.col("pos") + 1 < F.size("own")))
+    lists = lists.select("a", "needed", "shards", shard, partners).repartition("a", "shard").sortWithinPartitions("a")
+    counted = lists.mapInArrow(_count_partners, ", ".join(f"{name} bigint" for name in _TALLY))
+    themselves = rows.where(F.isnull("others")).select("a", F.col("a").alias("b"), "needed", F.lit(1))
+    totals = counted.union(themselves).groupBy("a", "b", "needed").agg(F.sum("met").alias("met"))
+    return totals.where(F.col("met") >= F.col("needed")).drop("needed")
+
+
+def _count_partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count the ``partners`` in batches sorted by ``a``, leaving out counts that are complete and too low."""
+    for batch in batches:
+        groups, firsts, places = np.unique(batch["a"].to_numpy(), return_index=True, return_inverse=True)
+        needed, is_partial = batch["needed"].to_numpy()[firsts], batch["shards"].to_numpy()[firsts] > 1
+        # The first and the last group may go on in a neighbouring batch.
+        is_partial[:1] = is_partial[-1:] = True
+        partners = batch["partners"].flatten().to_numpy()
+        span = partners.max(initial=0) + 1
+        meetings = np.repeat(places * span, batch["partners"].value_lengths().to_numpy()) + partners
+        pairs, met = np.unique(meetings, return_counts=True)
+        kept = met >= np.where(is_partial, 1, needed)[pairs // span]
+        owners, others = np.divmod(pairs[kept], span)
+        yield pa.record_batch([groups[owners], others, needed[owners], met[kept]], _TALLY)
 
 
 def _in_order(one: str, other: str) -> tuple[Column, Column]:

@@ -7,12 +7,15 @@ from math import sqrt
 import pytest
 from pyspark.sql import functions as F
 
+from retally.operators import overlap
 from retally.operators.communities import communities
 from retally.operators.components import connected_components
 from retally.operators.graph import BipartiteGraph
 from retally.operators.overlap import nearest_sets
 from retally.operators.slicing import GROUP_ROWS_SETTING
 from retally.plans import network
+from retally.scratch import materialize
+from retally.session import default_settings
 from tests.support import assert_same_rows, frame, rows_of
 
 pytestmark = pytest.mark.usefixtures("small_groups")
@@ -58,6 +61,31 @@ def test_members_of_every_set_are_not_paired_up(spark, users):
     assert rows_of(nearest.groupBy("other").count()) == [(0, books - 1), (1, books - 1), (2, 2)]
 
 
+def test_pairs_that_cannot_share_enough_members_are_never_stored(spark, monkeypatch):
+    rng = random.Random(0)
+    links = [(f"u{user}", f"b{book}") for user in range(100) for book in rng.sample(range(1000), 40)]
+    links += [("avid", f"b{book}") for book in range(100)]
+    stored = []
+
+    def counting(rows):
+        table = materialize(rows)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(overlap, "materialize", counting)
+    assert not nearest_sets(frame(spark, links, LINKS), "book_id", "user_id", 4, 3, tile_size=50).isEmpty()
+    assert max(stored) <= len(links)
+
+
+@pytest.mark.parametrize("users, batch_rows", [(5, 2), (90, 10_000)])
+def test_a_count_split_over_batches_or_tasks_still_reaches_the_minimum(spark, users, batch_rows):
+    links = [(f"u{user}", f"b{book}") for user in range(users) for book in range(30)]
+    links += [(f"only{book}", f"b{book}") for book in range(30)]
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        nearest = nearest_sets(frame(spark, links, LINKS), "book_id", "user_id", 29, min_shared=users)
+        assert rows_of(nearest.groupBy("shared").count()) == [(users, 30 * 29)]
+
+
 def test_components_follow_long_chains_and_keep_islands_apart(spark):
     chain = [(node, node + 1) for node in range(300)]
     star = [(1000, leaf) for leaf in range(1001, 1100)]
