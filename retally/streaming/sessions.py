@@ -9,7 +9,10 @@ When sessions merge, their numbers of different books do not add up, but this do
 to a book is new to a session if the ``previous`` visit lies before it. So visits are counted in
 *cells*, by slot and previous slot. One step remembers each user and book's slots, and turns new
 visits into changes of cells. The next remembers each user's cells, one per pair of sessions. Both
-keep that in the state store, so a batch costs what its own users have, and never reads old actions.
+keep that in the state store, so a batch costs what its own keys hold, and never reads old actions.
+
+There are nearly as many pairs of user and book as actions, and the store's cost is mostly per key.
+So pairs are dealt by hash into *buckets*, each of which is one key. No user can crowd a bucket.
 """
 
 from __future__ import annotations
@@ -30,16 +33,22 @@ from retally.streaming.memory import Memory
 from retally.streaming.records import combine, to_topic
 
 GAP_MS = 30 * MINUTE_MS
+BUCKETS = 1 << 20
 
+_VISIT = "user_id string, book_id string, slot bigint"
 _CELL_FIELDS = ("slot", "previous", "start_us", "end_us", "actions", "deletes", "books")
 _CELL = ", ".join(f"{name} bigint" for name in _CELL_FIELDS)
 _PUBLISHED = "user_id string, start_ms bigint, end_ms bigint, actions bigint, deletes bigint, books bigint"
 
 
-def sessions_job(spark: SparkSession, source: Source, output: Output, state: str, gap_ms: int = GAP_MS) -> Job:
+def sessions_job(
+    spark: SparkSession, source: Source, output: Output, state: str, gap_ms: int = GAP_MS, buckets: int = BUCKETS
+) -> Job:
     """Publish each new or changed session as JSON, and a null value for each one merged away.
 
     A pause of more than ``gap_ms`` starts a new session. Keys are ``<start_ms>:<user_id>``.
+    ``buckets`` changes no result; allow one for every few hundred pairs of user and book that are
+    expected. Like the gap, it must stay the same for as long as ``state`` is used.
     """
     job = Job(spark, output, state)
     gap_us = gap_ms * 1000
@@ -53,11 +62,11 @@ def sessions_job(spark: SparkSession, source: Source, output: Output, state: str
         remembered = batch.where(F.isnotnull("cells")).join(fresh.select("user_id").distinct(), "user_id")
         cells = combine(fresh, remembered.select("user_id", F.inline("cells"), F.lit(True).alias("is_known")))
         spans = materialize(_spans(cells, gap_us))
-        merged = materialize(_by_session(cells, spans, gap_us))
+        merged = materialize(_with_session_books(_by_session(cells, spans, gap_us)))
         job.output.publish(_records(merged, spans.where("is_changed")), batch_id)
         users.remember(merged.groupBy("user_id").agg(F.collect_list(F.struct(*_CELL_FIELDS)).alias("cells")), batch_id)
 
-    job.each_batch("sessions", users.beside(_cell_changes(job, source, gap_us)), update)
+    job.each_batch("sessions", users.beside(_cell_changes(job, source, gap_us, buckets)), update)
     return job
 
 
@@ -67,46 +76,51 @@ def read_sessions(output: FolderTopics) -> DataFrame:
     return output.last_records(topics.SESSIONS).select(session).select("session.*")
 
 
-def _cell_changes(job: Job, source: Source, gap_us: int) -> DataFrame:
+def _cell_changes(job: Job, source: Source, gap_us: int, buckets: int) -> DataFrame:
     """Declare the steps that turn raw actions into what must be added to each user's cells."""
-    pairs = Memory(job, "pairs", "user_id string, book_id string, slots array<bigint>", PAIR)
+    pairs = Memory(job, "pairs", f"bucket bigint, visits array<struct<{_VISIT}>>", ["bucket"])
 
     def relink(batch: DataFrame, batch_id: int) -> None:
-        batch = job.store(batch)
-        visits = batch.where(F.isnull("slots"))
-        if visits.isEmpty():
+        batch = job.store(batch).withColumn("slot", floor_to(F.col("time_us"), gap_us))
+        is_action = F.isnull("visits")
+        if batch.where(is_action).isEmpty():
             return
-        before = F.flatten(F.collect_list("slots"))
-        after = F.sort_array(F.array_union(before, F.collect_set("slot")))
-        grown = batch.groupBy(PAIR).agg(before.alias("before"), after.alias("slots"))
-        grown = materialize(grown.where(F.size("slots") > F.size("before")))
-        links = grown.select("user_id", F.inline(F.concat(_links("before", -1), _links("slots", 1))))
-        changes = _summed(combine(visits, links), "slot", "previous")
+        grown = materialize(_grown_buckets(batch, is_action))
+        actions = batch.where(is_action).withColumns({
+            "start_us": F.col("time_us"),
+            "end_us": F.col("time_us"),
+            "actions": F.lit(1),
+        })
+        changes = _summed(combine(actions, _links(grown, "before", -1), _links(grown, "visits", 1)), "slot", "previous")
         job.pass_on("cells", changes.where(F.isnotnull("actions") | (F.col("books") != 0)), batch_id)
         pairs.remember(grown, batch_id)
 
-    valid = ratings.actions(ratings.decode_actions(open_source(job.spark, source)))
-    staged = job.stage("visits", valid.select(*PAIR, "ts", "points"), lambda batch: _visits(batch, gap_us))
-    job.each_batch("cells", pairs.beside(staged), relink)
+    valid = ratings.actions(ratings.decode_actions(open_source(job.spark, source))).select(
+        *PAIR,
+        F.pmod(F.xxhash64(*PAIR), F.lit(buckets)).alias("bucket"),
+        F.unix_micros("ts").alias("time_us"),
+        F.isnull("points").cast("int").alias("deletes"),
+    )
+    job.each_batch("cells", pairs.beside(job.stage("visits", valid)), relink)
     return job.follow("cells", StructType.fromDDL(f"user_id string, {_CELL}"))
 
 
-def _visits(actions: DataFrame, gap_us: int) -> DataFrame:
-    """Actions reduced to one row per user, book and slot."""
-    time = F.unix_micros("ts")
-    return actions.groupBy(*PAIR, floor_to(time, gap_us).alias("slot")).agg(
-        F.min(time).alias("start_us"),
-        F.max(time).alias("end_us"),
-        F.count("*").alias("actions"),
-        F.count_if(F.col("points").isNull()).alias("deletes"),
-    )
-
+def _grown_buckets(batch: DataFrame, is_action: Column) -> DataFrame:
+    """The buckets that gain a visit, with their sorted ``visits`` and those they had ``before``."""
+    before = F.flatten(F.collect_list("visits"))
+    both = F.sort_array(F.concat(before, F.collect_set(F.when(is_action, F.struct(*PAIR, "slot")))))
+    gathered = batch.groupBy("bucket").agg(before.alias("before"), both.alias("both"))
+    # On structs, array_union would compare every element with every other.
+    once = F.filter("both", lambda visit, at: ~visit.eqNullSafe(F.get("both", at - 1)))
+    return gathered.select("bucket", "before", once.alias("visits")).where(F.size("visits") > F.size("before"))
 
-def _links(slots: str, sign: int) -> Column:
-    def link(slot: Column, at: Column) -> Column:
-        return F.struct(slot.alias("slot"), F.get(slots, at - 1).alias("previous"), F.lit(sign).alias("books"))
 
-    return F.transform(slots, link)
+def _links(buckets: DataFrame, visits: str, sign: int) -> DataFrame:
+    """A cell with ``sign`` books for each of the sorted ``visits``."""
+    neighbours = buckets.select(F.inline(F.arrays_zip(visits, F.array_prepend(visits, None)))).toDF("this", "last")
+    same_pair = (F.col("this.user_id") == F.col("last.user_id")) & (F.col("this.book_id") == F.col("last.book_id"))
+    previous, books = F.when(same_pair, F.col("last.slot")).alias("previous"), F.lit(sign).alias("books")
+    return neighbours.where(F.isnotnull("this")).select("this.user_id", "this.slot", previous, books)
 
 
 def _span() -> tuple[Column, Column]:
@@ -120,7 +134,7 @@ def _summed(cells: DataFrame, *by: Column | str) -> DataFrame:
 
 def _spans(cells: DataFrame, gap_us: int) -> DataFrame:
     """Each session's first ``slot`` and its end, whether it ``is_changed``, and the starts it has ``absorbed``."""
-    slots = cells.where(F.isnotnull("actions")).groupBy("user_id", "slot", "is_known").agg(*_span())
+    slots = cells.where(F.isnotnull("actions"))
     in_time = Window.partitionBy("user_id").orderBy("start_us")
     reach = F.max("end_us").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     paused = slots.withColumn("after_pause", F.col("start_us") - reach > gap_us)
@@ -136,15 +150,24 @@ def _spans(cells: DataFrame, gap_us: int) -> DataFrame:
 
 def _by_session(cells: DataFrame, spans: DataFrame, gap_us: int) -> DataFrame:
     """Move both slots of each cell to the start of their sessions, and drop those with both in one."""
-    starts = spans.select("user_id", "slot", F.explode(F.sequence("slot", "end_us", F.lit(gap_us))))
-    for name in ("slot", "previous"):
-        moved = cells.join(starts.toDF("user_id", "start", name), ["user_id", name], "left")
-        cells = moved.withColumn(name, F.col("start")).drop("start")
-    return _summed(cells.where(~F.col("slot").eqNullSafe(F.col("previous"))), "slot", "previous")
+    starts = spans.select("user_id", "slot", "is_changed", F.explode(F.sequence("slot", "end_us", F.lit(gap_us))))
+
+    def moved(some: DataFrame, name: str) -> DataFrame:
+        placed = some.join(starts.toDF("user_id", "start", "is_changed", name), ["user_id", name], "left")
+        return placed.withColumn(name, F.col("start")).drop("start")
+
+    revisits = moved(cells.where(F.isnotnull("previous")), "previous").drop("is_changed")
+    cells = moved(combine(cells.where(F.isnull("previous")), revisits), "slot")
+    return _summed(cells.where(~F.col("slot").eqNullSafe(F.col("previous"))), "slot", "previous", "is_changed")
+
+
+def _with_session_books(cells: DataFrame) -> DataFrame:
+    session = Window.partitionBy("user_id").orderBy("slot").rangeBetween(Window.currentRow, Window.currentRow)
+    return cells.withColumn("session_books", F.sum("books").over(session))
 
 
 def _records(cells: DataFrame, changed: DataFrame) -> DataFrame:
-    standing = _summed(cells, "slot").join(changed, ["user_id", "slot"], "left_semi")
+    standing = cells.where(F.col("is_changed") & F.isnull("previous")).withColumn("books", F.col("session_books"))
     merged_away = changed.select("user_id", F.explode("absorbed").alias("start_ms"))
     sessions = combine(standing.withColumn("start_ms", _in_ms("start_us")), merged_away)
     session = F.struct("user_id", "start_ms", _in_ms("end_us").alias("end_ms"), "actions", "deletes", "books")

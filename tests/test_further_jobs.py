@@ -238,6 +238,16 @@ def test_a_late_action_bridges_two_sessions(spark, tmp_path):
     assert bridged[f"{HOUR_MS}:ann"] is None
 
 
+def test_pairs_share_a_bounded_number_of_state_keys_and_are_still_told_apart(spark, tmp_path, awkward_data):
+    log = awkward.rating_actions()
+    runs = Runs(spark, tmp_path, sessions.sessions_job, buckets=2)
+    runs.deliver(log[1::2], log[0::2])
+    assert_matches_sql(sessions.read_sessions(runs.output), rating_streams_sql.SESSIONS, awkward_data)
+
+    _, pairs, _ = runs.deliver([action(10**9 + at, f"new{at % 20}", at, 1, at) for at in range(500)]).queries
+    assert max(state.numRowsUpdated for batch in pairs.recentProgress for state in batch.stateOperators) == 2
+
+
 def test_sessions_do_not_depend_on_delivery_order(spark, tmp_path, awkward_data):
     log = awkward.rating_actions()
     runs = Runs(spark, tmp_path, sessions.sessions_job)
